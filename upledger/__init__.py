@@ -3,3 +3,10 @@
 The input is a trace of intervals in which machines were up or down, as raw text logs or as a
 typed feed. The README lists the jobs and reports that are built on it.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few functions that run inside tasks travel with the job, so executors need no installation.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

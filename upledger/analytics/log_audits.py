@@ -10,6 +10,7 @@ from upledger.functions.clock import day_of
 from upledger.functions.numbers import parse_integer, quotient, sum_if
 from upledger.operators import parsing, profiles
 from upledger.operators.feed import counted_intervals
+from upledger.operators.frames import stack
 from upledger.operators.ranking import with_running_total
 from upledger.sources.scratch import materialize
 
@@ -168,7 +169,7 @@ def reconcile_with_feed(lines: DataFrame, feed: DataFrame, machines: DataFrame)
         .otherwise("differs")
     )
     return (
-        logged.unionByName(fed)
+        stack(logged, fed)
         .groupBy("machine_name", "day_no")
         .agg(*figures)
         .where("log_intervals != feed_intervals OR log_seconds != feed_seconds")
@@ -185,7 +186,7 @@ def _ordered_digests(lines: DataFrame, file: Sequence[str]) -> DataFrame:
     """Per file, the sums of four 60-bit parts of SHA-256 over each line and its number."""
     stretch = quotient("byte_offset", STRETCH_BYTES)
     numbered = with_running_total(lines, file, stretch, ["byte_offset"])
-    hashed = numbered.withColumn("hash", F.sha2(F.concat_ws(" ", "running", "line"), 256))
+    hashed = numbered.withColumn("hash", F.sha2(F.concat_ws(" ", "running_total", "line"), 256))
     parts = [
         F.sum(F.conv(F.substring("hash", first, 15), 16, 10).cast("decimal(28, 0)"))
         for first in (1, 16, 31, 46)

@@ -26,7 +26,7 @@ def uptime_concentration(feed: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("tied"))
     )
     ranked = with_running_total(ties, [], -value_block("seconds"), [F.desc("seconds")], "tied")
-    ranks_before = F.col("running") - F.col("tied")
+    ranks_before = F.col("running_total") - F.col("tied")
 
     def percent_of(rank: Column) -> Column:
         return ceil_quotient(rank * 100, "total").cast("int")
@@ -34,8 +34,8 @@ def uptime_concentration(feed: DataFrame) -> DataFrame:
     def last_rank_in(percent: Column) -> Column:
         return quotient(percent * F.col("total"), 100)
 
-    percents = F.sequence(percent_of(ranks_before + 1), percent_of(F.col("running")))
-    upper = F.least("running", last_rank_in(F.col("top_percent")))
+    percents = F.sequence(percent_of(ranks_before + 1), percent_of(F.col("running_total")))
+    upper = F.least("running_total", last_rank_in(F.col("top_percent")))
     lower = F.greatest(ranks_before, last_rank_in(F.col("top_percent") - 1))
     by_percent = (
         ranked.withColumn("top_percent", F.explode(percents))

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from upledger.functions.clock import day_of
+from upledger.functions.clock import day_of, duration_truncate_last
 from upledger.functions.daysets import count_days, day_bit, day_block
 from upledger.functions.numbers import sum_if
 from upledger.operators import profiles, timeline
 from upledger.operators.feed import counted_intervals, up_spans, with_inventory
+from upledger.operators.fixes import UPSERT, winning_fixes
+from upledger.operators.frames import stack
 from upledger.operators.profiles import STANDARD, Thresholds
 from upledger.operators.ranking import so_far
 
@@ -47,7 +49,7 @@ def threshold_sweep(
     nobody = feed.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("machines"))
     passes = (F.col("days") >= F.col("min_days")) & (F.col("average") >= F.col("min_avg_seconds"))
     return (
-        tiers.unionByName(nobody, allowMissingColumns=True)
+        stack(tiers, nobody)
         .withColumn("min_days", F.explode(F.lit(list(day_choices))))
         .withColumn("min_avg_seconds", F.explode(F.lit(list(average_choices))))
         .groupBy("min_days", "min_avg_seconds")
@@ -217,3 +219,47 @@ def active_day_streaks(feed: DataFrame) -> DataFrame:
         F.min_by("from_day", F.struct(-F.col("days"), "from_day")).alias("longest_from"),
         F.coalesce(F.max("idle_before"), F.lit(0)).alias("longest_break"),
     )
+
+
+def restatement(feed: DataFrame, fixes: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
+    """The machines whose seconds or days the fixes change, and what that does to their place.
+
+    Each record counts once. Both states are summed in one pass: a record belongs to the old
+    state, and to the new one unless a fix replaces it; an upsert belongs only to the new one.
+    """
+    winners = winning_fixes(fixes)
+    times = ("machine_id", "start_s", "end_s")
+    records = (
+        counted_intervals(feed)
+        .select("rec", *times)
+        .distinct()
+        .join(winners.select("rec", "fix_id"), "rec", "left")
+        .select(*times, F.lit(True).alias("old"), F.col("fix_id").isNull().alias("new"))
+    )
+    upserts = counted_intervals(winners.where(F.col("fix_kind") == UPSERT)).select(
+        *times, F.lit(False).alias("old"), F.lit(True).alias("new")
+    )
+    states = ("old", "new")
+    day, seconds = day_of("start_s"), duration_truncate_last("start_s", "end_s")
+    before, after = (thresholds.met(f"{state}_seconds", f"{state}_days") for state in states)
+    effect = (
+        F.when(before & after, "stays_in")
+        .when(before, "leaves")
+        .when(after, "enters")
+        .otherwise("stays_out")
+    )
+    return (
+        stack(records, upserts)
+        .groupBy("machine_id", day_block(day))
+        .agg(
+            *(sum_if(F.col(state), seconds).alias(f"{state}_seconds") for state in states),
+            *(F.bit_or(F.when(F.col(state), day_bit(day))).alias(state) for state in states),
+        )
+        .groupBy("machine_id")
+        .agg(
+            *(F.sum(f"{state}_seconds").alias(f"{state}_seconds") for state in states),
+            *(count_days(state).alias(f"{state}_days") for state in states),
+        )
+        .where("old_seconds != new_seconds OR old_days != new_days")
+        .withColumn("effect", effect)
+    )

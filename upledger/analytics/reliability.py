@@ -1,4 +1,4 @@
-"""How long machines stay up, how long they stay down, and when whole sites fail."""
+"""How long machines stay up and how long they stay down."""
 
 from collections.abc import Sequence
 
@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from upledger.functions.clock import DAY, HOUR, MINUTE, WEEK
-from upledger.functions.numbers import ceil_quotient, quotient
+from upledger.functions.numbers import quotient
 from upledger.operators import spans, timeline
-from upledger.operators.feed import placed_in, with_inventory
+from upledger.operators.feed import with_inventory
 from upledger.operators.ranking import exact_quantiles
-from upledger.sources.scratch import materialize
 
 TASK_LENGTHS = (10 * MINUTE, HOUR, 4 * HOUR, 12 * HOUR, DAY, WEEK)
 
@@ -82,43 +81,3 @@ def task_completion_odds(
             F.count_if(F.col("whole_tasks") > 0).alias("able_machines"),
         )
     )
-
-
-def site_outage_events(
-    feed: DataFrame, machines: DataFrame, slot_seconds: int = 10 * MINUTE, min_stopped: int = 3
-) -> DataFrame:
-    """Slots in which at least half of a site's running machines stopped, and their recovery.
-
-    A machine is running if it is up at the slot's first second, and stopped if that session ends
-    within the slot and is not its last, so the end of the trace is no outage.
-    """
-    slotted = materialize(
-        placed_in(timeline.sessions(feed), machines, "site_id")
-        .select(
-            "site_id",
-            F.col("end_s").alias("stopped_at"),
-            F.col("next_start_s").alias("back_at"),
-            ceil_quotient("start_s", slot_seconds).alias("start_s"),
-            ceil_quotient("end_s", slot_seconds).alias("end_s"),
-        )
-        .where(spans.length() > 0)
-    )
-    stops = slotted.where(F.col("back_at").isNotNull()).withColumn("start_s", F.col("end_s") - 1)
-    weighted = slotted.withColumns({"running": F.lit(1), "stopped": F.lit(0)}).unionByName(
-        stops.withColumns({"running": F.lit(0), "stopped": F.lit(1)})
-    )
-    slot = ["site_id", "start_s"]
-    events = materialize(
-        spans.sweep(weighted, ["site_id"], ["running", "stopped"], spans.SLAB // slot_seconds)
-        .where((F.col("stopped") >= min_stopped) & (F.col("stopped") * 2 >= F.col("running")))
-        .select(*slot, "running", "stopped")
-    )
-    involved = stops.join(events, slot)
-    recovery = exact_quantiles(involved, slot, "back_at", {"half_back_at": 50, "all_back_at": 100})
-    return (
-        involved.groupBy(*events.columns)
-        .agg(F.min("stopped_at").alias("first_stop"))
-        .join(recovery.drop("total"), slot)
-        .withColumn("start_s", F.col("start_s") * slot_seconds)
-        .withColumnRenamed("start_s", "slot_start")
-    )

@@ -7,6 +7,7 @@ from upledger.functions.clock import DAY
 from upledger.functions.numbers import sum_if
 from upledger.operators import spans, timeline
 from upledger.operators.feed import DOWN, UP, typed_spans, up_spans, with_inventory
+from upledger.operators.frames import stack
 
 
 def up_sessions(feed: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def monthly_service_level(
     due = reported.groupBy("machine_id").agg(
         F.min("start_s").alias("start_s"), F.max("end_s").alias("end_s")
     )
-    both = up.withColumn("is_up", F.lit(True)).unionByName(due.withColumn("is_up", F.lit(False)))
+    both = stack(up.withColumn("is_up", F.lit(True)), due.withColumn("is_up", F.lit(False)))
     months = spans.cut_by_month(both.join(servers, "machine_id"))
     unplanned = spans.length() - F.col("planned")
     is_due = ~F.col("is_up") & (unplanned > 0)

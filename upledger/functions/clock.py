@@ -6,7 +6,7 @@ Everything is UTC by construction: no expression here reads the session's time z
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from upledger.functions.numbers import as_column, quotient
+from upledger.functions.numbers import as_column, floor_quotient, quotient
 
 MINUTE = 60
 HOUR = 60 * MINUTE
@@ -64,9 +64,14 @@ def midnight(date: Column | str) -> Column:
     return F.unix_date(date).cast("bigint") * DAY
 
 
+def utc_day(instant: Column | str) -> Column:
+    """The day number of a timestamp."""
+    return floor_quotient(F.unix_seconds(instant), DAY)
+
+
 def utc_date(instant: Column | str) -> Column:
     """The UTC date of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / DAY).cast("int"))
+    return F.date_from_unix_date(utc_day(instant).cast("int"))
 
 
 def utc_month(instant: Column | str) -> Column:

@@ -16,6 +16,11 @@ def quotient(dividend: Column | str, divisor: Column | str | int) -> Column:
     return F.call_function("div", as_column(dividend), as_column(divisor))
 
 
+def floor_quotient(dividend: Column | str, divisor: int) -> Column:
+    """Integer division, downward; exact for any number of seconds that a timestamp can hold."""
+    return F.floor(as_column(dividend) / divisor)
+
+
 def ceil_quotient(dividend: Column | str, divisor: Column | str | int) -> Column:
     """Exact integer division of non-negative numbers, upward."""
     return quotient(as_column(dividend) + as_column(divisor) - 1, divisor)

@@ -103,10 +103,15 @@ def lenient_times(records: DataFrame) -> DataFrame:
     return read.withColumns({time: F.when(good, F.col(time)) for time in ("start_s", "end_s")})
 
 
+def checked_times(records: DataFrame) -> DataFrame:
+    """Add ``start_s`` and ``end_s`` as doubles. A bad time is fatal."""
+    return _mark_fatal(lenient_times(records), F.col("start_s").isNull(), BAD_TIME)
+
+
 def strict_times(records: DataFrame) -> DataFrame:
     """Add ``start_s`` and ``end_s`` as whole seconds. A bad time is fatal."""
-    checked = _mark_fatal(lenient_times(records), F.col("start_s").isNull(), BAD_TIME)
-    return checked.withColumns({time: F.col(time).cast("bigint") for time in ("start_s", "end_s")})
+    whole = {time: F.col(time).cast("bigint") for time in ("start_s", "end_s")}
+    return checked_times(records).withColumns(whole)
 
 
 def intervals_by_id(lines: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from upledger.functions.clock import HOUR, day_of, duration_truncate_first, duration_truncate_last
-from upledger.functions.daysets import count_days, day_bit, day_block
+from upledger.functions.daysets import calendar_size, calendar_union, count_days, day_bit, day_block
 from upledger.functions.numbers import as_column, sum_or_zero
 
 
@@ -115,6 +115,31 @@ def profiles(intervals: DataFrame, *keys: str) -> DataFrame:
     return finish_profiles(block_profiles(intervals, *keys), *keys)
 
 
+def mergeable_profiles(intervals: DataFrame, *keys: str) -> DataFrame:
+    """Profiles that keep their active days as a ``calendar``, so that more can be added later."""
+    entry = F.when(F.col("block").isNotNull(), F.struct("block", "day_bits"))
+    calendar = F.map_from_entries(F.collect_list(entry)).alias("calendar")
+    return block_profiles(intervals, *keys).groupBy(*keys).agg(calendar, *merged_figures())
+
+
+def add_history(arrived: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The ``arrived`` mergeable profiles with the ``stored`` figures of their machines added."""
+    history = stored.select(key, F.struct("*").alias("old"))
+
+    def added(name: str) -> Column:
+        return F.col(name) + F.coalesce(f"old.{name}", F.lit(0))
+
+    figures = {
+        "intervals": added("intervals"),
+        "total_seconds": added("total_seconds"),
+        "first_start": F.least("first_start", "old.first_start"),
+        "last_end": F.greatest("last_end", "old.last_end"),
+        "calendar": calendar_union(F.col("calendar"), F.col("old.calendar")),
+    }
+    merged = arrived.join(history, key, "left").withColumns(figures).drop("old")
+    return merged.withColumn("active_days", calendar_size("calendar"))
+
+
 def merged_figures() -> list[Column]:
     """Aggregates that combine everything in partial profiles except their days."""
     return [

@@ -27,9 +27,9 @@ def with_running_total(
     order: Sequence[Column | str],
     weight: Column | str | int = 1,
 ) -> DataFrame:
-    """Add ``running``, the weight of a group's rows up to this one, and the group's ``total``.
+    """Add ``running_total``, the weight of a group's rows up to this one, and the group's ``total``.
 
-    Rows are ordered by ``block`` and then by ``order``; with the default weight ``running`` is
+    Rows are ordered by ``block`` and then by ``order``; with the default weight ``running_total`` is
     the row's rank. Each block is sorted on its own and only the blocks' sums meet in one task,
     so a group may hold any share of the table. Null keys form a group like any other.
     """
@@ -48,9 +48,9 @@ def with_running_total(
     )
     in_block = F.sum(weight).over(so_far(Window.partitionBy("_cell").orderBy(*order)))
     return (
-        placed.withColumn("running", in_block)
+        placed.withColumn("running_total", in_block)
         .join(offsets, "_cell")
-        .withColumn("running", F.col("running") + F.col("_before"))
+        .withColumn("running_total", F.col("running_total") + F.col("_before"))
         .drop("_cell", "_before")
     )
 
@@ -67,7 +67,7 @@ def exact_quantiles(
     ranked = with_running_total(histogram, keys, value_block(value), [value], "copies")
 
     def quantile(percent: int) -> Column:
-        return F.min(F.when(F.col("running") * 100 >= F.col("total") * percent, F.col(value)))
+        return F.min(F.when(F.col("running_total") * 100 >= F.col("total") * percent, F.col(value)))
 
     return ranked.groupBy(*keys).agg(
         F.max("total").alias("total"),

@@ -1,6 +1,6 @@
 """Set operations on spans of time that hold up when one key has most of the rows.
 
-A span is a row with whole, non-negative ``start_s`` and an exclusive, greater ``end_s``.
+A span is a row with a whole ``start_s`` and an exclusive, greater ``end_s``.
 
 Merging and sweeping both need spans in time order, and sorting by key alone would put a busy
 key's whole history in one task. So spans are first cut at fixed slab boundaries and combined per
@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from upledger.functions.clock import DAY, WEEK, midnight, month_of, month_start
-from upledger.functions.numbers import quotient, sum_if
+from upledger.functions.numbers import floor_quotient, sum_if
+from upledger.operators.frames import stack
 from upledger.operators.ranking import so_far
 
 SLAB = 28 * DAY
@@ -27,7 +28,8 @@ def length() -> Column:
 
 def periods(width: int) -> Column:
     """Generator: the number of every period of ``width`` seconds that a span reaches."""
-    return F.explode(F.sequence(quotient("start_s", width), quotient(F.col("end_s") - 1, width)))
+    first, last = floor_quotient("start_s", width), floor_quotient(F.col("end_s") - 1, width)
+    return F.explode(F.sequence(first, last))
 
 
 def clip(spans: DataFrame, start: Column, end: Column) -> DataFrame:
@@ -58,7 +60,7 @@ def coverage(spans: DataFrame, key: str, totals: Sequence[str] = ()) -> DataFram
     piece in which their span starts. This is enough for any figure that adds up seconds;
     ``merge`` goes on to join pieces across slabs.
     """
-    starts_here = F.col("slab") == quotient("start_s", SLAB)
+    starts_here = F.col("slab") == floor_quotient("start_s", SLAB)
     slabbed = spans.withColumn("slab", periods(SLAB)).withColumn("starts_here", starts_here)
     per_start = (
         _clip_to_period(slabbed, SLAB, "slab")
@@ -101,7 +103,7 @@ def merge(spans: DataFrame, key: str, totals: Sequence[str] = (), min_gap: int =
     pieces = coverage(spans.withColumn("end_s", F.col("end_s") + bridge), key, totals)
     at_edge = F.col("opens_slab") | F.col("next_start_s").isNull()
     inner = pieces.where(~at_edge).drop("slab", "opens_slab")
-    stretches = inner.unionByName(_join_across_slabs(pieces.where(at_edge), key, totals))
+    stretches = stack(inner, _join_across_slabs(pieces.where(at_edge), key, totals))
     return stretches.withColumn("end_s", F.col("end_s") - bridge)
 
 
@@ -163,6 +165,24 @@ def with_overlap(spans: DataFrame, cover: DataFrame, key: str, name: str) -> Dat
     )
 
 
+def subtract(spans: DataFrame, cover: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """What is left of spans outside the disjoint ``cover`` of their cell.
+
+    A cell is a key and a period at which both sides have been ``cut``.
+    """
+    in_time = Window.partitionBy(*cell).orderBy("start_s")
+    unbounded = F.lit(None).cast("bigint")
+    before = F.struct(unbounded.alias("free_from"), F.col("start_s").alias("free_until"))
+    after = F.struct(F.col("end_s").alias("free_from"), F.col("following").alias("free_until"))
+    free = cover.withColumns(
+        {"place": F.row_number().over(in_time), "following": F.lead("start_s").over(in_time)}
+    ).select(
+        *cell, F.inline(F.when(F.col("place") == 1, F.array(before, after)).otherwise(F.array(after)))
+    )
+    parts = clip(spans.join(free, list(cell), "left"), F.col("free_from"), F.col("free_until"))
+    return parts.where(length() > 0).select(*spans.columns)
+
+
 def _clip_to_period(spans: DataFrame, width: int, name: str) -> DataFrame:
     return clip(spans, F.col(name) * width, (F.col(name) + 1) * width)
 

@@ -1 +1,5 @@
-"""Named queries."""
+"""Named queries: functions of ``(spark, data_dir)`` that run a job or report on a data folder.
+
+Where a result can be stated exactly, the constant ``<NAME>_SQL`` after the function states it for
+DuckDB, and the tests compare the two.
+"""

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from upledger.analytics import feed_audits, log_audits
 from upledger.operators import parsing
+from upledger.operators.frames import stack
 from upledger.plans.sql_terms import COUNTED, ID_LOG, NAMED_LOG, READABLE_TIMES, SPANS, lenient_log
 from upledger.sources.tables import Tables
 
 
 def _both_logs(by_id: DataFrame, by_name: DataFrame) -> DataFrame:
     """Rows of the two logs in one frame, told apart by ``trace``."""
-    return by_id.select(F.lit("id").alias("trace"), "*").unionByName(
-        by_name.select(F.lit("named").alias("trace"), "*")
+    return stack(
+        by_id.select(F.lit("id").alias("trace"), "*"),
+        by_name.select(F.lit("named").alias("trace"), "*"),
     )
 
 

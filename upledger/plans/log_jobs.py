@@ -37,9 +37,9 @@ def restore_log(lines: DataFrame) -> RunFolders:
     return folders
 
 
-def named_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def named_profiles(tables: Tables) -> DataFrame:
     """The profile of every machine that the named log shows as up at some time."""
-    intervals = parsing.lenient_intervals(Tables(spark, data_dir).named_lines)
+    intervals = parsing.lenient_intervals(tables.named_lines)
     return profiles.profiles(parsing.without_fatal(intervals), "machine").select(
         "machine",
         "total_seconds",
@@ -89,7 +89,7 @@ def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def out_of_range_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many machines were up at some time but miss the report. The message is also printed."""
     message = F.format_string(OUT_OF_RANGE_MESSAGE, "out_of_range_machines")
-    count = profiles.count_out_of_range(named_profiles(spark, data_dir))
+    count = profiles.count_out_of_range(named_profiles(Tables(spark, data_dir)))
     result = materialize(count.withColumn("message", message))
     print(result.first().message)
     return result
@@ -120,7 +120,8 @@ SELECT machine, start_raw || ':' || end_raw AS times FROM lenient_up"""
 
 def machine_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures behind the availability report for every machine, and why one misses it."""
-    return named_profiles(spark, data_dir).withColumn("verdict", profiles.STANDARD.verdict())
+    verdict = profiles.STANDARD.verdict()
+    return named_profiles(Tables(spark, data_dir)).withColumn("verdict", verdict)
 
 
 MACHINE_PROFILES_SQL = f"""WITH {NAMED_LOG}

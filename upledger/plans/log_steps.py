@@ -201,7 +201,7 @@ LAST_END_SQL = f"WITH {NAMED_LOG} SELECT machine, last_end FROM profiles"
 
 def active_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of days on which an interval starts, per name."""
-    return named_profiles(spark, data_dir).select("machine", "active_days")
+    return named_profiles(Tables(spark, data_dir)).select("machine", "active_days")
 
 
 ACTIVE_DAYS_SQL = f"WITH {NAMED_LOG} SELECT machine, active_days FROM profiles"
@@ -209,7 +209,7 @@ ACTIVE_DAYS_SQL = f"WITH {NAMED_LOG} SELECT machine, active_days FROM profiles"
 
 def avg_daily_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds per active day, per name."""
-    return named_profiles(spark, data_dir).select("machine", "avg_seconds")
+    return named_profiles(Tables(spark, data_dir)).select("machine", "avg_seconds")
 
 
 AVG_DAILY_UPTIME_SQL = f"WITH {NAMED_LOG} SELECT machine, avg_seconds FROM profiles"
@@ -218,7 +218,7 @@ AVG_DAILY_UPTIME_SQL = f"WITH {NAMED_LOG} SELECT machine, avg_seconds FROM profi
 def avg_daily_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours per active day, per name."""
     hours = profiles.avg_daily_hours().alias("avg_hours")
-    return named_profiles(spark, data_dir).select("machine", hours)
+    return named_profiles(Tables(spark, data_dir)).select("machine", hours)
 
 
 AVG_DAILY_HOURS_SQL = f"""WITH {NAMED_LOG}
@@ -227,7 +227,7 @@ SELECT machine, avg_seconds / 3600 AS avg_hours FROM profiles"""
 
 def qualified_machines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full profiles of the machines that the availability report lists."""
-    return profiles.qualified_machines(named_profiles(spark, data_dir))
+    return profiles.qualified_machines(named_profiles(Tables(spark, data_dir)))
 
 
 QUALIFIED_MACHINES_SQL = f"""WITH {NAMED_LOG}
@@ -286,6 +286,6 @@ def sorted_export_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def sorted_export_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each name stands in the written report: ``10`` comes before ``2`` in a file."""
     output = _new_output(spark)
-    report = log_reports.report_rows(named_profiles(spark, data_dir))
+    report = log_reports.report_rows(named_profiles(Tables(spark, data_dir)))
     log_reports.write_report(report, output, SHARDS)
     return _positions(spark, output, "string")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from upledger.analytics import anomalies, capacity, reliability, uptime
+from upledger.analytics import anomalies, capacity, incidents, reliability, uptime
 from upledger.plans.sql_terms import MACHINE_DAYS, PLANNED_WORK, SESSIONS, merged
 from upledger.sources.scratch import scratch_folder, write_table
 from upledger.sources.tables import Tables
@@ -200,7 +200,7 @@ LEFT JOIN machines USING (machine_id) GROUP BY kind, task"""
 def site_outage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moments when half of a site's running machines went down, and how fast they came back."""
     tables = Tables(spark, data_dir)
-    return reliability.site_outage_events(tables.feed, tables.machines)
+    return incidents.site_outage_events(tables.feed, tables.machines)
 
 
 SITE_OUTAGE_EVENTS_SQL = f"""WITH {SESSIONS},
@@ -216,6 +216,12 @@ SELECT * EXCLUDE (back), back[(stopped + 1) // 2] AS half_back_at, back[stopped]
 FROM slots WHERE stopped >= 3 AND 2 * stopped >= running"""
 
 
+def outage_cause_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each outage put down to habit, a crash, a power fault, maintenance or a lost record."""
+    tables = Tables(spark, data_dir)
+    return incidents.outage_causes(tables.feed, tables.machines, tables.maintenance)
+
+
 def unusual_machine_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a machine was up far longer or shorter than is usual for it."""
     return anomalies.unusual_days(Tables(spark, data_dir).feed)

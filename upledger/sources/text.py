@@ -70,4 +70,4 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("read_order"),
     )
     numbered = with_running_total(lines, ["shard"], F.col("split"), ["read_order"])
-    return numbered.select("line", "shard", F.col("running").alias("line_no"))
+    return numbered.select("line", "shard", F.col("running_total").alias("line_no"))

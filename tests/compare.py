@@ -6,22 +6,15 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "id_trace_lines",
-    "named_trace_lines",
-    "machine_intervals",
-    "interval_fixes",
-    "machines",
-    "maintenance_windows",
-    "sites",
-)
+from tests.fleets import SCHEMAS
+
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view for each table of a data folder."""
     database = duckdb.connect()
-    for table in TABLES:
+    for table in SCHEMAS:
         database.read_parquet(str(Path(data_dir) / f"{table}.parquet")).create_view(table)
     return database
 

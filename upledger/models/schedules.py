@@ -42,7 +42,9 @@ def cluster_schedules(
     """K-means over weekly patterns; ``distance`` is the squared distance to the cluster's mean."""
     patterns = materialize(weekly_patterns(feed, machines, sites))
     patterns = patterns.withColumn("features", array_to_vector("pattern"))
-    if patterns.isEmpty():
+    shapes = F.xxhash64("pattern")
+    if not patterns.agg(F.min(shapes) < F.max(shapes)).first()[0]:
+        # K-means needs two different points.
         assigned = patterns.withColumn("cluster", F.lit(0))
     else:
         k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster")

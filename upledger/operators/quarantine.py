@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SET_ASIDE = "set_aside"
-QUARANTINE_SCHEMA = "file_name string, reason string, line string, copies bigint"
+QUARANTINE_SCHEMA = "file_name string, reason string, line string"
+
+_CHUNK = 65_536
 
 
 def tag_fatal(records: DataFrame) -> DataFrame:
@@ -24,6 +26,10 @@ def sound_groups(groups: DataFrame) -> DataFrame:
 
 
 def quarantined(groups: DataFrame) -> DataFrame:
-    """The fatal lines of a tagged aggregate, with the number of ``copies`` in their file."""
+    """The fatal lines of a tagged aggregate, one row for each time a line occurred."""
+    copies = F.col("intervals")
+    # Two generators in a row keep the arrays short even if one line fills a whole file.
+    chunks = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_CHUNK)))
+    in_chunk = F.explode(F.sequence(F.lit(1), F.least(copies - F.col("done"), F.lit(_CHUNK))))
     fatal = groups.where(F.col(SET_ASIDE).isNotNull())
-    return fatal.select(f"{SET_ASIDE}.*", F.col("intervals").alias("copies"))
+    return fatal.withColumn("done", chunks).withColumn("copy", in_chunk).select(f"{SET_ASIDE}.*")

@@ -23,7 +23,8 @@ def data_dir(request):
 
 def test_active_machines_are_exact_while_sketches_have_room(spark, data_dir):
     by_day = defaultdict(list)
-    for day, machine in sql_rows(data_dir, f"WITH {COUNTED} SELECT day_no, machine_id FROM counted"):
+    sql = f"WITH {COUNTED} SELECT day_no, machine_id FROM counted"
+    for day, machine in sql_rows(data_dir, sql):
         by_day[day].append(machine)
 
     def distinct(last_day, days):

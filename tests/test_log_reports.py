@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.errors import PySparkException
 
+from tests import fleets
 from tests.compare import rows_of, sql_rows
 from upledger import cli
 from upledger.jobs import log_reports
@@ -182,6 +183,20 @@ def test_command_line_runs_the_jobs(spark, log, tmp_path, monkeypatch):
     assert written(tmp_path / "report") == [[entry(2, 199 / 3600, 1, 100, 400)]]
 
 
+def test_archived_log_can_be_audited(spark, settings, log, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "cluster_session", lambda name: spark)
+    settings("spark.sql.files.maxPartitionBytes", "50")
+    lines = ["e0 é 1 0 1", *SMALL_TRACE.splitlines()]
+    log.write_text("\r\n".join(lines))
+    table = str(tmp_path / "named_trace_lines.parquet")
+    cli.main(["archive", str(log), table])
+    assert sorted(rows_of(spark.read.parquet(table))) == fleets.archived({f"file:{log}": lines})
+
+    cli.main(["query", "trace_file_audit", str(tmp_path), str(tmp_path / "audit")])
+    audit = spark.read.parquet(str(tmp_path / "audit")).first()
+    assert (audit.total_lines, audit.good_lines) == (10, 6)
+
+
 def test_line_numbers_hold_across_splits(spark, settings, out):
     out.mkdir()
     for shard in (0, 3):

@@ -193,9 +193,10 @@ def test_saved_next_day_model_knows_nothing_of_the_future(tables, tmp_path):
     day = LAST_FOUR_WEEKS
     full = next_day.day_masks(tables.feed, tables.machines)
     past = next_day.day_masks(known_at(tables.feed, day * DAY), tables.machines)
+    saved = reloaded(next_day.train(past, day), tmp_path)
     assert_same_predictions(
         next_day.score(next_day.train(full, day), full, day, day).drop("was_up"),
-        next_day.score(reloaded(next_day.train(past, day), tmp_path), past, day, day).drop("was_up"),
+        next_day.score(saved, past, day, day).drop("was_up"),
     )
 
 

@@ -52,7 +52,8 @@ def test_sweep(spark):
     rows = random_spans(2)
     weighted = spark.createDataFrame(rows, SPAN_SCHEMA).withColumn("depth", F.lit(1))
     steps = spans.sweep(weighted, ["key"], ["depth"]).collect()
-    assert depths((s.key, s.start_s, s.end_s) for s in steps for _ in range(s.depth)) == depths(rows)
+    layers = [(step.key, step.start_s, step.end_s) for step in steps for _ in range(step.depth)]
+    assert depths(layers) == depths(rows)
 
 
 def test_overlap_and_subtract(spark):
@@ -92,23 +93,23 @@ def test_next_event(spark):
 
 def test_exact_quantiles_with_ties_and_null_keys(spark):
     rng = random.Random(6)
-    groups = {key: [rng.randrange(-9, 30) * 20_000 for _ in range(size)] for key, size in
-              [("one", 1), ("ten", 10), (None, 333)]}
-    rows = [(key, value) for key, values in groups.items() for value in values]
     percents = {"p1": 1, "p50": 50, "p90": 90, "top": 100}
-    expected = [
-        (key, len(values), *(sorted(values)[math.ceil(p * len(values) / 100) - 1] for p in percents.values()))
-        for key, values in groups.items()
-    ]
+    rows, expected = [], []
+    for key, size in [("one", 1), ("ten", 10), (None, 333)]:
+        values = [rng.randrange(-9, 30) * 20_000 for _ in range(size)]
+        places = [math.ceil(percent * size / 100) for percent in percents.values()]
+        rows += [(key, value) for value in values]
+        expected.append((key, size, *(sorted(values)[place - 1] for place in places)))
     frame = spark.createDataFrame(rows, "key string, value bigint")
     assert_same_rows(ranking.exact_quantiles(frame, ["key"], "value", percents).collect(), expected)
 
 
 TIMES = strategies.floats(-1e8, 1e8) | strategies.integers(-130, 130).map(lambda day: day * 86400.0)
+INTERVALS = strategies.tuples(strategies.sampled_from("ab"), TIMES, TIMES)
 
 
 @examples(max_examples=10, deadline=None, database=None, derandomize=True)
-@given(strategies.lists(strategies.tuples(strategies.sampled_from("ab"), TIMES, TIMES), min_size=20))
+@given(strategies.lists(INTERVALS, min_size=20))
 def test_profiles(spark, intervals):
     by_machine = defaultdict(list)
     for machine, start, end in intervals:

@@ -1,4 +1,6 @@
-"""Every query with an exact result, against its DuckDB statement."""
+"""Every query on made-up odd rows, on a real trace and on empty tables, against its SQL."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,23 +11,17 @@ EXACT = [name for name, query in QUERIES.items() if sql_of(query)]
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_matches_sql_on_odd_rows(spark, odd_dir, name):
-    query = QUERIES[name]
-    assert sql_rows(odd_dir, sql_of(query)), "the made-up fleet must exercise the query"
-    assert_matches_sql(query(spark, odd_dir), odd_dir, sql_of(query))
+def test_matches_sql(spark, odd_dir, small_dir, empty_dir, name):
+    query, sql = QUERIES[name], sql_of(QUERIES[name])
+    assert sql_rows(odd_dir, sql), "the made-up fleet must exercise the query"
 
+    def check(data_dir):
+        assert_matches_sql(query(spark, data_dir), data_dir, sql)
 
-@pytest.mark.parametrize("name", EXACT)
-def test_matches_sql_on_a_trace(spark, small_dir, name):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, small_dir), small_dir, sql_of(query))
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    query = QUERIES[name]
-    result = query(spark, empty_dir)
-    if sql_of(query):
-        assert_matches_sql(result, empty_dir, sql_of(query))
-    else:
-        assert result.collect() == []
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [odd_dir, small_dir, empty_dir]))
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in EXACT])
+def test_other_queries_accept_empty_tables(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []

@@ -104,7 +104,7 @@ def test_landing_drops_distant_copies_and_explains_rejects(spark, site):
     )
     assert rows_of(landing.read(site.store).select("rec", "site_id")) == [(1, 5), (5, None)]
     reasons = site.store.read(landing.QUARANTINE).select("rec", "reason")
-    assert rows_of(reasons) == [(2, "no_machine"), (3, "reversed"), (6, "odd_type"), (7, "bad_time")]
+    assert dict(rows_of(reasons)) == {2: "no_machine", 3: "reversed", 6: "odd_type", 7: "bad_time"}
 
 
 def test_landed_feed_has_each_interval_under_one_of_its_numbers(spark, odd_dir):
@@ -126,7 +126,8 @@ def test_hourly_view_counts_machines_once_and_lists_late_records(site):
 
 
 def test_late_interval_joins_periods(site):
-    site.deliver(periods.start, record(1, 1, 0, 10), record(2, 1, 700, 710), record(3, 1, 1010, 1020))
+    apart = [record(1, 1, 0, 10), record(2, 1, 700, 710), record(3, 1, 1010, 1020)]
+    site.deliver(periods.start, *apart)
     assert periods.read(site.store).count() == 3
     site.deliver(periods.start, record(4, 1, 309, 401, received=90 * DAY), record(1, 1, 0, 10))
     assert rows_of(periods.read(site.store)) == [(1, T0, T0 + 710, 3), (1, T0 + 1010, T0 + 1020, 1)]

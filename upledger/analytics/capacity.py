@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from upledger.functions.clock import DAY, HOUR
 from upledger.functions.numbers import quotient
 from upledger.operators import spans, timeline
-from upledger.operators.feed import with_inventory
+from upledger.operators.feed import tag_rows, with_inventory
 
 
 def hourly_capacity(feed: DataFrame, machines: DataFrame) -> DataFrame:
@@ -29,10 +29,12 @@ def hourly_capacity(feed: DataFrame, machines: DataFrame) -> DataFrame:
         )
 
     parts = F.array(
-        hours(first, first + 1), hours(first + 1, last), hours(F.greatest(last, first + 1), last + 1)
+        hours(first, first + 1),
+        hours(first + 1, last),
+        hours(F.greatest(last, first + 1), last + 1),
     )
     ranges = (
-        with_inventory(timeline.up_pieces(feed), machines, "site_id", "cores")
+        tag_rows(timeline.up_pieces(feed), machines, "site_id", "cores")
         .select("site_id", "cores", F.inline(parts))
         .where(spans.length() > 0)
         .withColumns(

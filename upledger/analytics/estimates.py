@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from upledger.functions.clock import day_of, month_of, month_start, utc_month
 from upledger.functions.numbers import ceil_quotient
 from upledger.operators import spans
-from upledger.operators.feed import counted_intervals, up_spans, with_inventory, with_machine
+from upledger.operators.feed import (
+    counted_intervals,
+    rows_of_machines,
+    tag_rows,
+    up_spans,
+    with_inventory,
+    with_machine,
+)
 from upledger.operators.ranking import with_running_total
 from upledger.sources.scratch import materialize
 
@@ -36,7 +43,7 @@ def daily_sketches(feed: DataFrame) -> DataFrame:
 
 
 def active_machines(sketches: DataFrame, ranges: Sequence[int] = (1, 7, 30)) -> DataFrame:
-    """For each day of ``daily_sketches``, the distinct machines in ranges of days that end on it."""
+    """For each day of ``daily_sketches``, the distinct machines in ranges that end on it."""
 
     def estimate(days: int) -> Column:
         union = F.theta_union_agg(F.when(F.col("age") < days, F.col("sketch")), SKETCH_BITS)
@@ -56,7 +63,7 @@ def duration_quantiles(feed: DataFrame, machines: DataFrame) -> DataFrame:
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = F.percentile_approx(spans.length(), list(shares.values()), QUANTILE_ACCURACY)
     return (
-        with_inventory(up_spans(feed), machines, "site_id")
+        tag_rows(up_spans(feed), machines, "site_id")
         .groupBy("site_id", month_start(month_of("start_s")).alias("month_start"))
         .agg(
             F.count("*").alias("intervals"),
@@ -101,4 +108,4 @@ def sample_machines(feed: DataFrame, machines: DataFrame, seed: int, one_in: int
 
 def histories_of(sample: DataFrame, feed: DataFrame) -> DataFrame:
     """All feed rows of the sampled machines, unchanged."""
-    return feed.join(sample, "machine_id", "left_semi").select(*feed.columns)
+    return rows_of_machines(feed, sample)

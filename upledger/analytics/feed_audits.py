@@ -1,19 +1,24 @@
-"""Checks on the typed feed: its daily health, shared ids, and its fit with the inventory."""
+"""Checks on the typed feed: its health, clocks and delays, shared ids, and the inventory."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from upledger.functions.clock import DAY, utc_date
+from upledger.functions.clock import DAY, MINUTE, duration_truncate_last, utc_date
+from upledger.functions.numbers import sum_if
 from upledger.operators import spans
 from upledger.operators.feed import (
     CONTENT,
+    EARLIEST_SECOND,
     UP,
     has_known_type,
     has_plausible_times,
     has_readable_times,
+    is_plausible,
+    tag_rows,
     up_spans,
     with_machine,
 )
+from upledger.operators.ranking import exact_quantiles
 
 
 def feed_quality(feed: DataFrame, late_after: int = DAY) -> DataFrame:
@@ -55,6 +60,48 @@ def feed_quality(feed: DataFrame, late_after: int = DAY) -> DataFrame:
     )
 
 
+def clock_faults(feed: DataFrame, tolerance: int = MINUTE) -> DataFrame:
+    """Machines whose clocks have been wrong, and the uptime that this adds to their plain total.
+
+    A record's clock was in ``milliseconds`` if its times are plausible in that unit, ``reset`` if
+    it starts before any plausible time, and ``ahead`` if it is plausible but ends more than
+    ``tolerance`` seconds after it was received. Each record counts once.
+    """
+    start, end = F.col("start_s"), F.col("end_s")
+    fault = (
+        F.when(is_plausible(start / 1000) & is_plausible(end / 1000), "milliseconds")
+        .when(start < EARLIEST_SECOND, "reset")
+        .when(has_plausible_times() & (end > F.unix_seconds("received_at") + tolerance), "ahead")
+    )
+    return (
+        with_machine(feed)
+        .withColumn("fault", fault)
+        .where(has_readable_times() & F.col("fault").isNotNull())
+        .distinct()
+        .groupBy("machine_id", "fault")
+        .agg(
+            F.count("*").alias("records"),
+            sum_if(F.col("event_type") == UP, duration_truncate_last(start, end)).alias("seconds"),
+            utc_date(F.min("received_at")).alias("first_seen_on"),
+            utc_date(F.max("received_at")).alias("last_seen_on"),
+        )
+    )
+
+
+def arrival_delays(feed: DataFrame, machines: DataFrame) -> DataFrame:
+    """Per site, exact quantiles of the seconds from an up interval's end to its first receipt.
+
+    They tell how long to wait before a day's figures can be published. An interval that is sent
+    again counts once, and one from a clock that runs ahead has no delay.
+    """
+    delay = F.greatest(F.unix_seconds(F.min("received_at")) - F.col("end_s"), F.lit(0))
+    intervals = up_spans(feed).groupBy("machine_id", "start_s", "end_s").agg(delay.alias("delay"))
+    percents = {"p50": 50, "p90": 90, "p99": 99, "longest": 100}
+    delays = tag_rows(intervals, machines, "site_id")
+    quantiles = exact_quantiles(delays, ["site_id"], "delay", percents)
+    return quantiles.withColumnRenamed("total", "intervals")
+
+
 def runs(feed: DataFrame) -> DataFrame:
     """One span per machine and start second, so repeats and interim reports count once."""
     return up_spans(feed).groupBy("machine_id", "start_s").agg(F.max("end_s").alias("end_s"))
@@ -66,6 +113,7 @@ def shared_ids(feed: DataFrame) -> DataFrame:
     ``peak_depth`` is the most runs at one second, ``peak_at`` the first such second, and
     ``shared_seconds`` the time with two or more.
     """
+    # The filter keeps every run. It makes both branches below read the same shuffled columns.
     all_runs = runs(feed).where(spans.length() > 0)
     steps = spans.sweep(all_runs.withColumn("depth", F.lit(1)), ["machine_id"], ["depth"])
     peaks = (

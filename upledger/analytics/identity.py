@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from upledger.analytics import feed_audits
 from upledger.functions.clock import WEEK
 from upledger.operators import graphs, profiles, set_joins, spans
-from upledger.operators.feed import DOWN, counted_intervals, typed_spans, up_spans
+from upledger.operators.feed import DOWN, counted_intervals, rows_of_machines, typed_spans, up_spans
 from upledger.operators.frames import stack
 from upledger.operators.profiles import STANDARD, Thresholds
 from upledger.operators.ranking import value_block, with_running_total
@@ -71,7 +71,7 @@ def split_shared_ids(
     shared = feed_audits.shared_ids(feed).where(
         (F.col("peak_depth") >= min_depth) | (F.col("shared_seconds") >= min_shared_seconds)
     )
-    rows = feed.join(materialize(shared), "machine_id", "left_semi")
+    rows = rows_of_machines(feed, materialize(shared))
     runs = materialize(feed_audits.runs(rows))
     recorded = materialize(_recorded_links(runs, typed_spans(rows, DOWN)))
     links = materialize(stack(recorded, _idle_links(runs, recorded)))
@@ -138,11 +138,12 @@ def _idle_links(runs: DataFrame, recorded: DataFrame) -> DataFrame:
         .agg(F.max("taken").alias("boxes"))
     )
     freed = in_turn(held.where(F.col("resumes_s").isNull()), "end_s")
+    freed = freed.toDF("machine_id", "previous_s", "freed_turn")
     needing = in_turn(runs.join(recorded, ["machine_id", "start_s"], "left_anti"), "start_s")
     return (
         needing.join(peaks, "machine_id")
         .withColumn("freed_turn", F.col("turn") - F.col("boxes"))
-        .join(freed.toDF("machine_id", "previous_s", "freed_turn"), ["machine_id", "freed_turn"], "left")
+        .join(freed, ["machine_id", "freed_turn"], "left")
         .withColumn("link", F.when(F.col("previous_s").isNull(), "first").otherwise("longest_idle"))
         .select("machine_id", "start_s", "previous_s", "link", "turn")
     )

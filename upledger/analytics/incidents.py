@@ -1,12 +1,21 @@
-"""Moments when many machines stop together, and the likely cause of every outage."""
+"""Mass stops, planned or not, and the likely cause of every outage."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from upledger.functions.clock import MINUTE, WEEK
-from upledger.functions.numbers import ceil_quotient, quotient
+from upledger.functions.numbers import ceil_quotient, quotient, sum_if
 from upledger.operators import spans, timeline
-from upledger.operators.feed import DOWN, placed_in, typed_spans, with_inventory
+from upledger.operators.feed import (
+    DOWN,
+    has_plausible_times,
+    placed_in,
+    rows_of_machines,
+    tag_rows,
+    typed_spans,
+    up_spans,
+)
+from upledger.operators.frames import stack
 from upledger.operators.ranking import exact_quantiles
 from upledger.sources.scratch import materialize
 
@@ -15,7 +24,7 @@ MIN_STOPPED = 3
 
 # What counts as evidence for a cause.
 MIN_UNREPORTED_SECONDS = MINUTE
-MAINTENANCE_LEAD = 10 * MINUTE
+MAINTENANCE_MARGIN = 10 * MINUTE
 MIN_HABIT_SECONDS = 15 * MINUTE
 MIN_HABIT_REPEATS = 2
 MAX_HABIT_SPACING = 2 * WEEK
@@ -35,8 +44,9 @@ def mass_stops(sessions: DataFrame, place: str) -> DataFrame:
         F.struct(last.alias("start_s"), (last + 1).alias("end_s"), stops.alias("stopped")),
     )
     ranges = sessions.where(first <= last).select(place, F.lit(1).alias("running"), F.inline(parts))
+    ranges = ranges.where(spans.length() > 0)
     return (
-        spans.sweep(ranges.where(spans.length() > 0), [place], ["running", "stopped"], spans.SLAB // SLOT)
+        spans.sweep(ranges, [place], ["running", "stopped"], spans.SLAB // SLOT)
         .where((F.col("stopped") >= MIN_STOPPED) & (F.col("stopped") * 2 >= F.col("running")))
         .select(place, F.col("start_s").alias("slot"), "running", "stopped")
     )
@@ -51,7 +61,8 @@ def site_outage_events(feed: DataFrame, machines: DataFrame) -> DataFrame:
         .where(F.col("next_start_s").isNotNull() & (F.col("start_s") <= F.col("slot") * SLOT))
         .join(mass_stops(sessions, "site_id"), ["site_id", "slot"])
     )
-    back = exact_quantiles(involved, event, "next_start_s", {"half_back_at": 50, "all_back_at": 100})
+    percents = {"half_back_at": 50, "all_back_at": 100}
+    back = exact_quantiles(involved, event, "next_start_s", percents)
     return (
         involved.groupBy(*event)
         .agg(F.min("end_s").alias("first_stop"))
@@ -75,7 +86,7 @@ def outage_causes(feed: DataFrame, machines: DataFrame, maintenance: DataFrame)
       ``similar_outages`` counts them.
     * ``crash``: nothing else explains it.
     """
-    sessions = materialize(with_inventory(timeline.sessions(feed), machines, "site_id", "room_id"))
+    sessions = materialize(tag_rows(timeline.sessions(feed), machines, "site_id", "room_id"))
     gaps = spans.gaps(sessions, "machine_id", "site_id", "room_id")
     reported_down = spans.coverage(typed_spans(feed, DOWN), "machine_id")
     gaps = spans.with_overlap(gaps, reported_down, "machine_id", "reported_seconds")
@@ -88,8 +99,9 @@ def outage_causes(feed: DataFrame, machines: DataFrame, maintenance: DataFrame)
 
     unreported = spans.length() - F.col("reported_seconds")
     habitual = F.col("recurs") & (spans.length() >= MIN_HABIT_SECONDS)
+    partly_reported = (F.col("reported_seconds") > 0) & (unreported >= MIN_UNREPORTED_SECONDS)
     cause = (
-        F.when((F.col("reported_seconds") > 0) & (unreported >= MIN_UNREPORTED_SECONDS), "lost_record")
+        F.when(partly_reported, "lost_record")
         .when(F.col("planned_start"), "maintenance")
         .when(F.col("site_stops").isNotNull(), "power_fault")
         .when(habitual, "habit")
@@ -108,6 +120,49 @@ def outage_causes(feed: DataFrame, machines: DataFrame, maintenance: DataFrame)
     )
 
 
+def maintenance_outcomes(
+    feed: DataFrame, machines: DataFrame, maintenance: DataFrame, kind: str = "server"
+) -> DataFrame:
+    """Whether each planned window was carried out and kept, judged by the room's ``kind``.
+
+    ``up_before``, ``up_midway`` and ``up_after`` count the machines up shortly before the window,
+    in its middle and shortly after it. The ``outcome`` is ``idle`` if none was up before,
+    ``not_done`` if over half as many were up midway, ``overran`` if under half as many were up
+    after, and else ``on_time``. Windows are never paired with sessions: their three moments are
+    put on the room's time line as weightless spans and read off the sweep.
+    """
+    windows = maintenance.select("window_id", "room_id", "start_s", "end_s").where(
+        F.col("room_id").isNotNull() & has_plausible_times() & (F.col("start_s") < F.col("end_s"))
+    )
+    moments = {
+        "up_before": F.col("start_s") - MAINTENANCE_MARGIN,
+        "up_midway": F.col("start_s") + quotient(spans.length(), 2),
+        "up_after": F.col("end_s") + MAINTENANCE_MARGIN,
+    }
+    probes = windows.select(
+        "window_id", "room_id", F.posexplode(F.array(*moments.values())).alias("moment", "start_s")
+    )
+    watched = rows_of_machines(up_spans(feed), machines.where(F.col("kind") == kind))
+    uptime = placed_in(spans.coverage(watched, "machine_id"), machines, "room_id")
+    time_line = stack(
+        uptime.withColumn("level", F.lit(1)),
+        probes.withColumns({"end_s": F.col("start_s") + 1, "level": F.lit(0)}),
+    )
+    outcome = (
+        F.when(F.col("up_before") == 0, "idle")
+        .when(F.col("up_midway") * 2 > F.col("up_before"), "not_done")
+        .when(F.col("up_after") * 2 < F.col("up_before"), "overran")
+        .otherwise("on_time")
+    )
+    levels = (sum_if(F.col("moment") == n, "level").alias(name) for n, name in enumerate(moments))
+    return (
+        probes.join(spans.sweep(time_line, ["room_id"], ["level"]), ["room_id", "start_s"])
+        .groupBy("window_id", "room_id")
+        .agg(*levels)
+        .withColumn("outcome", outcome)
+    )
+
+
 def _stop_slot(session_end: str) -> Column:
     """The slot that holds a session's last second."""
     return quotient(F.col(session_end) - 1, SLOT)
@@ -118,9 +173,8 @@ def _size_class() -> Column:
 
 
 def _with_planned_start(gaps: DataFrame, planned: DataFrame) -> DataFrame:
-    openings = gaps.withColumns(
-        {"gap_end": F.col("end_s"), "end_s": F.least("end_s", F.col("start_s") + MAINTENANCE_LEAD)}
-    )
+    opening_end = F.least("end_s", F.col("start_s") + MAINTENANCE_MARGIN)
+    openings = gaps.withColumns({"gap_end": F.col("end_s"), "end_s": opening_end})
     return (
         spans.with_overlap(openings, planned, "room_id", "planned_start")
         .withColumns({"end_s": F.col("gap_end"), "planned_start": F.col("planned_start") > 0})
@@ -133,6 +187,7 @@ def _habits(sessions: DataFrame) -> DataFrame:
     machine = Window.partitionBy("machine_id")
     similar = F.sum("outages").over(machine.orderBy("size_class").rangeBetween(-1, 1))
     observed = F.sum("cycle_seconds").over(machine)
+    recurs = (similar >= MIN_HABIT_REPEATS) & (similar * MAX_HABIT_SPACING >= observed)
     cycles = sessions.withColumn("cycle_seconds", F.col("next_start_s") - F.col("start_s"))
     return (
         spans.gaps(cycles, "machine_id", "cycle_seconds")
@@ -142,6 +197,6 @@ def _habits(sessions: DataFrame) -> DataFrame:
             "machine_id",
             "size_class",
             similar.alias("similar_outages"),
-            ((similar >= MIN_HABIT_REPEATS) & (similar * MAX_HABIT_SPACING >= observed)).alias("recurs"),
+            recurs.alias("recurs"),
         )
     )

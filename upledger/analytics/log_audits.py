@@ -10,14 +10,14 @@ from upledger.functions.clock import day_of
 from upledger.functions.numbers import parse_integer, quotient, sum_if
 from upledger.operators import parsing, profiles
 from upledger.operators.feed import counted_intervals
-from upledger.operators.frames import stack
+from upledger.operators.frames import spread_join, stack
 from upledger.operators.ranking import with_running_total
 from upledger.sources.scratch import materialize
 
 LINE_CLASSES = ("short", "indented", "comment", "other_type", "bad_time", "good")
 
 # Lines of a file are numbered in stretches of this many bytes, one task per stretch at most.
-STRETCH_BYTES = 16 * 1024 * 1024
+STRETCH_BYTES = 4 * 1024 * 1024
 
 
 def fatal_lines(records: DataFrame) -> DataFrame:
@@ -70,8 +70,8 @@ def repeated_files(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     checksum = F.struct(*within, F.count("*"), F.bit_xor(F.xxhash64("line"))).alias("checksum")
     files = materialize(lines.groupBy(*file).agg(checksum))
     shared = files.groupBy("checksum").count().where(F.col("count") > 1)
-    suspects = files.join(shared, "checksum", "left_semi")
-    digests = materialize(_ordered_digests(lines.join(suspects, file, "left_semi"), file))
+    suspects = files.join(shared, "checksum", "left_semi").select(*file)
+    digests = materialize(_ordered_digests(spread_join(lines, suspects, file, "left_semi"), file))
     originals = digests.groupBy(*within, "digest").agg(F.min("file_name").alias("original_name"))
     return (
         digests.join(originals, [*within, "digest"])

@@ -1,10 +1,10 @@
 """Which machines fail together, and which ones together keep a service up."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from upledger.functions.clock import MINUTE, WEEK
-from upledger.functions.numbers import quotient
+from upledger.functions.numbers import quotient, sum_if
 from upledger.operators import graphs, set_joins, spans, timeline
 from upledger.operators.feed import placed_in
 from upledger.operators.frames import stack
@@ -69,6 +69,27 @@ def room_cover_sets(feed: DataFrame, machines: DataFrame, max_picks: int = 5) ->
     return stack(*picks).withColumn("covered_seconds", F.sum("added_seconds").over(in_turn))
 
 
+def room_quorums(feed: DataFrame, machines: DataFrame, largest: int = 5) -> DataFrame:
+    """Per room and ``quorum`` from 1 to ``largest``, how long at least so many machines were up.
+
+    ``availability`` relates that to the time from the room's first to its last second of uptime.
+    """
+    uptime = placed_in(timeline.up_pieces(feed), machines, "room_id")
+    steps = spans.sweep(uptime.withColumn("level", F.lit(1)), ["room_id"], ["level"])
+    observed = F.max("end_s") - F.min("start_s")
+
+    def outcome(quorum: int) -> Column:
+        seconds = sum_if(F.col("level") >= quorum, spans.length())
+        return F.struct(
+            F.lit(quorum).alias("quorum"),
+            seconds.alias("up_seconds"),
+            (seconds / observed).alias("availability"),
+        )
+
+    outcomes = F.array(*map(outcome, range(1, largest + 1))).alias("outcomes")
+    return steps.groupBy("room_id").agg(outcomes).select("room_id", F.inline("outcomes"))
+
+
 def _greatest_gain(uncovered: DataFrame) -> DataFrame:
     gains = uncovered.groupBy("room_id", "machine_id").agg(F.sum(spans.length()).alias("gain"))
     return gains.groupBy("room_id").agg(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from upledger.functions.clock import DAY, HOUR, MINUTE, WEEK
 from upledger.functions.numbers import quotient
 from upledger.operators import spans, timeline
-from upledger.operators.feed import with_inventory
+from upledger.operators.feed import tag_rows, with_inventory
 from upledger.operators.ranking import exact_quantiles
 
 TASK_LENGTHS = (10 * MINUTE, HOUR, 4 * HOUR, 12 * HOUR, DAY, WEEK)
@@ -33,7 +33,7 @@ def machine_reliability(feed: DataFrame) -> DataFrame:
 
 def session_lengths(feed: DataFrame, machines: DataFrame) -> DataFrame:
     """The ``kind`` and ``seconds`` of every session."""
-    sessions = with_inventory(timeline.sessions(feed), machines, "kind")
+    sessions = tag_rows(timeline.sessions(feed), machines, "kind")
     return sessions.select("kind", spans.length().alias("seconds"))
 
 

@@ -3,7 +3,8 @@
 The search is exact and produces no rows for pairs. Machines meet in tiles of limited size, each
 of which returns only the best partner per machine, and most comparisons are never made: a partner
 can cover no more than its own uptime or the machine's downtime, so once a good one is known, the
-others are ruled out by those bounds.
+others are ruled out by those bounds. A tile holds at least one machine's merged uptime, which the
+length of the trace limits, however many rows the machine sent.
 """
 
 import numpy as np
@@ -18,14 +19,12 @@ from upledger.operators.frames import stack
 from upledger.sources.scratch import materialize
 
 _TILE = ("room_id", "needy_block", "helper_block")
-_CHOICE_SCHEMA = (
-    "room_id bigint, machine_id bigint, pieces bigint, down_seconds bigint, "
-    "partner_id bigint, covered_seconds bigint"
-)
+_MACHINE = ("room_id", "machine_id", "pieces", "down_seconds")
+_CHOICE = (*_MACHINE, "partner_id", "covered_seconds")
 
 
 def standby_partners(
-    feed: DataFrame, machines: DataFrame, shortlist: int = 256, block_pieces: int = 50_000
+    feed: DataFrame, machines: DataFrame, shortlist: int = 256, block_pieces: int = 100_000
 ) -> DataFrame:
     """Each machine with downtime and a room, with its best partner; ties go to the smaller id.
 
@@ -34,28 +33,28 @@ def standby_partners(
     whose choice could still be beaten go on to meet the room-mates that could beat it. Neither
     parameter changes the result.
     """
-    uptime = placed_in(timeline.up_pieces(feed), machines, "room_id")
-    pieces = materialize(uptime.select("room_id", "machine_id", "start_s", "end_s"))
-    up_seconds = F.sum(spans.length())
+    slabs = materialize(placed_in(_packed_uptime(feed), machines, "room_id"))
     members = materialize(
-        pieces.groupBy("room_id", "machine_id").agg(
-            F.count("*").alias("pieces"),
-            up_seconds.alias("up_seconds"),
-            (F.max("end_s") - F.min("start_s") - up_seconds).alias("down_seconds"),
+        slabs.groupBy("room_id", "machine_id").agg(
+            F.sum("pieces").alias("pieces"),
+            F.sum("up_seconds").alias("up_seconds"),
+            (F.max("end_s") - F.min("start_s") - F.sum("up_seconds")).alias("down_seconds"),
         )
     )
+    uptime = slabs.select("machine_id", "slab", "times")
     busiest = _first_in_room(members, shortlist, F.desc("up_seconds"))
-    favourites = stack(busiest, _first_in_room(members, shortlist)).distinct()
+    favourites = materialize(stack(busiest, _first_in_room(members, shortlist)).distinct())
+    # A machine starts as its own partner, which covers nothing.
     needy = members.where(F.col("down_seconds") > 0).withColumns(
         {"partner_id": F.col("machine_id"), "covered_seconds": F.lit(0).cast("bigint")}
     )
-    choices = _improve(needy, favourites, pieces, block_pieces)
+    choices = _improve(needy, favourites, uptime, block_pieces)
 
     outsiders = members.join(favourites, "machine_id", "left_anti")
     if not outsiders.isEmpty():
         choices = materialize(choices)
-        contested, challengers = _open_contests(choices, materialize(outsiders))
-        choices = _best(stack(choices, _improve(contested, challengers, pieces, block_pieces)))
+        contested, challengers = _open_contests(choices, outsiders)
+        choices = _best(stack(choices, _improve(contested, challengers, uptime, block_pieces)))
 
     return choices.select(
         "machine_id",
@@ -66,6 +65,21 @@ def standby_partners(
     )
 
 
+def _packed_uptime(feed: DataFrame) -> DataFrame:
+    """Per machine and slab, the starts and ends of its uptime as one ascending array."""
+    return (
+        timeline.up_pieces(feed)
+        .groupBy("machine_id", "slab")
+        .agg(
+            F.sort_array(F.flatten(F.collect_list(F.array("start_s", "end_s")))).alias("times"),
+            F.count("*").alias("pieces"),
+            F.sum(spans.length()).alias("up_seconds"),
+            F.min("start_s").alias("start_s"),
+            F.max("end_s").alias("end_s"),
+        )
+    )
+
+
 def _first_in_room(members: DataFrame, count: int, *order: Column) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("room_id").orderBy(*order, "machine_id"))
     return members.withColumn("place", place).where(F.col("place") <= count).drop("place")
@@ -77,90 +91,90 @@ def _open_contests(choices: DataFrame, outsiders: DataFrame) -> tuple[DataFrame,
         F.max("up_seconds").alias("most_uptime"), F.min("machine_id").alias("least_id")
     )
     ceiling, covered = F.least("most_uptime", "down_seconds"), F.col("covered_seconds")
-    beatable = (ceiling > covered) | (ceiling == covered) & (F.col("least_id") < F.col("partner_id"))
-    contested = choices.join(strongest, "room_id").where(beatable).select(*choices.columns)
+    loses_tie = (ceiling == covered) & (F.col("least_id") < F.col("partner_id"))
+    contested = materialize(
+        choices.join(strongest, "room_id").where((ceiling > covered) | loses_tie).select(*_CHOICE)
+    )
     weakest = contested.groupBy("room_id").agg(F.min(covered).alias("to_beat"))
     challengers = outsiders.join(weakest, "room_id").where(F.col("up_seconds") >= F.col("to_beat"))
-    return materialize(contested), materialize(challengers.drop("to_beat"))
+    return contested, materialize(challengers.drop("to_beat"))
 
 
 def _improve(
-    needy: DataFrame, helpers: DataFrame, pieces: DataFrame, block_pieces: int
+    needy: DataFrame, helpers: DataFrame, uptime: DataFrame, block_pieces: int
 ) -> DataFrame:
     """The choices of ``needy`` after they have met the ``helpers`` of their room."""
-
-    def block_count(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("room_id").agg(ceil_quotient(F.sum("pieces"), block_pieces).alias(name))
-
-    counts = block_count(needy, "needy_blocks").join(block_count(helpers, "helper_blocks"), "room_id")
+    blocks = ceil_quotient(F.sum("pieces"), block_pieces)
+    block_counts = (
+        needy.groupBy("room_id")
+        .agg(blocks.alias("needy_blocks"))
+        .join(helpers.groupBy("room_id").agg(blocks.alias("helper_blocks")), "room_id")
+    )
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        every_other = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))
         rows = (
-            pieces.join(side.join(counts, "room_id"), ["room_id", "machine_id"])
+            uptime.join(side.join(block_counts, "room_id"), "machine_id")
             .withColumn(f"{own}_block", F.pmod(F.xxhash64("machine_id"), f"{own}_blocks"))
-            .withColumn(
-                f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))
-            )
-            .drop("needy_blocks", "helper_blocks")
+            .withColumn(f"{other}_block", every_other)
         )
+        # Both sides of the cogroup come from one table and need columns of their own.
         return rows.toDF(*rows.columns)
 
-    tiles = (
-        tiled(needy, "needy", "helper")
-        .groupBy(*_TILE)
-        .cogroup(tiled(helpers, "helper", "needy").groupBy(*_TILE))
-    )
-    return _best(tiles.applyInPandas(_search_tile, _CHOICE_SCHEMA))
+    needy_tiles = tiled(needy, "needy", "helper").groupBy(*_TILE)
+    helper_tiles = tiled(helpers, "helper", "needy").groupBy(*_TILE)
+    schema = ", ".join(f"{name} bigint" for name in _CHOICE)
+    return _best(needy_tiles.cogroup(helper_tiles).applyInPandas(_search_tile, schema))
 
 
 def _best(choices: DataFrame) -> DataFrame:
     preference = F.struct(-F.col("covered_seconds"), "partner_id")
-    return choices.groupBy("room_id", "machine_id", "pieces", "down_seconds").agg(
+    return choices.groupBy(*_MACHINE).agg(
         F.min_by("partner_id", preference).alias("partner_id"),
         F.max("covered_seconds").alias("covered_seconds"),
     )
 
 
 def _search_tile(needy: pd.DataFrame, helpers: pd.DataFrame) -> pd.DataFrame:
-    """Try the helpers from the most uptime down, each on the machines that it could win.
-
-    A helper's cumulative uptime is piecewise linear in time, so what it covers of any gap is the
-    difference of two interpolations.
-    """
-    needy = needy.sort_values(["machine_id", "start_s"])
-    lives = needy.groupby("machine_id").agg(first=("start_s", "min"), last=("end_s", "max"))
-    choices = needy.drop_duplicates("machine_id")
-    ids, down, partner, covered = (
-        choices[name].to_numpy(copy=True)
-        for name in ("machine_id", "down_seconds", "partner_id", "covered_seconds")
-    )
-    owner = np.searchsorted(ids, needy["machine_id"])
-    has_gap = owner[1:] == owner[:-1]
-    gap_owner = owner[1:][has_gap]
-    gaps = np.column_stack([needy["end_s"].to_numpy()[:-1], needy["start_s"].to_numpy()[1:]])
-    gaps, lives = gaps[has_gap], lives.to_numpy()
+    """Try the helpers from the most uptime down, each on the machines that it could win."""
+    if needy.empty or helpers.empty:
+        return pd.DataFrame()
+    first_rows, needy_times = _histories(needy)
+    choices = {name: needy[name].to_numpy()[first_rows] for name in _CHOICE}
+    partner, covered = choices["partner_id"], choices["covered_seconds"]
+    lives = np.array([(times[0], times[-1]) for times in needy_times])
+    gaps = np.concatenate([times[1:-1] for times in needy_times]).reshape(-1, 2)
+    gap_owner = np.repeat(np.arange(len(lives)), choices["pieces"] - 1)
 
     def wins(seconds: np.ndarray, helper: int) -> np.ndarray:
-        better = (seconds > covered) | ((seconds == covered) & (helper < partner))
-        return better & (seconds > 0) & (ids != helper)
-
-    helpers = helpers.sort_values(["up_seconds", "start_s"], ascending=[False, True])
-    times = helpers[["start_s", "end_s"]].to_numpy()
-    for helper, rows in helpers.groupby("machine_id", sort=False).indices.items():
-        hopeful = wins(np.minimum(down, _seconds_within(times[rows], lives)), helper)[gap_owner]
-        seconds = np.bincount(
-            gap_owner[hopeful], _seconds_within(times[rows], gaps[hopeful]), minlength=len(ids)
-        )
+        return (seconds > covered) | ((seconds == covered) & (seconds > 0) & (helper < partner))
+
+    first_rows, helper_times = _histories(helpers)
+    helper_ids = helpers["machine_id"].to_numpy()[first_rows]
+    for index in np.argsort(-helpers["up_seconds"].to_numpy()[first_rows]):
+        helper, times = helper_ids[index], helper_times[index]
+        ceiling = np.minimum(choices["down_seconds"], _uptime_within(times, lives))
+        hopeful = np.flatnonzero(wins(ceiling, helper)[gap_owner])
+        seconds = np.bincount(gap_owner[hopeful], _uptime_within(times, gaps[hopeful]), len(lives))
         won = wins(seconds, helper)
         partner[won], covered[won] = helper, seconds[won]
+    return pd.DataFrame(choices)
+
 
-    kept = choices[["room_id", "machine_id", "pieces", "down_seconds"]]
-    return kept.assign(partner_id=partner, covered_seconds=covered)
+def _histories(slabs: pd.DataFrame) -> tuple[np.ndarray, list[np.ndarray]]:
+    """For each machine, the position of one of its rows, and all its starts and ends in order."""
+    ids, times = slabs["machine_id"].to_numpy(), slabs["times"].to_numpy()
+    order = np.lexsort([slabs["slab"].to_numpy(), ids])
+    _, firsts = np.unique(ids[order], return_index=True)
+    return order[firsts], [np.concatenate(own) for own in np.split(times[order], firsts[1:])]
 
 
-def _seconds_within(uptime: np.ndarray, periods: np.ndarray) -> np.ndarray:
-    """For each (start, end) period, its seconds inside the sorted, disjoint uptime spans."""
-    lengths = uptime[:, 1] - uptime[:, 0]
-    through = np.cumsum(lengths)
-    so_far = np.interp(periods, uptime.ravel(), np.column_stack([through - lengths, through]).ravel())
-    return so_far[:, 1] - so_far[:, 0]
+def _uptime_within(times: np.ndarray, periods: np.ndarray) -> np.ndarray:
+    """A machine's uptime in each (start, end) period.
+
+    Its cumulative uptime is piecewise linear in time, so that is a difference of interpolations.
+    """
+    gained = np.zeros(len(times))
+    gained[1::2] = times[1::2] - times[::2]
+    cumulative = np.interp(periods, times, gained.cumsum())
+    return cumulative[:, 1] - cumulative[:, 0]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from upledger.functions.clock import DAY
 from upledger.functions.numbers import sum_if
 from upledger.operators import spans, timeline
-from upledger.operators.feed import DOWN, UP, typed_spans, up_spans, with_inventory
+from upledger.operators.feed import DOWN, UP, rows_of_machines, tag_rows, typed_spans, up_spans
 from upledger.operators.frames import stack
 
 
@@ -44,7 +44,7 @@ def time_accounting(feed: DataFrame) -> DataFrame:
 
 def outages(feed: DataFrame, machines: DataFrame, maintenance: DataFrame) -> DataFrame:
     """Every gap between two sessions, split into planned maintenance of its room and the rest."""
-    gaps = with_inventory(spans.gaps(timeline.sessions(feed), "machine_id"), machines, "room_id")
+    gaps = tag_rows(spans.gaps(timeline.sessions(feed), "machine_id"), machines, "room_id")
     planned = timeline.planned_work(maintenance)
     return spans.with_overlap(gaps, planned, "room_id", "planned_seconds").select(
         "machine_id",
@@ -81,14 +81,14 @@ def monthly_service_level(
     A machine is due from its first to its last second of uptime, except during maintenance of
     its room. Uptime during maintenance counts nowhere.
     """
-    servers = machines.where(F.col("kind") == kind).select("machine_id", "site_id", "room_id")
-    reported = up_spans(feed).join(servers, "machine_id", "left_semi")
+    servers = machines.where(F.col("kind") == kind)
+    reported = rows_of_machines(up_spans(feed), servers)
     up = spans.coverage(reported, "machine_id").select("machine_id", "start_s", "end_s")
-    due = reported.groupBy("machine_id").agg(
+    due = up.groupBy("machine_id").agg(
         F.min("start_s").alias("start_s"), F.max("end_s").alias("end_s")
     )
     both = stack(up.withColumn("is_up", F.lit(True)), due.withColumn("is_up", F.lit(False)))
-    months = spans.cut_by_month(both.join(servers, "machine_id"))
+    months = spans.cut_by_month(tag_rows(both, servers, "site_id", "room_id"))
     unplanned = spans.length() - F.col("planned")
     is_due = ~F.col("is_up") & (unplanned > 0)
     availability = F.col("up_seconds") / F.col("due_seconds")

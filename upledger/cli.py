@@ -13,6 +13,7 @@ from upledger.session import cluster_session
 from upledger.sources.folders import all_or_nothing
 from upledger.sources.store import Store
 from upledger.sources.tables import Tables
+from upledger.sources.text import archive_lines
 from upledger.streaming import (
     availability,
     flapping,
@@ -65,6 +66,11 @@ def _parser() -> _Parser:
     report.add_argument("--min-avg-seconds", type=int, default=STANDARD.min_avg_seconds)
     report.set_defaults(run=_availability_report)
 
+    archive = commands.add_parser("archive", help="store a text log as a table of lines")
+    archive.add_argument("input", help="log file, folder or pattern")
+    archive.add_argument("output", help="new folder for the table")
+    archive.set_defaults(run=_archive)
+
     commands.add_parser("list", help="show the named queries").set_defaults(run=_list)
 
     query = commands.add_parser("query", help="write a named query's result as Parquet")
@@ -115,6 +121,12 @@ def _availability_report(arguments: argparse.Namespace) -> None:
     )
 
 
+def _archive(arguments: argparse.Namespace) -> None:
+    spark = cluster_session("archive")
+    with all_or_nothing(spark, arguments.output) as pending:
+        archive_lines(spark, arguments.input).write.parquet(pending)
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, query in QUERIES.items():
         print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")

@@ -43,7 +43,7 @@ def merge_fixes(store: Store, label: str, fixes: DataFrame) -> None:
 
     def merge(batch: Batch) -> None:
         winners = batch.stage(winning_fixes(fixes))
-        stored = store.read(RECORDS).join(winners, "rec", "left_semi")
+        stored = store.read_keys(RECORDS, winners)
         applied = F.when(F.col("fix_id").isNotNull(), precedence()).alias("applied")
         newer = (
             winners.join(stored.select("rec", "from_feed", applied), "rec", "left")

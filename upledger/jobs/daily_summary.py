@@ -38,7 +38,7 @@ def load_arrivals(store: Store, label: str, feed: DataFrame) -> None:
         )
         arrived = batch.append(MACHINE_DAYS, sums).withColumn("added", F.col("intervals"))
         touched_days = (
-            stack(arrived, store.read_matching(MACHINE_DAYS, arrived))
+            stack(arrived, store.read_clusters(MACHINE_DAYS, arrived))
             .groupBy("day_no")
             .agg(
                 F.sum("intervals").alias("intervals"),

@@ -3,7 +3,6 @@
 import uuid
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from upledger.functions.clock import day_of
 from upledger.operators import parsing
@@ -15,12 +14,14 @@ INTERVALS = Table(
     "start_s double, end_s double, start_day bigint",
     key=("file_name", "byte_offset"),
     cluster_by="file_name",
+    arrive_clustered=True,
 )
 QUARANTINE = Table(
     "quarantine",
     "file_name string, byte_offset bigint, reason string, line string",
     key=("file_name", "byte_offset"),
     cluster_by="file_name",
+    arrive_clustered=True,
 )
 
 

@@ -50,7 +50,7 @@ def merge_month(
     """
 
     def merge(batch: Batch) -> None:
-        merged = profiles.add_history(summary, store.read(PROFILES), "machine_id")
+        merged = profiles.add_history(summary, store.read_keys(PROFILES, summary), "machine_id")
         judged = merged.withColumns({"qualified": thresholds.met(), "last_batch": F.lit(month)})
         batch.upsert(PROFILES, judged)
 

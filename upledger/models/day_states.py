@@ -27,7 +27,8 @@ def transitions(feed: DataFrame, machines: DataFrame, days_ahead: int = 30) -> D
     )
     chain = counts.withColumn("step", F.transform("counts", _chances))
     more_steps = F.array_repeat(F.lit(0), days_ahead - 1)
-    chain = chain.withColumn("ahead", F.aggregate(more_steps, "step", lambda so_far, _: _advance(so_far)))
+    ahead = F.aggregate(more_steps, "step", lambda chances, _: _advance(chances))
+    chain = chain.withColumn("ahead", ahead)
     source, target = F.col("source"), F.col("target")
     return (
         chain.select("*", F.posexplode(F.lit(list(STATES))).alias("source", "from_state"))

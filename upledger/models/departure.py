@@ -28,6 +28,7 @@ def fortnights(feed: DataFrame, machines: DataFrame, cutoff_day: int) -> DataFra
 
     The features use nothing after the row's own fortnight.
     """
+    fortnight = floor_quotient(F.col("day_no") - cutoff_day, FORTNIGHT)
     in_time = Window.partitionBy("machine_id").orderBy("fortnight")
     closing_day = cutoff_day + (F.col("fortnight") + 1) * FORTNIGHT
     idle_days = closing_day - 1 - F.col("last_day")
@@ -35,7 +36,7 @@ def fortnights(feed: DataFrame, machines: DataFrame, cutoff_day: int) -> DataFra
     age = closing_day - F.min("first_day").over(in_time)
     rows = (
         timeline.machine_days(feed)
-        .groupBy("machine_id", floor_quotient(F.col("day_no") - cutoff_day, FORTNIGHT).alias("fortnight"))
+        .groupBy("machine_id", fortnight.alias("fortnight"))
         .agg(
             F.count("*").alias("present_days"),
             F.min("day_no").alias("first_day"),

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from upledger.analytics.reliability import session_lengths
-from upledger.operators import spans, timeline
+from upledger.operators import spans
+from upledger.operators.feed import rows_of_machines, up_spans
 from upledger.sources.scratch import materialize
 
 WEIBULL_BINS_PER_UNIT = 64
@@ -67,10 +68,10 @@ def outage_mixture_fit(feed: DataFrame, machines: DataFrame, kind: str = "server
 
     They separate quick reboots from real repairs. There are no rows if the lengths are too few.
     """
-    of_kind = feed.join(machines.where(F.col("kind") == kind), "machine_id", "left_semi")
+    of_kind = rows_of_machines(up_spans(feed), machines.where(F.col("kind") == kind))
     log_length = F.log("seconds")
     return (
-        spans.gaps(timeline.sessions(of_kind))
+        spans.gaps(spans.merge(of_kind, "machine_id"))
         .groupBy(spans.length().alias("seconds"))
         .agg(F.count("*").alias("n"))
         .groupBy(F.floor(log_length * MIXTURE_BINS_PER_UNIT).alias("bin"))

@@ -53,10 +53,13 @@ def score(model: PipelineModel, masks: DataFrame, from_day: int, to_day: int) ->
     """``chance`` and ``was_up`` for each day and machine with uptime in the four weeks before."""
     relevant = masks.where(F.col("origin") > from_day - 2 * BLOCK_DAYS)
     days = _examples(relevant).where(F.col("day_no").between(from_day, to_day))
-    return linear.predict_chance(model, days, "chance").select("machine_id", "day_no", "was_up", "chance")
+    scored = linear.predict_chance(model, days, "chance")
+    return scored.select("machine_id", "day_no", "was_up", "chance")
 
 
 def _examples(masks: DataFrame) -> DataFrame:
+    """One row per machine and day with recent uptime; the day is bit ``place`` of the masks."""
+
     def days(mask: str, *days_ago: int) -> Column:
         recent = F.call_function("shiftrightunsigned", F.col(mask), F.col("place") - LOOK_BACK)
         return F.bit_count(recent.bitwiseAND(sum(1 << (LOOK_BACK - ago) for ago in days_ago)))
@@ -70,9 +73,10 @@ def _examples(masks: DataFrame) -> DataFrame:
     same_weekdays = range(7, LOOK_BACK + 1, 7)
     weeks_known = sum(map(seen_as_early_as, same_weekdays))
     idle = F.coalesce(*(F.when(in_last("seen", n) > 0, n) for n in (1, 3, 7, 14, LOOK_BACK)))
+    own_places = F.sequence(F.lit(BLOCK_DAYS), F.lit(2 * BLOCK_DAYS - 1))
     day = F.col("origin") + F.col("place")
     return (
-        masks.withColumn("place", F.explode(F.sequence(F.lit(BLOCK_DAYS), F.lit(2 * BLOCK_DAYS - 1))))
+        masks.withColumn("place", F.explode(own_places))
         .where(in_last("seen", LOOK_BACK) > 0)
         .select(
             "machine_id",

@@ -22,13 +22,15 @@ class Clustering(NamedTuple):
 
 def weekly_patterns(feed: DataFrame, machines: DataFrame, sites: DataFrame) -> DataFrame:
     """Each machine's uptime in the week's 168 local hours, relative to its ``peak_hour``."""
-    hours = F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))
-    pattern = F.transform(hours, lambda hour: F.coalesce(F.col("seconds")[hour], F.lit(0)) / F.col("peak"))
+    idle_hours = F.array_except(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1)), "hours")
+    week = F.sort_array(F.arrays_zip(F.concat("hours", idle_hours), "seconds"))
+    pattern = F.transform(week["seconds"], lambda up: F.coalesce(up, F.lit(0)) / F.col("peak"))
     return (
         timeline.week_hours(feed, machines, sites)
         .groupBy("machine_id")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("week_hour", "up_seconds"))).alias("seconds"),
+            F.collect_list("week_hour").alias("hours"),
+            F.collect_list("up_seconds").alias("seconds"),
             F.max("up_seconds").alias("peak"),
         )
         .select("machine_id", pattern.alias("pattern"))

@@ -10,7 +10,7 @@ from upledger.functions.clock import HOUR
 from upledger.functions.numbers import quotient
 from upledger.models import linear
 from upledger.operators import spans, timeline
-from upledger.operators.feed import LATEST_SECOND, with_inventory
+from upledger.operators.feed import LATEST_SECOND, tag_rows
 from upledger.sources.scratch import materialize
 
 # Lengths are modelled as logarithms relative to this one, which is also the blind guess.
@@ -27,42 +27,21 @@ def examples(feed: DataFrame, machines: DataFrame) -> DataFrame:
     History is summed per machine and hour of start, so the windows over it stay small even for a
     machine that restarts every few seconds.
     """
-    sessions = timeline.sessions(feed).select(
-        "machine_id", "start_s", "end_s", quotient("start_s", HOUR).alias("hour")
-    )
-    sessions = materialize(sessions)
+    hour = quotient("start_s", HOUR).alias("hour")
+    sessions = materialize(timeline.sessions(feed).select("machine_id", "start_s", "end_s", hour))
     hours = sessions.groupBy("machine_id", "hour").agg(
         F.count("*").alias("n"),
         F.sum(_log_length()).alias("log_sum"),
         F.max("end_s").alias("last_end"),
     )
-    in_time = Window.partitionBy("machine_id").orderBy("hour")
-    time_of_day = quotient(F.col("hour") % 24, 3)
-    at_this_time = Window.partitionBy("machine_id", time_of_day).orderBy("hour")
-
-    def earlier(column: str, window: WindowSpec) -> Column:
-        total = F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
-        return F.coalesce(total, F.lit(0))
-
-    usual = earlier("log_sum", in_time) / (earlier("n", in_time) + 1)
-    history = hours.select(
-        "machine_id",
-        "hour",
-        usual.alias("usual"),
-        ((earlier("log_sum", at_this_time) + 2 * usual) / (earlier("n", at_this_time) + 2)).alias(
-            "usual_at_this_time"
-        ),
-        F.lag(F.col("log_sum") / F.col("n"), 1, 0.0).over(in_time).alias("latest"),
-        F.least(earlier("n", in_time), F.lit(3)).alias("experience"),
-        F.lag("last_end").over(in_time).alias("rested_since"),
-    )
+    rows = tag_rows(sessions.join(_history(hours), ["machine_id", "hour"]), machines, "kind")
     rest = F.floor(F.log(4.0, F.col("start_s") - F.col("rested_since")))
-    return sessions.join(with_inventory(history, machines, "kind"), ["machine_id", "hour"]).withColumns(
+    return rows.withColumns(
         {
             "kind_experience": linear.category("kind", "experience"),
             "kind_rest": linear.category("kind", rest),
         }
-    )
+    ).select("machine_id", "start_s", "end_s", *FEATURES.columns)
 
 
 def train(sessions: DataFrame, cutoff: int) -> PipelineModel:
@@ -85,3 +64,26 @@ def score(model: PipelineModel, sessions: DataFrame, cutoff: int) -> DataFrame:
 
 def _log_length() -> Column:
     return F.log(spans.length() / TYPICAL_SECONDS)
+
+
+def _history(hours: DataFrame) -> DataFrame:
+    """What is known before each hour. Means of few sessions lean on the next wider mean."""
+    in_time = Window.partitionBy("machine_id").orderBy("hour")
+    at_this_time = Window.partitionBy("machine_id", quotient(F.col("hour") % 24, 3)).orderBy("hour")
+
+    def earlier(column: str, window: WindowSpec) -> Column:
+        total = F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        return F.coalesce(total, F.lit(0))
+
+    def mean(window: WindowSpec, prior: Column, prior_sessions: int) -> Column:
+        total = earlier("log_sum", window) + prior * prior_sessions
+        return total / (earlier("n", window) + prior_sessions)
+
+    return hours.withColumns(
+        {
+            "usual": mean(in_time, F.lit(0), 1),
+            "latest": F.lag(F.col("log_sum") / F.col("n"), 1, 0.0).over(in_time),
+            "experience": F.least(earlier("n", in_time), F.lit(3)),
+            "rested_since": F.lag("last_end").over(in_time),
+        }
+    ).withColumn("usual_at_this_time", mean(at_this_time, F.col("usual"), 2))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from upledger.functions.numbers import fits_bigint
+from upledger.operators.frames import spread_join
 from upledger.operators.parsing import UP
 
 DOWN = "0"
@@ -24,13 +25,14 @@ def has_readable_times() -> Column:
     return fits_bigint("start_s") & fits_bigint("end_s")
 
 
+def is_plausible(time: Column) -> Column:
+    """Whether a time is present and could come from a working clock. Never null."""
+    return time.isNotNull() & (time >= EARLIEST_SECOND) & (time < LATEST_SECOND)
+
+
 def has_plausible_times() -> Column:
-    """Whether both times are present and could come from a working clock. Never null."""
-    start, end = (
-        time.isNotNull() & (time >= EARLIEST_SECOND) & (time < LATEST_SECOND)
-        for time in (F.col("start_s"), F.col("end_s"))
-    )
-    return start & end
+    """Whether both times are plausible. Never null."""
+    return is_plausible(F.col("start_s")) & is_plausible(F.col("end_s"))
 
 
 def has_known_type() -> Column:
@@ -63,14 +65,25 @@ def up_spans(feed: DataFrame) -> DataFrame:
     return typed_spans(feed, UP)
 
 
-def with_inventory(rows: DataFrame, machines: DataFrame, *columns: str) -> DataFrame:
-    """Add inventory columns by ``machine_id``; they are null for unlisted machines.
+def with_inventory(summaries: DataFrame, machines: DataFrame, *columns: str) -> DataFrame:
+    """Add inventory columns to a few rows per machine; they are null for unlisted machines.
 
     The inventory grows with the fleet, so Spark decides from its size whether to broadcast it.
     """
-    return rows.join(machines.select("machine_id", *columns), "machine_id", "left")
+    return summaries.join(machines.select("machine_id", *columns), "machine_id", "left")
+
+
+def tag_rows(rows: DataFrame, machines: DataFrame, *columns: str) -> DataFrame:
+    """Like ``with_inventory``, for rows of which one machine may have any number."""
+    return spread_join(rows, machines.select("machine_id", *columns), ["machine_id"], "left")
 
 
 def placed_in(rows: DataFrame, machines: DataFrame, place: str) -> DataFrame:
     """Add the machine's ``site_id`` or ``room_id``, leaving out machines that have none."""
-    return rows.join(machines.select("machine_id", place).dropna(), "machine_id")
+    return spread_join(rows, machines.select("machine_id", place).dropna(), ["machine_id"], "inner")
+
+
+def rows_of_machines(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows, unchanged, whose ``machine_id`` is among the chosen."""
+    kept = spread_join(rows, chosen.select("machine_id"), ["machine_id"], "left_semi")
+    return kept.select(*rows.columns)

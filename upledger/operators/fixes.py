@@ -22,5 +22,5 @@ def precedence() -> Column:
 def winning_fixes(fixes: DataFrame) -> DataFrame:
     """Per ``rec``, the accepted fix with the highest precedence."""
     fix = F.struct("fix_id", "fix_kind", "issued_at", *CONTENT)
-    winners = fixes.where(is_accepted()).groupBy("rec").agg(F.max_by(fix, precedence()).alias("fix"))
-    return winners.select("rec", "fix.*")
+    winner = F.max_by(fix, precedence()).alias("fix")
+    return fixes.where(is_accepted()).groupBy("rec").agg(winner).select("rec", "fix.*")

@@ -1,8 +1,12 @@
 """Combining frames."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SALTS = 16
 
 _MORE_THAN_ANY_PARTITION_COUNT = 2**30
 
@@ -17,3 +21,24 @@ def stack(*frames: DataFrame) -> DataFrame:
     """
     union = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), frames)
     return union.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
+
+
+def spread_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join many rows per key to a table with one, without sending a hot key to a single task.
+
+    A table within the session's broadcast threshold is broadcast. A larger one is repeated for
+    each of ``SALTS`` salts, and rows take their salt from their partition, which spreads even
+    exact copies. Adaptive execution splits whatever is still too large. ``how`` is ``inner`` or
+    one of the left joins.
+    """
+    if _within_broadcast_threshold(table):
+        return rows.join(table, list(keys), how)
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
+    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _within_broadcast_threshold(table: DataFrame) -> bool:
+    """Whether the optimizer's size estimate lets it broadcast the table. This runs no job."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    return int(str(plan.stats().sizeInBytes())) <= plan.conf().autoBroadcastJoinThreshold()

@@ -1,4 +1,4 @@
-"""Plain sums of up intervals per machine, and the thresholds that judge them.
+"""Plain sums of up intervals per machine, and the thresholds that they must meet.
 
 Intervals are taken as reported: repeats and overlaps count again, reversed intervals subtract,
 and an interval makes only its start day active. ``operators.spans`` has the alternative that

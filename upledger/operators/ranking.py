@@ -27,10 +27,10 @@ def with_running_total(
     order: Sequence[Column | str],
     weight: Column | str | int = 1,
 ) -> DataFrame:
-    """Add ``running_total``, the weight of a group's rows up to this one, and the group's ``total``.
+    """Add the weight of a group's rows up to this one, ``running_total``, and of all, ``total``.
 
-    Rows are ordered by ``block`` and then by ``order``; with the default weight ``running_total`` is
-    the row's rank. Each block is sorted on its own and only the blocks' sums meet in one task,
+    Rows are ordered by ``block`` and then by ``order``; with the default weight the running total
+    is the row's rank. Each block is sorted on its own and only the blocks' sums meet in one task,
     so a group may hold any share of the table. Null keys form a group like any other.
     """
     weight = as_column(weight)

@@ -2,7 +2,8 @@
 
 Sets are given as distinct rows of ``owner`` and ``item``. Results have one row per pair, with
 ``owner_a`` less than ``owner_b``, the exact number of ``shared`` items and the exact Jaccard
-``similarity``.
+``similarity``. Equal sets are searched through one representative, so a large group of copies
+costs no more than its rows in the result.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from upledger.functions.numbers import ceil_quotient
-from upledger.operators.frames import stack
+from upledger.operators.frames import spread_join, stack
 from upledger.sources.scratch import materialize
 
 PAIR = ["owner_a", "owner_b"]
@@ -27,8 +28,8 @@ def pairs_sharing(sets: DataFrame, min_shared: int) -> DataFrame:
     meet on an item that neither held back. An item that nearly everyone has thus pairs nobody;
     it is only looked up for pairs that met elsewhere.
     """
-    sets = materialize(sets)
-    common = materialize(_with_crowd(sets, "item"))
+    members, distinct_sets = _collapse_equal_sets(sets, min_shared)
+    common = materialize(_with_crowd(distinct_sets, "item"))
     most_common_first = Window.partitionBy("owner").orderBy(F.desc("crowd"), F.desc("item"))
     held_back = (
         common.withColumn("place", F.row_number().over(most_common_first))
@@ -36,38 +37,17 @@ def pairs_sharing(sets: DataFrame, min_shared: int) -> DataFrame:
         .groupBy("owner")
         .agg(F.collect_list("item").alias("held"))
     )
-    offered = common.join(held_back, "owner", "left").where(
-        ~F.array_contains("held", F.col("item")).eqNullSafe(True)
-    )
+    is_held = F.coalesce(F.array_contains("held", F.col("item")), F.lit(False))
+    offered = common.join(held_back, "owner", "left").where(~is_held)
     met = materialize(
-        _pairs_in_buckets(offered, "item", ["held"])
-        .groupBy(*PAIR)
-        .agg(
-            F.count("*").alias("shared"),
-            F.first("held_a").alias("held_a"),
-            F.first("held_b").alias("held_b"),
-        )
-    )
-    lookups = F.array(
-        F.struct(F.col("owner_b").alias("owner"), F.col("held_a").alias("items")),
-        F.struct(F.col("owner_a").alias("owner"), F.array_except("held_b", "held_a").alias("items")),
+        _pairs_in_buckets(offered, "item").groupBy(*PAIR).agg(F.count("*").alias("shared"))
     )
-    confirmed = (
-        met.select(*PAIR, F.inline(lookups))
-        .withColumn("item", F.explode("items"))
-        .join(common, ["owner", "item"], "left_semi")
-        .select(*PAIR, F.lit(1).alias("shared"))
-    )
-    sizes = sets.groupBy("owner").agg(F.count("*").alias("size"))
-    return (
-        stack(met.select(*PAIR, "shared"), confirmed)
+    counted = (
+        stack(met, _shared_held_items(met, held_back, common))
         .groupBy(*PAIR)
         .agg(F.sum("shared").alias("shared"))
-        .where(F.col("shared") >= min_shared)
-        .join(sizes.toDF("owner_a", "size_a"), "owner_a")
-        .join(sizes.toDF("owner_b", "size_b"), "owner_b")
-        .select(*PAIR, "shared", _jaccard())
     )
+    return _pairs_of_members(counted.where(F.col("shared") >= min_shared), members)
 
 
 def similar_pairs(
@@ -77,62 +57,93 @@ def similar_pairs(
 
     Candidates come from banded MinHash and are then counted exactly, so no false pair appears. A
     pair of similarity s is missed with probability ``(1 - s ** band_width) ** bands``: by default
-    0.4% at 0.7 and under one in a billion at 0.9. Equal sets are recognised by a 128-bit
-    fingerprint and compared through one representative.
+    0.4% at 0.7 and under one in a billion at 0.9.
     """
-    sets = materialize(sets)
-    owners = materialize(_signatures(sets, bands, band_width).where(F.col("size") >= min_size))
-    classes = owners.groupBy("fingerprint").agg(F.min("owner").alias("representative"))
-    members = materialize(owners.join(classes, "fingerprint"))
-    representatives = members.where(F.col("owner") == F.col("representative"))
+    members, distinct_sets = _collapse_equal_sets(sets, min_size)
+
+    def band(number: int) -> Column:
+        seeds = range(number * band_width, (number + 1) * band_width)
+        return F.xxhash64(*(F.min(_item_hash(seed)) for seed in seeds))
 
-    banded = representatives.select("owner", "size", F.explode("bands").alias("band"))
+    signatures = distinct_sets.groupBy("owner").agg(
+        F.count("*").alias("size"), F.array(*map(band, range(bands))).alias("bands")
+    )
+    banded = materialize(signatures).withColumn("band", F.explode("bands"))
     candidates = (
         _pairs_in_buckets(_with_crowd(banded, "band"), "band", ["size"])
         .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_similarity)
         .distinct()
     )
     verified = (
-        candidates.join(sets.withColumnRenamed("owner", "owner_a"), "owner_a")
-        .join(sets.withColumnRenamed("owner", "owner_b"), ["owner_b", "item"])
+        candidates.join(distinct_sets.withColumnRenamed("owner", "owner_a"), "owner_a")
+        .join(distinct_sets.withColumnRenamed("owner", "owner_b"), ["owner_b", "item"])
         .groupBy(*PAIR, "size_a", "size_b")
         .agg(F.count("*").alias("shared"))
-        .select(*PAIR, "shared", _jaccard())
-        .where(F.col("similarity") >= min_similarity)
+        .where(_jaccard() >= min_similarity)
     )
-    within_class = representatives.select("owner", "owner", "size", F.lit(1.0)).toDF(*verified.columns)
-    membership = members.select("representative", "owner")
+    return _pairs_of_members(verified, members)
+
+
+def _jaccard() -> Column:
+    return F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
+
+
+def _item_hash(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "item")
+
+
+def _collapse_equal_sets(sets: DataFrame, min_size: int) -> tuple[DataFrame, DataFrame]:
+    """The large enough owners with their ``size`` and ``representative``, and the latter's sets.
+
+    Sets count as equal if their sizes and two independent 64-bit checksums agree.
+    """
+    sets = materialize(sets)
+    fingerprint = F.struct(F.count("*"), F.bit_xor(_item_hash(-1)), F.bit_xor(_item_hash(-2)))
+    owners = (
+        sets.groupBy("owner")
+        .agg(F.count("*").alias("size"), fingerprint.alias("fingerprint"))
+        .where(F.col("size") >= min_size)
+    )
+    classes = owners.groupBy("fingerprint").agg(F.min("owner").alias("representative"))
+    members = materialize(owners.join(classes, "fingerprint").drop("fingerprint"))
+    representatives = members.where(F.col("owner") == F.col("representative")).select("owner")
+    return members, spread_join(sets, representatives, ["owner"], "left_semi")
+
+
+def _pairs_of_members(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Turn pairs of representatives into pairs of owners, and add the pairs of equal sets."""
+    with_itself = members.where(F.col("owner") == F.col("representative")).select(
+        *(F.col("owner").alias(side) for side in PAIR), F.col("size").alias("shared")
+    )
+    membership = members.select("representative", "owner", "size")
     return (
-        stack(verified, within_class)
-        .join(membership.toDF("owner_a", "one"), "owner_a")
-        .join(membership.toDF("owner_b", "other"), "owner_b")
+        stack(pairs.select(*PAIR, "shared"), with_itself)
+        .join(membership.toDF("owner_a", "one", "size_a"), "owner_a")
+        .join(membership.toDF("owner_b", "other", "size_b"), "owner_b")
         .where((F.col("owner_a") != F.col("owner_b")) | (F.col("one") < F.col("other")))
         .select(
             F.least("one", "other").alias("owner_a"),
             F.greatest("one", "other").alias("owner_b"),
             "shared",
-            "similarity",
+            _jaccard().alias("similarity"),
         )
     )
 
 
-def _jaccard() -> Column:
-    either = F.col("size_a") + F.col("size_b") - F.col("shared")
-    return (F.col("shared") / either).alias("similarity")
-
-
-def _signatures(sets: DataFrame, bands: int, band_width: int) -> DataFrame:
-    def hashed(seed: int) -> Column:
-        return F.xxhash64(F.lit(seed), "item")
-
-    def band(number: int) -> Column:
-        seeds = range(number * band_width, (number + 1) * band_width)
-        return F.xxhash64(*(F.min(hashed(seed)) for seed in seeds))
-
-    return sets.groupBy("owner").agg(
-        F.count("*").alias("size"),
-        F.struct(F.count("*"), F.bit_xor(hashed(-1)), F.bit_xor(hashed(-2))).alias("fingerprint"),
-        F.array(*map(band, range(bands))).alias("bands"),
+def _shared_held_items(pairs: DataFrame, held_back: DataFrame, sets: DataFrame) -> DataFrame:
+    """A row for each item that one owner of a pair held back and the other also has."""
+    only_held_by_b = F.array_except("held_b", "held_a")
+    questions = F.array(
+        F.struct(F.col("owner_b").alias("owner"), F.col("held_a").alias("items")),
+        F.struct(F.col("owner_a").alias("owner"), only_held_by_b.alias("items")),
+    )
+    return (
+        pairs.join(held_back.toDF("owner_a", "held_a"), "owner_a")
+        .join(held_back.toDF("owner_b", "held_b"), "owner_b")
+        .select(*PAIR, F.inline(questions))
+        .withColumn("item", F.explode("items"))
+        .join(sets, ["owner", "item"], "left_semi")
+        .select(*PAIR, F.lit(1).alias("shared"))
     )
 
 
@@ -142,7 +153,7 @@ def _with_crowd(rows: DataFrame, bucket: str) -> DataFrame:
     return rows.join(crowds.where(F.col("crowd") > 1), bucket)
 
 
-def _pairs_in_buckets(rows: DataFrame, bucket: str, carried: Sequence[str]) -> DataFrame:
+def _pairs_in_buckets(rows: DataFrame, bucket: str, carried: Sequence[str] = ()) -> DataFrame:
     """Owners that meet in a bucket, with each ``carried`` column as ``_a`` and ``_b``."""
     parts = ceil_quotient("crowd", OWNERS_PER_PART)
 

@@ -33,7 +33,7 @@ def periods(width: int) -> Column:
 
 
 def clip(spans: DataFrame, start: Column, end: Column) -> DataFrame:
-    """Shorten spans to the given bounds."""
+    """Shorten spans to the given bounds; a null bound does not limit them."""
     return spans.withColumns(
         {"start_s": F.greatest("start_s", start), "end_s": F.least("end_s", end)}
     )
@@ -174,11 +174,10 @@ def subtract(spans: DataFrame, cover: DataFrame, cell: Sequence[str]) -> DataFra
     unbounded = F.lit(None).cast("bigint")
     before = F.struct(unbounded.alias("free_from"), F.col("start_s").alias("free_until"))
     after = F.struct(F.col("end_s").alias("free_from"), F.col("following").alias("free_until"))
+    around = F.when(F.col("place") == 1, F.array(before, after)).otherwise(F.array(after))
     free = cover.withColumns(
         {"place": F.row_number().over(in_time), "following": F.lead("start_s").over(in_time)}
-    ).select(
-        *cell, F.inline(F.when(F.col("place") == 1, F.array(before, after)).otherwise(F.array(after)))
-    )
+    ).select(*cell, F.inline(around))
     parts = clip(spans.join(free, list(cell), "left"), F.col("free_from"), F.col("free_until"))
     return parts.where(length() > 0).select(*spans.columns)
 

@@ -13,7 +13,7 @@ from upledger.functions.clock import (
 )
 from upledger.functions.numbers import quotient
 from upledger.operators import spans
-from upledger.operators.feed import EARLIEST_SECOND, LATEST_SECOND, up_spans, with_inventory
+from upledger.operators.feed import EARLIEST_SECOND, LATEST_SECOND, tag_rows, up_spans
 
 
 def up_pieces(feed: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def week_hours(feed: DataFrame, machines: DataFrame, sites: DataFrame) -> DataFr
     offsets = machines.join(sites.select("site_id", "utc_offset_min"), "site_id")
     offset = F.coalesce(F.col("utc_offset_min").cast("bigint"), F.lit(0)) * MINUTE
     begin = F.pmod(F.col("start_s") + offset + DAYS_SINCE_MONDAY_AT_ZERO * DAY, F.lit(WEEK))
-    local = with_inventory(up_pieces(feed), offsets, "utc_offset_min").select(
+    local = tag_rows(up_pieces(feed), offsets, "utc_offset_min").select(
         "machine_id", begin.alias("start_s"), (begin + spans.length()).alias("end_s")
     )
     first_hour = quotient("start_s", HOUR)

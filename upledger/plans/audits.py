@@ -157,6 +157,44 @@ FROM (SELECT *, timezone('UTC', received_at)::DATE AS received_on,
 GROUP BY received_on"""
 
 
+def clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Machines whose clocks were reset, ran ahead or counted milliseconds, and for how long."""
+    return feed_audits.clock_faults(Tables(spark, data_dir).feed)
+
+
+CLOCK_FAULTS_SQL = f"""
+SELECT machine_id,
+       CASE WHEN least(start_s, end_s) >= 1e12 AND greatest(start_s, end_s) < 4e12
+            THEN 'milliseconds'
+            WHEN start_s < 1e9 THEN 'reset'
+            WHEN end_s >= 1e9 AND greatest(start_s, end_s) < 4e9
+                 AND end_s > floor(epoch(received_at)) + 60 THEN 'ahead' END AS fault,
+       count(*) AS records, sum(if(event_type = '1', trunc(end_s - start_s), 0))::BIGINT AS seconds,
+       timezone('UTC', min(received_at))::DATE AS first_seen_on,
+       timezone('UTC', max(received_at))::DATE AS last_seen_on
+FROM (SELECT DISTINCT * FROM machine_intervals)
+WHERE machine_id IS NOT NULL AND {READABLE_TIMES} AND fault IS NOT NULL
+GROUP BY machine_id, fault"""
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each site's intervals take to arrive, and so when a day can be published."""
+    tables = Tables(spark, data_dir)
+    return feed_audits.arrival_delays(tables.feed, tables.machines)
+
+
+ARRIVAL_DELAYS_SQL = f"""WITH {SPANS},
+firsts AS (
+    SELECT machine_id, greatest(floor(epoch(min(received_at)))::BIGINT - e, 0) AS delay
+    FROM up GROUP BY machine_id, s, e
+)
+SELECT site_id, n AS intervals, delays[(50 * n + 99) // 100] AS p50,
+       delays[(90 * n + 99) // 100] AS p90, delays[(99 * n + 99) // 100] AS p99,
+       delays[n] AS longest
+FROM (SELECT site_id, count(*) AS n, list(delay ORDER BY delay) AS delays
+      FROM firsts LEFT JOIN machines USING (machine_id) GROUP BY site_id)"""
+
+
 def shared_id_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids under which several boxes seem to report at once, which inflates their uptime."""
     return feed_audits.shared_ids(Tables(spark, data_dir).feed)

@@ -84,10 +84,12 @@ def top_machines_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_MACHINES_PER_SITE_SQL = f"""WITH {COUNTED}
 SELECT machine_id, site_id,
-       (row_number() OVER (PARTITION BY site_id
-                           ORDER BY total_seconds DESC, active_days DESC, machine_id))::INT AS place,
+       (row_number() OVER best_first)::INT AS place,
        machine_name, total_seconds, active_days
-FROM figures LEFT JOIN machines USING (machine_id) WHERE qualified QUALIFY place <= 10"""
+FROM figures LEFT JOIN machines USING (machine_id) WHERE qualified
+WINDOW best_first AS (
+    PARTITION BY site_id ORDER BY total_seconds DESC, active_days DESC, machine_id)
+QUALIFY place <= 10"""
 
 
 def fleet_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,8 +195,9 @@ lives AS (
            max(e) < 1717200000 AS gone
     FROM up LEFT JOIN machines USING (machine_id) GROUP BY machine_id, kind
 )
-SELECT *, product(1 - departed / at_risk) OVER (PARTITION BY kind ORDER BY lifetime_days) AS survival
+SELECT *,
+       product(1 - departed / at_risk) OVER (PARTITION BY kind ORDER BY lifetime_days) AS survival
 FROM (SELECT kind, lifetime_days,
-             (sum(count(*)) OVER (PARTITION BY kind ORDER BY lifetime_days DESC))::BIGINT AS at_risk,
+             sum(count(*)) OVER (PARTITION BY kind ORDER BY lifetime_days DESC)::BIGINT AS at_risk,
              count(*) FILTER (gone) AS departed, count(*) FILTER (NOT gone) AS censored
       FROM lives GROUP BY kind, lifetime_days)"""

@@ -42,10 +42,12 @@ def failure_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FAILURE_DOMAINS_SQL = f"""WITH RECURSIVE {_CO_FAILURES},
 edges AS (
-    SELECT machine_a AS a, machine_b AS b FROM pairs UNION ALL SELECT machine_b, machine_a FROM pairs
+    SELECT machine_a AS a, machine_b AS b FROM pairs
+    UNION ALL SELECT machine_b, machine_a FROM pairs
 ),
 reach AS (
-    SELECT a, a AS b FROM edges UNION SELECT reach.a, edges.b FROM reach JOIN edges ON reach.b = edges.a
+    SELECT a, a AS b FROM edges
+    UNION SELECT reach.a, edges.b FROM reach JOIN edges ON reach.b = edges.a
 )
 SELECT a AS machine_id, (SELECT count(*) FROM edges WHERE edges.a = reach.a) AS links,
        min(b) AS domain_id, count(*) AS domain_size
@@ -102,10 +104,28 @@ open_1 AS (
                         JOIN steps b ON b.room_id = r.room_id AND b.t = r.e)
     JOIN steps USING (room_id, step)
 ),{",".join(_PICK.format(n=n, next=n + 1) for n in range(1, 6))}
-SELECT *, (sum(added_seconds) OVER (PARTITION BY room_id ORDER BY pick_no))::BIGINT AS covered_seconds
+SELECT *,
+       (sum(added_seconds) OVER (PARTITION BY room_id ORDER BY pick_no))::BIGINT AS covered_seconds
 FROM ({" UNION ALL ".join(f"FROM pick_{n}" for n in range(1, 6))})"""
 
 
+def room_quorum_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For how much of the time each room had at least one, two, up to five machines running."""
+    tables = Tables(spark, data_dir)
+    return redundancy.room_quorums(tables.feed, tables.machines)
+
+
+ROOM_QUORUM_AVAILABILITY_SQL = f"""WITH {_ROOM_SESSIONS},
+levels AS (
+    SELECT room_id, sum(sum(change)) OVER in_time AS level, lead(t) OVER in_time - t AS seconds
+    FROM (SELECT room_id, unnest([s, e]) AS t, unnest([1, -1]) AS change FROM roomed)
+    GROUP BY room_id, t WINDOW in_time AS (PARTITION BY room_id ORDER BY t)
+)
+SELECT room_id, quorum, sum(if(level >= quorum, seconds, 0))::BIGINT AS up_seconds,
+       up_seconds / sum(seconds) AS availability
+FROM (SELECT *, unnest([1, 2, 3, 4, 5]) AS quorum FROM levels) GROUP BY room_id, quorum"""
+
+
 def twin_machines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of ids that report nearly the same start times and are probably one box."""
     return identity.twin_machines(Tables(spark, data_dir).feed)

@@ -29,7 +29,8 @@ def approx_heavy_reporters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 APPROX_HEAVY_REPORTERS_SQL = """
 SELECT date_trunc('month', timezone('UTC', received_at))::DATE AS month_start, machine_id,
-       count(*) AS estimated_rows, (sum(count(*)) OVER (PARTITION BY month_start))::BIGINT AS month_rows
+       count(*) AS estimated_rows,
+       (sum(count(*)) OVER (PARTITION BY month_start))::BIGINT AS month_rows
 FROM machine_intervals WHERE machine_id IS NOT NULL
 GROUP BY month_start, machine_id QUALIFY estimated_rows * 500 >= month_rows"""
 

@@ -107,7 +107,7 @@ SESSIONS = f"{SPANS},{merged('sessions', 'up', 'machine_id')}"
 MACHINE_DAYS = f"""{SESSIONS},
 machine_days AS (
     SELECT machine_id, day_no,
-           sum(least(e, day_no * 86400 + 86400) - greatest(s, day_no * 86400))::BIGINT AS up_seconds,
+           sum(least(e, (day_no + 1) * 86400) - greatest(s, day_no * 86400))::BIGINT AS up_seconds,
            count(*) FILTER (s >= day_no * 86400) AS sessions_started
     FROM (SELECT *, unnest(generate_series(s // 86400, (e - 1) // 86400)) AS day_no FROM sessions)
     GROUP BY machine_id, day_no

@@ -52,7 +52,8 @@ def outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 OUTAGES_SQL = f"""WITH {SESSIONS}, {PLANNED_WORK}
 SELECT machine_id, g.e AS start_s, g.next_s AS end_s,
-       sum(if(p.s IS NULL, 0, least(g.next_s, p.e) - greatest(g.e, p.s)))::BIGINT AS planned_seconds,
+       sum(if(p.s IS NULL, 0, least(g.next_s, p.e) - greatest(g.e, p.s)))::BIGINT
+           AS planned_seconds,
        g.next_s - g.e - planned_seconds AS unplanned_seconds
 FROM sessions g LEFT JOIN machines m USING (machine_id)
 LEFT JOIN planned p ON p.room_id = m.room_id AND p.s < g.next_s AND p.e > g.e
@@ -222,6 +223,26 @@ def outage_cause_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.outage_causes(tables.feed, tables.machines, tables.maintenance)
 
 
+def maintenance_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each maintenance window took the room's servers down and had them back in time."""
+    tables = Tables(spark, data_dir)
+    return incidents.maintenance_outcomes(tables.feed, tables.machines, tables.maintenance)
+
+
+MAINTENANCE_OUTCOMES_SQL = f"""WITH {SESSIONS},
+servers AS (FROM sessions JOIN machines USING (machine_id) WHERE kind = 'server'),
+windows AS (
+    FROM maintenance_windows
+    WHERE room_id IS NOT NULL AND 1e9 <= start_s AND start_s < end_s AND end_s < 4e9
+)
+SELECT window_id, room_id, count(*) FILTER (start_s - 600 BETWEEN s AND e - 1) AS up_before,
+       count(*) FILTER ((start_s + end_s) // 2 BETWEEN s AND e - 1) AS up_midway,
+       count(*) FILTER (end_s + 600 BETWEEN s AND e - 1) AS up_after,
+       CASE WHEN up_before = 0 THEN 'idle' WHEN up_midway * 2 > up_before THEN 'not_done'
+            WHEN up_after * 2 < up_before THEN 'overran' ELSE 'on_time' END AS outcome
+FROM windows LEFT JOIN servers USING (room_id) GROUP BY window_id, room_id"""
+
+
 def unusual_machine_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a machine was up far longer or shorter than is usual for it."""
     return anomalies.unusual_days(Tables(spark, data_dir).feed)

@@ -8,10 +8,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def cluster_session(app_name: str) -> SparkSession:
     """A session whose master, memory and partition counts are left to ``spark-submit``."""
-    return _builder(app_name).getOrCreate()
+    state_on_disk = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE}
+    return _builder(app_name).config(map=state_on_disk).getOrCreate()
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -31,5 +34,6 @@ def _builder(app_name: str) -> SparkSession.Builder:
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

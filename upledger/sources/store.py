@@ -8,115 +8,132 @@ writer at a time.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from upledger.operators.frames import stack
 from upledger.sources.folders import Folder, WorkFolder
-from upledger.sources.scratch import write_table
-
-# What a batch wrote for a table: more rows, changes by key, or the whole table anew.
-_ADDED, _CHANGED, _WHOLE = "added", "changed", "whole"
-_DELETED = "_deleted"
 
+# A table is written whole again after this many change sets, which bounds the work of readers.
 MAX_CHANGE_SETS = 8
+# The longest list of values that is collected and pushed into a scan.
 MAX_PUSHED_VALUES = 1000
 
+# What a batch wrote for a table: more rows, changes by key, or the whole table anew.
+_ADDED, _CHANGED, _WHOLE = "added", "changed", "whole"
+
 
 @dataclass(frozen=True)
 class Table:
     """A stored table.
 
-    ``key`` names the non-null columns that identify a row. Files are sorted by ``cluster_by``,
-    if given, so that a reader who wants only some of its values skips the other row groups.
+    ``key`` names the non-null columns that identify a row. Rows with the same value in the
+    non-null column ``cluster_by`` lie together, so a reader who wants only some values skips the
+    other row groups. They are sorted to that end, unless they ``arrive_clustered``.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     cluster_by: str | None = None
+    arrive_clustered: bool = False
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
+    @cached_property
+    def values(self) -> list[str]:
+        """The columns outside the key."""
+        return [column for column in self.columns if column not in self.key]
+
+
+class _Parts(NamedTuple):
+    """The folders of a table's settled rows, and those of the change sets on top of them."""
+
+    settled: list[str]
+    change_sets: list[str]
+
 
 class Store:
     """A folder of tables that change together."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = str(path)
-        self._markers = Folder(spark, f"{self.path}/commits")
+        self.path = path
+        self._markers = Folder(spark, f"{path}/commits")
         self._contents: dict[str, list[str]] = {}
 
     def batches(self) -> list[str]:
         """The labels of the finished batches, oldest first."""
         return [label for _, label in self._commits()]
 
-    def apply(self, label: str, change: Callable[["Batch"], None]) -> None:
+    def apply(self, label: str, change: Callable[["Batch"], object]) -> None:
         """Make all of a change's writes visible at once, unless ``label`` is already finished."""
         finished = self.batches()
         if label in finished:
             return
         folder = WorkFolder(Folder(self.spark, self.path), "batch")
+        batch = Batch(self, folder, number=len(finished))
         try:
-            batch = Batch(self, folder)
             change(batch)
-            batch.drop_staged()
         except BaseException:
             folder.discard()
             raise
-        self._markers.touch(f"{len(finished):010d}.{folder.name}.{quote(label, safe='')}")
+        for staged in batch.staged:
+            staged.discard()
+        self._markers.touch(f"{batch.number:010d}.{folder.name}.{quote(label, safe='')}")
 
     def read(self, table: Table) -> DataFrame:
-        """The table as the finished batches left it.
-
-        Only the change sets since it was last written whole are shuffled to find the latest
-        version of each key.
-        """
-        settled, change_sets = self.parts(table)
-        return _overlay(
-            table, self.scan(table.schema, settled), self.scan_changes(table, change_sets)
-        )
-
-    def read_matching(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """The table as the finished batches left it. Only its change sets are aggregated."""
+        parts = self._parts(table)
+        settled = _scan(self.spark, table.schema, parts.settled)
+        if not parts.change_sets:
+            return settled
+        changes = self._versions(table, parts.change_sets)
+        untouched = settled.join(changes, list(table.key), "left_anti")
+        return stack(_latest(table, changes), untouched)
+
+    def read_keys(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``wanted`` in those key columns that it has."""
+        parts = self._parts(table)
+        shared = [column for column in table.key if column in wanted.columns]
+        versions = self._versions(table, parts.settled + parts.change_sets)
+        return _latest(table, versions.join(wanted, shared, "left_semi"))
+
+    def read_clusters(self, table: Table, wanted: DataFrame) -> DataFrame:
         """The rows whose ``cluster_by`` value occurs in ``wanted``.
 
         A short list of values is pushed into the Parquet scan; a long one is joined.
         """
         rows = self.read(table)
-        if not any(self.parts(table)):
+        if not self._parts(table).settled:
             return rows
         distinct = wanted.select(table.cluster_by).distinct()
         values = [row[0] for row in distinct.take(MAX_PUSHED_VALUES + 1)]
         if len(values) > MAX_PUSHED_VALUES:
             return rows.join(distinct, table.cluster_by, "left_semi")
-        return rows.where(F.col(table.cluster_by).isin(values))
+        return rows.where(_is_among(table.cluster_by, values))
+
+    def _versions(self, table: Table, paths: list[str]) -> DataFrame:
+        return _scan(self.spark, f"{table.schema}, _batch int, _deleted boolean", paths)
 
-    def parts(self, table: Table) -> tuple[list[str], list[str]]:
-        """The folders of a table's settled rows, and those of later change sets, oldest first."""
+    def _parts(self, table: Table) -> _Parts:
         found: dict[str, list[str]] = {_ADDED: [], _CHANGED: [], _WHOLE: []}
         for folder, _ in reversed(self._commits()):
             if folder not in self._contents:
                 self._contents[folder] = Folder(self.spark, f"{self.path}/{folder}").names()
             for kind, paths in found.items():
                 if f"{table.name}.{kind}" in self._contents[folder]:
-                    paths.insert(0, f"{self.path}/{folder}/{table.name}.{kind}")
+                    paths.append(f"{self.path}/{folder}/{table.name}.{kind}")
             if found[_WHOLE]:
                 break
-        return found[_WHOLE] + found[_ADDED], found[_CHANGED]
-
-    def scan(self, schema: str, paths: list[str]) -> DataFrame:
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def scan_changes(self, table: Table, paths: list[str]) -> list[DataFrame]:
-        return [self.scan(f"{table.schema}, {_DELETED} boolean", [path]) for path in paths]
+        return _Parts(found[_WHOLE] + found[_ADDED], found[_CHANGED])
 
     def _commits(self) -> list[tuple[str, str]]:
         markers = (name.split(".", 2) for name in self._markers.names())
@@ -124,93 +141,86 @@ class Store:
 
 
 class Batch:
-    """The writes of one batch, at most one per table. Reads of ``store`` do not see them yet."""
+    """The writes of one batch, at most one per table. Reads of the store do not see them yet."""
 
-    def __init__(self, store: Store, folder: Folder):
-        self.store = store
+    def __init__(self, store: Store, folder: Folder, number: int):
+        self.number = number
+        self.staged: list[WorkFolder] = []
+        self._store = store
         self._folder = folder
-        self._staged: list[WorkFolder] = []
 
     def stage(self, rows: DataFrame) -> DataFrame:
-        """Compute rows once for several uses within this batch."""
-        self._staged.append(WorkFolder(self._folder, "staged"))
-        path = f"{self._staged[-1].path}/rows"
-        return self.store.scan(write_table(rows, path).schema.toDDL(), [path])
-
-    def drop_staged(self) -> None:
-        while self._staged:
-            self._staged.pop().discard()
+        """Compute rows once for several uses. They are removed when the batch ends."""
+        self.staged.append(WorkFolder(self._folder, "staged"))
+        path = f"{self.staged[-1].path}/rows"
+        rows.write.parquet(path)
+        return _scan(self._store.spark, rows.schema, [path])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as written."""
-        return self._write(table, _ADDED, rows)
+        return self._write(table, _ADDED, rows.select(*table.columns))
 
     def append_new(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add and return the rows whose key is not stored yet.
 
         ``rows`` must have distinct keys, and a key must determine the ``cluster_by`` value.
         """
-        stored = self.store.read_matching(table, rows)
+        stored = self._store.read_clusters(table, rows)
         return self.append(table, rows.join(stored, list(table.key), "left_anti"))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        return self._write(table, _WHOLE, rows)
+        return self._write(table, _WHOLE, rows.select(*table.columns))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert rows with new keys and update those with known ones."""
-        self._change(table, rows.select(*table.columns, F.lit(False).alias(_DELETED)))
+        self._change(table, rows.select(*table.columns, F.lit(False).alias("_deleted")))
 
     def exchange(self, table: Table, old: DataFrame, new: DataFrame) -> None:
         """Put ``new`` in the place of the stored rows ``old``, writing only what differs."""
         before, after = (
-            rows.select(*table.key, F.struct(*_values(table)).alias(name))
+            rows.select(*table.key, F.struct(*table.values).alias(name))
             for rows, name in ((old, "old"), (new, "new"))
         )
         changes = (
             before.join(after, list(table.key), "full")
             .where(~F.col("old").eqNullSafe(F.col("new")))
-            .select(*table.key, "new.*", F.col("new").isNull().alias(_DELETED))
+            .select(*table.key, "new.*", F.col("new").isNull().alias("_deleted"))
         )
         self._change(table, changes)
 
     def _change(self, table: Table, changes: DataFrame) -> None:
-        """Write a change set, or the whole table once change sets would slow its readers."""
-        settled, change_sets = self.store.parts(table)
-        if settled and len(change_sets) < MAX_CHANGE_SETS:
-            _clustered(table, changes).write.parquet(self._path(table, _CHANGED))
-            return
-        kept = self.store.read(table).join(changes, list(table.key), "left_anti")
-        self.replace(table, stack(kept, changes.where(~F.col(_DELETED))))
+        parts = self._store._parts(table)
+        if parts.settled and len(parts.change_sets) < MAX_CHANGE_SETS:
+            self._write(table, _CHANGED, changes.withColumn("_batch", F.lit(self.number)))
+        else:
+            kept = self._store.read(table).join(changes, list(table.key), "left_anti")
+            self.replace(table, stack(kept, changes.where(~F.col("_deleted"))))
 
     def _write(self, table: Table, kind: str, rows: DataFrame) -> DataFrame:
-        path = self._path(table, kind)
-        _clustered(table, rows.select(*table.columns)).write.parquet(path)
-        return self.store.scan(table.schema, [path])
-
-    def _path(self, table: Table, kind: str) -> str:
-        return f"{self._folder.path}/{table.name}.{kind}"
+        if table.cluster_by and not table.arrive_clustered:
+            rows = rows.sortWithinPartitions(table.cluster_by)
+        path = f"{self._folder.path}/{table.name}.{kind}"
+        rows.write.parquet(path)
+        return _scan(self._store.spark, table.schema, [path])
 
 
-def _values(table: Table) -> list[str]:
-    return [column for column in table.columns if column not in table.key]
+def _scan(spark: SparkSession, schema: str | StructType, paths: list[str]) -> DataFrame:
+    if not paths:
+        # The limit lets the optimizer drop joins with this frame.
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*paths)
 
 
-def _clustered(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.sortWithinPartitions(table.cluster_by) if table.cluster_by else rows
+def _latest(table: Table, versions: DataFrame) -> DataFrame:
+    """Each key's newest version, unless that deletes it. Settled rows have no batch number."""
+    newest = F.max_by(F.struct(*table.values, "_deleted"), F.coalesce("_batch", F.lit(-1)))
+    rows = versions.groupBy(*table.key).agg(newest.alias("row")).select(*table.key, "row.*")
+    return rows.where("_deleted IS NOT TRUE").select(*table.columns)
 
 
-def _overlay(table: Table, settled: DataFrame, change_sets: list[DataFrame]) -> DataFrame:
-    if not change_sets:
-        return settled
-    numbered = (rows.withColumn("_age", F.lit(-n)) for n, rows in enumerate(change_sets))
-    changes = stack(*numbered)
-    latest = (
-        changes.groupBy(*table.key)
-        .agg(F.min_by(F.struct(*_values(table), _DELETED), "_age").alias("row"))
-        .select(*table.key, "row.*")
-        .where(~F.col(_DELETED))
-        .drop(_DELETED)
-    )
-    untouched = settled.join(changes, list(table.key), "left_anti")
-    return stack(untouched, latest).select(*table.columns)
+def _is_among(column: str, values: list) -> Column:
+    if values and all(isinstance(value, int) for value in values):
+        # One call to the JVM, where ``isin`` makes several for every value.
+        return F.expr(f"{column} IN ({', '.join(map(str, values))})")
+    return F.col(column).isin(values)

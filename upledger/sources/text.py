@@ -18,11 +18,24 @@ def text_scan(spark: SparkSession, path: str) -> DataFrame:
     return visible_lines(spark.read.text(path))
 
 
-def visible_lines(text: DataFrame) -> DataFrame:
+def visible_lines(text: DataFrame, *more: Column) -> DataFrame:
     """``file_name`` and ``line`` of a batch or streaming text source, without hidden files."""
     name = F.col("_metadata.file_name")
     shown = text.where(~name.startswith("_") & ~name.startswith("."))
-    return shown.select(name.alias("file_name"), F.col("value").alias("line"))
+    return shown.select(name.alias("file_name"), F.col("value").alias("line"), *more)
+
+
+def archive_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A log in the form that the audits read: ``file_name``, ``byte_offset`` and ``line``.
+
+    The name is the file's full path. Offsets are those of the uncompressed file with LF line ends.
+    """
+    size = F.octet_length("line") + 1
+    return _lines_in_order(spark, path, size).select(
+        F.col("path").alias("file_name"),
+        (F.col("running_total") - size).alias("byte_offset"),
+        "line",
+    )
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
@@ -58,16 +71,24 @@ def read_pairs(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
-    """Every written ``line`` with its ``shard`` and its ``line_no`` in that file, from 1.
+    """Every written ``line`` with its ``shard`` and its ``line_no`` in that file, from 1."""
+    return _lines_in_order(spark, path, F.lit(1)).select(
+        "line",
+        F.regexp_extract("file_name", r"^part-(\d+)", 1).cast("int").alias("shard"),
+        F.col("running_total").alias("line_no"),
+    )
+
+
+def _lines_in_order(spark: SparkSession, path: str, weight: Column) -> DataFrame:
+    """Lines with the ``running_total`` of a weight from the start of their file.
 
-    A large file is read in several splits. Lines are numbered within their split and shifted by
-    the line counts of the splits before it, so no task needs a whole file.
+    A large file is read in several splits. Totals are taken within a split and shifted by those
+    of the splits before it, so no task needs a whole file.
     """
-    lines = spark.read.text(path).select(
-        F.col("value").alias("line"),
-        F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int").alias("shard"),
+    lines = visible_lines(
+        spark.read.text(path),
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("read_order"),
     )
-    numbered = with_running_total(lines, ["shard"], F.col("split"), ["read_order"])
-    return numbered.select("line", "shard", F.col("running_total").alias("line_no"))
+    return with_running_total(lines, ["path"], F.col("split"), ["read_order"], weight)

@@ -37,8 +37,9 @@ def start(lines: DataFrame, store: Store, thresholds: Thresholds = STANDARD) ->
         groups = batch.stage(groups)
         batch.append(QUARANTINE, quarantine.quarantined(groups))
         arrived = quarantine.sound_groups(groups)
-        old = store.read(STATUS).join(arrived, "machine", "left_semi")
-        new = profiles.add_history(arrived, old, "machine").withColumn("qualified", thresholds.met())
+        old = store.read_keys(STATUS, arrived)
+        new = profiles.add_history(arrived, old, "machine")
+        new = new.withColumn("qualified", thresholds.met())
         batch.upsert(STATUS, new)
         terms = stack(store.read(OUT_OF_RANGE), misses(old, -1), misses(new, 1))
         batch.replace(OUT_OF_RANGE, terms.agg(sum_or_zero(COUNT).alias(COUNT)))

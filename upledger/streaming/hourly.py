@@ -48,9 +48,9 @@ def start(feed: DataFrame, store: Store, late_after: int = 2 * HOUR) -> Streamin
             sum_if(~late, spans.length()).alias("up_seconds"),
             F.count_if(late).alias("late_intervals"),
         )
-        stored = store.read(HOURS).join(added, "hour_no", "left_semi")
+        stored = store.read_keys(HOURS, added)
         terms = stack(stored, added, newcomers.withColumn("machines", F.lit(1)))
-        sums = (F.sum(name).alias(name) for name in HOURS.columns if name != "hour_no")
+        sums = (F.sum(name).alias(name) for name in HOURS.values)
         batch.upsert(HOURS, terms.groupBy("hour_no").agg(*sums).fillna(0))
 
     return maintain(up_spans(feed), store, update)

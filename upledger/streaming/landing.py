@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from upledger.functions.clock import day_of
-from upledger.operators.feed import CONTENT, has_known_type, has_plausible_times, with_inventory
+from upledger.operators.feed import CONTENT, has_known_type, has_plausible_times, tag_rows
 from upledger.sources.store import Batch, Store, Table
 from upledger.sources.tables import FEED_SCHEMA
 from upledger.streaming.runner import maintain
@@ -39,11 +39,9 @@ def start(feed: DataFrame, store: Store, machines: DataFrame) -> StreamingQuery:
 
     def update(batch: Batch, rows: DataFrame) -> None:
         batch.append(QUARANTINE, rows.where(F.col("reason").isNotNull()))
-        valid = rows.where(F.col("reason").isNull())
-        intervals = batch.stage(
-            valid.groupBy(*CONTENT, day_of("start_s").alias("day_no")).agg(F.min("rec").alias("rec"))
-        )
-        batch.append_new(CLEAN, with_inventory(intervals, machines, "site_id"))
+        valid = rows.where(F.col("reason").isNull()).withColumn("day_no", day_of("start_s"))
+        intervals = batch.stage(valid.groupBy(*CONTENT, "day_no").agg(F.min("rec").alias("rec")))
+        batch.append_new(CLEAN, tag_rows(intervals, machines, "site_id"))
 
     return maintain(feed.withColumn("reason", fault()), store, update)
 

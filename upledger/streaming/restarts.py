@@ -1,6 +1,6 @@
 """Matching each live down record to the up record that confirms the recovery."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,6 +24,7 @@ STARTS = Table(
     "machine_id bigint, start_s bigint, up_rec bigint, next_up_seconds bigint, day_no bigint",
     cluster_by="day_no",
 )
+MACHINE_DAY = ["machine_id", "day_no"]
 
 
 def start(feed: DataFrame, store: Store, within: int = 10 * MINUTE) -> StreamingQuery:
@@ -35,22 +36,30 @@ def start(feed: DataFrame, store: Store, within: int = 10 * MINUTE) -> Streaming
     """
 
     def update(batch: Batch, rows: DataFrame) -> None:
-        arrived = batch.stage(rows.withColumn("day_no", _days_concerned(within)))
-        touched = arrived.select("machine_id", "day_no").distinct()
+        answered_days = F.sequence(day_of(F.col("start_s") - within), day_of("start_s"))
+        ups = rows.where(F.col("event_type") == UP).withColumn("day_no", F.explode(answered_days))
+        new_starts = batch.append(
+            STARTS, ups.withColumns({"up_rec": F.col("rec"), "next_up_seconds": spans.length()})
+        )
+        new_downs = rows.where(F.col("event_type") == DOWN).select(
+            F.col("rec").alias("down_rec"),
+            "machine_id",
+            F.col("end_s").alias("down_end"),
+            day_of("end_s").alias("day_no"),
+        )
+        touched = batch.stage(stack(new_starts, new_downs).select(*MACHINE_DAY).distinct())
 
         def stored(table: Table) -> DataFrame:
-            return store.read_matching(table, arrived).join(touched, touched.columns, "left_semi")
+            return store.read_clusters(table, touched).join(touched, MACHINE_DAY, "left_semi")
 
-        new_starts = arrived.where(F.col("event_type") == UP).withColumns(
-            {"up_rec": F.col("rec"), "next_up_seconds": spans.length()}
-        )
-        new_downs = arrived.where(F.col("event_type") == DOWN).select(
-            F.col("rec").alias("down_rec"), "machine_id", F.col("end_s").alias("down_end"), "day_no"
+        downs = (
+            stack(stored(MATCHES).withColumn("known", F.lit(True)), new_downs)
+            .groupBy(*new_downs.columns)
+            .agg(F.max("known").alias("known"), F.max("up_rec").alias("known_match"))
         )
-        starts = stack(stored(STARTS), batch.append(STARTS, new_starts))
-        old = stored(MATCHES)
-        downs = stack(old.select(*new_downs.columns), new_downs).distinct()
-        batch.exchange(MATCHES, old, _match(downs, starts, within))
+        matches = _match(downs, stack(stored(STARTS), new_starts), within)
+        changed = F.col("known").isNull() | ~F.col("up_rec").eqNullSafe(F.col("known_match"))
+        batch.upsert(MATCHES, matches.where(changed))
 
     return maintain(typed_spans(feed, UP, DOWN), store, update)
 
@@ -60,11 +69,6 @@ def read(store: Store) -> DataFrame:
     return store.read(MATCHES).drop("day_no")
 
 
-def _days_concerned(within: int) -> Column:
-    answered = F.sequence(day_of(F.col("start_s") - within), day_of("start_s"))
-    return F.explode(F.when(F.col("event_type") == UP, answered).otherwise(F.array(day_of("end_s"))))
-
-
 def _match(downs: DataFrame, starts: DataFrame, within: int) -> DataFrame:
     moments = downs.withColumn("at", F.col("down_end"))
     events = starts.withColumns(

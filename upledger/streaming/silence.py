@@ -40,10 +40,9 @@ def start(feed: DataFrame, store: Store, limit: int = WEEK) -> StreamingQuery:
         now = batch.replace(CLOCK, times.agg(F.max("now_s").alias("now_s"))).scalar()
         too_long = now - F.col("last_heard_s") > limit
 
-        stored = store.read(SILENCES)
-        overdue = stored.where(~F.col("alert") & too_long)
+        overdue = store.read(SILENCES).where(~F.col("alert") & too_long)
         affected = stack(heard.select("machine_id"), overdue.select("machine_id"))
-        old = batch.stage(stored.join(affected, "machine_id", "left_semi"))
+        old = batch.stage(store.read_keys(SILENCES, affected))
         known = old.select("machine_id", "heard_since_s", F.col("last_heard_s") + 1)
         together = stack(with_machine(heard), known.toDF(*heard.columns))
         new = spans.merge(together, "machine_id", min_gap=limit).select(

@@ -37,7 +37,7 @@ def pairs(spark, *rows):
 
 
 def test_changes_and_deletes_survive_compaction(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr(store_module, "MIN_CHANGE_SETS", 2)
     versions = [
         [(1, "a"), (2, "b")],
         [(1, "a"), (3, None)],
@@ -49,6 +49,7 @@ def test_changes_and_deletes_survive_compaction(spark, store, monkeypatch):
         new = pairs(spark, *rows)
         store.apply(f"v/{number}.0", lambda batch: batch.exchange(PAIRS, store.read(PAIRS), new))
         assert rows_of(Store(spark, store.path).read(PAIRS)) == rows
+    assert len(list(Path(store.path).glob("*/pairs.whole"))) == 2
     assert store.batches() == [f"v/{number}.0" for number in range(5)]
 
 
@@ -127,13 +128,13 @@ def test_fixes_may_come_in_any_order_and_twice(spark, store, odd_dir, monkeypatc
     originals = corrections.read_records(store).count()
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Folder, "touch", stop)
-        corrections.merge_fixes(store, "newest", tables.fixes)
+        corrections.merge_fixes(store, tables.fixes)
     assert corrections.read_records(store).where("origin = 'original'").count() == originals
 
     newest = F.unix_seconds("issued_at") > fleets.T0 + DAY
-    corrections.merge_fixes(store, "newest", tables.fixes.where(newest))
-    corrections.merge_fixes(store, "low ids", tables.fixes.where("fix_id < 70"))
-    corrections.merge_fixes(store, "older", tables.fixes.where(~newest))
+    corrections.merge_fixes(store, tables.fixes.where(newest))
+    corrections.merge_fixes(store, tables.fixes.where("fix_id < 70"))
+    corrections.merge_fixes(store, tables.fixes.where(~newest))
     assert_matches_sql(corrections.read_records(store), odd_dir, loads.CORRECTED_INTERVALS_SQL)
     rejected = {f.fix_id for f in tables.fixes.collect() if f.fix_kind not in ("upsert", "delete")}
     stored = store.read(corrections.REJECTED).collect()

@@ -151,6 +151,18 @@ def test_fatal_line_fails_the_job_unless_set_aside(spark, log, out, tmp_path, jo
     assert (out / "_SUCCESS").exists()
 
 
+def test_bytes_that_are_not_utf8_do_not_shift_fields(spark, log, out):
+    log.write_bytes(b"\xe9 1 1 0 5\nr 1 1 \xe9 \nr 1 1 0 2 \xf0")
+    log_reports.run_total_uptime(spark, str(log), str(out), 1)
+    assert written(out) == [["1\t7"]]
+
+
+def test_missing_input_leaves_neither_output_nor_quarantine(spark, tmp_path, out):
+    with pytest.raises(PySparkException):
+        log_reports.run_total_uptime(spark, f"{tmp_path}/none", str(out), 1, f"{tmp_path}/aside")
+    assert not list(tmp_path.iterdir())
+
+
 def test_bad_id_on_a_down_line_is_not_optimised_away(spark, log, out):
     log.write_text("e n1 0 10 20\n")
     with pytest.raises(PySparkException, match="bad_machine"):

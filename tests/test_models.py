@@ -141,12 +141,13 @@ def test_schedule_clusters(spark, data_dir):
     assert own.sum() <= 0.3 * ((patterns - patterns.mean()) ** 2).sum().sum()
 
 
-def test_fewer_schedules_than_clusters(spark):
+def test_fewer_schedules_than_clusters(spark, tmp_path):
     feed = fleets.feed(spark, [(1, 0, 60), (2, 0, 90)])
     nothing = (fleets.frame(spark, name, []) for name in ("machines", "sites"))
-    clustering = schedules.cluster_schedules(feed, *nothing)
-    assert rows_of(clustering.members) == [(1, 72, 0, 0.0), (2, 72, 0, 0.0)]
-    assert rows_of(clustering.clusters) == [(0, 2, [float(hour == 72) for hour in range(168)])]
+    path = str(tmp_path / "clusters")
+    members = schedules.cluster_patterns(schedules.weekly_patterns(feed, *nothing), path)
+    assert rows_of(members) == [(1, 72, 0, 0.0), (2, 72, 0, 0.0)]
+    assert rows_of(spark.read.parquet(path)) == [(0, 2, [float(hour == 72) for hour in range(168)])]
 
 
 def test_early_qualification(spark, data_dir, large_dir):
@@ -248,6 +249,12 @@ def test_saved_session_model_knows_nothing_of_the_future(tables, tmp_path):
     )
 
 
+def test_a_later_run_scores_without_training(spark, odd_dir, tmp_path, monkeypatch):
+    first = rows_of(predictions.departure_risk(spark, odd_dir, str(tmp_path)))
+    monkeypatch.delattr(departure, "train")
+    assert rows_of(predictions.departure_risk(spark, odd_dir, str(tmp_path))) == first
+
+
 def test_site_capacity_forecast(spark, data_dir, large_dir):
     sql = f"""WITH {MACHINE_DAYS}
     SELECT site_id, day_no, sum(up_seconds) FROM machine_days JOIN machines USING (machine_id)

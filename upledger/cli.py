@@ -8,7 +8,7 @@ from typing import NoReturn
 
 from upledger.jobs import log_reports
 from upledger.operators.profiles import STANDARD, Thresholds
-from upledger.plans.catalog import QUERIES
+from upledger.plans.catalog import QUERIES, takes_work_dir
 from upledger.session import cluster_session
 from upledger.sources.folders import all_or_nothing
 from upledger.sources.store import Store
@@ -77,6 +77,7 @@ def _parser() -> _Parser:
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("data_dir", help="folder of the input tables")
     query.add_argument("output", help="new folder for the result")
+    query.add_argument("--work-dir", help="folder in which to keep stored tables or a model")
     query.set_defaults(run=_query)
 
     stream = commands.add_parser("stream", help="keep tables current as files land")
@@ -133,9 +134,13 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _query(arguments: argparse.Namespace) -> None:
+    query = QUERIES[arguments.name]
+    options = {"work_dir": arguments.work_dir} if arguments.work_dir else {}
+    if options and not takes_work_dir(query):
+        sys.exit(f"upledger: {arguments.name} keeps nothing in a work folder")
     spark = cluster_session(arguments.name)
     with all_or_nothing(spark, arguments.output) as pending:
-        QUERIES[arguments.name](spark, arguments.data_dir).write.parquet(pending)
+        query(spark, arguments.data_dir, **options).write.parquet(pending)
 
 
 def _stream(arguments: argparse.Namespace) -> None:

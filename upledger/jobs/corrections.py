@@ -32,7 +32,7 @@ def load_records(store: Store, feed: DataFrame) -> None:
     store.apply("feed", lambda batch: batch.replace(RECORDS, records))
 
 
-def merge_fixes(store: Store, label: str, fixes: DataFrame) -> None:
+def merge_fixes(store: Store, fixes: DataFrame) -> None:
     """Apply a batch of fixes, writing only the records that it changes.
 
     Every corrected record, even a deleted one, remembers the fix that won. An older fix that
@@ -43,7 +43,7 @@ def merge_fixes(store: Store, label: str, fixes: DataFrame) -> None:
 
     def merge(batch: Batch) -> None:
         winners = batch.stage(winning_fixes(fixes))
-        stored = store.read_keys(RECORDS, winners)
+        stored = store.read(RECORDS).join(winners, "rec", "left_semi")
         applied = F.when(F.col("fix_id").isNotNull(), precedence()).alias("applied")
         newer = (
             winners.join(stored.select("rec", "from_feed", applied), "rec", "left")
@@ -54,7 +54,7 @@ def merge_fixes(store: Store, label: str, fixes: DataFrame) -> None:
         rejected = fixes.where(~is_accepted()).distinct()
         batch.append_new(REJECTED, rejected.withColumn("issued_day", utc_day("issued_at")))
 
-    store.apply(f"fixes-{label}", merge)
+    store.apply(None, merge)
 
 
 def read_records(store: Store) -> DataFrame:

@@ -1,7 +1,5 @@
 """Loading a named log into a typed table, with unreadable lines in a quarantine."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 
 from upledger.functions.clock import day_of
@@ -39,4 +37,4 @@ def load_lines(store: Store, lines: DataFrame) -> None:
         batch.append_new(INTERVALS, sound.withColumn("start_day", day_of("start_s")))
         batch.append_new(QUARANTINE, parsing.only_fatal(checked))
 
-    store.apply(f"load-{uuid.uuid4().hex}", load)
+    store.apply(None, load)

@@ -5,7 +5,8 @@ intervals instead of summing them. A fatal line fails the job and leaves no outp
 a quarantine folder is given for such lines. Existing folders are refused.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from upledger.operators import parsing, profiles
 from upledger.operators.profiles import STANDARD, Thresholds
 from upledger.operators.quarantine import SET_ASIDE, quarantined, sound_groups, tag_fatal
 from upledger.sources import text
-from upledger.sources.folders import Folder, all_or_nothing
+from upledger.sources.folders import all_or_nothing
 from upledger.sources.scratch import materialize
 
 
@@ -27,14 +28,14 @@ def run_total_uptime(
     quarantine_path: str | None = None,
 ) -> None:
     """Write ``machine<TAB>total_seconds`` for every machine of a numeric-id log that was up."""
-    _check_arguments(spark, shards, quarantine_path)
-    with all_or_nothing(spark, output_path) as pending:
+    _check_shards(shards)
+    with _outputs(spark, output_path, quarantine_path) as (output, quarantine):
         records = parsing.intervals_by_id(text.text_scan(spark, input_path))
         if shards == 0:
-            _export(records, pending, quarantine_path)
-            return
-        totals = _summarize(parsing.strict_times(records), profiles.uptime_totals, quarantine_path)
-        write_totals(totals, pending, shards)
+            _export(records, output, quarantine)
+        else:
+            totals = _summarize(parsing.strict_times(records), profiles.uptime_totals, quarantine)
+            write_totals(totals, output, shards)
 
 
 def run_availability_report(
@@ -49,16 +50,16 @@ def run_availability_report(
 
     Prints and returns the number of machines that were up at some time but miss the report.
     """
-    _check_arguments(spark, shards, quarantine_path)
+    _check_shards(shards)
     out_of_range = 0
-    with all_or_nothing(spark, output_path) as pending:
+    with _outputs(spark, output_path, quarantine_path) as (output, quarantine):
         records = parsing.intervals_by_name(text.text_scan(spark, input_path))
         if shards == 0:
-            _export(records, pending, quarantine_path)
+            _export(records, output, quarantine)
         else:
             intervals = parsing.lenient_times(records)
-            machines = _summarize(intervals, profiles.profiles, quarantine_path, reused=True)
-            write_report(report_rows(machines, thresholds), pending, shards)
+            machines = _summarize(intervals, profiles.profiles, quarantine, reused=True)
+            write_report(report_rows(machines, thresholds), output, shards)
             out_of_range = profiles.count_out_of_range(machines, thresholds).first()[0]
     print(wording.OUT_OF_RANGE_MESSAGE % out_of_range)
     return out_of_range
@@ -108,11 +109,21 @@ def read_intervals(spark: SparkSession, path: str, machine_type: str = "string")
     )
 
 
-def _check_arguments(spark: SparkSession, shards: int, quarantine_path: str | None) -> None:
+def _check_shards(shards: int) -> None:
     if shards < 0:
         raise ValueError(f"the shard count must not be negative, got {shards}")
-    if quarantine_path is not None:
-        Folder(spark, quarantine_path).require_absent()
+
+
+@contextmanager
+def _outputs(
+    spark: SparkSession, output_path: str, quarantine_path: str | None
+) -> Iterator[tuple[str, str | None]]:
+    """Paths to write to, which become the output and the quarantine only if the job succeeds."""
+    if quarantine_path and f"{quarantine_path}/".startswith(f"{output_path.rstrip('/')}/"):
+        raise ValueError("the quarantine must lie outside the output folder")
+    set_aside = all_or_nothing(spark, quarantine_path) if quarantine_path else nullcontext()
+    with all_or_nothing(spark, output_path) as output, set_aside as quarantine:
+        yield output, quarantine
 
 
 def _summarize(

@@ -1,7 +1,5 @@
 """Grouping machines by their weekly pattern, such as office hours, evenings or always on."""
 
-from typing import NamedTuple
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -10,14 +8,7 @@ from pyspark.sql import functions as F
 
 from upledger.functions.clock import HOURS_PER_WEEK
 from upledger.operators import timeline
-from upledger.sources.scratch import materialize
-
-
-class Clustering(NamedTuple):
-    """``members`` has a row per machine, ``clusters`` one with each size and mean pattern."""
-
-    members: DataFrame
-    clusters: DataFrame
+from upledger.sources.scratch import materialize, write_table
 
 
 def weekly_patterns(feed: DataFrame, machines: DataFrame, sites: DataFrame) -> DataFrame:
@@ -38,28 +29,30 @@ def weekly_patterns(feed: DataFrame, machines: DataFrame, sites: DataFrame) -> D
     )
 
 
-def cluster_schedules(
-    feed: DataFrame, machines: DataFrame, sites: DataFrame, clusters: int = 6, seed: int = 1
-) -> Clustering:
-    """K-means over weekly patterns; ``distance`` is the squared distance to the cluster's mean."""
-    patterns = materialize(weekly_patterns(feed, machines, sites))
-    patterns = patterns.withColumn("features", array_to_vector("pattern"))
-    shapes = F.xxhash64("pattern")
-    if not patterns.agg(F.min(shapes) < F.max(shapes)).first()[0]:
-        # K-means needs two different points.
-        assigned = patterns.withColumn("cluster", F.lit(0))
-    else:
-        k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster")
-        assigned = k_means.fit(patterns).transform(patterns)
-    means = materialize(
-        assigned.groupBy("cluster").agg(
-            F.count("*").alias("machines"),
-            vector_to_array(Summarizer.mean(F.col("features"))).alias("mean_pattern"),
-        )
+def cluster_patterns(
+    patterns: DataFrame, clusters_path: str, clusters: int = 6, seed: int = 1
+) -> DataFrame:
+    """Each machine's K-means ``cluster`` and its squared ``distance`` to that cluster's mean.
+
+    Every cluster's size and mean pattern are written to ``clusters_path``.
+    """
+    points = materialize(patterns).withColumn("features", array_to_vector("pattern"))
+    assigned = _assign(points, clusters, seed)
+    summary = assigned.groupBy("cluster").agg(
+        F.count("*").alias("machines"),
+        vector_to_array(Summarizer.mean(F.col("features"))).alias("mean_pattern"),
     )
     squares = F.zip_with("pattern", "mean_pattern", lambda own, mean: (own - mean) * (own - mean))
     distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-    members = assigned.join(means, "cluster").select(
+    return assigned.join(write_table(summary, clusters_path), "cluster").select(
         "machine_id", "peak_hour", "cluster", distance.alias("distance")
     )
-    return Clustering(members, means)
+
+
+def _assign(points: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """K-means needs two different points; without them there is only cluster 0."""
+    shape = F.xxhash64("pattern")
+    if not points.agg(F.min(shape) < F.max(shape)).first()[0]:
+        return points.withColumn("cluster", F.lit(0))
+    k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster")
+    return k_means.fit(points).transform(points)

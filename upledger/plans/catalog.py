@@ -39,10 +39,15 @@ QUERIES: dict[str, Query] = {
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and not name.startswith("_")
-    and tuple(inspect.signature(function).parameters) == ("spark", "data_dir")
+    and tuple(inspect.signature(function).parameters)[:2] == ("spark", "data_dir")
 }
 
 
+def takes_work_dir(query: Query) -> bool:
+    """Whether a query can keep its tables or model in a folder of the caller's choice."""
+    return "work_dir" in inspect.signature(query).parameters
+
+
 def sql_of(query: Query) -> str | None:
     """The DuckDB statement that gives a query's exact result, if there is one."""
     return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)

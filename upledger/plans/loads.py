@@ -1,4 +1,4 @@
-"""The incremental batch jobs, run over a data folder into a new store and read back."""
+"""The incremental batch jobs, run over a data folder into a store and read back."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from upledger.analytics import qualification
 from upledger.jobs import corrections, daily_summary, ingest, monthly_profiles
 from upledger.plans.sql_terms import COUNTED, NAMED_LOG, counted
-from upledger.sources.scratch import scratch_folder
+from upledger.sources.scratch import work_folder
 from upledger.sources.store import Store
 from upledger.sources.tables import Tables
 
@@ -14,13 +14,9 @@ from upledger.sources.tables import Tables
 FIRST_PUBLISHED = 1_711_929_600
 
 
-def _new_store(spark: SparkSession) -> Store:
-    return Store(spark, scratch_folder(spark, "store"))
-
-
-def trace_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def trace_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The named log as a typed interval table; unreadable lines go to a quarantine."""
-    store = _new_store(spark)
+    store = Store(spark, work_folder(spark, work_dir))
     ingest.load_lines(store, Tables(spark, data_dir).named_lines)
     return store.read(ingest.INTERVALS)
 
@@ -31,9 +27,11 @@ SELECT file_name, byte_offset, rec, machine, event_type, start_s, end_s,
 FROM lenient WHERE tokens >= 5 AND rec <> '' AND rec NOT LIKE '#%' AND good"""
 
 
-def incremental_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_profiles(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Machine profiles after merging each month's arrivals into a stored table in turn."""
-    store = _new_store(spark)
+    store = Store(spark, work_folder(spark, work_dir))
     monthly_profiles.load_months(store, Tables(spark, data_dir).feed)
     return monthly_profiles.read_profiles(store)
 
@@ -45,11 +43,13 @@ SELECT machine_id, total_seconds, active_days, min(trunc(start_s))::BIGINT AS fi
 FROM counted JOIN figures USING (machine_id) GROUP BY ALL"""
 
 
-def corrected_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def corrected_intervals(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The stored interval records after the corrections are merged into them."""
-    tables, store = Tables(spark, data_dir), _new_store(spark)
+    tables, store = Tables(spark, data_dir), Store(spark, work_folder(spark, work_dir))
     corrections.load_records(store, tables.feed)
-    corrections.merge_fixes(store, "all", tables.fixes)
+    corrections.merge_fixes(store, tables.fixes)
     return corrections.read_records(store)
 
 
@@ -95,9 +95,9 @@ SELECT * EXCLUDE (was_in, is_in),
 FROM compared WHERE old_seconds <> new_seconds OR old_days <> new_days"""
 
 
-def late_day_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_day_backfill(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The daily fleet summary after a first publication and a second load of later arrivals."""
-    feed, store = Tables(spark, data_dir).feed, _new_store(spark)
+    feed, store = Tables(spark, data_dir).feed, Store(spark, work_folder(spark, work_dir))
     in_first_load = F.col("received_at") < F.timestamp_seconds(F.lit(FIRST_PUBLISHED))
     daily_summary.load_arrivals(store, "first", feed.where(in_first_load))
     daily_summary.load_arrivals(store, "second", feed.where(~in_first_load))

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from upledger.analytics import anomalies, capacity, incidents, reliability, uptime
 from upledger.plans.sql_terms import MACHINE_DAYS, PLANNED_WORK, SESSIONS, merged
-from upledger.sources.scratch import scratch_folder, write_table
+from upledger.sources.scratch import work_folder, write_table
 from upledger.sources.tables import Tables
 
 
-def up_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def up_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Repeated and overlapping up intervals, written as a table of continuous sessions."""
     sessions = uptime.up_sessions(Tables(spark, data_dir).feed)
-    return write_table(sessions, f"{scratch_folder(spark, 'sessions')}/up_sessions")
+    return write_table(sessions, f"{work_folder(spark, work_dir)}/up_sessions")
 
 
 UP_SESSIONS_SQL = f"""WITH {SESSIONS}

@@ -32,6 +32,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of all files below."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def touch(self, name: str) -> None:
         """Create an empty file; fails if the name is taken."""
         self._fs.create((self / name)._path, False).close()
@@ -67,13 +71,13 @@ class WorkFolder(Folder):
 
 @contextmanager
 def all_or_nothing(spark: SparkSession, path: str) -> Iterator[str]:
-    """Yield a temporary path to write to, and move it to ``path`` only if the block succeeds.
+    """Yield a hidden path to write to, and move it to ``path`` only if the block succeeds.
 
     An existing ``path`` is refused before any work is done.
     """
     target = Folder(spark, path)
     target.require_absent()
-    pending = WorkFolder(target.parent(), "pending")
+    pending = WorkFolder(target.parent(), "_pending")
     try:
         yield (pending / "result").path
         (pending / "result").move_to(target)

@@ -19,6 +19,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
+def work_folder(spark: SparkSession, work_dir: str | None) -> str:
+    """The folder that a caller chose for lasting output, or else a new scratch folder."""
+    return work_dir or scratch_folder(spark, "work")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a written table.
 

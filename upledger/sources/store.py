@@ -19,8 +19,10 @@ from pyspark.sql.types import StructType
 from upledger.operators.frames import stack
 from upledger.sources.folders import Folder, WorkFolder
 
-# A table is written whole again after this many change sets, which bounds the work of readers.
-MAX_CHANGE_SETS = 8
+# Change sets are folded into their table once there are this many and they are as large as it is,
+# so that rewriting costs no more than the changes did. At the greater number they always are.
+MIN_CHANGE_SETS = 8
+MAX_CHANGE_SETS = 256
 # The longest list of values that is collected and pushed into a scan.
 MAX_PUSHED_VALUES = 1000
 
@@ -73,8 +75,11 @@ class Store:
         """The labels of the finished batches, oldest first."""
         return [label for _, label in self._commits()]
 
-    def apply(self, label: str, change: Callable[["Batch"], object]) -> None:
-        """Make all of a change's writes visible at once, unless ``label`` is already finished."""
+    def apply(self, label: str | None, change: Callable[["Batch"], object]) -> None:
+        """Make all of a change's writes visible at once, unless ``label`` is already finished.
+
+        A change that is harmless to repeat needs no label.
+        """
         finished = self.batches()
         if label in finished:
             return
@@ -87,7 +92,8 @@ class Store:
             raise
         for staged in batch.staged:
             staged.discard()
-        self._markers.touch(f"{batch.number:010d}.{folder.name}.{quote(label, safe='')}")
+        quoted_label = quote(label or folder.name, safe="")
+        self._markers.touch(f"{batch.number:010d}.{folder.name}.{quoted_label}")
 
     def read(self, table: Table) -> DataFrame:
         """The table as the finished batches left it. Only its change sets are aggregated."""
@@ -109,7 +115,8 @@ class Store:
     def read_clusters(self, table: Table, wanted: DataFrame) -> DataFrame:
         """The rows whose ``cluster_by`` value occurs in ``wanted``.
 
-        A short list of values is pushed into the Parquet scan; a long one is joined.
+        A short list of values is pushed into the Parquet scan. Of a long one only the bounds are,
+        and the rest is left to a join.
         """
         rows = self.read(table)
         if not self._parts(table).settled:
@@ -117,7 +124,9 @@ class Store:
         distinct = wanted.select(table.cluster_by).distinct()
         values = [row[0] for row in distinct.take(MAX_PUSHED_VALUES + 1)]
         if len(values) > MAX_PUSHED_VALUES:
-            return rows.join(distinct, table.cluster_by, "left_semi")
+            bounds = wanted.agg(F.min(table.cluster_by), F.max(table.cluster_by)).first()
+            in_range = rows.where(F.col(table.cluster_by).between(*bounds))
+            return in_range.join(distinct, table.cluster_by, "left_semi")
         return rows.where(_is_among(table.cluster_by, values))
 
     def _versions(self, table: Table, paths: list[str]) -> DataFrame:
@@ -191,12 +200,21 @@ class Batch:
 
     def _change(self, table: Table, changes: DataFrame) -> None:
         parts = self._store._parts(table)
-        if parts.settled and len(parts.change_sets) < MAX_CHANGE_SETS:
+        if parts.settled and not self._worth_folding(parts):
             self._write(table, _CHANGED, changes.withColumn("_batch", F.lit(self.number)))
         else:
             kept = self._store.read(table).join(changes, list(table.key), "left_anti")
             self.replace(table, stack(kept, changes.where(~F.col("_deleted"))))
 
+    def _worth_folding(self, parts: _Parts) -> bool:
+        def size(paths: list[str]) -> int:
+            return sum(Folder(self._store.spark, path).size() for path in paths)
+
+        count = len(parts.change_sets)
+        if count < MIN_CHANGE_SETS:
+            return False
+        return count >= MAX_CHANGE_SETS or size(parts.change_sets) >= size(parts.settled)
+
     def _write(self, table: Table, kind: str, rows: DataFrame) -> DataFrame:
         if table.cluster_by and not table.arrive_clustered:
             rows = rows.sortWithinPartitions(table.cluster_by)

@@ -13,7 +13,7 @@ def text_scan(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file, folder or pattern, as ``file_name`` and ``line``.
 
     Lines may end in LF, CR or CRLF. Files are decompressed by their extension, and those whose
-    name starts with ``_`` or ``.`` are skipped.
+    name starts with ``_`` or ``.`` are skipped. Bytes that are not UTF-8 become U+FFFD.
     """
     return visible_lines(spark.read.text(path))
 
@@ -22,7 +22,7 @@ def visible_lines(text: DataFrame, *more: Column) -> DataFrame:
     """``file_name`` and ``line`` of a batch or streaming text source, without hidden files."""
     name = F.col("_metadata.file_name")
     shown = text.where(~name.startswith("_") & ~name.startswith("."))
-    return shown.select(name.alias("file_name"), F.col("value").alias("line"), *more)
+    return shown.select(name.alias("file_name"), F.make_valid_utf8("value").alias("line"), *more)
 
 
 def archive_lines(spark: SparkSession, path: str) -> DataFrame:

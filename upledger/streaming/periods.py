@@ -16,14 +16,16 @@ PERIODS = Table(
     "periods",
     "machine_id bigint, start_s bigint, end_s bigint, records bigint",
     key=("machine_id", "start_s"),
+    cluster_by="end_s",
 )
 
 
 def start(feed: DataFrame, store: Store, min_gap: int = 5 * MINUTE) -> StreamingQuery:
     """Keep ``PERIODS`` current: stretches of uptime that lie at least ``min_gap`` apart.
 
-    New intervals are merged with the stored periods within their reach. A late one can extend a
-    period or join several, and the periods that it replaces are deleted.
+    New intervals are merged with the stored periods within their reach, and the scan skips those
+    that ended before the batch's earliest start. A late interval can extend a period or join
+    several, and the periods that it replaces are deleted.
     """
 
     def update(batch: Batch, rows: DataFrame) -> None:
@@ -33,6 +35,7 @@ def start(feed: DataFrame, store: Store, min_gap: int = 5 * MINUTE) -> Streaming
         )
         old = batch.stage(
             store.read(PERIODS)
+            .where(F.col("end_s") > arrived.agg(F.min("start_s") - min_gap).scalar())
             .join(reach, "machine_id")
             .where((F.col("end_s") > F.col("after")) & (F.col("start_s") < F.col("before")))
             .select(*PERIODS.columns)

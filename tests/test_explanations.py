@@ -8,7 +8,8 @@ import pytest
 from tests import fleets
 from tests.compare import assert_matches_sql, rows_of, sql_rows
 from tests.fleets import T0
-from upledger.analytics import identity, incidents, standby
+from upledger.analytics import incidents, standby
+from upledger.analytics.boxes import split_shared_ids
 from upledger.functions.clock import DAY, HOUR
 from upledger.plans import relations, time_use
 from upledger.plans.sql_terms import SPANS
@@ -59,7 +60,7 @@ def test_down_records_recover_the_true_boxes(spark):
     for runs in boxes:
         intervals += [(7, one[1], other[0], "0") for one, other in itertools.pairwise(runs)]
     intervals += [(8, 0, 100), (8, 90, 200)]
-    split = identity.split_shared_ids(fleets.feed(spark, intervals)).drop("link")
+    split = split_shared_ids(fleets.feed(spark, intervals)).drop("link")
     assert sorted(rows_of(split)) == [
         (7, box_no, run_no, T0 + start, T0 + end)
         for box_no, runs in enumerate(boxes, start=1)
@@ -69,7 +70,7 @@ def test_down_records_recover_the_true_boxes(spark):
 
 def test_without_down_records_the_boxes_are_as_few_as_possible(spark):
     intervals = [(7, 10 * n, 10 * n + 40) for n in range(30)]
-    split = identity.split_shared_ids(fleets.feed(spark, intervals * 2)).collect()
+    split = split_shared_ids(fleets.feed(spark, intervals * 2)).collect()
     assert sorted((row.start_s, row.box_no) for row in split) == [
         (T0 + 10 * n, n % 4 + 1) for n in range(30)
     ]

@@ -169,6 +169,18 @@ def test_find_roots_in_long_chains_trees_and_circles(spark):
     assert_same_rows(graphs.find_roots(links).collect(), expected)
 
 
+def test_find_origins_across_slabs(spark):
+    rng = random.Random(9)
+    links, expected = [], []
+    for key in (1, 2):
+        times = rng.sample(range(12 * spans.SLAB), 300)
+        for chain in map(sorted, (times[:200], times[200:297], times[297:])):
+            links += [(key, node, parent) for parent, node in itertools.pairwise(chain)]
+            expected += [(key, node, chain[0], depth) for depth, node in enumerate(chain) if depth]
+    frame = spark.createDataFrame(links, "key int, node bigint, parent bigint")
+    assert_same_rows(graphs.find_origins(frame, "key").collect(), expected)
+
+
 def test_components_that_span_many_batches(spark, settings):
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     rng = random.Random(8)

@@ -64,7 +64,8 @@ def threshold_sweep(
 def qualification_days(feed: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
     """When each machine first qualified, how often it lapsed, and whether it still qualifies.
 
-    A machine is judged after each of its active days, on everything up to that day.
+    A machine is assessed after each of its active days, on everything up to that day. Its rows
+    are summed per day first, so the window sees one row per day however much it reports.
     """
     by_day = Window.partitionBy("machine_id").orderBy("day")
     history = (

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from upledger.functions import wording
 from upledger.operators import parsing, profiles
 from upledger.operators.profiles import STANDARD, Thresholds
-from upledger.operators.quarantine import SET_ASIDE, quarantined, sound_groups, tag_fatal
+from upledger.operators.quarantine import (
+    QUARANTINE_COLUMNS,
+    SET_ASIDE,
+    quarantined,
+    sound_groups,
+    tag_fatal,
+)
 from upledger.sources import text
 from upledger.sources.folders import all_or_nothing
 from upledger.sources.scratch import materialize
@@ -146,5 +152,4 @@ def _export(records: DataFrame, path: str, quarantine_path: str | None) -> None:
         write_intervals(parsing.fail_on_fatal(records), path)
         return
     write_intervals(parsing.without_fatal(records), path)
-    groups = tag_fatal(records).groupBy(SET_ASIDE).agg(F.count("*").alias("intervals"))
-    quarantined(groups).write.parquet(quarantine_path)
+    parsing.only_fatal(records).select(*QUARANTINE_COLUMNS).write.parquet(quarantine_path)

@@ -1,7 +1,8 @@
 """Maximum-likelihood fits to session and outage lengths.
 
-Spark reduces the lengths to a fine histogram of their logarithms, whose size does not depend on
-the data, and the iterative part of each fit runs on that. The trace is read once.
+Spark reduces the lengths to a fine histogram of their logarithms, and the iterative part of each
+fit runs on that, so the trace is read once. However large the trace, a kind has at most 5,121 bins
+for the Weibull fit and 22,400 for the mixture.
 """
 
 import math

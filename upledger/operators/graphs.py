@@ -11,24 +11,27 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from upledger.functions.numbers import as_column, floor_quotient
 from upledger.operators.frames import stack
+from upledger.operators.spans import SLAB
 from upledger.sources.scratch import materialize
 
 JUMPS_PER_PASS = 3
 
 
-def find_roots(links: DataFrame) -> DataFrame:
+def find_roots(links: DataFrame, steps: str | int = 1) -> DataFrame:
     """Follow each ``node``'s ``parent`` until one has no row: its ``root``, ``depth`` steps away.
 
-    Both are null for a walk that runs into a circle. Every pass jumps along the results of the
-    last, so the distance covered grows fourfold. While any open walk can end, the shortest one
-    does so in the next pass; a pass that ends none leaves only circles.
+    A link counts as ``steps``. Both results are null for a walk that runs into a circle. Every
+    pass jumps along the results of the last, so the distance covered grows fourfold. While any
+    open walk can end, the shortest one does so in the next pass; a pass that ends none leaves
+    only circles.
     """
     walks = materialize(
         links.select(
             "node",
             F.col("parent").alias("root"),
-            F.lit(1).cast("bigint").alias("depth"),
+            as_column(steps).cast("bigint").alias("depth"),
             F.lit(False).alias("ended"),
         )
     )
@@ -49,6 +52,29 @@ def find_roots(links: DataFrame) -> DataFrame:
     return walks.select("node", *results)
 
 
+def find_origins(links: DataFrame, key: str) -> DataFrame:
+    """``find_roots`` for long chains of events, each of which points to an earlier one.
+
+    ``node`` and ``parent`` are seconds, distinct per ``key``. Chains are first shortened within
+    each slab of time, which holds at most one node per second. Only the nodes that a later slab
+    points to are left for the passes over the cluster.
+    """
+    schema = links.select(key, "node", "parent", F.col("node").alias("steps")).schema
+    shortened = materialize(
+        links.select(key, "node", "parent")
+        .groupBy(key, floor_quotient("node", SLAB))
+        .applyInPandas(_shorten_chains, schema)
+    ).withColumns({end: F.struct(key, F.col(end).alias("at")) for end in ("node", "parent")})
+    entries = shortened.join(shortened.select(F.col("parent").alias("node")), "node", "left_semi")
+    rest = find_roots(entries, "steps").withColumnRenamed("node", "parent")
+    return shortened.join(rest, "parent", "left").select(
+        key,
+        F.col("node.at").alias("node"),
+        F.coalesce("root.at", "parent.at").alias("root"),
+        (F.col("steps") + F.coalesce("depth", F.lit(0))).alias("depth"),
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` of a graph with the least node of its ``component``.
 
@@ -64,6 +90,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return stack(stars, hubs).toDF("node", "component")
 
 
+def _shorten_chains(links: pd.DataFrame) -> pd.DataFrame:
+    """Point every node to its nearest ancestor that has no row here, ``steps`` links away."""
+    links = links.sort_values("node")
+    nodes, parents = links["node"].to_numpy(), links["parent"].to_numpy(copy=True)
+    steps = np.ones(len(links), dtype=np.int64)
+    while True:
+        rows = np.searchsorted(nodes, parents)
+        inside = nodes[rows] == parents
+        if not inside.any():
+            return links.assign(parent=parents, steps=steps)
+        steps[inside] += steps[rows[inside]]
+        parents[inside] = parents[rows[inside]]
+
+
 def _local_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         nodes, ends = np.unique(np.concatenate([batch["node"], batch["hub"]]), return_inverse=True)

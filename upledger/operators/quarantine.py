@@ -1,22 +1,21 @@
 """Setting fatal lines aside in the same pass that sums the sound ones.
 
 ``tag_fatal`` gives each fatal line a grouping key of its own. An aggregate over
-``("machine", SET_ASIDE)`` that counts its rows as ``intervals`` then holds both results, and the
-log is read and parsed once.
+``("machine", SET_ASIDE)`` then holds both results, and the log is read and parsed once.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SET_ASIDE = "set_aside"
-QUARANTINE_SCHEMA = "file_name string, reason string, line string"
-
-_CHUNK = 65_536
+QUARANTINE_COLUMNS = ("file_name", "reason", "line")
+QUARANTINE_SCHEMA = ", ".join(f"{name} string" for name in QUARANTINE_COLUMNS)
 
 
 def tag_fatal(records: DataFrame) -> DataFrame:
-    """Add the ``SET_ASIDE`` key: file, reason and text of a fatal line, null for sound ones."""
-    identity = F.struct("file_name", F.col("fatal").alias("reason"), "line")
+    """Add the ``SET_ASIDE`` key: null for sound lines, and different even for equal fatal ones."""
+    place = F.monotonically_increasing_id().alias("place")
+    identity = F.struct("file_name", F.col("fatal").alias("reason"), "line", place)
     return records.withColumn(SET_ASIDE, F.when(F.col("fatal").isNotNull(), identity))
 
 
@@ -26,10 +25,6 @@ def sound_groups(groups: DataFrame) -> DataFrame:
 
 
 def quarantined(groups: DataFrame) -> DataFrame:
-    """The fatal lines of a tagged aggregate, one row for each time a line occurred."""
-    copies = F.col("intervals")
-    # Two generators in a row keep the arrays short even if one line fills a whole file.
-    chunks = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_CHUNK)))
-    in_chunk = F.explode(F.sequence(F.lit(1), F.least(copies - F.col("done"), F.lit(_CHUNK))))
+    """The fatal lines of a tagged aggregate."""
     fatal = groups.where(F.col(SET_ASIDE).isNotNull())
-    return fatal.withColumn("done", chunks).withColumn("copy", in_chunk).select(f"{SET_ASIDE}.*")
+    return fatal.select(*(f"{SET_ASIDE}.{name}" for name in QUARANTINE_COLUMNS))

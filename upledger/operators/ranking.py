@@ -16,7 +16,10 @@ def so_far(window: WindowSpec) -> WindowSpec:
 
 
 def value_block(value: Column | str) -> Column:
-    """A block for ``with_running_total`` that holds at most 65,536 distinct integers."""
+    """A block for ``with_running_total`` that holds at most 65,536 distinct integers.
+
+    Plausible times and durations fall into fewer than 46,000 such blocks.
+    """
     return F.shiftright(value, VALUE_BLOCK_BITS)
 
 

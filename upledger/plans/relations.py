@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from upledger.analytics import identity, redundancy, standby
+from upledger.analytics import boxes, identity, redundancy, standby
 from upledger.plans.sql_terms import COUNTED, SESSIONS, SPANS
 from upledger.sources.tables import Tables
 
@@ -169,4 +169,4 @@ FROM machines LEFT JOIN descent USING (machine_id) LEFT JOIN lines USING (root_i
 
 def shared_id_splitting(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of ids that many boxes share, dealt out into one plausible history per box."""
-    return identity.split_shared_ids(Tables(spark, data_dir).feed)
+    return boxes.split_shared_ids(Tables(spark, data_dir).feed)

@@ -20,7 +20,6 @@ def cluster_session(app_name: str) -> SparkSession:
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine that spreads even small inputs over all ``cores``."""
     local = {
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": str(256 * 1024),
@@ -33,6 +32,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
 def _builder(app_name: str) -> SparkSession.Builder:
     return (
         SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

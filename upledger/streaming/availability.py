@@ -33,8 +33,8 @@ def start(lines: DataFrame, store: Store, thresholds: Thresholds = STANDARD) ->
         return status.where(~F.col("qualified")).select(F.lit(sign).alias(COUNT))
 
     def update(batch: Batch, intervals: DataFrame) -> None:
-        groups = profiles.mergeable_profiles(intervals, "machine", quarantine.SET_ASIDE)
-        groups = batch.stage(groups)
+        tagged = quarantine.tag_fatal(intervals)
+        groups = batch.stage(profiles.mergeable_profiles(tagged, "machine", quarantine.SET_ASIDE))
         batch.append(QUARANTINE, quarantine.quarantined(groups))
         arrived = quarantine.sound_groups(groups)
         old = store.read_keys(STATUS, arrived)
@@ -44,7 +44,7 @@ def start(lines: DataFrame, store: Store, thresholds: Thresholds = STANDARD) ->
         terms = stack(store.read(OUT_OF_RANGE), misses(old, -1), misses(new, 1))
         batch.replace(OUT_OF_RANGE, terms.agg(sum_or_zero(COUNT).alias(COUNT)))
 
-    return maintain(quarantine.tag_fatal(parsing.lenient_intervals(lines)), store, update)
+    return maintain(parsing.lenient_intervals(lines), store, update)
 
 
 def read(store: Store) -> DataFrame:

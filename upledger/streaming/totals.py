@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from upledger.operators import parsing, profiles
 from upledger.operators.frames import stack
+from upledger.operators.quarantine import QUARANTINE_SCHEMA
 from upledger.sources.store import Batch, Store, Table
 from upledger.streaming.runner import maintain
 
 TOTALS = Table("totals", "machine bigint, total_seconds bigint, intervals bigint", key=("machine",))
-QUARANTINE = Table("quarantine", "file_name string, reason string, line string")
+QUARANTINE = Table("quarantine", QUARANTINE_SCHEMA)
 
 
 def start(lines: DataFrame, store: Store) -> StreamingQuery:

@@ -92,7 +92,8 @@ def test_split_keeps_every_run_and_no_box_overlaps_itself(spark, data_dir):
         assert all(one.end_s <= other.start_s for one, other in itertools.pairwise(history))
 
 
-def test_standby_search_is_exact_when_rooms_outgrow_shortlist_and_tiles(spark, data_dir):
+def test_standby_search_is_exact_beyond_every_size_limit(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(standby, "RESTLESS_PIECES", 50)
     tables = Tables(spark, data_dir)
     found = standby.standby_partners(tables.feed, tables.machines, shortlist=1, block_pieces=400)
     assert_matches_sql(found, data_dir, relations.STANDBY_PARTNERS_SQL)

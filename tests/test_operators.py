@@ -21,19 +21,21 @@ CELL = spans.SLAB // 4
 SPAN_SCHEMA = "key int, start_s bigint, end_s bigint"
 
 
-def random_spans(seed, keys=150):
+def random_spans(seed, keys=150, cell=CELL):
     rng = random.Random(seed)
     starts = [(key, rng.randrange(-8, 24)) for key in range(keys) for _ in range(rng.randrange(12))]
-    return [(key, at * CELL, (at + rng.choice([1, 1, 1, 2, 9])) * CELL) for key, at in starts]
+    return [(key, at * cell, (at + rng.choice([1, 1, 1, 2, 9])) * cell) for key, at in starts]
 
 
 def depths(rows):
     return Counter((key, at) for key, start, end, *_ in rows for at in range(start, end, CELL))
 
 
-@pytest.mark.parametrize("min_gap", [1, CELL, CELL + 1])
-def test_merge(spark, min_gap):
-    rows = random_spans(min_gap)
+@pytest.mark.parametrize(
+    "cell, min_gap", [(1, 1), (1, 3), (CELL, 1), (CELL, CELL), (CELL, CELL + 1)]
+)
+def test_merge(spark, cell, min_gap):
+    rows = random_spans(min_gap, cell=cell)
     expected = []
     for key, start, end in sorted(rows):
         same_key = expected and expected[-1][0] == key

@@ -7,17 +7,23 @@ others are ruled out by those bounds. A tile holds at least one machine's merged
 length of the trace limits, however many rows the machine sent.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from upledger.functions.numbers import ceil_quotient
+from upledger.functions.numbers import ceil_quotient, quotient
 from upledger.operators import spans, timeline
 from upledger.operators.feed import placed_in
 from upledger.operators.frames import stack
 from upledger.sources.scratch import materialize
 
+# For a machine with more pieces of uptime than this, it is cheaper to look each helper's pieces up
+# in the machine's uptime than the machine's gaps in the helper's.
+RESTLESS_PIECES = 4096
+
 _TILE = ("room_id", "needy_block", "helper_block")
 _MACHINE = ("room_id", "machine_id", "pieces", "down_seconds")
 _CHOICE = (*_MACHINE, "partner_id", "covered_seconds")
@@ -34,11 +40,12 @@ def standby_partners(
     parameter changes the result.
     """
     slabs = materialize(placed_in(_packed_uptime(feed), machines, "room_id"))
+    life = F.max(F.array_max("times")) - F.min(F.array_min("times"))
     members = materialize(
         slabs.groupBy("room_id", "machine_id").agg(
-            F.sum("pieces").alias("pieces"),
+            F.sum(quotient(F.size("times"), 2)).alias("pieces"),
             F.sum("up_seconds").alias("up_seconds"),
-            (F.max("end_s") - F.min("start_s") - F.sum("up_seconds")).alias("down_seconds"),
+            (life - F.sum("up_seconds")).alias("down_seconds"),
         )
     )
     uptime = slabs.select("machine_id", "slab", "times")
@@ -67,16 +74,11 @@ def standby_partners(
 
 def _packed_uptime(feed: DataFrame) -> DataFrame:
     """Per machine and slab, the starts and ends of its uptime as one ascending array."""
+    times = F.sort_array(F.concat(F.collect_list("start_s"), F.collect_list("end_s")))
     return (
         timeline.up_pieces(feed)
         .groupBy("machine_id", "slab")
-        .agg(
-            F.sort_array(F.flatten(F.collect_list(F.array("start_s", "end_s")))).alias("times"),
-            F.count("*").alias("pieces"),
-            F.sum(spans.length()).alias("up_seconds"),
-            F.min("start_s").alias("start_s"),
-            F.max("end_s").alias("end_s"),
-        )
+        .agg(times.alias("times"), F.sum(spans.length()).alias("up_seconds"))
     )
 
 
@@ -124,7 +126,7 @@ def _improve(
     needy_tiles = tiled(needy, "needy", "helper").groupBy(*_TILE)
     helper_tiles = tiled(helpers, "helper", "needy").groupBy(*_TILE)
     schema = ", ".join(f"{name} bigint" for name in _CHOICE)
-    return _best(needy_tiles.cogroup(helper_tiles).applyInPandas(_search_tile, schema))
+    return _best(needy_tiles.cogroup(helper_tiles).applyInArrow(_search_tile, schema))
 
 
 def _best(choices: DataFrame) -> DataFrame:
@@ -135,46 +137,57 @@ def _best(choices: DataFrame) -> DataFrame:
     )
 
 
-def _search_tile(needy: pd.DataFrame, helpers: pd.DataFrame) -> pd.DataFrame:
-    """Try the helpers from the most uptime down, each on the machines that it could win."""
-    if needy.empty or helpers.empty:
-        return pd.DataFrame()
-    first_rows, needy_times = _histories(needy)
-    choices = {name: needy[name].to_numpy()[first_rows] for name in _CHOICE}
-    partner, covered = choices["partner_id"], choices["covered_seconds"]
-    lives = np.array([(times[0], times[-1]) for times in needy_times])
-    gaps = np.concatenate([times[1:-1] for times in needy_times]).reshape(-1, 2)
-    gap_owner = np.repeat(np.arange(len(lives)), choices["pieces"] - 1)
-
-    def wins(seconds: np.ndarray, helper: int) -> np.ndarray:
-        return (seconds > covered) | ((seconds == covered) & (seconds > 0) & (helper < partner))
+class _Uptime:
+    """One machine's cumulative uptime, which is piecewise linear in time."""
 
-    first_rows, helper_times = _histories(helpers)
-    helper_ids = helpers["machine_id"].to_numpy()[first_rows]
-    for index in np.argsort(-helpers["up_seconds"].to_numpy()[first_rows]):
-        helper, times = helper_ids[index], helper_times[index]
-        ceiling = np.minimum(choices["down_seconds"], _uptime_within(times, lives))
-        hopeful = np.flatnonzero(wins(ceiling, helper)[gap_owner])
-        seconds = np.bincount(gap_owner[hopeful], _uptime_within(times, gaps[hopeful]), len(lives))
-        won = wins(seconds, helper)
-        partner[won], covered[won] = helper, seconds[won]
-    return pd.DataFrame(choices)
+    def __init__(self, times: np.ndarray):
+        self.times = times.astype(float)
+        self.pieces = self.times.reshape(-1, 2)
+        self.gaps = self.times[1:-1].reshape(-1, 2)
+        gained = np.zeros(len(times))
+        gained[1::2] = times[1::2] - times[::2]
+        self._cumulative = gained.cumsum()
 
+    def within(self, periods: np.ndarray) -> np.ndarray:
+        """The seconds of uptime in each (start, end) period."""
+        cumulative = np.interp(periods, self.times, self._cumulative)
+        return cumulative[:, 1] - cumulative[:, 0]
 
-def _histories(slabs: pd.DataFrame) -> tuple[np.ndarray, list[np.ndarray]]:
-    """For each machine, the position of one of its rows, and all its starts and ends in order."""
-    ids, times = slabs["machine_id"].to_numpy(), slabs["times"].to_numpy()
-    order = np.lexsort([slabs["slab"].to_numpy(), ids])
-    _, firsts = np.unique(ids[order], return_index=True)
-    return order[firsts], [np.concatenate(own) for own in np.split(times[order], firsts[1:])]
 
-
-def _uptime_within(times: np.ndarray, periods: np.ndarray) -> np.ndarray:
-    """A machine's uptime in each (start, end) period.
-
-    Its cumulative uptime is piecewise linear in time, so that is a difference of interpolations.
-    """
-    gained = np.zeros(len(times))
-    gained[1::2] = times[1::2] - times[::2]
-    cumulative = np.interp(periods, times, gained.cumsum())
-    return cumulative[:, 1] - cumulative[:, 0]
+def _search_tile(needy: pa.Table, helpers: pa.Table) -> pa.Table:
+    """Try the helpers from the most uptime down, each on the machines that it could win."""
+    if not needy.num_rows or not helpers.num_rows:
+        return needy.select(_CHOICE).slice(0, 0)
+    choices, uptimes = _unpack(needy, _CHOICE)
+    partner, covered = choices["partner_id"], choices["covered_seconds"]
+    lives = np.array([uptime.times[[0, -1]] for uptime in uptimes])
+    restless = choices["pieces"] > RESTLESS_PIECES
+    gap_owner = np.repeat(np.arange(len(uptimes)), choices["pieces"] - 1)
+    gaps = np.concatenate([uptime.gaps for uptime in uptimes])[~restless[gap_owner]]
+    gap_owner = gap_owner[~restless[gap_owner]]
+
+    def wins(seconds: np.ndarray, helper_id: int) -> np.ndarray:
+        return (seconds > covered) | ((seconds == covered) & (seconds > 0) & (helper_id < partner))
+
+    candidates, offers = _unpack(helpers, ("machine_id", "up_seconds"))
+    for index in np.argsort(-candidates["up_seconds"], kind="stable"):
+        helper_id, offer = candidates["machine_id"][index], offers[index]
+        in_life = offer.within(lives)
+        hopeful = wins(np.minimum(choices["down_seconds"], in_life), helper_id)
+        asked = np.flatnonzero(hopeful[gap_owner])
+        seconds = np.bincount(gap_owner[asked], offer.within(gaps[asked]), len(uptimes))
+        for machine in np.flatnonzero(hopeful & restless):
+            seconds[machine] = in_life[machine] - uptimes[machine].within(offer.pieces).sum()
+        won = wins(seconds, helper_id)
+        partner[won], covered[won] = helper_id, seconds[won]
+    return pa.table(choices)
+
+
+def _unpack(slabs: pa.Table, columns: Sequence[str]) -> tuple[dict[str, np.ndarray], list[_Uptime]]:
+    """For each machine, its value in each column and its uptime over all slabs."""
+    slabs = slabs.sort_by([("machine_id", "ascending"), ("slab", "ascending")])
+    _, first_rows = np.unique(slabs["machine_id"].to_numpy(), return_index=True)
+    times = slabs["times"].combine_chunks()
+    per_machine = np.split(times.values.to_numpy(), times.offsets.to_numpy()[first_rows[1:]])
+    values = {name: slabs[name].to_numpy()[first_rows] for name in columns}
+    return values, list(map(_Uptime, per_machine))

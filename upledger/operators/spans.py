@@ -62,16 +62,17 @@ def coverage(spans: DataFrame, key: str, totals: Sequence[str] = ()) -> DataFram
     """
     starts_here = F.col("slab") == floor_quotient("start_s", SLAB)
     slabbed = spans.withColumn("slab", periods(SLAB)).withColumn("starts_here", starts_here)
-    per_start = (
+    combined = (
         _clip_to_period(slabbed, SLAB, "slab")
-        .groupBy(key, "slab", "start_s")
+        .groupBy(key, "slab", _anchor())
         .agg(
+            F.min("start_s").alias("start_s"),
             F.max("end_s").alias("end_s"),
             *(sum_if(F.col("starts_here"), name).alias(name) for name in totals),
         )
     )
     in_time = Window.partitionBy(key, "slab").orderBy("start_s")
-    last_of_piece = per_start.select(
+    last_of_piece = combined.select(
         key,
         "slab",
         "start_s",
@@ -182,6 +183,17 @@ def subtract(spans: DataFrame, cover: DataFrame, cell: Sequence[str]) -> DataFra
     return parts.where(length() > 0).select(*spans.columns)
 
 
+def _anchor() -> Column:
+    """The span's last multiple of the greatest power of two that fits into its length.
+
+    Spans with the same anchor overlap or touch, so their union is their least start and greatest
+    end. Spans of similar length and place tend to share one, which lets a plain aggregate merge
+    most of a busy key's spans before they are shuffled.
+    """
+    bits = F.log2(length()).cast("int")
+    return F.call_function("shiftleft", F.call_function("shiftright", F.col("end_s"), bits), bits)
+
+
 def _clip_to_period(spans: DataFrame, width: int, name: str) -> DataFrame:
     return clip(spans, F.col(name) * width, (F.col(name) + 1) * width)
 

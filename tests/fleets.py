@@ -75,7 +75,7 @@ ODD_LINES = (
     "e 1 1  10 20",
     "e 1 1 10  20",
     "e\t1\x0b1\f10 20 and more",
-    "e 1 1 10 20",
+    "e\u00a01\u00a01\u00a010\u00a020",
     "rec machine type start end",
     "e 1 01 10 20",
     "e 007 1 10.9 20.1",

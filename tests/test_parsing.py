@@ -18,7 +18,7 @@ CASES = [
     ("e 1 1 10 \t ", DROPPED, DROPPED),
     ("#e 1 1 10 20", DROPPED, DROPPED),
     ("e\t1\x0b1\f10\t20", 10, PLAIN),
-    ("e 1 1 10 20", DROPPED, DROPPED),
+    ("e\u00a01\u00a01\u00a010\u00a020", DROPPED, DROPPED),
     ("e 1 1 10 20 x y", 10, PLAIN),
     (" e 1 1 10 20", INDENTED, INDENTED),
     (" # a b c", INDENTED, INDENTED),

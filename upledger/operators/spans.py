@@ -32,6 +32,13 @@ def periods(width: int) -> Column:
     return F.explode(F.sequence(first, last))
 
 
+def edges() -> Column:
+    """Generator: a span's start and end as ``at``, with a ``sign`` of 1 and -1."""
+    start = F.struct(F.col("start_s").alias("at"), F.lit(1).alias("sign"))
+    end = F.struct(F.col("end_s").alias("at"), F.lit(-1).alias("sign"))
+    return F.inline(F.array(start, end))
+
+
 def clip(spans: DataFrame, start: Column, end: Column) -> DataFrame:
     """Shorten spans to the given bounds; a null bound does not limit them."""
     return spans.withColumns(
@@ -124,13 +131,9 @@ def sweep(
     ``width``. Each weight column holds the sum over the spans that cover the step, which is 0
     between spans.
     """
-    edges = F.array(
-        F.struct(F.col("start_s").alias("at"), F.lit(1).alias("sign")),
-        F.struct(F.col("end_s").alias("at"), F.lit(-1).alias("sign")),
-    )
     changes = (
         cut(spans, width, "slab")
-        .select(*keys, "slab", *weights, F.inline(edges))
+        .select(*keys, "slab", *weights, edges())
         .groupBy(*keys, "slab", "at")
         .agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in weights))
     )

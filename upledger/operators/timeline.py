@@ -1,6 +1,6 @@
 """A machine's true uptime from the typed feed, in which every second counts once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from upledger.functions.clock import (
@@ -11,9 +11,10 @@ from upledger.functions.clock import (
     MINUTE,
     WEEK,
 )
-from upledger.functions.numbers import quotient
+from upledger.functions.numbers import floor_quotient, quotient
 from upledger.operators import spans
 from upledger.operators.feed import EARLIEST_SECOND, LATEST_SECOND, tag_rows, up_spans
+from upledger.operators.ranking import so_far
 
 
 def up_pieces(feed: DataFrame) -> DataFrame:
@@ -49,27 +50,41 @@ def machine_days(feed: DataFrame) -> DataFrame:
 def week_hours(feed: DataFrame, machines: DataFrame, sites: DataFrame) -> DataFrame:
     """Each machine's ``up_seconds`` per local ``week_hour``, where 0 is Monday 00:00.
 
-    A piece of any length yields at most 168 rows: its seconds in an hour of the week are the
-    difference between that hour's seconds before the piece's end and before its start.
+    Uptime is not expanded into hours. The seconds of an hour of the week that lie before a time
+    depend only on the whole weeks before it and its place in its own week. So starts and ends
+    are summed, with opposite signs, by the hour that they fall in, and a pass over a machine's
+    168 hours at most gives the rest.
     """
     offsets = machines.join(sites.select("site_id", "utc_offset_min"), "site_id")
     offset = F.coalesce(F.col("utc_offset_min").cast("bigint"), F.lit(0)) * MINUTE
-    begin = F.pmod(F.col("start_s") + offset + DAYS_SINCE_MONDAY_AT_ZERO * DAY, F.lit(WEEK))
-    local = tag_rows(up_pieces(feed), offsets, "utc_offset_min").select(
-        "machine_id", begin.alias("start_s"), (begin + spans.length()).alias("end_s")
+    local = F.col("at") + offset + DAYS_SINCE_MONDAY_AT_ZERO * DAY
+    sign = F.col("sign")
+    edge_hours = (
+        tag_rows(up_pieces(feed), offsets, "utc_offset_min")
+        .select("machine_id", "utc_offset_min", spans.edges())
+        .groupBy("machine_id", quotient(F.pmod(local, F.lit(WEEK)), HOUR).alias("edge_hour"))
+        .agg(
+            F.sum(sign).alias("net_starts"),
+            F.sum(-sign * floor_quotient(local, WEEK)).alias("week_turns"),
+            F.sum(-sign * F.pmod(local, F.lit(HOUR))).alias("odd_seconds"),
+        )
     )
-    first_hour = quotient("start_s", HOUR)
-    last_hour = F.least(quotient(F.col("end_s") - 1, HOUR), first_hour + HOURS_PER_WEEK - 1)
-
-    def seconds_before(time: str) -> Column:
-        into_hour = F.col(time) % WEEK - F.col("week_hour") * HOUR
-        return quotient(time, WEEK) * HOUR + F.least(F.greatest(into_hour, F.lit(0)), F.lit(HOUR))
-
+    machine = Window.partitionBy("machine_id")
+    by_hour = machine.orderBy("edge_hour")
+    whole_hours = F.sum("week_turns").over(machine) + F.sum("net_starts").over(so_far(by_hour))
+    next_edge = F.coalesce(
+        F.lead("edge_hour").over(by_hour), F.min("edge_hour").over(machine) + HOURS_PER_WEEK
+    )
+    odd_seconds = F.when(F.col("hour") == F.col("edge_hour"), F.col("odd_seconds")).otherwise(0)
     return (
-        local.withColumn("hour", F.explode(F.sequence(first_hour, last_hour)))
-        .withColumn("week_hour", (F.col("hour") % HOURS_PER_WEEK).cast("int"))
-        .groupBy("machine_id", "week_hour")
-        .agg(F.sum(seconds_before("end_s") - seconds_before("start_s")).alias("up_seconds"))
+        edge_hours.withColumns({"whole_hours": whole_hours, "next_edge": next_edge})
+        .withColumn("hour", F.explode(F.sequence("edge_hour", F.col("next_edge") - 1)))
+        .select(
+            "machine_id",
+            (F.col("hour") % HOURS_PER_WEEK).cast("int").alias("week_hour"),
+            (F.col("whole_hours") * HOUR + odd_seconds).alias("up_seconds"),
+        )
+        .where(F.col("up_seconds") > 0)
     )
 
 

@@ -36,11 +36,7 @@ def start(feed: DataFrame, store: Store, within: int = 10 * MINUTE) -> Streaming
     """
 
     def update(batch: Batch, rows: DataFrame) -> None:
-        answered_days = F.sequence(day_of(F.col("start_s") - within), day_of("start_s"))
-        ups = rows.where(F.col("event_type") == UP).withColumn("day_no", F.explode(answered_days))
-        new_starts = batch.append(
-            STARTS, ups.withColumns({"up_rec": F.col("rec"), "next_up_seconds": spans.length()})
-        )
+        new_starts = batch.append(STARTS, _starts(rows.where(F.col("event_type") == UP), within))
         new_downs = rows.where(F.col("event_type") == DOWN).select(
             F.col("rec").alias("down_rec"),
             "machine_id",
@@ -69,6 +65,16 @@ def read(store: Store) -> DataFrame:
     return store.read(MATCHES).drop("day_no")
 
 
+def _starts(ups: DataFrame, within: int) -> DataFrame:
+    """The smallest record per machine and start second, under each day that it could answer."""
+    answered_days = F.sequence(day_of(F.col("start_s") - within), day_of("start_s"))
+    return (
+        ups.groupBy("machine_id", "start_s")
+        .agg(F.min("rec").alias("up_rec"), F.min_by(spans.length(), "rec").alias("next_up_seconds"))
+        .withColumn("day_no", F.explode(answered_days))
+    )
+
+
 def _match(downs: DataFrame, starts: DataFrame, within: int) -> DataFrame:
     moments = downs.withColumn("at", F.col("down_end"))
     events = starts.withColumns(

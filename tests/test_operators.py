@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import statistics
 from collections import Counter, defaultdict
 
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
 from upledger.functions.clock import DAY
+from upledger.functions.numbers import exact_stddev
 from upledger.operators import asof, graphs, profiles, ranking, set_joins, spans
 from upledger.operators.frames import stack
 
@@ -106,6 +108,17 @@ def test_exact_quantiles_with_ties_and_null_keys(spark):
     assert_same_rows(ranking.exact_quantiles(frame, ["key"], "value", percents).collect(), expected)
 
 
+def test_stddev_is_exact_for_equal_and_for_huge_values(spark):
+    groups = {"equal": [3599] * 300, "huge": [2_999_999_990, 1], "single": [5]}
+    rows = [(key, value) for key, values in groups.items() for value in values]
+    frame = spark.createDataFrame(rows, "key string, value bigint").repartition(7)
+    assert dict(frame.groupBy("key").agg(exact_stddev(F.col("value"))).collect()) == {
+        "equal": 0.0,
+        "huge": pytest.approx(statistics.stdev(groups["huge"]), rel=1e-15),
+        "single": None,
+    }
+
+
 TIMES = strategies.floats(-1e8, 1e8) | strategies.integers(-130, 130).map(lambda day: day * 86400.0)
 INTERVALS = strategies.tuples(strategies.sampled_from("ab"), TIMES, TIMES)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from upledger.functions.clock import DAY, HOUR, MINUTE, WEEK
-from upledger.functions.numbers import quotient
+from upledger.functions.numbers import exact_stddev, quotient
 from upledger.operators import spans, timeline
 from upledger.operators.feed import tag_rows, with_inventory
 from upledger.operators.ranking import exact_quantiles
@@ -23,7 +23,7 @@ def machine_reliability(feed: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("sessions"),
             F.avg(up).alias("mean_up_seconds"),
-            F.stddev_samp(up).alias("stddev_up_seconds"),
+            exact_stddev(up).alias("stddev_up_seconds"),
             F.avg(down).alias("mean_down_seconds"),
             F.max(down).alias("longest_down_seconds"),
             (F.sum(up) / (F.max("end_s") - F.min("start_s"))).alias("availability"),

@@ -36,6 +36,19 @@ def sum_if(condition: Column, value: Column | str) -> Column:
     return sum_or_zero(F.when(condition, as_column(value)))
 
 
+def exact_stddev(value: Column) -> Column:
+    """Aggregate: the sample standard deviation of integers whose squares sum within bigint range.
+
+    It comes from exact sums, so it does not depend on row order and is 0 for equal values.
+    """
+    count, total, squares = (
+        figure.cast("decimal(19, 0)")
+        for figure in (F.count(value), F.sum(value), F.sum(value * value))
+    )
+    spread = (count * squares - total * total).cast("double")
+    return F.sqrt(F.try_divide(spread, (count * (count - 1)).cast("double")))
+
+
 def fits_bigint(value: Column | str) -> Column:
     """Whether a double can be truncated to a bigint. NaN and infinities cannot."""
     value = as_column(value)

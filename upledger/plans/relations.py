@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from upledger.analytics import boxes, identity, redundancy, standby
-from upledger.plans.sql_terms import COUNTED, SESSIONS, SPANS
+from upledger.plans.sql_terms import COUNTED, SESSIONS, SPANS, merged
 from upledger.sources.tables import Tables
 
 _ROOM_SESSIONS = f"""{SESSIONS},
@@ -80,33 +80,32 @@ def room_cover_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return redundancy.room_cover_sets(tables.feed, tables.machines)
 
 
-_PICK = """
-pick_{n} AS (
-    SELECT room_id, {n} AS pick_no, machine_id, sum(seconds)::BIGINT AS added_seconds
-    FROM open_{n} GROUP BY room_id, machine_id
-    QUALIFY row_number() OVER (PARTITION BY room_id ORDER BY added_seconds DESC, machine_id) = 1
-),
-open_{next} AS (
-    FROM open_{n}
-    ANTI JOIN (FROM open_{n} SEMI JOIN pick_{n} USING (machine_id)) taken USING (room_id, step)
+def _pick(n: int) -> str:
+    """``picks_n``: the earlier picks, and the machine with the most seconds outside them."""
+    return f"""
+chosen_{n} AS (
+    SELECT machine_id AS rec, room_id, s, e FROM roomed SEMI JOIN picks_{n - 1} USING (machine_id)
+),{merged(f"covered_{n}", f"chosen_{n}", "room_id")},
+picks_{n} AS MATERIALIZED (
+    FROM picks_{n - 1}
+    UNION ALL
+    SELECT room_id, {n}, machine_id, sum(seconds)::BIGINT AS added
+    FROM (SELECT room_id, machine_id, e - s AS seconds FROM roomed
+          UNION ALL
+          SELECT r.room_id, machine_id, greatest(r.s, c.s) - least(r.e, c.e)
+          FROM roomed r JOIN covered_{n} c ON c.room_id = r.room_id AND c.s < r.e AND c.e > r.s)
+    GROUP BY room_id, machine_id HAVING added > 0
+    QUALIFY row_number() OVER (PARTITION BY room_id ORDER BY added DESC, machine_id) = 1
 )"""
 
+
 ROOM_COVER_SETS_SQL = f"""WITH {_ROOM_SESSIONS},
-steps AS (
-    SELECT *, row_number() OVER in_time AS step, lead(t) OVER in_time - t AS seconds
-    FROM (SELECT DISTINCT room_id, unnest([s, e]) AS t FROM roomed)
-    WINDOW in_time AS (PARTITION BY room_id ORDER BY t)
-),
-open_1 AS (
-    SELECT room_id, machine_id, step, seconds
-    FROM (SELECT r.room_id, machine_id, unnest(range(a.step, b.step)) AS step
-          FROM roomed r JOIN steps a ON a.room_id = r.room_id AND a.t = r.s
-                        JOIN steps b ON b.room_id = r.room_id AND b.t = r.e)
-    JOIN steps USING (room_id, step)
-),{",".join(_PICK.format(n=n, next=n + 1) for n in range(1, 6))}
+picks_0 AS (
+    SELECT room_id, 0 AS pick_no, machine_id, 0::BIGINT AS added_seconds FROM roomed WHERE false
+),{",".join(map(_pick, range(1, 6)))}
 SELECT *,
        (sum(added_seconds) OVER (PARTITION BY room_id ORDER BY pick_no))::BIGINT AS covered_seconds
-FROM ({" UNION ALL ".join(f"FROM pick_{n}" for n in range(1, 6))})"""
+FROM picks_5"""
 
 
 def room_quorum_availability(spark: SparkSession, data_dir: str) -> DataFrame:

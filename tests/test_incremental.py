@@ -122,6 +122,13 @@ def test_profiles_resume_at_the_first_unfinished_month(spark, store, monkeypatch
     ]
 
 
+def test_an_older_month_can_be_loaded_later(spark, store):
+    monthly_profiles.load_months(store, fleets.feed(spark, [(1, 30 * DAY, 30 * DAY + 7)]))
+    monthly_profiles.load_months(store, fleets.feed(spark, [(1, 0, 10)]))
+    profile = monthly_profiles.read_profiles(store).select("total_seconds", "last_batch")
+    assert rows_of(profile) == [(17, date(2023, 2, 1))]
+
+
 def test_fixes_may_come_in_any_order_and_twice(spark, store, odd_dir, monkeypatch):
     tables = Tables(spark, odd_dir)
     corrections.load_records(store, tables.feed)

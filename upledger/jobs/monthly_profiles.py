@@ -25,8 +25,9 @@ PROFILES = Table(
 def load_months(store: Store, feed: DataFrame, thresholds: Thresholds = STANDARD) -> None:
     """Merge whole UTC months of arrivals into the profiles, oldest first.
 
-    Months that are already in the store are skipped, so a stopped run is simply started again.
-    The feed is read once for all months, and each batch then reads only its own summary.
+    Months that are already in the store are skipped, so a stopped run is simply started again,
+    and a month must be complete when it is first loaded. The feed is read once for all months,
+    and each batch then reads only its own summary.
     """
     spark = store.spark
     arrivals = counted_intervals(feed).withColumn("month", utc_month("received_at").cast("string"))
@@ -50,9 +51,10 @@ def merge_month(
     """
 
     def merge(batch: Batch) -> None:
-        merged = profiles.add_history(summary, store.read_keys(PROFILES, summary), "machine_id")
-        judged = merged.withColumns({"qualified": thresholds.met(), "last_batch": F.lit(month)})
-        batch.upsert(PROFILES, judged)
+        arrived = summary.withColumn("last_batch", F.lit(month))
+        stored = store.read_keys(PROFILES, summary)
+        merged = profiles.add_history(arrived, stored, "machine_id", "last_batch")
+        batch.upsert(PROFILES, merged.withColumn("qualified", thresholds.met()))
 
     store.apply(month.isoformat(), merge)
 

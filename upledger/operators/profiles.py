@@ -122,8 +122,11 @@ def mergeable_profiles(intervals: DataFrame, *keys: str) -> DataFrame:
     return block_profiles(intervals, *keys).groupBy(*keys).agg(calendar, *merged_figures())
 
 
-def add_history(arrived: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The ``arrived`` mergeable profiles with the ``stored`` figures of their machines added."""
+def add_history(arrived: DataFrame, stored: DataFrame, key: str, *latest: str) -> DataFrame:
+    """The ``arrived`` mergeable profiles with the ``stored`` figures of their machines added.
+
+    Further columns named in ``latest`` keep the greater of their two values.
+    """
     history = stored.select(key, F.struct("*").alias("old"))
 
     def added(name: str) -> Column:
@@ -133,7 +136,7 @@ def add_history(arrived: DataFrame, stored: DataFrame, key: str) -> DataFrame:
         "intervals": added("intervals"),
         "total_seconds": added("total_seconds"),
         "first_start": F.least("first_start", "old.first_start"),
-        "last_end": F.greatest("last_end", "old.last_end"),
+        **{name: F.greatest(name, f"old.{name}") for name in ("last_end", *latest)},
         "calendar": calendar_union(F.col("calendar"), F.col("old.calendar")),
     }
     merged = arrived.join(history, key, "left").withColumns(figures).drop("old")

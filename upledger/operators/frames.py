@@ -38,7 +38,17 @@ def spread_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def in_tasks_of(rows: DataFrame, task_bytes: int, at_least: int = 1) -> DataFrame:
+    """Merge partitions, without a shuffle, until a task reads about ``task_bytes``."""
+    tasks = max(at_least, -(-_estimated_bytes(rows) // task_bytes))
+    return rows.coalesce(min(tasks, _MORE_THAN_ANY_PARTITION_COUNT))
+
+
 def _within_broadcast_threshold(table: DataFrame) -> bool:
-    """Whether the optimizer's size estimate lets it broadcast the table. This runs no job."""
-    plan = table._jdf.queryExecution().optimizedPlan()
-    return int(str(plan.stats().sizeInBytes())) <= plan.conf().autoBroadcastJoinThreshold()
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return _estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which is huge where it knows nothing. This runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from upledger.functions.numbers import as_column, floor_quotient
-from upledger.operators.frames import stack
+from upledger.operators.frames import in_tasks_of, stack
 from upledger.operators.spans import SLAB
-from upledger.sources.scratch import materialize
+from upledger.sources.scratch import Passes, materialize
 
 JUMPS_PER_PASS = 3
+EDGE_BYTES_PER_TASK = 8 * 2**20
+EDGES_IN_MEMORY = 1_000_000
 
 
 def find_roots(links: DataFrame, steps: str | int = 1) -> DataFrame:
@@ -27,7 +29,8 @@ def find_roots(links: DataFrame, steps: str | int = 1) -> DataFrame:
     open walk can end, the shortest one does so in the next pass; a pass that ends none leaves
     only circles.
     """
-    walks = materialize(
+    passes = Passes()
+    walks = passes.advance(
         links.select(
             "node",
             F.col("parent").alias("root"),
@@ -46,7 +49,7 @@ def find_roots(links: DataFrame, steps: str | int = 1) -> DataFrame:
                 (F.col("depth") + F.coalesce("next.depth", F.lit(0))).alias("depth"),
                 F.coalesce("next.ended", F.lit(True)).alias("ended"),
             )
-        walks = materialize(stack(walks.where("ended"), moving))
+        walks = passes.advance(stack(walks.where("ended"), moving))
         was_open, still_open = still_open, walks.where(~F.col("ended")).count()
     results = (F.when(F.col("ended"), F.col(name)).alias(name) for name in ("root", "depth"))
     return walks.select("node", *results)
@@ -78,18 +81,29 @@ def find_origins(links: DataFrame, key: str) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` of a graph with the least node of its ``component``.
 
-    ``edges`` has two bigint columns of different nodes. Each batch of edges is first reduced to
-    stars on its own, which settles most components if their edges lie together. The rest are
-    joined by alternating large-star and small-star steps (Kiveris et al., 2014).
+    ``edges`` has two bigint columns of different nodes. Each task first reduces its edges to
+    stars, a bounded number at a time, which settles most components if their edges lie together.
+    The rest are joined by alternating large-star and small-star steps (Kiveris et al., 2014).
     """
-    pairs = edges.toDF("node", "hub")
-    stars = materialize(pairs.mapInPandas(_local_stars, "node bigint, hub bigint"))
+    passes = Passes()
+    pairs = in_tasks_of(passes.advance(edges.toDF("node", "hub")), EDGE_BYTES_PER_TASK)
+    stars = passes.advance(pairs.mapInPandas(_local_stars, "node bigint, hub bigint"))
     while not _are_stars(stars):
-        stars = materialize(_small_star(_large_star(stars)))
+        stars = passes.advance(_small_star(_large_star(stars)))
     hubs = stars.select("hub").distinct().withColumn("node", F.col("hub"))
     return stack(stars, hubs).toDF("node", "component")
 
 
+def join_hubs(hub: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Add edges to a graph in memory, given and returned as the least node that each reaches."""
+    hub = hub.copy()
+    while (hub[one] != hub[other]).any():
+        np.minimum.at(hub, np.maximum(hub[one], hub[other]), np.minimum(hub[one], hub[other]))
+        while (hub[hub] != hub).any():
+            hub = hub[hub]
+    return hub
+
+
 def _shorten_chains(links: pd.DataFrame) -> pd.DataFrame:
     """Point every node to its nearest ancestor that has no row here, ``steps`` links away."""
     links = links.sort_values("node")
@@ -105,16 +119,21 @@ def _shorten_chains(links: pd.DataFrame) -> pd.DataFrame:
 
 
 def _local_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    held: list[pd.DataFrame] = []
     for batch in batches:
-        nodes, ends = np.unique(np.concatenate([batch["node"], batch["hub"]]), return_inverse=True)
-        one, other = np.split(ends, 2)
-        hub = np.arange(len(nodes))
-        while (hub[one] != hub[other]).any():
-            np.minimum.at(hub, np.maximum(hub[one], hub[other]), np.minimum(hub[one], hub[other]))
-            while (hub[hub] != hub).any():
-                hub = hub[hub]
-        stars = pd.DataFrame({"node": nodes, "hub": nodes[hub]})
-        yield stars[stars["node"] != stars["hub"]]
+        held.append(batch)
+        if sum(map(len, held)) >= EDGES_IN_MEMORY:
+            yield _as_stars(pd.concat(held))
+            held = []
+    if held:
+        yield _as_stars(pd.concat(held))
+
+
+def _as_stars(edges: pd.DataFrame) -> pd.DataFrame:
+    nodes, ends = np.unique(np.concatenate([edges["node"], edges["hub"]]), return_inverse=True)
+    hub = join_hubs(np.arange(len(nodes)), *np.split(ends, 2))
+    stars = pd.DataFrame({"node": nodes, "hub": nodes[hub]})
+    return stars[stars["node"] != stars["hub"]]
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -50,6 +50,10 @@ class Folder:
         if self.exists():
             raise FileExistsError(f"{self.path} already exists")
 
+    def qualified(self) -> str:
+        """The path with its scheme and authority, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toString()
+
     def parent(self) -> "Folder":
         return Folder(self.spark, self._fs.makeQualified(self._path).getParent().toString())
 

@@ -14,9 +14,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new empty folder that every executor can reach."""
-    folder = WorkFolder(Folder(spark, _shared_root(spark)), purpose)
-    folder.discard_at_exit()
-    return folder.path
+    return _new_folder(spark, purpose).path
 
 
 def work_folder(spark: SparkSession, work_dir: str | None) -> str:
@@ -34,12 +32,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, f"{scratch_folder(spark, 'step')}/rows")
 
 
+class Passes:
+    """The results of a loop, of which only the latest takes up space."""
+
+    def __init__(self) -> None:
+        self._latest: WorkFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` the next result and remove the one before, which becomes unreadable."""
+        folder = _new_folder(rows.sparkSession, "pass")
+        table = write_table(rows, f"{folder.path}/rows")
+        if self._latest:
+            self._latest.discard()
+        self._latest = folder
+        return table
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing path is refused."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> WorkFolder:
+    folder = WorkFolder(Folder(spark, _shared_root(spark)), purpose)
+    folder.discard_at_exit()
+    return folder
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

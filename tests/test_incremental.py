@@ -11,6 +11,7 @@ from tests.compare import assert_matches_sql, rows_of
 from upledger.functions.clock import DAY
 from upledger.jobs import corrections, daily_summary, ingest, monthly_profiles
 from upledger.plans import loads
+from upledger.plans.catalog import QUERIES, sql_of
 from upledger.sources import store as store_module
 from upledger.sources.folders import Folder
 from upledger.sources.store import Store, Table
@@ -47,30 +48,55 @@ def test_changes_and_deletes_survive_compaction(spark, store, monkeypatch):
     ]
     for number, rows in enumerate(versions):
         new = pairs(spark, *rows)
-        store.apply(f"v/{number}.0", lambda batch: batch.exchange(PAIRS, store.read(PAIRS), new))
+        store.apply(lambda batch: batch.exchange(PAIRS, store.read(PAIRS), new))
         assert rows_of(Store(spark, store.path).read(PAIRS)) == rows
     assert len(list(Path(store.path).glob("*/pairs.whole"))) == 2
-    assert store.batches() == [f"v/{number}.0" for number in range(5)]
+    assert Store(spark, store.path).batch_count() == 5
 
 
 def test_failed_batch_leaves_nothing_and_can_be_repeated(spark, store):
     def write_then_stop(batch):
         batch.upsert(PAIRS, pairs(spark, (1, "lost")))
+        batch.notes["lost"] = True
         stop()
 
     with pytest.raises(Stopped):
-        store.apply("first", write_then_stop)
+        store.apply(write_then_stop)
     assert not list(Path(store.path).iterdir())
-    store.apply("first", lambda batch: batch.upsert(PAIRS, pairs(spark, (1, "kept"))))
-    store.apply("first", stop)
+    store.apply(lambda batch: batch.upsert(PAIRS, pairs(spark, (1, "kept"))))
+    store.apply(lambda batch: None)
     assert rows_of(store.read(PAIRS)) == [(1, "kept")]
+    assert (store.batch_count(), store.notes()) == (1, {})
+
+
+def test_the_second_of_two_overlapping_writers_fails(spark, store):
+    def overtaken(batch):
+        batch.append(PAIRS, pairs(spark, (1, "slow")))
+        Store(spark, store.path).apply(lambda other: other.append(PAIRS, pairs(spark, (1, "fast"))))
+
+    with pytest.raises(FileExistsError):
+        store.apply(overtaken)
+    assert rows_of(store.read(PAIRS)) == [(1, "fast")]
+
+
+def test_the_files_that_a_batch_opens_do_not_grow_with_the_batch_count(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_APPENDED_PARTS", 3)
+    monkeypatch.setattr(Folder, "names", stop)
+    opened = []
+    for day in range(20):
+        rows = spark.range(max(day - 1, 0), day + 1, numPartitions=1).withColumn("label", F.lit("x"))
+        opened.append(len(store.read_clusters(PAIRS, rows).inputFiles()))
+        store.apply(lambda batch: batch.append_new(PAIRS, rows))
+    assert max(opened) <= 4 and len(store.read(PAIRS).inputFiles()) <= 6
+    assert sorted(rows_of(store.read(PAIRS))) == [(day, "x") for day in range(20)]
+    assert rows_of(Store(spark, store.path).read_clusters(PAIRS, spark.range(2, 3))) == [(2, "x")]
 
 
 @pytest.mark.parametrize("pushed_values", [1, 1000])
 def test_append_new_with_few_and_many_cluster_values(spark, store, monkeypatch, pushed_values):
     monkeypatch.setattr(store_module, "MAX_PUSHED_VALUES", pushed_values)
-    store.apply("a", lambda batch: batch.append_new(PAIRS, pairs(spark, (1, "a"), (2, "a"))))
-    store.apply("b", lambda batch: batch.append_new(PAIRS, pairs(spark, (2, "b"), (3, "b"))))
+    store.apply(lambda batch: batch.append_new(PAIRS, pairs(spark, (1, "a"), (2, "a"))))
+    store.apply(lambda batch: batch.append_new(PAIRS, pairs(spark, (2, "b"), (3, "b"))))
     assert rows_of(store.read(PAIRS)) == [(1, "a"), (2, "a"), (3, "b")]
 
 
@@ -78,7 +104,7 @@ def test_ingest_accounts_for_every_line_once(spark, store, odd_dir, monkeypatch)
     lines = Tables(spark, odd_dir).named_lines
     ingest.load_lines(store, lines.where("byte_offset < 300 AND file_name != 'b.log'"))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Folder, "touch", stop)
+        patch.setattr(Folder, "publish", stop)
         ingest.load_lines(store, lines)
     ingest.load_lines(store, lines)
     ingest.load_lines(store, lines)
@@ -103,15 +129,15 @@ def test_profiles_resume_at_the_first_unfinished_month(spark, store, monkeypatch
             (2, 30 * DAY, 30 * DAY + 7),
         ],
     )
-    touch = Folder.touch
+    publish = Folder.publish
 
-    def stop_in_march(folder, name):
-        (stop if name.endswith("03-01") else touch)(folder, name)
+    def stop_in_march(folder, name, text):
+        (stop if "2023-03-01" in text else publish)(folder, name, text)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Folder, "touch", stop_in_march)
+        patch.setattr(Folder, "publish", stop_in_march)
         monthly_profiles.load_months(store, feed)
-    assert store.batches() == ["2023-01-01", "2023-02-01"]
+    assert list(store.notes()) == ["2023-01-01", "2023-02-01"]
 
     monthly_profiles.load_months(store, feed.where("rec = 2"))
     monthly_profiles.load_months(store, feed)
@@ -134,7 +160,7 @@ def test_fixes_may_come_in_any_order_and_twice(spark, store, odd_dir, monkeypatc
     corrections.load_records(store, tables.feed)
     originals = corrections.read_records(store).count()
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Folder, "touch", stop)
+        patch.setattr(Folder, "publish", stop)
         corrections.merge_fixes(store, tables.fixes)
     assert corrections.read_records(store).where("origin = 'original'").count() == originals
 
@@ -163,3 +189,39 @@ def test_backfill_writes_only_the_days_it_touches(spark, store):
     ]
     rewritten = spark.read.parquet(f"{store.path}/*/summary.changed").select("day_no")
     assert rows_of(rewritten) == [(day + 1,), (day + 2,)]
+
+
+@pytest.mark.parametrize("name", ["incremental_profiles", "late_day_backfill", "corrected_intervals"])
+def test_a_rerun_on_a_feed_that_has_grown_equals_a_fresh_run(spark, tmp_path_factory, name):
+    late = 500 * DAY
+    early = [
+        fleets.record(1, 1, 0, 10),
+        fleets.record(2, 1, 40 * DAY, 40 * DAY + 5),
+        fleets.record(3, 3, 0, 7, received=late),
+    ]
+    later = [
+        fleets.record(4, 1, DAY, DAY + 100),
+        fleets.record(5, 2, 20, 30),
+        fleets.record(6, 3, 0, 9, received=late + 1),
+        fleets.record(2**40, 1, 3 * DAY, 3 * DAY + 1, received=late + 2),
+    ]
+    fixes = [
+        (1, 4, "upsert", 9, "1", 1.0, 2.0, fleets.at(fleets.T0)),
+        (2, 5, "delete", None, None, None, None, fleets.at(fleets.T0)),
+    ]
+    query, work_dir = QUERIES[name], str(tmp_path_factory.mktemp("work"))
+    for feed in (early, early + later, early + later):
+        folder = tmp_path_factory.mktemp("data")
+        data_dir = fleets.write_tables(folder, machine_intervals=feed, interval_fixes=fixes)
+        assert_matches_sql(query(spark, data_dir, work_dir), data_dir, sql_of(query))
+
+
+def test_a_reload_that_would_lose_rows_is_refused(spark, tmp_path):
+    feed = fleets.feed(spark, [(1, 0, 10), (1, 20, 30)])
+    profiles, summary = (Store(spark, str(tmp_path / name)) for name in ("profiles", "summary"))
+    monthly_profiles.load_months(profiles, feed)
+    daily_summary.load_arrivals(summary, "first", feed)
+    with pytest.raises(ValueError, match="lacks rows"):
+        monthly_profiles.load_months(profiles, feed.where("rec = 1"))
+    with pytest.raises(ValueError, match="fewer rows"):
+        daily_summary.load_arrivals(summary, "first", feed.where("rec = 1"))

@@ -5,6 +5,7 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import fleets
 from tests.compare import assert_matches_sql, rows_of
@@ -14,6 +15,7 @@ from upledger.functions.clock import DAY, HOUR, WEEK
 from upledger.operators.feed import CONTENT
 from upledger.operators.profiles import Thresholds
 from upledger.plans import streams
+from upledger.sources import store as store_module
 from upledger.sources.folders import Folder
 from upledger.sources.store import Store
 from upledger.sources.tables import Tables
@@ -27,6 +29,7 @@ from upledger.streaming import (
     silence,
     totals,
 )
+from upledger.streaming.replay import replay_feed
 from upledger.streaming.runner import catch_up, feed_stream, log_stream
 
 
@@ -59,15 +62,15 @@ def site(spark, tmp_path):
 @pytest.mark.parametrize("published", [False, True])
 def test_totals_count_a_batch_once_wherever_it_stopped(site, monkeypatch, published):
     site.deliver_lines(totals.start, "a 7 1 0 10", "b x 1 0 10")
-    touch = Folder.touch
+    publish = Folder.publish
 
-    def stop(folder, name):
+    def stop(folder, name, text):
         if published:
-            touch(folder, name)
+            publish(folder, name, text)
         raise RuntimeError("stopped for the test")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Folder, "touch", stop)
+        patch.setattr(Folder, "publish", stop)
         site.deliver_lines(totals.start, "a 007 1 0 10", " a 1 1 0 10")
     site.deliver_lines(totals.start, "a +7 1 5 4", "a 8 1 0 2")
 
@@ -78,6 +81,18 @@ def test_totals_count_a_batch_once_wherever_it_stopped(site, monkeypatch, publis
     ]
 
 
+@pytest.mark.parametrize("job", [totals, availability])
+def test_no_overflow_stops_a_log_stream(site, job):
+    def seconds():
+        return rows_of(job.read(site.store).select(F.col("machine").cast("int"), "total_seconds"))
+
+    site.deliver_lines(job.start, "r 7 1 -5e18 5e18", "r 7 1 0 4", *["r 8 1 0 5e18"] * 2)
+    assert seconds() == [(7, 4), (8, None)]
+    site.deliver_lines(job.start, "r 8 1 5e18 0", f"r 9 1 {-(2**62)} {2**62}")
+    assert seconds() == [(7, 4), (8, 5 * 10**18)]
+    assert rows_of(site.store.read(job.QUARANTINE).select("reason")) == [("overflow",)] * 2
+
+
 def test_a_place_in_the_report_can_be_won_and_revoked(site):
     job = partial(availability.start, thresholds=Thresholds(min_days=2, min_avg_seconds=10))
     steps = [
@@ -164,6 +179,22 @@ def test_restart_matches_improve_whichever_side_comes_first(site):
     assert matches() == [(1, 8, 20), (3, 2, 9), (4, None, None)]
 
 
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (flapping, streams.STREAM_FLAPPING_ALERTS_SQL),
+        (restarts, streams.STREAM_RESTART_MATCHING_SQL),
+    ],
+    ids=["flapping", "restarts"],
+)
+def test_results_hold_while_the_tables_are_compacted(spark, odd_dir, monkeypatch, job, sql):
+    monkeypatch.setattr(store_module, "MAX_APPENDED_PARTS", 1)
+    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 1)
+    scattered = F.timestamp_seconds(F.col("rec") % 4)
+    feed = Tables(spark, odd_dir).feed.withColumn("received_at", scattered)
+    assert_matches_sql(job.read(replay_feed(feed, job.start, deliveries=4)), odd_dir, sql)
+
+
 def test_command_line_catches_up_file_by_file(spark, site, monkeypatch):
     monkeypatch.setattr(cli, "cluster_session", lambda name: spark)
     for name in ("a.log", "b.log"):
@@ -171,4 +202,4 @@ def test_command_line_catches_up_file_by_file(spark, site, monkeypatch):
     options = ["--once", "--files-per-batch", "1"]
     cli.main(["stream", "totals", str(site.inbox), site.store.path, *options])
     assert rows_of(totals.read(site.store)) == [(1, 10, 2)]
-    assert len(site.store.batches()) == 2
+    assert site.store.batch_count() == 2

@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BIGINT_LIMIT = 2.0**63
+# Holds the sum of any number of bigints that can be counted.
+WIDE_INTEGER = "decimal(38, 0)"
 
 
 def as_column(value: Column | str | int) -> Column:

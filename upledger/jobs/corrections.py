@@ -1,19 +1,23 @@
 """A stored table of interval records into which later corrections are merged."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from upledger.functions.clock import utc_day
 from upledger.operators.feed import CONTENT
 from upledger.operators.fixes import DELETE, is_accepted, precedence, winning_fixes
+from upledger.operators.frames import stack
 from upledger.sources.store import Batch, Store, Table
 from upledger.sources.tables import FIXES_SCHEMA
 
+REC_RANGE_BITS = 16
+
 RECORDS = Table(
     "intervals",
     "rec bigint, machine_id bigint, event_type string, start_s double, end_s double, "
-    "fix_id bigint, issued_at timestamp, fix_kind string, from_feed boolean",
+    "fix_id bigint, issued_at timestamp, fix_kind string, from_feed boolean, rec_range bigint",
     key=("rec",),
+    cluster_by="rec_range",
 )
 REJECTED = Table(
     "quarantine", f"{FIXES_SCHEMA}, issued_day bigint", key=("fix_id",), cluster_by="issued_day"
@@ -21,29 +25,32 @@ REJECTED = Table(
 
 
 def load_records(store: Store, feed: DataFrame) -> None:
-    """Start the table from the feed, with each ``rec`` once. A second call changes nothing."""
-    unfixed = {
-        "fix_id": F.lit(None).cast("bigint"),
-        "issued_at": F.lit(None).cast("timestamp"),
-        "fix_kind": F.lit(None).cast("string"),
-        "from_feed": F.lit(True),
-    }
-    records = feed.select("rec", *CONTENT).distinct().withColumns(unfixed)
-    store.apply("feed", lambda batch: batch.replace(RECORDS, records))
+    """Add the feed's records that no earlier call brought, with each ``rec`` once.
+
+    A record that a fix has already inserted or deleted keeps that fix.
+    """
+    ranges = feed.select("rec", *CONTENT, _rec_range())
+    records = ranges.repartition("rec_range").distinct()
+
+    def load(batch: Batch) -> None:
+        stored = store.read_clusters(RECORDS, ranges)
+        fixed_early = stored.where(~F.col("from_feed")).join(records, "rec", "left_semi")
+        arrived = stack(fixed_early, records.join(stored, "rec", "left_anti"))
+        batch.upsert(RECORDS, arrived.withColumn("from_feed", F.lit(True)))
+
+    store.apply(load)
 
 
 def merge_fixes(store: Store, fixes: DataFrame) -> None:
-    """Apply a batch of fixes, writing only the records that it changes.
+    """Apply a batch of fixes, reading only their ranges of records and writing only what changes.
 
     Every corrected record, even a deleted one, remembers the fix that won. An older fix that
     arrives in a later batch therefore undoes nothing, and batches may come in any order.
     """
-    if not store.batches():
-        raise ValueError("load the records before merging fixes into them")
 
     def merge(batch: Batch) -> None:
-        winners = batch.stage(winning_fixes(fixes))
-        stored = store.read(RECORDS).join(winners, "rec", "left_semi")
+        winners = batch.stage(winning_fixes(fixes).select("*", _rec_range()))
+        stored = store.read_clusters(RECORDS, winners).join(winners, "rec", "left_semi")
         applied = F.when(F.col("fix_id").isNotNull(), precedence()).alias("applied")
         newer = (
             winners.join(stored.select("rec", "from_feed", applied), "rec", "left")
@@ -54,7 +61,7 @@ def merge_fixes(store: Store, fixes: DataFrame) -> None:
         rejected = fixes.where(~is_accepted()).distinct()
         batch.append_new(REJECTED, rejected.withColumn("issued_day", utc_day("issued_at")))
 
-    store.apply(None, merge)
+    store.apply(merge)
 
 
 def read_records(store: Store) -> DataFrame:
@@ -66,3 +73,7 @@ def read_records(store: Store) -> DataFrame:
     )
     present = store.read(RECORDS).where(~F.col("fix_kind").eqNullSafe(DELETE))
     return present.select("rec", *CONTENT, "fix_id", origin.alias("origin"))
+
+
+def _rec_range() -> Column:
+    return F.shiftright("rec", REC_RANGE_BITS).alias("rec_range")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from upledger.functions.clock import day_of
-from upledger.functions.numbers import sum_or_zero
 from upledger.operators import profiles
 from upledger.operators.feed import counted_intervals
 from upledger.operators.frames import stack
@@ -12,52 +11,87 @@ from upledger.sources.store import Batch, Store, Table
 
 MACHINE_DAYS = Table(
     "machine_days",
-    "day_no bigint, machine_id bigint, intervals bigint, total_seconds bigint",
+    "load string, day_no bigint, machine_id bigint, intervals bigint, total_seconds bigint",
+    key=("load", "day_no", "machine_id"),
     cluster_by="day_no",
 )
+LOADED_DAYS = Table(
+    "loaded_days",
+    "load string, day_no bigint, intervals bigint, checksum bigint",
+    key=("load", "day_no"),
+)
 SUMMARY = Table(
     "summary",
-    "day_no bigint, intervals bigint, machines bigint, total_seconds bigint, "
-    "added_intervals bigint, load string",
+    "day_no bigint, intervals bigint, machines bigint, total_seconds bigint",
     key=("day_no",),
 )
+LOADS = "loads"
 
 
 def load_arrivals(store: Store, label: str, feed: DataFrame) -> None:
-    """Add feed rows under a label, recomputing only the days that they touch.
+    """Add feed rows under a label, recomputing only the days whose rows are new or have changed.
 
+    A label can be loaded again when its rows have grown. For each day that it mentions, ``feed``
+    then takes the place of the label's earlier rows; a day with fewer rows than before is refused.
     Distinct machines cannot be added up from load to load, so sums per machine and day are kept
-    beside the summary. Repeating a label changes nothing.
+    beside the summary.
     """
+    of_label = F.col("load") == label
 
     def load(batch: Batch) -> None:
-        sums = (
+        if label not in batch.notes.setdefault(LOADS, []):
+            batch.notes[LOADS].append(label)
+        sums = batch.stage(
             counted_intervals(feed)
-            .groupBy(day_of("start_s").alias("day_no"), "machine_id")
+            .groupBy(F.lit(label).alias("load"), day_of("start_s").alias("day_no"), "machine_id")
             .agg(F.count("*").alias("intervals"), profiles.total_seconds())
         )
-        arrived = batch.append(MACHINE_DAYS, sums).withColumn("added", F.col("intervals"))
-        touched_days = (
-            stack(arrived, store.read_clusters(MACHINE_DAYS, arrived))
-            .groupBy("day_no")
-            .agg(
-                F.sum("intervals").alias("intervals"),
-                F.count_distinct("machine_id").alias("machines"),
-                F.sum("total_seconds").alias("total_seconds"),
-                sum_or_zero("added").alias("added_intervals"),
-            )
-        )
-        batch.upsert(SUMMARY, touched_days.withColumn("load", F.lit(label)))
+        days = batch.stage(_changed_days(sums, store.read(LOADED_DAYS).where(of_label)))
+        changed, shrunk = days.agg(F.count("*"), F.count_if("shrunk")).first()
+        if shrunk:
+            raise ValueError(f"load {label!r} has fewer rows than before on {shrunk} days")
+        if not changed:
+            return
+        arrived = sums.join(days, "day_no", "left_semi")
+        stored = store.read_clusters(MACHINE_DAYS, days)
+        batch.upsert(LOADED_DAYS, days)
+        batch.exchange(MACHINE_DAYS, stored.where(of_label), arrived)
+        batch.upsert(SUMMARY, _summarize(stack(arrived, stored.where(~of_label))))
 
-    store.apply(label, load)
+    store.apply(load)
 
 
 def read_summary(store: Store) -> DataFrame:
-    """The summary, and whether the latest load ``kept`` a day, made it ``new`` or rewrote it."""
-    in_latest_load = F.col("load").isin(store.batches()[-1:])
-    added = F.when(in_latest_load, F.col("added_intervals")).otherwise(0)
+    """The summary, and whether the newest label ``kept`` a day, made it ``new`` or rewrote it."""
+    newest = store.read(LOADED_DAYS).where(F.col("load").isin(store.notes().get(LOADS, [])[-1:]))
+    added = F.coalesce("added_intervals", F.lit(0))
     status = (
         F.when(added == 0, "kept").when(added == F.col("intervals"), "new").otherwise("rewritten")
     )
-    summary = store.read(SUMMARY).withColumns({"added_intervals": added, "status": status})
-    return summary.drop("load")
+    return (
+        store.read(SUMMARY)
+        .join(newest.select("day_no", F.col("intervals").alias("added_intervals")), "day_no", "left")
+        .withColumns({"added_intervals": added, "status": status})
+    )
+
+
+def _changed_days(sums: DataFrame, loaded: DataFrame) -> DataFrame:
+    before = loaded.select("day_no", F.struct(*LOADED_DAYS.values).alias("before"))
+    return (
+        sums.groupBy("load", "day_no")
+        .agg(
+            F.sum("intervals").alias("intervals"),
+            F.bit_xor(F.xxhash64(*MACHINE_DAYS.columns)).alias("checksum"),
+        )
+        .join(before, "day_no", "left")
+        .where(~F.struct(*LOADED_DAYS.values).eqNullSafe(F.col("before")))
+        .select(*LOADED_DAYS.columns, F.expr("intervals < before.intervals").alias("shrunk"))
+    )
+
+
+def _summarize(machine_days: DataFrame) -> DataFrame:
+    return machine_days.groupBy("day_no").agg(
+        F.sum("intervals").alias("intervals"),
+        F.count_distinct("machine_id").alias("machines"),
+        F.sum("total_seconds").alias("total_seconds"),
+    )

@@ -1,6 +1,7 @@
 """Loading a named log into a typed table, with unreadable lines in a quarantine."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from upledger.functions.clock import day_of
 from upledger.operators import parsing
@@ -27,14 +28,16 @@ def load_lines(store: Store, lines: DataFrame) -> None:
     """Load records of every type, skip short lines and comments, and quarantine the rest.
 
     A line is known by its file and offset. Loading a file again adds only what it has gained
-    since, and reads only that file's stored rows to find out.
+    since, and reads only that file's stored rows to find out. The log is parsed once.
     """
     records = parsing.drop_comments(parsing.drop_short_records(parsing.parse_space_runs(lines)))
-    checked = parsing.checked_times(records)
+    checked = parsing.checked_times(records).drop("start_raw", "end_raw")
+    fatal_line = F.when(F.col("fatal").isNotNull(), F.col("line"))
 
     def load(batch: Batch) -> None:
-        sound = parsing.without_fatal(checked)
+        parsed = batch.stage(checked.withColumn("line", fatal_line))
+        sound = parsing.without_fatal(parsed)
         batch.append_new(INTERVALS, sound.withColumn("start_day", day_of("start_s")))
-        batch.append_new(QUARANTINE, parsing.only_fatal(checked))
+        batch.append_new(QUARANTINE, parsing.only_fatal(parsed))
 
-    store.apply(None, load)
+    store.apply(load)

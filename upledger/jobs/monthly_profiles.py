@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from upledger.functions.clock import utc_month
 from upledger.operators import profiles
 from upledger.operators.feed import counted_intervals
+from upledger.operators.frames import stack
 from upledger.operators.profiles import STANDARD, Thresholds
 from upledger.sources.folders import Folder
 from upledger.sources.scratch import scratch_folder
@@ -20,45 +21,72 @@ PROFILES = Table(
     "calendar map<bigint, bigint>",
     key=("machine_id",),
 )
+MONTH_SCHEMA = (
+    "machine_id bigint, total_seconds bigint, first_start bigint, last_end bigint, "
+    "last_batch date, intervals bigint, calendar map<bigint, bigint>"
+)
 
 
 def load_months(store: Store, feed: DataFrame, thresholds: Thresholds = STANDARD) -> None:
-    """Merge whole UTC months of arrivals into the profiles, oldest first.
+    """Merge UTC months of arrivals into the profiles, oldest first.
 
-    Months that are already in the store are skipped, so a stopped run is simply started again,
-    and a month must be complete when it is first loaded. The feed is read once for all months,
-    and each batch then reads only its own summary.
+    A month is applied if it is new or has changed since it was loaded. A stopped run is therefore
+    simply started again, and so is one whose newest month was unfinished. The feed must hold all
+    rows so far of the months that it mentions; a month in which a machine has lost rows is refused.
+    The feed is read once for all months, and each batch then reads only its own summary.
     """
     spark = store.spark
-    arrivals = counted_intervals(feed).withColumn("month", utc_month("received_at").cast("string"))
-    pending = arrivals.where(~F.col("month").isin(store.batches()))
-    summaries = profiles.mergeable_profiles(pending, "month", "machine_id")
+    arrivals = counted_intervals(feed).withColumn("month", utc_month("received_at"))
+    summaries = profiles.mergeable_profiles(arrivals, "month", "machine_id")
     folder = Folder(spark, scratch_folder(spark, "months")) / "summaries"
     summaries.hint("rebalance", "month").write.partitionBy("month").parquet(folder.path)
-    reader = spark.read.schema(summaries.drop("month").schema)
-    for name in folder.names():
-        month = date.fromisoformat(name.removeprefix("month="))
-        merge_month(store, month, reader.parquet((folder / name).path), thresholds)
+    written = spark.read.schema(summaries.schema).parquet(folder.path)
+    figures = [name for name in written.columns if name != "calendar"]
+    checksum = F.bit_xor(F.xxhash64(*figures, F.sort_array(F.map_entries("calendar"))))
+    for month, version in sorted(written.groupBy("month").agg(checksum).collect()):
+        merge_month(store, month, version, written.where(F.col("month") == month), thresholds)
 
 
 def merge_month(
-    store: Store, month: date, summary: DataFrame, thresholds: Thresholds = STANDARD
+    store: Store, month: date, version: int, summary: DataFrame, thresholds: Thresholds = STANDARD
 ) -> None:
-    """Apply one month's mergeable profiles: new machines are inserted and known ones updated.
+    """Apply one month's mergeable profiles, unless the store has this ``version`` of them.
 
-    A stored profile carries its active days as bitmaps, so a day that several months bring
-    counts once and no earlier raw row is needed.
+    New machines are inserted and known ones updated. A stored profile carries its active days as
+    bitmaps, so a day that several months bring counts once and no earlier raw row is needed. Each
+    month's summary is kept, so that a later version can take its place.
     """
+    name = month.isoformat()
 
     def merge(batch: Batch) -> None:
-        arrived = summary.withColumn("last_batch", F.lit(month))
-        stored = store.read_keys(PROFILES, summary)
-        merged = profiles.add_history(arrived, stored, "machine_id", "last_batch")
+        if batch.notes.get(name) == version:
+            return
+        arrived = batch.replace(_month_table(name), summary.withColumn("last_batch", F.lit(month)))
+        if name in batch.notes:
+            _require_growth(store.read(_month_table(name)), arrived, name)
+            months = stack(*(store.read(_month_table(other)) for other in batch.notes))
+            others = months.where(F.col("last_batch") != month).join(arrived, "machine_id", "semi")
+            history = profiles.pool_profiles(others, "machine_id", "last_batch")
+        else:
+            history = store.read_keys(PROFILES, arrived)
+        merged = profiles.add_history(arrived, history, "machine_id", "last_batch")
         batch.upsert(PROFILES, merged.withColumn("qualified", thresholds.met()))
+        batch.notes[name] = version
 
-    store.apply(month.isoformat(), merge)
+    store.apply(merge)
 
 
 def read_profiles(store: Store) -> DataFrame:
     """The current profiles; ``last_batch`` is the latest month that changed one."""
     return store.read(PROFILES).drop("intervals", "calendar")
+
+
+def _month_table(month: str) -> Table:
+    return Table(f"month_{month}", MONTH_SCHEMA)
+
+
+def _require_growth(before: DataFrame, after: DataFrame, month: str) -> None:
+    changes = stack(after, before.withColumn("intervals", -F.col("intervals")))
+    gains = changes.groupBy("machine_id").agg(F.sum("intervals").alias("gain"))
+    if not gains.where(F.col("gain") < 0).isEmpty():
+        raise ValueError(f"the feed lacks rows that were loaded for the month of {month}")

@@ -31,6 +31,7 @@ UP = "1"
 INDENTED = "indented"
 BAD_MACHINE = "bad_machine"
 BAD_TIME = "bad_time"
+OVERFLOW = "overflow"
 
 
 def parse_single_space(lines: DataFrame) -> DataFrame:
@@ -114,6 +115,15 @@ def strict_times(records: DataFrame) -> DataFrame:
     return checked_times(records).withColumns(whole)
 
 
+def checked_lengths(intervals: DataFrame) -> DataFrame:
+    """Make it fatal, and the times null, if they lie so far apart that the length is no bigint."""
+    length = F.try_subtract("end_s", "start_s")
+    is_whole = dict(intervals.dtypes)["start_s"] == "bigint"
+    fits = length.isNotNull() if is_whole else fits_bigint(length)
+    marked = _mark_fatal(intervals, F.col("start_s").isNotNull() & ~fits, OVERFLOW)
+    return marked.withColumns({time: F.when(fits, F.col(time)) for time in ("start_s", "end_s")})
+
+
 def intervals_by_id(lines: DataFrame) -> DataFrame:
     """The up records of a numeric-id log, with their times still as text."""
     return (

@@ -59,9 +59,10 @@ class Thresholds:
 STANDARD = Thresholds()
 
 
-def total_seconds() -> Column:
+def total_seconds(sum_type: str = "bigint") -> Column:
     """Aggregate: the summed whole seconds of the intervals with good times."""
-    return sum_or_zero(duration_truncate_last("start_s", "end_s")).alias("total_seconds")
+    seconds = duration_truncate_last("start_s", "end_s").cast(sum_type)
+    return sum_or_zero(seconds).alias("total_seconds")
 
 
 def first_start() -> Column:
@@ -74,20 +75,20 @@ def last_end() -> Column:
     return F.greatest(F.max(F.col("end_s").cast("bigint")), F.lit(0)).alias("last_end")
 
 
-def uptime_totals(intervals: DataFrame, *keys: Column | str) -> DataFrame:
+def uptime_totals(intervals: DataFrame, *keys: Column | str, sum_type: str = "bigint") -> DataFrame:
     """``total_seconds`` and ``intervals`` per key, with each time cut to whole seconds first."""
     return intervals.groupBy(*keys).agg(
-        F.sum(duration_truncate_first("start_s", "end_s")).alias("total_seconds"),
+        F.sum(duration_truncate_first("start_s", "end_s").cast(sum_type)).alias("total_seconds"),
         F.count("*").alias("intervals"),
     )
 
 
-def block_profiles(intervals: DataFrame, *keys: Column | str) -> DataFrame:
+def block_profiles(intervals: DataFrame, *keys: str, sum_type: str = "bigint") -> DataFrame:
     """Partial profiles: one fixed-size row per key and 64-day ``block``, with its ``day_bits``."""
     day = day_of("start_s")
     return intervals.groupBy(*keys, day_block(day).alias("block")).agg(
         F.count("*").alias("intervals"),
-        total_seconds(),
+        total_seconds(sum_type),
         F.bit_or(day_bit(day)).alias("day_bits"),
         first_start(),
         last_end(),
@@ -115,11 +116,20 @@ def profiles(intervals: DataFrame, *keys: str) -> DataFrame:
     return finish_profiles(block_profiles(intervals, *keys), *keys)
 
 
-def mergeable_profiles(intervals: DataFrame, *keys: str) -> DataFrame:
+def mergeable_profiles(intervals: DataFrame, *keys: str, sum_type: str = "bigint") -> DataFrame:
     """Profiles that keep their active days as a ``calendar``, so that more can be added later."""
     entry = F.when(F.col("block").isNotNull(), F.struct("block", "day_bits"))
     calendar = F.map_from_entries(F.collect_list(entry)).alias("calendar")
-    return block_profiles(intervals, *keys).groupBy(*keys).agg(calendar, *merged_figures())
+    blocks = block_profiles(intervals, *keys, sum_type=sum_type)
+    return blocks.groupBy(*keys).agg(calendar, *merged_figures())
+
+
+def pool_profiles(parts: DataFrame, key: str, *latest: str) -> DataFrame:
+    """One mergeable profile per key from a few. Columns in ``latest`` keep their greatest value."""
+    no_days = F.lit(None).cast(parts.schema["calendar"].dataType)
+    calendar = F.aggregate(F.collect_list("calendar"), no_days, calendar_union).alias("calendar")
+    greatest = (F.max(name).alias(name) for name in latest)
+    return parts.groupBy(key).agg(calendar, *merged_figures(), *greatest)
 
 
 def add_history(arrived: DataFrame, stored: DataFrame, key: str, *latest: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,9 +36,15 @@ class Folder:
         """The bytes of all files below."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def touch(self, name: str) -> None:
-        """Create an empty file; fails if the name is taken."""
-        self._fs.create((self / name)._path, False).close()
+    def publish(self, name: str, text: str) -> None:
+        """Create a small file that appears with all its text; fails if the name is taken."""
+        with all_or_nothing(self.spark, (self / name).path) as pending:
+            with closing(self._fs.create(Folder(self.spark, pending)._path, False)) as file:
+                file.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        with closing(self._fs.open((self / name)._path)) as file:
+            return bytes(file.readAllBytes()).decode()
 
     def move_to(self, target: "Folder") -> None:
         """Rename to ``target``, which must not exist."""

@@ -1,16 +1,20 @@
 """Parquet tables that incremental jobs change batch by batch.
 
-A batch writes what it changes into a folder of its own, and becomes visible when one empty marker
-file is created. Nothing is renamed or overwritten, so this works on object stores, a stopped run
-leaves the tables as they were, and a batch that is offered twice is applied once. A store has one
-writer at a time.
+A batch writes what it changes into a folder of its own. It becomes visible when the next numbered
+commit file appears, which lists the current parts of all tables. A stopped run therefore leaves
+the tables as they were, and of two overlapping writers the second fails on the taken number.
+
+Only the latest commit is read, and small parts are merged as they pile up, so what a batch opens
+does not grow with the number of batches before it.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import json
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Sequence
+from copy import deepcopy
+from dataclasses import asdict, dataclass, field
 from functools import cached_property
 from typing import NamedTuple
-from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +27,15 @@ from upledger.sources.folders import Folder, WorkFolder
 # so that rewriting costs no more than the changes did. At the greater number they always are.
 MIN_CHANGE_SETS = 8
 MAX_CHANGE_SETS = 256
+# So many appended parts are merged into one. A merged part of the given size is left alone.
+MAX_APPENDED_PARTS = 8
+FINAL_PART_BYTES = 16 * 2**30
 # The longest list of values that is collected and pushed into a scan.
 MAX_PUSHED_VALUES = 1000
 
-# What a batch wrote for a table: more rows, changes by key, or the whole table anew.
-_ADDED, _CHANGED, _WHOLE = "added", "changed", "whole"
+# What a part holds: one batch's new rows, those of many, changes by key, or the whole table anew.
+_ADDED, _MERGED, _CHANGED, _WHOLE = "added", "merged", "changed", "whole"
+_BOUNDS_FILE = "_bounds.json"
 
 
 @dataclass(frozen=True)
@@ -36,7 +44,7 @@ class Table:
 
     ``key`` names the non-null columns that identify a row. Rows with the same value in the
     non-null column ``cluster_by`` lie together, so a reader who wants only some values skips the
-    other row groups. They are sorted to that end, unless they ``arrive_clustered``.
+    other files and row groups. They are sorted to that end, unless they ``arrive_clustered``.
     """
 
     name: str
@@ -55,11 +63,28 @@ class Table:
         return [column for column in self.columns if column not in self.key]
 
 
-class _Parts(NamedTuple):
-    """The folders of a table's settled rows, and those of the change sets on top of them."""
+class _Part(NamedTuple):
+    """A folder of Parquet files. If it is ``ranged``, each file has its own ``cluster_by`` range."""
+
+    path: str
+    kind: str
+    size: int
+    ranged: bool
+
+
+@dataclass
+class _Commit:
+    """The state after so many ``batches``. ``notes`` is what the jobs remember about their input."""
+
+    batches: int = 0
+    notes: dict = field(default_factory=dict)
+    tables: dict[str, list] = field(default_factory=dict)
 
-    settled: list[str]
-    change_sets: list[str]
+    def parts(self, table: Table) -> tuple[list[_Part], list[_Part]]:
+        """A table's settled parts and the change sets on top of them, each oldest first."""
+        parts = [_Part(*part) for part in self.tables.get(table.name, [])]
+        settled = [part for part in parts if part.kind != _CHANGED]
+        return settled, parts[len(settled) :]
 
 
 class Store:
@@ -68,95 +93,121 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._markers = Folder(spark, f"{path}/commits")
-        self._contents: dict[str, list[str]] = {}
+        self._commits = Folder(spark, f"{path}/commits")
+        self._known = _Commit()
+        self._bounds: dict[str, list] = {}
 
-    def batches(self) -> list[str]:
-        """The labels of the finished batches, oldest first."""
-        return [label for _, label in self._commits()]
+    def batch_count(self) -> int:
+        return self._last_commit().batches
 
-    def apply(self, label: str | None, change: Callable[["Batch"], object]) -> None:
-        """Make all of a change's writes visible at once, unless ``label`` is already finished.
+    def notes(self) -> dict:
+        """What the finished batches have noted."""
+        return deepcopy(self._last_commit().notes)
 
-        A change that is harmless to repeat needs no label.
+    def apply(self, change: Callable[["Batch"], object]) -> None:
+        """Make all of a change's writes and notes visible at once. Without any it leaves no trace.
+
+        Raises ``FileExistsError`` if another writer has finished a batch in the meantime.
         """
-        finished = self.batches()
-        if label in finished:
-            return
+        before = self._last_commit()
+        after = deepcopy(before)
         folder = WorkFolder(Folder(self.spark, self.path), "batch")
-        batch = Batch(self, folder, number=len(finished))
+        batch = Batch(self, folder, after)
         try:
             change(batch)
         except BaseException:
             folder.discard()
             raise
-        for staged in batch.staged:
-            staged.discard()
-        quoted_label = quote(label or folder.name, safe="")
-        self._markers.touch(f"{batch.number:010d}.{folder.name}.{quoted_label}")
+        for leftover in [folder] if after == before else batch.staged:
+            leftover.discard()
+        if after != before:
+            after.batches += 1
+            self._commits.publish(_commit_name(after.batches), json.dumps(asdict(after)))
 
     def read(self, table: Table) -> DataFrame:
         """The table as the finished batches left it. Only its change sets are aggregated."""
-        parts = self._parts(table)
-        settled = _scan(self.spark, table.schema, parts.settled)
-        if not parts.change_sets:
-            return settled
-        changes = self._versions(table, parts.change_sets)
-        untouched = settled.join(changes, list(table.key), "left_anti")
-        return stack(_latest(table, changes), untouched)
+        settled, change_sets = self._last_commit().parts(table)
+        return self._current(table, self._paths(settled), change_sets)
 
     def read_keys(self, table: Table, wanted: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``wanted`` in those key columns that it has."""
-        parts = self._parts(table)
+        settled, change_sets = self._last_commit().parts(table)
         shared = [column for column in table.key if column in wanted.columns]
-        versions = self._versions(table, parts.settled + parts.change_sets)
+        versions = self._versions(table, settled + change_sets)
         return _latest(table, versions.join(wanted, shared, "left_semi"))
 
     def read_clusters(self, table: Table, wanted: DataFrame) -> DataFrame:
         """The rows whose ``cluster_by`` value occurs in ``wanted``.
 
-        A short list of values is pushed into the Parquet scan. Of a long one only the bounds are,
-        and the rest is left to a join.
+        A short list of values chooses the files and is pushed into their scan. Of a long one only
+        the bounds are used so, and the rest is left to a join.
         """
-        rows = self.read(table)
-        if not self._parts(table).settled:
-            return rows
+        settled, change_sets = self._last_commit().parts(table)
+        if not settled:
+            return self.read(table)
         distinct = wanted.select(table.cluster_by).distinct()
-        values = [row[0] for row in distinct.take(MAX_PUSHED_VALUES + 1)]
+        values = sorted(row[0] for row in distinct.take(MAX_PUSHED_VALUES + 1))
         if len(values) > MAX_PUSHED_VALUES:
-            bounds = wanted.agg(F.min(table.cluster_by), F.max(table.cluster_by)).first()
-            in_range = rows.where(F.col(table.cluster_by).between(*bounds))
+            least, most = wanted.agg(F.min(table.cluster_by), F.max(table.cluster_by)).first()
+            files = self._paths(settled, lambda low, high: low <= most and least <= high)
+            rows = self._current(table, files, change_sets)
+            in_range = rows.where(F.col(table.cluster_by).between(least, most))
             return in_range.join(distinct, table.cluster_by, "left_semi")
-        return rows.where(_is_among(table.cluster_by, values))
-
-    def _versions(self, table: Table, paths: list[str]) -> DataFrame:
-        return _scan(self.spark, f"{table.schema}, _batch int, _deleted boolean", paths)
-
-    def _parts(self, table: Table) -> _Parts:
-        found: dict[str, list[str]] = {_ADDED: [], _CHANGED: [], _WHOLE: []}
-        for folder, _ in reversed(self._commits()):
-            if folder not in self._contents:
-                self._contents[folder] = Folder(self.spark, f"{self.path}/{folder}").names()
-            for kind, paths in found.items():
-                if f"{table.name}.{kind}" in self._contents[folder]:
-                    paths.append(f"{self.path}/{folder}/{table.name}.{kind}")
-            if found[_WHOLE]:
-                break
-        return _Parts(found[_WHOLE] + found[_ADDED], found[_CHANGED])
+        files = self._paths(
+            settled, lambda low, high: bisect_left(values, low) < bisect_right(values, high)
+        )
+        return self._current(table, files, change_sets).where(_is_among(table.cluster_by, values))
 
-    def _commits(self) -> list[tuple[str, str]]:
-        markers = (name.split(".", 2) for name in self._markers.names())
-        return [(folder, unquote(label)) for _, folder, label in markers]
+    def _current(self, table: Table, settled: list[str], change_sets: list[_Part]) -> DataFrame:
+        rows = _scan(self.spark, table.schema, settled)
+        if not change_sets:
+            return rows
+        changes = self._versions(table, change_sets)
+        return stack(_latest(table, changes), rows.join(changes, list(table.key), "left_anti"))
+
+    def _versions(self, table: Table, parts: list[_Part]) -> DataFrame:
+        schema = f"{table.schema}, _batch int, _deleted boolean"
+        return _scan(self.spark, schema, self._paths(parts))
+
+    def _paths(self, parts: Sequence[_Part], wanted: Callable[..., bool] | None = None) -> list[str]:
+        """The parts' folders, or in place of a ranged one its files whose range is ``wanted``."""
+        paths = []
+        for part in parts:
+            path = f"{self.path}/{part.path}"
+            if not (wanted and part.ranged):
+                paths.append(path)
+                continue
+            if path not in self._bounds:
+                self._bounds[path] = json.loads(Folder(self.spark, path).read_text(_BOUNDS_FILE))
+            paths += [f"{path}/{name}" for name, *bounds in self._bounds[path] if wanted(*bounds)]
+        return paths
+
+    def _last_commit(self) -> _Commit:
+        """Commits are numbered without gaps, so the last is found by bisection, not by listing."""
+
+        def is_missing(number: int) -> bool:
+            return not (self._commits / _commit_name(number)).exists()
+
+        known, ahead = self._known.batches, 1
+        while not is_missing(known + ahead):
+            ahead *= 2
+        if newer := bisect_left(range(known + 1, known + ahead), True, key=is_missing):
+            self._known = _Commit(**json.loads(self._commits.read_text(_commit_name(known + newer))))
+        return self._known
 
 
 class Batch:
-    """The writes of one batch, at most one per table. Reads of the store do not see them yet."""
+    """The writes of one batch, at most one per table. Reads of the store do not see them yet.
 
-    def __init__(self, store: Store, folder: Folder, number: int):
-        self.number = number
+    Changes to ``notes``, which must be fit for JSON, are committed with the writes.
+    """
+
+    def __init__(self, store: Store, folder: WorkFolder, commit: _Commit):
+        self.notes = commit.notes
         self.staged: list[WorkFolder] = []
         self._store = store
         self._folder = folder
+        self._commit = commit
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute rows once for several uses. They are removed when the batch ends."""
@@ -166,7 +217,8 @@ class Batch:
         return _scan(self._store.spark, rows.schema, [path])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as written."""
+        """Add rows to a table that is never changed by key, and return them as written."""
+        self._merge_appended(table)
         return self._write(table, _ADDED, rows.select(*table.columns))
 
     def append_new(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -177,9 +229,10 @@ class Batch:
         stored = self._store.read_clusters(table, rows)
         return self.append(table, rows.join(stored, list(table.key), "left_anti"))
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame, ranged: bool = False) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        return self._write(table, _WHOLE, rows.select(*table.columns))
+        self._commit.tables[table.name] = []
+        return self._write(table, _WHOLE, rows.select(*table.columns), ranged)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert rows with new keys and update those with known ones."""
@@ -199,28 +252,52 @@ class Batch:
         self._change(table, changes)
 
     def _change(self, table: Table, changes: DataFrame) -> None:
-        parts = self._store._parts(table)
-        if parts.settled and not self._worth_folding(parts):
-            self._write(table, _CHANGED, changes.withColumn("_batch", F.lit(self.number)))
+        settled, change_sets = self._commit.parts(table)
+        outgrown = len(change_sets) >= MIN_CHANGE_SETS and _size(change_sets) >= _size(settled)
+        if settled and not outgrown and len(change_sets) < MAX_CHANGE_SETS:
+            self._write(table, _CHANGED, changes.withColumn("_batch", F.lit(self._commit.batches)))
         else:
             kept = self._store.read(table).join(changes, list(table.key), "left_anti")
-            self.replace(table, stack(kept, changes.where(~F.col("_deleted"))))
+            self.replace(table, stack(kept, changes.where(~F.col("_deleted"))), bool(settled))
+
+    def _merge_appended(self, table: Table) -> None:
+        """Older parts join in while they are no larger, so a row is rewritten only a few times."""
+        parts, _ = self._commit.parts(table)
+        kept = sum(part.kind != _ADDED for part in parts)
+        if len(parts) - kept < MAX_APPENDED_PARTS:
+            return
+        while kept and parts[kept - 1].size <= min(_size(parts[kept:]), FINAL_PART_BYTES):
+            kept -= 1
+        rows = _scan(self._store.spark, table.schema, self._store._paths(parts[kept:]))
+        self._commit.tables[table.name] = parts[:kept]
+        self._write(table, _MERGED, rows, ranged=True)
+
+    def _write(self, table: Table, kind: str, rows: DataFrame, ranged: bool = False) -> DataFrame:
+        ranged = ranged and table.cluster_by is not None
+        if ranged:
+            # The hash lets a frequent value fill several files.
+            rows = rows.repartitionByRange(table.cluster_by, F.xxhash64(*table.key or table.columns))
+        if ranged or (table.cluster_by and not table.arrive_clustered):
+            rows = rows.sortWithinPartitions(table.cluster_by)
+        name = f"{table.name}.{kind}"
+        folder = self._folder / name
+        rows.write.parquet(folder.path)
+        written = _scan(self._store.spark, table.schema, [folder.path])
+        if ranged:
+            files = written.groupBy("_metadata.file_name")
+            bounds = files.agg(F.min(table.cluster_by), F.max(table.cluster_by)).collect()
+            folder.publish(_BOUNDS_FILE, json.dumps(bounds))
+        part = _Part(f"{self._folder.name}/{name}", kind, folder.size(), ranged)
+        self._commit.tables.setdefault(table.name, []).append(part)
+        return written
 
-    def _worth_folding(self, parts: _Parts) -> bool:
-        def size(paths: list[str]) -> int:
-            return sum(Folder(self._store.spark, path).size() for path in paths)
 
-        count = len(parts.change_sets)
-        if count < MIN_CHANGE_SETS:
-            return False
-        return count >= MAX_CHANGE_SETS or size(parts.change_sets) >= size(parts.settled)
+def _commit_name(number: int) -> str:
+    return f"{number:010d}.json"
 
-    def _write(self, table: Table, kind: str, rows: DataFrame) -> DataFrame:
-        if table.cluster_by and not table.arrive_clustered:
-            rows = rows.sortWithinPartitions(table.cluster_by)
-        path = f"{self._folder.path}/{table.name}.{kind}"
-        rows.write.parquet(path)
-        return _scan(self._store.spark, table.schema, [path])
+
+def _size(parts: Sequence[_Part]) -> int:
+    return sum(part.size for part in parts)
 
 
 def _scan(spark: SparkSession, schema: str | StructType, paths: list[str]) -> DataFrame:

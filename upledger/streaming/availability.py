@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from upledger.functions.numbers import sum_or_zero
+from upledger.functions.numbers import WIDE_INTEGER, sum_or_zero
 from upledger.operators import parsing, profiles, quarantine
 from upledger.operators.frames import stack
 from upledger.operators.profiles import STANDARD, Thresholds
@@ -13,7 +13,7 @@ from upledger.streaming.runner import maintain
 
 STATUS = Table(
     "status",
-    "machine string, total_seconds bigint, active_days bigint, qualified boolean, "
+    f"machine string, total_seconds {WIDE_INTEGER}, active_days bigint, qualified boolean, "
     "first_start bigint, last_end bigint, intervals bigint, calendar map<bigint, bigint>",
     key=("machine",),
 )
@@ -26,7 +26,8 @@ def start(lines: DataFrame, store: Store, thresholds: Thresholds = STANDARD) ->
     """Keep ``STATUS`` and ``OUT_OF_RANGE`` current, and put fatal lines in ``QUARANTINE``.
 
     The three change together. The count is adjusted by the machines that a batch touched, and a
-    machine's place can be revoked by later lines.
+    machine's place can be revoked by later lines. No line stops the stream: one whose length is no
+    bigint is quarantined too, and sums are kept in a wider type.
     """
 
     def misses(status: DataFrame, sign: int) -> DataFrame:
@@ -34,19 +35,24 @@ def start(lines: DataFrame, store: Store, thresholds: Thresholds = STANDARD) ->
 
     def update(batch: Batch, intervals: DataFrame) -> None:
         tagged = quarantine.tag_fatal(intervals)
-        groups = batch.stage(profiles.mergeable_profiles(tagged, "machine", quarantine.SET_ASIDE))
+        keys = ("machine", quarantine.SET_ASIDE)
+        groups = batch.stage(profiles.mergeable_profiles(tagged, *keys, sum_type=WIDE_INTEGER))
         batch.append(QUARANTINE, quarantine.quarantined(groups))
         arrived = quarantine.sound_groups(groups)
         old = store.read_keys(STATUS, arrived)
         new = profiles.add_history(arrived, old, "machine")
-        new = new.withColumn("qualified", thresholds.met())
+        new = new.withColumn("qualified", thresholds.met(F.col("total_seconds").cast("double")))
         batch.upsert(STATUS, new)
         terms = stack(store.read(OUT_OF_RANGE), misses(old, -1), misses(new, 1))
         batch.replace(OUT_OF_RANGE, terms.agg(sum_or_zero(COUNT).alias(COUNT)))
 
-    return maintain(parsing.lenient_intervals(lines), store, update)
+    return maintain(parsing.checked_lengths(parsing.lenient_intervals(lines)), store, update)
 
 
 def read(store: Store) -> DataFrame:
-    """Every machine that was up so far, and whether it is in the report now."""
-    return store.read(STATUS).select("machine", "total_seconds", "active_days", "qualified")
+    """Every machine that was up so far, and whether it is in the report now.
+
+    A total is null while it is no bigint.
+    """
+    total = F.col("total_seconds").try_cast("bigint").alias("total_seconds")
+    return store.read(STATUS).select("machine", total, "active_days", "qualified")

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from upledger.functions.clock import HOUR, MINUTE, day_of
 from upledger.operators.feed import up_spans
+from upledger.operators.frames import stack
 from upledger.sources.store import Batch, Store, Table
 from upledger.streaming.runner import maintain
 
@@ -14,6 +15,12 @@ ALERTS = Table(
     "machine_id bigint, window_start bigint, starts bigint, first_start bigint, last_start bigint",
     key=("machine_id", "window_start"),
 )
+STARTS = Table(
+    "starts",
+    "machine_id bigint, day_no bigint, start_s bigint",
+    key=("machine_id", "day_no", "start_s"),
+    cluster_by="day_no",
+)
 
 WINDOW = HOUR
 SLIDE = 15 * MINUTE
@@ -22,27 +29,20 @@ SLIDE = 15 * MINUTE
 def start(feed: DataFrame, store: Store, min_starts: int = 6) -> StreamingQuery:
     """Keep ``ALERTS`` current: sliding windows with at least ``min_starts`` distinct starts.
 
-    The streaming state holds, per machine and day, the start seconds that the day's windows can
-    see. That is one row where a row per window would be four per start, and a set can never
-    outgrow the seconds of a day and an hour. Windows are counted only for sets that changed and
-    are large enough. Starts are never withdrawn, so neither are alerts.
+    Each distinct start is filed in ``STARTS`` under the days whose windows can see it. A batch
+    counts anew the windows of the machine days to which it adds a start, however late that is.
+    Starts are never withdrawn, so neither are alerts.
     """
     latest_window = F.col("start_s") - F.col("start_s") % SLIDE
     earliest_window = latest_window - WINDOW + SLIDE
-    days = F.explode(F.sequence(day_of(earliest_window), day_of(latest_window)))
-    restless_days = (
-        up_spans(feed)
-        .withColumn("day_no", days)
-        .groupBy("machine_id", "day_no")
-        .agg(F.collect_set("start_s").alias("start_seconds"))
-        .where(F.size("start_seconds") >= min_starts)
-    )
-
-    def update(batch: Batch, changed_days: DataFrame) -> None:
-        windows = F.sequence(earliest_window, latest_window, F.lit(SLIDE).cast("bigint"))
+    days = F.sequence(day_of(earliest_window), day_of(latest_window))
+    windows = F.sequence(earliest_window, latest_window, F.lit(SLIDE).cast("bigint"))
+
+    def update(batch: Batch, starts: DataFrame) -> None:
+        new = batch.append_new(STARTS, starts.distinct())
+        known = store.read_clusters(STARTS, new).join(new, ["machine_id", "day_no"], "left_semi")
         alerts = (
-            batch.stage(changed_days)
-            .select("machine_id", "day_no", F.explode("start_seconds").alias("start_s"))
+            stack(known, new)
             .withColumn("window_start", F.explode(windows))
             .where(day_of("window_start") == F.col("day_no"))
             .groupBy("machine_id", "window_start")
@@ -54,7 +54,8 @@ def start(feed: DataFrame, store: Store, min_starts: int = 6) -> StreamingQuery:
         )
         batch.upsert(ALERTS, alerts.where(F.col("starts") >= min_starts))
 
-    return maintain(restless_days, store, update, "update")
+    filed = up_spans(feed).withColumn("day_no", F.explode(days))
+    return maintain(filed.select(*STARTS.columns), store, update)
 
 
 def read(store: Store) -> DataFrame:

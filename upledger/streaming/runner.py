@@ -1,8 +1,8 @@
 """Reading files as they land, and applying each micro-batch to a store exactly once.
 
 Records arrive up to months late and none may be lost, so no job here sets a watermark. Whatever
-must be remembered about single records is kept in stored tables, sorted by day, and a batch reads
-back only the days or machines that it touches.
+must be remembered is kept in stored tables and not in Spark's state, and a batch reads back only
+the days or machines that it touches.
 """
 
 from collections.abc import Callable
@@ -14,6 +14,8 @@ from upledger.sources.store import Batch, Store
 from upledger.sources.tables import FEED_SCHEMA
 from upledger.sources.text import visible_lines
 
+LAST_MICRO_BATCH = "micro_batch"
+
 
 def log_stream(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
     """``file_name`` and ``line`` of the text files that land in or below a folder."""
@@ -26,31 +28,24 @@ def feed_stream(spark: SparkSession, inbox: str, files_per_batch: int | None = N
 
 
 def maintain(
-    stream: DataFrame,
-    store: Store,
-    update: Callable[[Batch, DataFrame], None],
-    output_mode: str = "append",
+    stream: DataFrame, store: Store, update: Callable[[Batch, DataFrame], None]
 ) -> StreamingQuery:
     """Start a query that calls ``update`` with every micro-batch.
 
     The query's checkpoint lives in the store. After a stop Spark offers the unfinished
-    micro-batch again under the same number, and the store skips it if it had been applied.
+    micro-batch again under the same number, and it is skipped if it had been applied.
     """
 
     def apply(rows: DataFrame, number: int) -> None:
-        label = f"stream-{number}"
-        if label in store.batches():
-            # Spark's own state advances only when the micro-batch is computed.
-            rows.write.format("noop").mode("append").save()
-        else:
-            store.apply(label, lambda batch: update(batch, rows))
-
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{store.path}/checkpoint")
-        .foreachBatch(apply)
-        .start()
-    )
+        def once(batch: Batch) -> None:
+            if number > batch.notes.get(LAST_MICRO_BATCH, -1):
+                batch.notes[LAST_MICRO_BATCH] = number
+                update(batch, rows)
+
+        store.apply(once)
+
+    writer = stream.writeStream.option("checkpointLocation", f"{store.path}/checkpoint")
+    return writer.foreachBatch(apply).start()
 
 
 def catch_up(query: StreamingQuery) -> None:

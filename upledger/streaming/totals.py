@@ -4,34 +4,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from upledger.operators import parsing, profiles
+from upledger.functions.numbers import WIDE_INTEGER
+from upledger.operators import parsing, profiles, quarantine
 from upledger.operators.frames import stack
-from upledger.operators.quarantine import QUARANTINE_SCHEMA
 from upledger.sources.store import Batch, Store, Table
 from upledger.streaming.runner import maintain
 
-TOTALS = Table("totals", "machine bigint, total_seconds bigint, intervals bigint", key=("machine",))
-QUARANTINE = Table("quarantine", QUARANTINE_SCHEMA)
+TOTALS = Table(
+    "totals", f"machine bigint, total_seconds {WIDE_INTEGER}, intervals bigint", key=("machine",)
+)
+QUARANTINE = Table("quarantine", quarantine.QUARANTINE_SCHEMA)
 
 
 def start(lines: DataFrame, store: Store) -> StreamingQuery:
-    """Keep ``TOTALS`` current; fatal lines go to ``QUARANTINE`` and never stop the stream.
+    """Keep ``TOTALS`` current. No line stops the stream.
 
-    The sums are a streaming aggregate with one state row per machine, which emits only the
-    machines that a micro-batch changed. Fatal lines travel beside them and leave no state.
+    Fatal lines go to ``QUARANTINE``, and so do those whose length is no bigint. Sums are kept in a
+    wider type, so no number of the others can overflow them.
     """
-    intervals = parsing.strict_intervals(lines)
-    totals = profiles.uptime_totals(parsing.without_fatal(intervals), "machine")
-    fatal = parsing.only_fatal(intervals).select(*QUARANTINE.columns)
 
-    def update(batch: Batch, rows: DataFrame) -> None:
-        emitted = batch.stage(rows)
-        batch.upsert(TOTALS, emitted.where(F.col("reason").isNull()))
-        batch.append(QUARANTINE, emitted.where(F.col("reason").isNotNull()))
+    def update(batch: Batch, intervals: DataFrame) -> None:
+        tagged = quarantine.tag_fatal(intervals)
+        groups = batch.stage(
+            profiles.uptime_totals(tagged, "machine", quarantine.SET_ASIDE, sum_type=WIDE_INTEGER)
+        )
+        batch.append(QUARANTINE, quarantine.quarantined(groups))
+        arrived = quarantine.sound_groups(groups)
+        terms = stack(arrived, store.read_keys(TOTALS, arrived))
+        sums = (F.sum(name).alias(name) for name in TOTALS.values)
+        batch.upsert(TOTALS, terms.groupBy("machine").agg(*sums))
 
-    return maintain(stack(totals, fatal), store, update, "update")
+    return maintain(parsing.checked_lengths(parsing.strict_intervals(lines)), store, update)
 
 
 def read(store: Store) -> DataFrame:
-    """The totals so far, with the number of lines behind each."""
-    return store.read(TOTALS)
+    """The totals so far and the lines behind each. A total is null while it is no bigint."""
+    return store.read(TOTALS).withColumn("total_seconds", F.col("total_seconds").try_cast("bigint"))

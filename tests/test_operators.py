@@ -29,8 +29,8 @@ def random_spans(seed, keys=150, cell=CELL):
     return [(key, at * cell, (at + rng.choice([1, 1, 1, 2, 9])) * cell) for key, at in starts]
 
 
-def depths(rows):
-    return Counter((key, at) for key, start, end, *_ in rows for at in range(start, end, CELL))
+def depths(rows, cell=CELL):
+    return Counter((key, at) for key, start, end, *_ in rows for at in range(start, end, cell))
 
 
 @pytest.mark.parametrize(
@@ -69,9 +69,26 @@ def test_overlap_and_subtract(spark):
     expected = [(*row, CELL * sum(cell in covered for cell in depths([row]))) for row in rows]
     assert_same_rows(spans.with_overlap(frame, cover, "key", "shared").collect(), expected)
 
-    left = spans.subtract(spans.cut(frame, spans.SLAB, "slab"), cover, ["key", "slab"])
-    uncovered = {cell: depth for cell, depth in depths(rows).items() if cell not in covered}
-    assert depths(left.collect()) == uncovered
+    covered_days = depths(covering, DAY)
+    uncovered = [day for day in depths(rows, DAY).elements() if day not in covered_days]
+    left = spans.subtract(frame, cover, "key")
+    assert_same_rows(left.collect(), [(key, start, start + DAY) for key, start in uncovered])
+
+
+def test_overlap_subtract_and_moments_in_a_crowded_day(spark):
+    def every_fourth_second(offset, seconds):
+        start = F.col("id") * 4 + offset
+        return spark.range(20_000).select(
+            F.lit(1).alias("key"), start.alias("start_s"), (start + seconds).alias("end_s")
+        )
+
+    frame, cover = every_fourth_second(0, 3), every_fourth_second(1, 1)
+    assert rows_of(spans.with_overlap(frame, cover, "key", "n").groupBy("n").count()) == [(1, 20_000)]
+    left = spans.subtract(frame, cover, "key").groupBy(F.col("start_s") % 4, spans.length())
+    assert rows_of(left.count()) == [(0, 1, 20_000), (2, 1, 20_000)]
+    moments = spark.range(80_000).select(F.lit(1).alias("key"), F.col("id").alias("at"))
+    met = spans.join_moments(frame, moments, "key").groupBy(F.col("at") - F.col("start_s"))
+    assert rows_of(met.count()) == [(0, 20_000), (1, 20_000), (2, 20_000)]
 
 
 def test_next_event(spark):
@@ -163,6 +180,21 @@ def test_pairs_sharing_with_crowded_items(spark, monkeypatch, min_shared):
     assert_same_rows(set_joins.pairs_sharing(as_frame(spark, sets), min_shared).collect(), expected)
 
 
+def test_private_items_leave_a_crowd_one_class_without_pairs(spark):
+    sets = {owner: {*range(40), 100 + owner} for owner in range(2000)}
+    members, links = set_joins.linked_classes(as_frame(spark, sets), 3)
+    assert rows_of(members.groupBy("representative", "weight").count()) == [(0, 40, 2000)]
+    assert links.isEmpty()
+
+
+def test_pairs_sharing_counts_items_with_equal_owners_in_full(spark):
+    rng = random.Random(10)
+    bundles = [set(range(10 * number, 10 * number + number % 4 + 1)) for number in range(12)]
+    sets = {owner: set().union(*rng.sample(bundles, rng.randint(1, 4))) for owner in range(50)}
+    expected = [pair for pair in all_pairs(sets) if pair[2] >= 4]
+    assert_same_rows(set_joins.pairs_sharing(as_frame(spark, sets), 4).collect(), expected)
+
+
 def test_similar_pairs_with_many_equal_sets(spark):
     sets = {owner: set(range(100)) for owner in range(20)}
     sets |= {20 + shift: set(range(shift, 100 + shift)) for shift in range(1, 40)}
@@ -196,7 +228,8 @@ def test_find_origins_across_slabs(spark):
     assert_same_rows(graphs.find_origins(frame, "key").collect(), expected)
 
 
-def test_components_that_span_many_batches(spark, settings):
+def test_components_that_span_many_batches(spark, settings, monkeypatch):
+    monkeypatch.setattr(graphs, "EDGES_IN_MEMORY", 7)
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     rng = random.Random(8)
     nodes = rng.sample(range(-1000, 1000), 260)

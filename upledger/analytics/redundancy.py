@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from upledger.functions.clock import MINUTE, WEEK
+from upledger.functions.clock import MINUTE
 from upledger.functions.numbers import quotient, sum_if
 from upledger.operators import graphs, set_joins, spans, timeline
 from upledger.operators.feed import placed_in
 from upledger.operators.frames import stack
 from upledger.operators.ranking import so_far
-from upledger.sources.scratch import materialize
+from upledger.sources.scratch import Passes, materialize
 
 
 def co_failure_pairs(feed: DataFrame, machines: DataFrame, min_shared: int = 3) -> DataFrame:
@@ -17,13 +17,9 @@ def co_failure_pairs(feed: DataFrame, machines: DataFrame, min_shared: int = 3)
 
     ``similarity`` is the share of shared minutes among those in which either machine stopped.
     """
-    stop = F.struct("room_id", quotient("end_s", MINUTE).alias("minute"))
-    stops = placed_in(timeline.sessions(feed), machines, "room_id").select(
-        F.col("machine_id").alias("owner"), stop.alias("item")
-    )
     rooms = machines.select(F.col("machine_id").alias("machine_a"), "room_id")
     return (
-        set_joins.pairs_sharing(stops.distinct(), min_shared)
+        set_joins.pairs_sharing(_stop_minutes(feed, machines), min_shared)
         .toDF("machine_a", "machine_b", "shared_stops", "similarity")
         .join(rooms, "machine_a")
         .select("machine_a", "machine_b", "room_id", "shared_stops", "similarity")
@@ -34,18 +30,30 @@ def failure_domains(feed: DataFrame, machines: DataFrame, min_shared: int = 3) -
     """Groups of machines that fail together, directly or through others.
 
     A domain is named after its least machine id. ``links`` counts a machine's direct partners.
+    Machines that share the same stops are one node of the graph, so pairs of machines are never made.
     """
-    pairs = materialize(co_failure_pairs(feed, machines, min_shared).hint("rebalance", "room_id"))
-    edges = pairs.sortWithinPartitions("room_id").select("machine_a", "machine_b")
-    domains = graphs.connected_components(edges).toDF("machine_id", "domain_id")
-    sizes = domains.groupBy("domain_id").agg(F.count("*").alias("domain_size"))
+    stops = materialize(_stop_minutes(feed, machines))
+    members, links = set_joins.linked_classes(stops, min_shared)
+    links = materialize(links.select(*set_joins.PAIR))
+    classes = members.groupBy(F.col("representative").alias("node")).count()
+    both_ways = stack(links.toDF("node", "other"), links.toDF("other", "node"))
+    outside = (
+        both_ways.join(classes.toDF("other", "count"), "other")
+        .groupBy("node")
+        .agg(F.sum("count").alias("outside"))
+    )
+    nodes = materialize(
+        classes.join(outside, "node", "left")
+        .join(graphs.connected_components(links), "node", "left")
+        .withColumn("links", F.col("count") - 1 + F.coalesce("outside", F.lit(0)))
+        .withColumn("domain_id", F.coalesce("component", "node"))
+        .where(F.col("links") > 0)
+    )
+    sizes = nodes.groupBy("domain_id").agg(F.sum("count").alias("domain_size"))
     return (
-        pairs.select(F.explode(F.array("machine_a", "machine_b")).alias("machine_id"))
-        .groupBy("machine_id")
-        .agg(F.count("*").alias("links"))
-        .join(domains, "machine_id")
-        .join(sizes, "domain_id")
-        .select("machine_id", "links", "domain_id", "domain_size")
+        nodes.join(sizes, "domain_id")
+        .join(members, F.col("representative") == F.col("node"))
+        .select(F.col("owner").alias("machine_id"), "links", "domain_id", "domain_size")
     )
 
 
@@ -56,15 +64,15 @@ def room_cover_sets(feed: DataFrame, machines: DataFrame, max_picks: int = 5) ->
     and the pick's uptime is then cut out of its room-mates', so every pass has less to read.
     """
     uptime = placed_in(timeline.up_pieces(feed), machines, "room_id")
-    uncovered = spans.cut(uptime.select("room_id", "machine_id", "start_s", "end_s"), WEEK, "week")
-    picks = []
+    uncovered = uptime.select("room_id", "machine_id", "start_s", "end_s")
+    picks, passes = [], Passes()
     for pick_no in range(1, max_picks + 1):
-        uncovered = materialize(uncovered)
-        pick = _greatest_gain(uncovered)
+        uncovered = passes.advance(uncovered)
+        pick = materialize(_greatest_gain(uncovered))
         picks.append(pick.select("room_id", F.lit(pick_no).alias("pick_no"), *pick.columns[1:]))
         taken = uncovered.join(pick, "machine_id", "left_semi")
         others = uncovered.join(pick, "machine_id", "left_anti")
-        uncovered = spans.subtract(others, taken, ["room_id", "week"])
+        uncovered = spans.subtract(others, taken, "room_id")
     in_turn = so_far(Window.partitionBy("room_id").orderBy("pick_no"))
     return stack(*picks).withColumn("covered_seconds", F.sum("added_seconds").over(in_turn))
 
@@ -90,6 +98,13 @@ def room_quorums(feed: DataFrame, machines: DataFrame, largest: int = 5) -> Data
     return steps.groupBy("room_id").agg(outcomes).select("room_id", F.inline("outcomes"))
 
 
+def _stop_minutes(feed: DataFrame, machines: DataFrame) -> DataFrame:
+    """Each machine as the ``owner`` of the minutes, within its room, in which it stopped."""
+    stop = F.struct("room_id", quotient("end_s", MINUTE).alias("minute"))
+    sessions = placed_in(timeline.sessions(feed), machines, "room_id")
+    return sessions.select(F.col("machine_id").alias("owner"), stop.alias("item")).distinct()
+
+
 def _greatest_gain(uncovered: DataFrame) -> DataFrame:
     gains = uncovered.groupBy("room_id", "machine_id").agg(F.sum(spans.length()).alias("gain"))
     return gains.groupBy("room_id").agg(

@@ -3,21 +3,23 @@
 The search is exact and produces no rows for pairs. Machines meet in tiles of limited size, each
 of which returns only the best partner per machine, and most comparisons are never made: a partner
 can cover no more than its own uptime or the machine's downtime, so once a good one is known, the
-others are ruled out by those bounds. A tile holds at least one machine's merged uptime, which the
-length of the trace limits, however many rows the machine sent.
+others are ruled out by those bounds. Machines with equal histories are searched as one. Blocks
+hold machines that began at about the same time, and two blocks meet only if their lives overlap,
+and only with their uptime from that overlap.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from upledger.functions.numbers import ceil_quotient, quotient
+from upledger.functions.numbers import floor_quotient, quotient
 from upledger.operators import spans, timeline
 from upledger.operators.feed import placed_in
 from upledger.operators.frames import stack
+from upledger.operators.ranking import value_block, with_running_total
 from upledger.sources.scratch import materialize
 
 # For a machine with more pieces of uptime than this, it is cheaper to look each helper's pieces up
@@ -25,8 +27,9 @@ from upledger.sources.scratch import materialize
 RESTLESS_PIECES = 4096
 
 _TILE = ("room_id", "needy_block", "helper_block")
-_MACHINE = ("room_id", "machine_id", "pieces", "down_seconds")
-_CHOICE = (*_MACHINE, "partner_id", "covered_seconds")
+_MACHINE = ("room_id", "machine_id", "pieces", "first_s", "last_s", "down_seconds")
+_OUTCOME = ("partner_id", "covered_seconds")
+_CHOICE = (*_MACHINE, *_OUTCOME)
 
 
 def standby_partners(
@@ -40,12 +43,11 @@ def standby_partners(
     parameter changes the result.
     """
     slabs = materialize(placed_in(_packed_uptime(feed), machines, "room_id"))
-    life = F.max(F.array_max("times")) - F.min(F.array_min("times"))
+    everyone = materialize(_histories(slabs))
+    # Of equal histories the smallest id wins every tie, and none covers any downtime of another.
     members = materialize(
-        slabs.groupBy("room_id", "machine_id").agg(
-            F.sum(quotient(F.size("times"), 2)).alias("pieces"),
-            F.sum("up_seconds").alias("up_seconds"),
-            (life - F.sum("up_seconds")).alias("down_seconds"),
+        everyone.groupBy(*everyone.drop("machine_id").columns).agg(
+            F.min("machine_id").alias("machine_id")
         )
     )
     uptime = slabs.select("machine_id", "slab", "times")
@@ -55,7 +57,7 @@ def standby_partners(
     needy = members.where(F.col("down_seconds") > 0).withColumns(
         {"partner_id": F.col("machine_id"), "covered_seconds": F.lit(0).cast("bigint")}
     )
-    choices = _improve(needy, favourites, uptime, block_pieces)
+    choices = _best(stack(needy, _improve(needy, favourites, uptime, block_pieces)))
 
     outsiders = members.join(favourites, "machine_id", "left_anti")
     if not outsiders.isEmpty():
@@ -63,7 +65,9 @@ def standby_partners(
         contested, challengers = _open_contests(choices, outsiders)
         choices = _best(stack(choices, _improve(contested, challengers, uptime, block_pieces)))
 
-    return choices.select(
+    outcomes = members.join(choices.select("machine_id", *_OUTCOME), "machine_id")
+    alike = ["room_id", "history"]
+    return everyone.join(outcomes.select(*alike, *_OUTCOME), alike).select(
         "machine_id",
         F.when(F.col("covered_seconds") > 0, F.col("partner_id")).alias("partner_id"),
         "down_seconds",
@@ -72,6 +76,35 @@ def standby_partners(
     )
 
 
+def in_blocks(members: DataFrame, block_pieces: int) -> DataFrame:
+    """Add a ``block`` of about ``block_pieces`` pieces, numbered per room in the order of birth."""
+    in_order = with_running_total(
+        members, ["room_id"], value_block("first_s"), ["first_s", "machine_id"], "pieces"
+    )
+    block = quotient(F.col("running_total") - 1, block_pieces)
+    return in_order.select(*members.columns, block.alias("block"))
+
+
+def overlapping_blocks(needy: DataFrame, helpers: DataFrame) -> DataFrame:
+    """The tiles: a room's blocks of either side that are both alive ``from_s`` to ``until_s``."""
+
+    def lives(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("room_id", F.col("block").alias(f"{name}_block")).agg(
+            F.min("first_s").alias(f"{name}_from"), F.max("last_s").alias(f"{name}_until")
+        )
+
+    return (
+        lives(needy, "needy")
+        .join(lives(helpers, "helper"), "room_id")
+        .select(
+            *_TILE,
+            F.greatest("needy_from", "helper_from").alias("from_s"),
+            F.least("needy_until", "helper_until").alias("until_s"),
+        )
+        .where(F.col("from_s") < F.col("until_s"))
+    )
+
+
 def _packed_uptime(feed: DataFrame) -> DataFrame:
     """Per machine and slab, the starts and ends of its uptime as one ascending array."""
     times = F.sort_array(F.concat(F.collect_list("start_s"), F.collect_list("end_s")))
@@ -82,6 +115,20 @@ def _packed_uptime(feed: DataFrame) -> DataFrame:
     )
 
 
+def _histories(slabs: DataFrame) -> DataFrame:
+    """Each machine's figures, and two checksums of its uptime as ``history``."""
+    first, last = F.min(F.array_min("times")), F.max(F.array_max("times"))
+    checksums = (F.bit_xor(F.xxhash64(F.lit(seed), "times")) for seed in range(2))
+    return slabs.groupBy("room_id", "machine_id").agg(
+        F.sum(quotient(F.size("times"), 2)).alias("pieces"),
+        F.sum("up_seconds").alias("up_seconds"),
+        first.alias("first_s"),
+        last.alias("last_s"),
+        (last - first - F.sum("up_seconds")).alias("down_seconds"),
+        F.array(*checksums).alias("history"),
+    )
+
+
 def _first_in_room(members: DataFrame, count: int, *order: Column) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("room_id").orderBy(*order, "machine_id"))
     return members.withColumn("place", place).where(F.col("place") <= count).drop("place")
@@ -105,28 +152,27 @@ def _open_contests(choices: DataFrame, outsiders: DataFrame) -> tuple[DataFrame,
 def _improve(
     needy: DataFrame, helpers: DataFrame, uptime: DataFrame, block_pieces: int
 ) -> DataFrame:
-    """The choices of ``needy`` after they have met the ``helpers`` of their room."""
-    blocks = ceil_quotient(F.sum("pieces"), block_pieces)
-    block_counts = (
-        needy.groupBy("room_id")
-        .agg(blocks.alias("needy_blocks"))
-        .join(helpers.groupBy("room_id").agg(blocks.alias("helper_blocks")), "room_id")
+    """For every tile of a room, the choices of its ``needy`` after they have met its ``helpers``."""
+    needy, helpers = (materialize(in_blocks(side, block_pieces)) for side in (needy, helpers))
+    tiles = overlapping_blocks(needy, helpers)
+
+    def slab_of(second: Column | str) -> Column:
+        return floor_quotient(second, spans.SLAB)
+
+    # Its first and last slab keep the bounds of a machine's life, and so of its downtime.
+    slab = F.col("slab")
+    needed = slab.between(slab_of("from_s"), slab_of("until_s")) | slab.isin(
+        slab_of("first_s"), slab_of(F.col("last_s") - 1)
     )
 
-    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        every_other = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))
-        rows = (
-            uptime.join(side.join(block_counts, "room_id"), "machine_id")
-            .withColumn(f"{own}_block", F.pmod(F.xxhash64("machine_id"), f"{own}_blocks"))
-            .withColumn(f"{other}_block", every_other)
-        )
+    def tiled(side: DataFrame, block: str) -> GroupedData:
+        seats = side.withColumnRenamed("block", block).join(tiles, ["room_id", block])
+        rows = uptime.join(seats, "machine_id").where(needed)
         # Both sides of the cogroup come from one table and need columns of their own.
-        return rows.toDF(*rows.columns)
+        return rows.toDF(*rows.columns).groupBy(*_TILE)
 
-    needy_tiles = tiled(needy, "needy", "helper").groupBy(*_TILE)
-    helper_tiles = tiled(helpers, "helper", "needy").groupBy(*_TILE)
-    schema = ", ".join(f"{name} bigint" for name in _CHOICE)
-    return _best(needy_tiles.cogroup(helper_tiles).applyInArrow(_search_tile, schema))
+    both = tiled(needy, "needy_block").cogroup(tiled(helpers, "helper_block"))
+    return both.applyInArrow(_search_tile, ", ".join(f"{name} bigint" for name in _CHOICE))
 
 
 def _best(choices: DataFrame) -> DataFrame:
@@ -161,8 +207,9 @@ def _search_tile(needy: pa.Table, helpers: pa.Table) -> pa.Table:
     choices, uptimes = _unpack(needy, _CHOICE)
     partner, covered = choices["partner_id"], choices["covered_seconds"]
     lives = np.array([uptime.times[[0, -1]] for uptime in uptimes])
-    restless = choices["pieces"] > RESTLESS_PIECES
-    gap_owner = np.repeat(np.arange(len(uptimes)), choices["pieces"] - 1)
+    pieces = np.array([len(uptime.pieces) for uptime in uptimes])
+    restless = pieces > RESTLESS_PIECES
+    gap_owner = np.repeat(np.arange(len(uptimes)), pieces - 1)
     gaps = np.concatenate([uptime.gaps for uptime in uptimes])[~restless[gap_owner]]
     gap_owner = gap_owner[~restless[gap_owner]]
 

@@ -35,7 +35,7 @@ def spread_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
         return rows.join(table, list(keys), how)
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def in_tasks_of(rows: DataFrame, task_bytes: int, at_least: int = 1) -> DataFrame:

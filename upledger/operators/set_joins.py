@@ -3,7 +3,8 @@
 Sets are given as distinct rows of ``owner`` and ``item``. Results have one row per pair, with
 ``owner_a`` less than ``owner_b``, the exact number of ``shared`` items and the exact Jaccard
 ``similarity``. Equal sets are searched through one representative, so a large group of copies
-costs no more than its rows in the result.
+costs no more than its rows in the result. Sets count as equal if their sizes and two independent
+64-bit checksums agree.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from upledger.functions.numbers import ceil_quotient
 from upledger.operators.frames import spread_join, stack
+from upledger.operators.ranking import so_far
 from upledger.sources.scratch import materialize
 
 PAIR = ["owner_a", "owner_b"]
@@ -22,32 +24,44 @@ OWNERS_PER_PART = 256
 
 
 def pairs_sharing(sets: DataFrame, min_shared: int) -> DataFrame:
-    """Exactly the pairs that share at least ``min_shared`` items.
+    """Exactly the pairs that share at least ``min_shared`` items."""
+    sets = materialize(sets)
+    members, links = linked_classes(sets, min_shared)
+    sizes = sets.groupBy("owner").agg(F.count("*").alias("size"))
+    return _pairs_of_members(links, members.join(sizes, "owner"))
+
+
+def linked_classes(sets: DataFrame, min_shared: int) -> tuple[DataFrame, DataFrame]:
+    """``pairs_sharing`` in short: each ``owner``'s ``representative``, and the pairs of those.
 
-    Each owner holds back its ``min_shared - 1`` most common items, since a true pair must also
-    meet on an item that neither held back. An item that nearly everyone has thus pairs nobody;
-    it is only looked up for pairs that met elsewhere.
+    Owners with the same representative are all paired with each other and with the same others.
+    Items that only one owner has do not tell classes apart, and items with the same owners are
+    handled as one, which has their number as its weight. ``sets`` is read twice.
+
+    Each class holds back its most common items up to a weight of ``min_shared - 1``, since a true
+    pair must also meet on an item that neither held back. An item that nearly everyone has thus
+    pairs nobody; it is only looked up for pairs that met elsewhere.
     """
-    members, distinct_sets = _collapse_equal_sets(sets, min_shared)
+    weight = F.col("item.weight")
+    members, distinct_sets = _collapse_equal_sets(_weighted_shared_items(sets), min_shared, weight)
     common = materialize(_with_crowd(distinct_sets, "item"))
     most_common_first = Window.partitionBy("owner").orderBy(F.desc("crowd"), F.desc("item"))
     held_back = (
-        common.withColumn("place", F.row_number().over(most_common_first))
-        .where(F.col("place") < min_shared)
+        common.withColumn("weight_so_far", F.sum(weight).over(so_far(most_common_first)))
         .groupBy("owner")
-        .agg(F.collect_list("item").alias("held"))
+        .agg(F.collect_list(F.when(F.col("weight_so_far") < min_shared, F.col("item"))).alias("held"))
     )
-    is_held = F.coalesce(F.array_contains("held", F.col("item")), F.lit(False))
-    offered = common.join(held_back, "owner", "left").where(~is_held)
+    offered = common.join(held_back, "owner").where(~F.array_contains("held", F.col("item")))
     met = materialize(
-        _pairs_in_buckets(offered, "item").groupBy(*PAIR).agg(F.count("*").alias("shared"))
+        _pairs_in_buckets(offered, "item").groupBy(*PAIR).agg(F.sum(weight).alias("shared"))
     )
-    counted = (
+    links = (
         stack(met, _shared_held_items(met, held_back, common))
         .groupBy(*PAIR)
         .agg(F.sum("shared").alias("shared"))
+        .where(F.col("shared") >= min_shared)
     )
-    return _pairs_of_members(counted.where(F.col("shared") >= min_shared), members)
+    return members, links
 
 
 def similar_pairs(
@@ -59,7 +73,7 @@ def similar_pairs(
     pair of similarity s is missed with probability ``(1 - s ** band_width) ** bands``: by default
     0.4% at 0.7 and under one in a billion at 0.9.
     """
-    members, distinct_sets = _collapse_equal_sets(sets, min_size)
+    members, distinct_sets = _collapse_equal_sets(sets, min_size, F.lit(1))
 
     def band(number: int) -> Column:
         seeds = range(number * band_width, (number + 1) * band_width)
@@ -72,6 +86,7 @@ def similar_pairs(
     candidates = (
         _pairs_in_buckets(_with_crowd(banded, "band"), "band", ["size"])
         .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_similarity)
+        .drop("band")
         .distinct()
     )
     verified = (
@@ -81,7 +96,7 @@ def similar_pairs(
         .agg(F.count("*").alias("shared"))
         .where(_jaccard() >= min_similarity)
     )
-    return _pairs_of_members(verified, members)
+    return _pairs_of_members(verified, members.withColumn("size", F.col("weight")))
 
 
 def _jaccard() -> Column:
@@ -92,17 +107,34 @@ def _item_hash(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "item")
 
 
-def _collapse_equal_sets(sets: DataFrame, min_size: int) -> tuple[DataFrame, DataFrame]:
-    """The large enough owners with their ``size`` and ``representative``, and the latter's sets.
+def _fingerprint(column: str) -> Column:
+    """Aggregate: what tells one set of distinct values from another."""
+    checksums = (F.bit_xor(F.xxhash64(F.lit(seed), column)) for seed in (-1, -2))
+    return F.struct(F.count("*").alias("size"), *checksums).alias("fingerprint")
 
-    Sets count as equal if their sizes and two independent 64-bit checksums agree.
-    """
+
+def _weighted_shared_items(sets: DataFrame) -> DataFrame:
+    """The sets with one item, of an ``id`` and a ``weight``, for all that have the same owners."""
+    bundles = (
+        sets.groupBy("item")
+        .agg(_fingerprint("owner"))
+        .where(F.col("fingerprint.size") > 1)
+        .groupBy("fingerprint")
+        .agg(F.min("item").alias("item"), F.count("*").alias("weight"))
+    )
+    weighted = F.struct(F.col("item").alias("id"), "weight")
+    return sets.join(bundles, "item").select("owner", weighted.alias("item"))
+
+
+def _collapse_equal_sets(
+    sets: DataFrame, min_weight: int, item_weight: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The owners of enough ``weight`` with their ``representative``, and the latter's sets."""
     sets = materialize(sets)
-    fingerprint = F.struct(F.count("*"), F.bit_xor(_item_hash(-1)), F.bit_xor(_item_hash(-2)))
     owners = (
         sets.groupBy("owner")
-        .agg(F.count("*").alias("size"), fingerprint.alias("fingerprint"))
-        .where(F.col("size") >= min_size)
+        .agg(F.sum(item_weight).alias("weight"), _fingerprint("item"))
+        .where(F.col("weight") >= min_weight)
     )
     classes = owners.groupBy("fingerprint").agg(F.min("owner").alias("representative"))
     members = materialize(owners.join(classes, "fingerprint").drop("fingerprint"))
@@ -113,7 +145,7 @@ def _collapse_equal_sets(sets: DataFrame, min_size: int) -> tuple[DataFrame, Dat
 def _pairs_of_members(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Turn pairs of representatives into pairs of owners, and add the pairs of equal sets."""
     with_itself = members.where(F.col("owner") == F.col("representative")).select(
-        *(F.col("owner").alias(side) for side in PAIR), F.col("size").alias("shared")
+        *(F.col("owner").alias(side) for side in PAIR), F.col("weight").alias("shared")
     )
     membership = members.select("representative", "owner", "size")
     return (
@@ -143,7 +175,7 @@ def _shared_held_items(pairs: DataFrame, held_back: DataFrame, sets: DataFrame)
         .select(*PAIR, F.inline(questions))
         .withColumn("item", F.explode("items"))
         .join(sets, ["owner", "item"], "left_semi")
-        .select(*PAIR, F.lit(1).alias("shared"))
+        .select(*PAIR, F.col("item.weight").alias("shared"))
     )
 
 
@@ -164,4 +196,4 @@ def _pairs_in_buckets(rows: DataFrame, bucket: str, carried: Sequence[str] = ())
     every_part = side("a", F.explode(F.sequence(F.lit(0), parts - 1)))
     own_part = side("b", F.pmod(F.xxhash64("owner"), parts))
     pairs = every_part.join(own_part, [bucket, "part"]).where(F.col("owner_a") < F.col("owner_b"))
-    return pairs.drop(bucket, "part")
+    return pairs.drop("part")

@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from upledger.functions.clock import DAY, WEEK, midnight, month_of, month_start
-from upledger.functions.numbers import floor_quotient, sum_if
+from upledger.functions.clock import DAY, midnight, month_of, month_start
+from upledger.functions.numbers import floor_quotient, sum_if, sum_or_zero
 from upledger.operators.frames import stack
 from upledger.operators.ranking import so_far
 
@@ -105,13 +105,21 @@ def merge(spans: DataFrame, key: str, totals: Sequence[str] = (), min_gap: int =
 
     ``next_start_s`` is the start of the key's following stretch, null for its last, and the
     columns in ``totals`` are summed per stretch. Only the first and last piece of a slab can
-    belong to a longer stretch, so only those two are shuffled again.
+    belong to a longer stretch, so only those two of each slab meet in one task and are sorted again.
     """
     bridge = min_gap - 1
     pieces = coverage(spans.withColumn("end_s", F.col("end_s") + bridge), key, totals)
     at_edge = F.col("opens_slab") | F.col("next_start_s").isNull()
-    inner = pieces.where(~at_edge).drop("slab", "opens_slab")
-    stretches = stack(inner, _join_across_slabs(pieces.where(at_edge), key, totals))
+    piece = F.struct("start_s", "end_s", "next_start_s", *totals, at_edge.alias("at_edge"))
+    # Filters and pruning stop at the generator, so both branches below read the same shuffle and
+    # the slabs are sorted once.
+    dealt = (
+        pieces.select(key, F.when(~at_edge, F.col("slab")).alias("slab"), piece.alias("piece"))
+        .repartition(key, "slab")
+        .select(key, "slab", F.inline(F.array("piece")))
+    )
+    inner = dealt.where(~F.col("at_edge")).drop("slab", "at_edge")
+    stretches = stack(inner, _join_across_slabs(dealt.where("at_edge"), key, totals))
     return stretches.withColumn("end_s", F.col("end_s") - bridge)
 
 
@@ -150,40 +158,86 @@ def sweep(
 def with_overlap(spans: DataFrame, cover: DataFrame, key: str, name: str) -> DataFrame:
     """Add as ``name`` how many of each span's seconds lie in its key's ``cover``.
 
-    The rows of ``spans`` must be distinct and the spans of ``cover`` disjoint per key. They meet
-    in an equi-join on key and week, so a span is never compared with a key's whole history.
+    The rows of ``spans`` must be distinct and the spans of ``cover`` disjoint per key. The cover of
+    a key and day is one row of sorted arrays with a running total of its seconds. An overlap is the
+    difference of two totals that are found by binary search, so no span is paired with another.
     """
-    weeks = cut(cover, WEEK, "cover_week").select(
-        F.col(key).alias("cover_key"),
-        "cover_week",
-        F.col("start_s").alias("cover_start"),
-        F.col("end_s").alias("cover_end"),
+
+    def covered_before(time: str, begun: str) -> Column:
+        piece = F.col(begun) - 1
+        still_to_come = F.greatest(F.get("ends", piece) - F.col(time), F.lit(0))
+        return F.coalesce(F.get("totals", piece) - still_to_come, F.lit(0))
+
+    cell = [key, "cover_day"]
+    total = F.sum(length()).over(so_far(Window.partitionBy(*cell).orderBy("start_s")))
+    days = _as_arrays(
+        cut(cover, DAY, "cover_day").withColumn("total", total.cast("int")),
+        cell,
+        starts="start_s",
+        ends="end_s",
+        totals="total",
     )
-    shared = F.least("end_s", "cover_end") - F.greatest("start_s", "cover_start")
-    meet = (F.col(key) == F.col("cover_key")) & (F.col("week") == F.col("cover_week"))
+    shared = covered_before("end_s", "by_end") - covered_before("start_s", "by_start")
+    paired = spans.withColumn("cover_day", periods(DAY)).join(days, cell, "left")
     return (
-        spans.withColumn("week", periods(WEEK))
-        .join(weeks, meet & (shared > 0), "left")
+        _count_below(paired, by_start=("starts", "start_s"), by_end=("starts", "end_s"))
         .groupBy(*spans.columns)
-        .agg(sum_if(F.col("cover_key").isNotNull(), shared).alias(name))
+        .agg(sum_or_zero(shared).alias(name))
+    )
+
+
+def subtract(spans: DataFrame, cover: DataFrame, key: str) -> DataFrame:
+    """What is left of spans outside their key's disjoint ``cover``, cut at every midnight.
+
+    A day's free stretch ``n`` ends where piece ``n`` of its cover starts. A span finds the first
+    and last stretch that it reaches by binary search.
+    """
+    cell = [key, "cover_day"]
+    days = _as_arrays(cut(cover, DAY, "cover_day"), cell, starts="start_s", ends="end_s")
+    paired = cut(spans, DAY, "cover_day").join(days, cell, "left")
+    reach = _count_below(paired, lowest=("starts", "start_s"), highest=("ends", "end_s"))
+    parts = reach.withColumn("stretch", F.explode(F.sequence("lowest", "highest")))
+    left = clip(parts, F.get("ends", F.col("stretch") - 1), F.get("starts", F.col("stretch")))
+    return left.where(length() > 0).select(*spans.columns)
+
+
+def join_moments(spans: DataFrame, moments: DataFrame, key: str) -> DataFrame:
+    """Every span with each row of ``moments`` that has its key and whose second ``at`` it covers.
+
+    The seconds are looked up per key and day by binary search, so only matching pairs are made.
+    """
+    seconds = moments.select(key, "at", floor_quotient("at", DAY).alias("day")).distinct()
+    days = _as_arrays(seconds, [key, "day"], seconds="at")
+    paired = spans.withColumn("day", periods(DAY)).join(days, [key, "day"], "left")
+    covered = F.slice("seconds", F.col("by_start") + 1, F.col("by_end") - F.col("by_start"))
+    return (
+        _count_below(paired, by_start=("seconds", "start_s"), by_end=("seconds", "end_s"))
+        .select(*spans.columns, F.explode(covered).alias("at"))
+        .join(moments, [key, "at"])
     )
 
 
-def subtract(spans: DataFrame, cover: DataFrame, cell: Sequence[str]) -> DataFrame:
-    """What is left of spans outside the disjoint ``cover`` of their cell.
+def _as_arrays(rows: DataFrame, cell: Sequence[str], **columns: str) -> DataFrame:
+    """One row per key and day with each column as an ascending array, one entry a second at most."""
+    arrays = (F.sort_array(F.collect_list(column)).alias(name) for name, column in columns.items())
+    return rows.groupBy(*cell).agg(*arrays)
 
-    A cell is a key and a period at which both sides have been ``cut``.
+
+def _count_below(rows: DataFrame, **searches: tuple[str, str]) -> DataFrame:
+    """For each named array and limit, add how many elements are less; 0 for a null array.
+
+    The binary search is unrolled into one projection per bit. A lambda would leave generated code,
+    and the arrays would then be copied into every row.
     """
-    in_time = Window.partitionBy(*cell).orderBy("start_s")
-    unbounded = F.lit(None).cast("bigint")
-    before = F.struct(unbounded.alias("free_from"), F.col("start_s").alias("free_until"))
-    after = F.struct(F.col("end_s").alias("free_from"), F.col("following").alias("free_until"))
-    around = F.when(F.col("place") == 1, F.array(before, after)).otherwise(F.array(after))
-    free = cover.withColumns(
-        {"place": F.row_number().over(in_time), "following": F.lead("start_s").over(in_time)}
-    ).select(*cell, F.inline(around))
-    parts = clip(spans.join(free, list(cell), "left"), F.col("free_from"), F.col("free_until"))
-    return parts.where(length() > 0).select(*spans.columns)
+    rows = rows.withColumns(dict.fromkeys(searches, F.lit(0)))
+    others = [f"`{name}`" for name in rows.columns if name not in searches]
+    for bit in reversed(range(DAY.bit_length())):
+        steps = (
+            f"{name} + if(get({array}, {name} + {2**bit - 1}) < {limit}, {2**bit}, 0) AS {name}"
+            for name, (array, limit) in searches.items()
+        )
+        rows = rows.selectExpr(*others, *steps)
+    return rows
 
 
 def _anchor() -> Column:
@@ -202,7 +256,8 @@ def _clip_to_period(spans: DataFrame, width: int, name: str) -> DataFrame:
 
 
 def _join_across_slabs(pieces: DataFrame, key: str, totals: Sequence[str]) -> DataFrame:
-    in_time = Window.partitionBy(key).orderBy("start_s")
+    """These pieces have no ``slab``. It is named only because they are partitioned by it."""
+    in_time = Window.partitionBy(key, "slab").orderBy("start_s")
     opens = ~F.lag("end_s").over(in_time).eqNullSafe(F.col("start_s"))
     linked = pieces.withColumns(
         {
@@ -212,10 +267,11 @@ def _join_across_slabs(pieces: DataFrame, key: str, totals: Sequence[str]) -> Da
     )
     return (
         linked.withColumn("opened_at", F.max("opened_at").over(so_far(in_time)))
-        .groupBy(key, F.col("opened_at").alias("start_s"))
+        .groupBy(key, "slab", F.col("opened_at").alias("start_s"))
         .agg(
             F.max("end_s").alias("end_s"),
             F.max_by("next_start_s", "end_s").alias("next_start_s"),
             *(F.sum(name).alias(name) for name in totals),
         )
+        .drop("slab")
     )

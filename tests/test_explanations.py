@@ -10,7 +10,7 @@ from tests.compare import assert_matches_sql, rows_of, sql_rows
 from tests.fleets import T0
 from upledger.analytics import incidents, standby
 from upledger.analytics.boxes import split_shared_ids
-from upledger.functions.clock import DAY, HOUR
+from upledger.functions.clock import DAY, HOUR, WEEK
 from upledger.plans import relations, time_use
 from upledger.plans.sql_terms import SPANS
 from upledger.sources.tables import Tables
@@ -45,6 +45,24 @@ def test_each_planted_cause_is_recognised(spark):
     ]
 
 
+def test_a_nightly_closing_in_a_window_is_habit_but_weekly_work_is_not(spark):
+    kiosk = [(1, day * DAY + 8 * HOUR, day * DAY + 20 * HOUR) for day in range(10)]
+    server = [(2, week * WEEK + HOUR, (week + 1) * WEEK) for week in range(4)]
+    windows = [(0, 1, T0 + 3 * DAY + 19 * HOUR, T0 + 3 * DAY + 21 * HOUR)]
+    windows += [(1, 1, T0 + 6 * DAY + 12 * HOUR, T0 + 7 * DAY + 12 * HOUR)]
+    windows += [(1 + week, 2, T0 + week * WEEK, T0 + week * WEEK + HOUR) for week in (1, 2, 3)]
+    causes = incidents.outage_causes(
+        fleets.feed(spark, kiosk + server),
+        fleets.frame(spark, "machines", [(1, None, 1, 1), (2, None, 1, 2)]),
+        fleets.frame(spark, "maintenance_windows", windows),
+    )
+    assert rows_of(causes.groupBy("machine_id", "cause", "planned_start").count()) == [
+        (1, "habit", False, 7),
+        (1, "habit", True, 2),
+        (2, "maintenance", True, 3),
+    ]
+
+
 def test_every_outage_gets_one_cause(spark, data_dir):
     causes = time_use.outage_cause_attribution(spark, data_dir).dropna()
     sql = f"SELECT machine_id, start_s, end_s FROM ({time_use.OUTAGES_SQL})"
@@ -97,3 +115,11 @@ def test_standby_search_is_exact_beyond_every_size_limit(spark, data_dir, monkey
     tables = Tables(spark, data_dir)
     found = standby.standby_partners(tables.feed, tables.machines, shortlist=1, block_pieces=400)
     assert_matches_sql(found, data_dir, relations.STANDBY_PARTNERS_SQL)
+
+
+def test_standby_blocks_meet_only_if_their_lives_overlap(spark):
+    lives = [(1, machine, 10, machine // 2 * DAY, (machine // 2 + 1) * DAY) for machine in range(8)]
+    schema = "room_id int, machine_id int, pieces int, first_s bigint, last_s bigint"
+    blocks = standby.in_blocks(spark.createDataFrame(lives, schema), block_pieces=20)
+    tiles = standby.overlapping_blocks(blocks, blocks).select("needy_block", "helper_block")
+    assert rows_of(tiles) == [(block, block) for block in range(4)]

@@ -28,9 +28,11 @@ def feed_quality(feed: DataFrame, late_after: int = DAY) -> DataFrame:
     the copies of a content, which may be very many, the job counts each content once on the date
     of its first record; all other records are resent.
     """
+    # The filter keeps every record. It makes both branches below read the same shuffled columns.
     records = (
         feed.groupBy("rec", "received_at", *CONTENT)
         .agg(F.count("*").alias("copies"))
+        .where(F.col("copies") > 0)
         .withColumn("received_on", utc_date("received_at"))
     )
     timed = has_plausible_times()
@@ -49,8 +51,8 @@ def feed_quality(feed: DataFrame, late_after: int = DAY) -> DataFrame:
         *(F.count_if(condition).alias(name) for name, condition in faults.items()),
     )
     originals = (
-        feed.groupBy(*CONTENT)
-        .agg(F.min_by(utc_date("received_at"), "rec").alias("received_on"))
+        records.groupBy(*CONTENT)
+        .agg(F.min_by("received_on", "rec").alias("received_on"))
         .groupBy("received_on")
         .agg(F.count("*").alias("originals"))
     )
@@ -65,7 +67,8 @@ def clock_faults(feed: DataFrame, tolerance: int = MINUTE) -> DataFrame:
 
     A record's clock was in ``milliseconds`` if its times are plausible in that unit, ``reset`` if
     it starts before any plausible time, and ``ahead`` if it is plausible but ends more than
-    ``tolerance`` seconds after it was received. Each record counts once.
+    ``tolerance`` seconds after it was received. ``records`` counts each record once, whereas
+    ``seconds`` counts every delivery of it, as the plain total does.
     """
     start, end = F.col("start_s"), F.col("end_s")
     fault = (
@@ -77,10 +80,9 @@ def clock_faults(feed: DataFrame, tolerance: int = MINUTE) -> DataFrame:
         with_machine(feed)
         .withColumn("fault", fault)
         .where(has_readable_times() & F.col("fault").isNotNull())
-        .distinct()
         .groupBy("machine_id", "fault")
         .agg(
-            F.count("*").alias("records"),
+            F.count_distinct("rec").alias("records"),
             sum_if(F.col("event_type") == UP, duration_truncate_last(start, end)).alias("seconds"),
             utc_date(F.min("received_at")).alias("first_seen_on"),
             utc_date(F.max("received_at")).alias("last_seen_on"),

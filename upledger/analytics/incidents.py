@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from upledger.functions.clock import MINUTE, WEEK
-from upledger.functions.numbers import ceil_quotient, quotient, sum_if
+from upledger.functions.clock import DAY, HOUR, MINUTE, WEEK
+from upledger.functions.numbers import ceil_quotient, quotient
 from upledger.operators import spans, timeline
 from upledger.operators.feed import (
     DOWN,
@@ -28,6 +28,7 @@ MAINTENANCE_MARGIN = 10 * MINUTE
 MIN_HABIT_SECONDS = 15 * MINUTE
 MIN_HABIT_REPEATS = 2
 MAX_HABIT_SPACING = 2 * WEEK
+HOURS_PER_DAY = DAY // HOUR
 
 
 def mass_stops(sessions: DataFrame, place: str) -> DataFrame:
@@ -79,30 +80,35 @@ def outage_causes(feed: DataFrame, machines: DataFrame, maintenance: DataFrame)
 
     * ``lost_record``: the machine's own down records explain only part of the gap, so it was
       probably up for the ``unreported_seconds``.
-    * ``maintenance``: the gap begins in, or just before, planned work on the machine's room.
+    * ``maintenance``: the gap begins in, or just before, planned work on the machine's room,
+      and is not a break that the machine regularly takes at this time of day anyway.
     * ``power_fault``: it begins with a mass stop of the site, or with one of the room that the
       machine's habits do not explain. ``stopped_together`` is the size of that stop.
     * ``habit``: the machine takes a break of about this length at least every other week.
-      ``similar_outages`` counts them.
+      ``similar_outages`` counts those that begin outside planned work.
     * ``crash``: nothing else explains it.
     """
     sessions = materialize(tag_rows(timeline.sessions(feed), machines, "site_id", "room_id"))
-    gaps = spans.gaps(sessions, "machine_id", "site_id", "room_id")
+    cycles = sessions.withColumn("cycle_seconds", F.col("next_start_s") - F.col("start_s"))
+    gaps = spans.gaps(cycles, "machine_id", "site_id", "room_id", "cycle_seconds")
     reported_down = spans.coverage(typed_spans(feed, DOWN), "machine_id")
     gaps = spans.with_overlap(gaps, reported_down, "machine_id", "reported_seconds")
     gaps = _with_planned_start(gaps, timeline.planned_work(maintenance))
-    gaps = gaps.withColumns({"slot": _stop_slot("start_s"), "size_class": _size_class()})
+    hour = quotient("start_s", HOUR) % HOURS_PER_DAY
+    gaps = materialize(gaps).withColumns(
+        {"slot": _stop_slot("start_s"), "size_class": F.floor(F.log2(spans.length())), "hour": hour}
+    )
+    gaps = gaps.join(_habits(gaps), ["machine_id", "size_class", "hour"])
     for place in ("site", "room"):
         stops = mass_stops(sessions, f"{place}_id").withColumnRenamed("stopped", f"{place}_stops")
         gaps = gaps.join(stops.drop("running"), [f"{place}_id", "slot"], "left")
-    gaps = gaps.join(_habits(sessions), ["machine_id", "size_class"])
 
     unreported = spans.length() - F.col("reported_seconds")
     habitual = F.col("recurs") & (spans.length() >= MIN_HABIT_SECONDS)
     partly_reported = (F.col("reported_seconds") > 0) & (unreported >= MIN_UNREPORTED_SECONDS)
     cause = (
         F.when(partly_reported, "lost_record")
-        .when(F.col("planned_start"), "maintenance")
+        .when(F.col("planned_start") & ~(habitual & F.col("recurs_at_hour")), "maintenance")
         .when(F.col("site_stops").isNotNull(), "power_fault")
         .when(habitual, "habit")
         .when(F.col("room_stops").isNotNull(), "power_fault")
@@ -123,43 +129,67 @@ def outage_causes(feed: DataFrame, machines: DataFrame, maintenance: DataFrame)
 def maintenance_outcomes(
     feed: DataFrame, machines: DataFrame, maintenance: DataFrame, kind: str = "server"
 ) -> DataFrame:
-    """Whether each planned window was carried out and kept, judged by the room's ``kind``.
+    """For every planned window, whether the room's ``kind`` went down and was back in time.
+
+    A window is widened by ten minutes on both sides. ``up_before`` counts the machines that were
+    up at that earlier start, and ``stopped`` those with a session that ends from then until the
+    planned end. Of these, ``late`` ones were not back from their last such stop by the later end.
+    The first ``outcome`` that fits applies:
 
-    ``up_before``, ``up_midway`` and ``up_after`` count the machines up shortly before the window,
-    in its middle and shortly after it. The ``outcome`` is ``idle`` if none was up before,
-    ``not_done`` if over half as many were up midway, ``overran`` if under half as many were up
-    after, and else ``on_time``. Windows are never paired with sessions: their three moments are
-    put on the room's time line as weightless spans and read off the sweep.
+    * ``no_room``, ``bad_times``: the window cannot be judged, and its counts are null.
+    * ``idle``: no machine was up or stopped. ``not_done``: none stopped.
+    * ``overran``: a machine was late.
+    * ``partly_done``: fewer stopped than had been up. Otherwise it is ``on_time``.
     """
-    windows = maintenance.select("window_id", "room_id", "start_s", "end_s").where(
-        F.col("room_id").isNotNull() & has_plausible_times() & (F.col("start_s") < F.col("end_s"))
+    flaw = (
+        F.when(F.col("room_id").isNull(), "no_room")
+        .when(~has_plausible_times() | (F.col("start_s") >= F.col("end_s")), "bad_times")
+        .alias("flaw")
     )
-    moments = {
-        "up_before": F.col("start_s") - MAINTENANCE_MARGIN,
-        "up_midway": F.col("start_s") + quotient(spans.length(), 2),
-        "up_after": F.col("end_s") + MAINTENANCE_MARGIN,
-    }
-    probes = windows.select(
-        "window_id", "room_id", F.posexplode(F.array(*moments.values())).alias("moment", "start_s")
+    windows = maintenance.where(flaw.isNull()).select(
+        "window_id", "room_id", (F.col("start_s") - MAINTENANCE_MARGIN).alias("start_s"), "end_s"
     )
     watched = rows_of_machines(up_spans(feed), machines.where(F.col("kind") == kind))
-    uptime = placed_in(spans.coverage(watched, "machine_id"), machines, "room_id")
-    time_line = stack(
-        uptime.withColumn("level", F.lit(1)),
-        probes.withColumns({"end_s": F.col("start_s") + 1, "level": F.lit(0)}),
+    sessions = materialize(placed_in(spans.merge(watched, "machine_id"), machines, "room_id"))
+    figures = (
+        _up_at_start(windows, sessions)
+        .join(_stops_within(windows, sessions), "window_id", "left")
+        .fillna(0)
     )
     outcome = (
-        F.when(F.col("up_before") == 0, "idle")
-        .when(F.col("up_midway") * 2 > F.col("up_before"), "not_done")
-        .when(F.col("up_after") * 2 < F.col("up_before"), "overran")
+        F.when(F.col("up_before") + F.col("stopped") == 0, "idle")
+        .when(F.col("stopped") == 0, "not_done")
+        .when(F.col("late") > 0, "overran")
+        .when(F.col("stopped") < F.col("up_before"), "partly_done")
         .otherwise("on_time")
     )
-    levels = (sum_if(F.col("moment") == n, "level").alias(name) for n, name in enumerate(moments))
     return (
-        probes.join(spans.sweep(time_line, ["room_id"], ["level"]), ["room_id", "start_s"])
-        .groupBy("window_id", "room_id")
-        .agg(*levels)
-        .withColumn("outcome", outcome)
+        maintenance.select("window_id", "room_id", flaw)
+        .join(figures, "window_id", "left")
+        .withColumn("outcome", F.coalesce("flaw", outcome))
+        .drop("flaw")
+    )
+
+
+def _up_at_start(windows: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each start is put on its room's time line as a weightless span and read off the sweep."""
+    time_line = stack(
+        sessions.withColumn("up_before", F.lit(1)),
+        windows.withColumns({"end_s": F.col("start_s") + 1, "up_before": F.lit(0)}),
+    )
+    levels = spans.sweep(time_line, ["room_id"], ["up_before"])
+    return windows.join(levels, ["room_id", "start_s"]).select("window_id", "up_before")
+
+
+def _stops_within(windows: DataFrame, sessions: DataFrame) -> DataFrame:
+    last_second = (F.col("end_s") - 1).alias("at")
+    stops = sessions.select("room_id", "machine_id", last_second, "next_start_s")
+    back = F.col("next_start_s")
+    late = back.isNull() | (back > F.col("end_s") + MAINTENANCE_MARGIN)
+    return (
+        spans.join_moments(windows, stops, "room_id")
+        .groupBy("window_id")
+        .agg(F.count_distinct("machine_id").alias("stopped"), F.count_if(late).alias("late"))
     )
 
 
@@ -168,10 +198,6 @@ def _stop_slot(session_end: str) -> Column:
     return quotient(F.col(session_end) - 1, SLOT)
 
 
-def _size_class() -> Column:
-    return F.floor(F.log2(spans.length()))
-
-
 def _with_planned_start(gaps: DataFrame, planned: DataFrame) -> DataFrame:
     opening_end = F.least("end_s", F.col("start_s") + MAINTENANCE_MARGIN)
     openings = gaps.withColumns({"gap_end": F.col("end_s"), "end_s": opening_end})
@@ -182,21 +208,32 @@ def _with_planned_start(gaps: DataFrame, planned: DataFrame) -> DataFrame:
     )
 
 
-def _habits(sessions: DataFrame) -> DataFrame:
-    """Per machine and doubling of outage length: how many are about that long, and if regularly."""
+def _habits(gaps: DataFrame) -> DataFrame:
+    """Per machine, doubling of outage length and hour of the day: whether such outages recur.
+
+    Neighbouring lengths and hours count as the same, and outages in planned work do not count.
+    """
     machine = Window.partitionBy("machine_id")
-    similar = F.sum("outages").over(machine.orderBy("size_class").rangeBetween(-1, 1))
-    observed = F.sum("cycle_seconds").over(machine)
-    recurs = (similar >= MIN_HABIT_REPEATS) & (similar * MAX_HABIT_SPACING >= observed)
-    cycles = sessions.withColumn("cycle_seconds", F.col("next_start_s") - F.col("start_s"))
+    about_as_long = machine.orderBy("size_class").rangeBetween(-1, 1)
+    apart = F.abs(F.col("hour") - F.col("other.hour"))
+    near = F.least(apart, HOURS_PER_DAY - apart) <= 1
+
+    def regular(outages: Column) -> Column:
+        return (outages >= MIN_HABIT_REPEATS) & (outages * MAX_HABIT_SPACING >= F.max("observed"))
+
     return (
-        spans.gaps(cycles, "machine_id", "cycle_seconds")
-        .groupBy("machine_id", _size_class().alias("size_class"))
-        .agg(F.count("*").alias("outages"), F.sum("cycle_seconds").alias("cycle_seconds"))
-        .select(
-            "machine_id",
-            "size_class",
-            similar.alias("similar_outages"),
-            recurs.alias("recurs"),
+        gaps.groupBy("machine_id", "size_class", "hour")
+        .agg(
+            F.count_if(~F.col("planned_start")).alias("outages"),
+            F.sum("cycle_seconds").alias("cycle_seconds"),
+        )
+        .withColumn("observed", F.sum("cycle_seconds").over(machine))
+        .withColumn("others", F.collect_list(F.struct("hour", "outages")).over(about_as_long))
+        .withColumn("other", F.explode("others"))
+        .groupBy("machine_id", "size_class", "hour")
+        .agg(
+            F.sum("other.outages").alias("similar_outages"),
+            regular(F.sum("other.outages")).alias("recurs"),
+            regular(F.sum(F.when(near, F.col("other.outages")))).alias("recurs_at_hour"),
         )
     )

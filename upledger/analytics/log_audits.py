@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from upledger.functions.clock import day_of
+from upledger.functions.daysets import count_days, day_bit, day_block
 from upledger.functions.numbers import parse_integer, quotient, sum_if
 from upledger.operators import parsing, profiles
 from upledger.operators.feed import counted_intervals
@@ -117,24 +118,29 @@ def name_variants(lines: DataFrame) -> DataFrame:
     zeros. ``main_days`` is what the report sees for the most frequent spelling and
     ``merged_days`` what it would see for all of them.
     """
-    intervals = parsing.good_named_intervals(lines)
+    day, day_bits = day_of("start_s"), F.bit_or("day_bits").alias("day_bits")
     blocks = materialize(
-        profiles.block_profiles(intervals, "machine").withColumn("folded_name", _folded("machine"))
+        parsing.good_named_intervals(lines)
+        .groupBy("machine", day_block(day).alias("block"))
+        .agg(F.count("*").alias("lines"), F.bit_or(day_bit(day)).alias("day_bits"))
+        .withColumn("folded_name", _folded("machine"))
     )
-    by_frequency = F.struct(-F.col("intervals"), "machine", "active_days")
+    by_frequency = F.struct(-F.col("lines"), "machine", "days")
     names = (
-        profiles.finish_profiles(blocks, "folded_name", "machine")
+        blocks.groupBy("folded_name", "machine")
+        .agg(F.sum("lines").alias("lines"), count_days("day_bits").alias("days"))
         .groupBy("folded_name")
         .agg(F.count("*").alias("spellings"), F.min(by_frequency).alias("main"))
         .where(F.col("spellings") > 1)
     )
-    merged = profiles.finish_profiles(profiles.pool_blocks(blocks, "folded_name"), "folded_name")
+    pooled = blocks.groupBy("folded_name", "block").agg(day_bits)
+    merged = pooled.groupBy("folded_name").agg(count_days("day_bits").alias("merged_days"))
     return names.join(merged, "folded_name").select(
         "folded_name",
         "spellings",
         F.col("main.machine").alias("main_spelling"),
-        F.col("main.active_days").alias("main_days"),
-        F.col("active_days").alias("merged_days"),
+        F.col("main.days").alias("main_days"),
+        "merged_days",
     )
 
 

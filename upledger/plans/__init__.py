@@ -1,7 +1,8 @@
 """Named queries: functions of ``(spark, data_dir)`` that run a job or report on a data folder.
 
 Those that store tables or models also take a ``work_dir``. If it is given, what they store outlives
-the application, and a later run resumes a load or reuses a model. If not, scratch space is used.
+the application. A later run then resumes a load, reuses a model, or writes its tables beside the
+earlier ones in a new ``run-N`` folder. If not, scratch space is used.
 
 Where a result can be stated exactly, the constant ``<NAME>_SQL`` after the function states it for
 DuckDB, and the tests compare the two.

@@ -169,10 +169,11 @@ SELECT machine_id,
             WHEN start_s < 1e9 THEN 'reset'
             WHEN end_s >= 1e9 AND greatest(start_s, end_s) < 4e9
                  AND end_s > floor(epoch(received_at)) + 60 THEN 'ahead' END AS fault,
-       count(*) AS records, sum(if(event_type = '1', trunc(end_s - start_s), 0))::BIGINT AS seconds,
+       count(DISTINCT rec) AS records,
+       sum(if(event_type = '1', trunc(end_s - start_s), 0))::BIGINT AS seconds,
        timezone('UTC', min(received_at))::DATE AS first_seen_on,
        timezone('UTC', max(received_at))::DATE AS last_seen_on
-FROM (SELECT DISTINCT * FROM machine_intervals)
+FROM machine_intervals
 WHERE machine_id IS NOT NULL AND {READABLE_TIMES} AND fault IS NOT NULL
 GROUP BY machine_id, fault"""
 

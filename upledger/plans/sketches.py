@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from upledger.analytics import estimates
-from upledger.sources.scratch import work_folder, write_table
+from upledger.sources.scratch import run_folder, write_table
 from upledger.sources.tables import Tables
 
 SAMPLE_SEED = 1
@@ -14,7 +14,7 @@ def approx_active_machines(
 ) -> DataFrame:
     """Daily, weekly and monthly active machines, estimated from stored daily sketches alone."""
     sketches = estimates.daily_sketches(Tables(spark, data_dir).feed)
-    stored = write_table(sketches, f"{work_folder(spark, work_dir)}/daily_sketches")
+    stored = write_table(sketches, f"{run_folder(spark, work_dir)}/daily_sketches")
     return estimates.active_machines(stored)
 
 
@@ -39,7 +39,7 @@ GROUP BY month_start, machine_id QUALIFY estimated_rows * 500 >= month_rows"""
 
 def machine_sample(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """A repeatable tenth of each kind's machines, whose whole histories are written as a table."""
-    tables, folder = Tables(spark, data_dir), work_folder(spark, work_dir)
+    tables, folder = Tables(spark, data_dir), run_folder(spark, work_dir)
     drawn = estimates.sample_machines(tables.feed, tables.machines, SAMPLE_SEED)
     sample = write_table(drawn, f"{folder}/machines")
     write_table(estimates.histories_of(sample, tables.feed), f"{folder}/machine_intervals")

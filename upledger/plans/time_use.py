@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from upledger.analytics import anomalies, capacity, incidents, reliability, uptime
 from upledger.plans.sql_terms import MACHINE_DAYS, PLANNED_WORK, SESSIONS, merged
-from upledger.sources.scratch import work_folder, write_table
+from upledger.sources.scratch import run_folder, write_table
 from upledger.sources.tables import Tables
 
 
 def up_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Repeated and overlapping up intervals, written as a table of continuous sessions."""
     sessions = uptime.up_sessions(Tables(spark, data_dir).feed)
-    return write_table(sessions, f"{work_folder(spark, work_dir)}/up_sessions")
+    return write_table(sessions, f"{run_folder(spark, work_dir)}/up_sessions")
 
 
 UP_SESSIONS_SQL = f"""WITH {SESSIONS}
@@ -231,16 +231,20 @@ def maintenance_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MAINTENANCE_OUTCOMES_SQL = f"""WITH {SESSIONS},
 servers AS (FROM sessions JOIN machines USING (machine_id) WHERE kind = 'server'),
-windows AS (
-    FROM maintenance_windows
-    WHERE room_id IS NOT NULL AND 1e9 <= start_s AND start_s < end_s AND end_s < 4e9
+figures AS (
+    SELECT window_id, count(*) FILTER (start_s - 600 BETWEEN s AND e - 1) AS up_before,
+           count(DISTINCT machine_id) FILTER (stops) AS stopped,
+           count(DISTINCT machine_id) FILTER (stops AND (next_s <= end_s + 600) IS NOT TRUE) AS late
+    FROM (SELECT *, e BETWEEN start_s - 599 AND end_s AS stops
+          FROM maintenance_windows LEFT JOIN servers USING (room_id)
+          WHERE room_id IS NOT NULL AND 1e9 <= start_s AND start_s < end_s AND end_s < 4e9)
+    GROUP BY window_id
 )
-SELECT window_id, room_id, count(*) FILTER (start_s - 600 BETWEEN s AND e - 1) AS up_before,
-       count(*) FILTER ((start_s + end_s) // 2 BETWEEN s AND e - 1) AS up_midway,
-       count(*) FILTER (end_s + 600 BETWEEN s AND e - 1) AS up_after,
-       CASE WHEN up_before = 0 THEN 'idle' WHEN up_midway * 2 > up_before THEN 'not_done'
-            WHEN up_after * 2 < up_before THEN 'overran' ELSE 'on_time' END AS outcome
-FROM windows LEFT JOIN servers USING (room_id) GROUP BY window_id, room_id"""
+SELECT window_id, room_id, up_before, stopped, late,
+       CASE WHEN room_id IS NULL THEN 'no_room' WHEN stopped IS NULL THEN 'bad_times'
+            WHEN stopped = 0 THEN if(up_before = 0, 'idle', 'not_done') WHEN late > 0 THEN 'overran'
+            WHEN stopped < up_before THEN 'partly_done' ELSE 'on_time' END AS outcome
+FROM maintenance_windows LEFT JOIN figures USING (window_id)"""
 
 
 def unusual_machine_days(spark: SparkSession, data_dir: str) -> DataFrame:

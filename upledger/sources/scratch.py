@@ -4,6 +4,7 @@ They outlive lost executors, and are removed when the application ends.
 """
 
 import tempfile
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,13 @@ def work_folder(spark: SparkSession, work_dir: str | None) -> str:
     return work_dir or scratch_folder(spark, "work")
 
 
+def run_folder(spark: SparkSession, work_dir: str | None) -> str:
+    """Within the ``work_folder``, the next of ``run-1``, ``run-2`` and so on, for new tables."""
+    root = Folder(spark, work_folder(spark, work_dir))
+    taken = set(root.names())
+    return (root / next(name for n in count(1) if (name := f"run-{n}") not in taken)).path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a written table.
 

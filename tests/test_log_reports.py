@@ -244,3 +244,16 @@ def test_sorted_exports_of_a_trace(spark, small_dir, query, sql, key):
     rows = query(spark, small_dir).collect()
     assert sorted(row.machine for row in rows) == sorted(row[0] for row in sql_rows(small_dir, sql))
     assert_sorted_shards(rows, key)
+
+
+def test_a_name_that_begins_like_a_byte_order_mark_is_read_back_whole(spark, tmp_path):
+    name = "\ufeffbox"
+    lines = [f"r {name} 1 {day * 86400} {day * 86400 + 3600}" for day in range(300)]
+    data_dir = fleets.write_tables(tmp_path, named_trace_lines=fleets.archived({"a.log": lines}))
+    for query in (
+        log_jobs.interval_export_by_name,
+        log_jobs.availability_report,
+        log_jobs.report_lines,
+        log_steps.kv_text_sink,
+    ):
+        assert {row[0] for row in query(spark, data_dir).collect()} == {name}

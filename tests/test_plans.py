@@ -1,14 +1,20 @@
 """The shape of the plans: what is read, what is shuffled, and how hot keys are spread."""
 
+import re
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, rows_of
 from upledger.operators import frames
 from upledger.plans.catalog import QUERIES, sql_of
 from upledger.sources import scratch
+from upledger.sources.store import Store
+from upledger.streaming import totals
+from upledger.streaming.runner import catch_up, log_stream
 
 
 def executed_plan(frame) -> str:
@@ -28,6 +34,7 @@ def executed_plan(frame) -> str:
         ("daily_uptime", 3),
         ("time_accounting", 3),
         ("machine_reliability", 4),
+        ("feed_quality", 4),
         ("shared_id_check", 5),
     ],
 )
@@ -46,6 +53,66 @@ def test_each_line_is_split_once_and_each_time_parsed_once(spark, small_dir, nam
     assert "ReadSchema: struct<line:string>" in plan
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of everything that is written during a test."""
+    plans = []
+
+    def recording(write):
+        def record(writer, *arguments):
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+            return write(writer, *arguments)
+
+        return record
+
+    for name in ("parquet", "text"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return plans
+
+
+def test_an_export_with_a_quarantine_parses_the_log_once(spark, odd_dir, written_plans):
+    QUERIES["interval_export_by_id"](spark, odd_dir)
+    assert "".join(written_plans).count("split(rtrim") == 1
+
+
+def test_every_load_of_a_log_parses_it_once(spark, odd_dir, tmp_path, written_plans):
+    for _ in range(2):
+        QUERIES["trace_ingest"](spark, odd_dir, str(tmp_path))
+    assert "".join(written_plans).count("split(rtrim") == 2
+
+
+def test_the_totals_stream_reads_each_micro_batch_once(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "made-up.log").write_text("r 1 1 0 5\nr x 1 0 5\n")
+    store = Store(spark, str(tmp_path / "store"))
+    query = totals.start(log_stream(spark, str(tmp_path / "inbox")), store)
+    catch_up(query)
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 2
+
+
+@pytest.mark.parametrize("name", ["machine_reliability", "task_completion_odds", "outages"])
+def test_the_slabs_of_sessions_are_sorted_once(spark, small_dir, name):
+    plan = executed_plan(QUERIES[name](spark, small_dir))
+    assert len(re.findall(r"Window \[nth_value\(start_s.*?definition\(machine_id", plan)) == 1
+
+
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    passes = scratch.Passes()
+    first = passes.advance(spark.range(3))
+    files = [Path(urlparse(file).path) for file in first.inputFiles()]
+    assert passes.advance(first.where("id > 0")).count() == 2
+    assert files and not any(file.exists() for file in files)
+
+
+@pytest.mark.parametrize(
+    "name", ["up_sessions", "approx_active_machines", "machine_sample", "schedule_clusters"]
+)
+def test_a_second_run_writes_its_tables_beside_the_first(spark, odd_dir, tmp_path, name):
+    first, second = (QUERIES[name](spark, odd_dir, str(tmp_path)) for _ in range(2))
+    assert first.count() == second.count() > 0
+    assert sorted(folder.name for folder in tmp_path.iterdir()) == ["run-1", "run-2"]
+
+
 def test_feed_filters_and_columns_reach_the_scan(spark, small_dir, settings):
     settings("spark.sql.maxMetadataStringLength", "1000")
     plan = executed_plan(QUERIES["daily_uptime"](spark, small_dir))

@@ -15,14 +15,14 @@ from upledger.functions import wording
 from upledger.operators import parsing, profiles
 from upledger.operators.profiles import STANDARD, Thresholds
 from upledger.operators.quarantine import (
-    QUARANTINE_COLUMNS,
+    QUARANTINE_SCHEMA,
     SET_ASIDE,
     quarantined,
     sound_groups,
     tag_fatal,
 )
 from upledger.sources import text
-from upledger.sources.folders import all_or_nothing
+from upledger.sources.folders import Folder, all_or_nothing
 from upledger.sources.scratch import materialize
 
 
@@ -97,7 +97,7 @@ def write_intervals(records: DataFrame, path: str) -> None:
 
 def read_totals(spark: SparkSession, path: str) -> DataFrame:
     """Written totals as ``machine`` and ``total_seconds``."""
-    return text.read_pairs(spark, path).select(
+    return text.split_pairs(text.text_scan(spark, path)).select(
         F.col("key").cast("bigint").alias("machine"),
         F.col("value").cast("bigint").alias("total_seconds"),
     )
@@ -105,12 +105,13 @@ def read_totals(spark: SparkSession, path: str) -> DataFrame:
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """A written report as the typed rows that it was made from."""
-    return text.read_pairs(spark, path).select(*wording.report_fields("value"))
+    return text.split_pairs(text.text_scan(spark, path)).select(*wording.report_fields("value"))
 
 
 def read_intervals(spark: SparkSession, path: str, machine_type: str = "string") -> DataFrame:
     """A written export as ``machine`` and ``times``."""
-    return text.read_pairs(spark, path).select(
+    scan = text.written_lines if machine_type == "string" else text.text_scan
+    return text.split_pairs(scan(spark, path)).select(
         F.col("key").cast(machine_type).alias("machine"), F.col("value").alias("times")
     )
 
@@ -148,8 +149,21 @@ def _summarize(
 
 
 def _export(records: DataFrame, path: str, quarantine_path: str | None) -> None:
+    """One pass writes both kinds of line side by side, the fatal ones at first as JSON.
+
+    ``path`` is a pending output, so what is left beside it is removed when the job ends.
+    """
     if quarantine_path is None:
         write_intervals(parsing.fail_on_fatal(records), path)
         return
-    write_intervals(parsing.without_fatal(records), path)
-    parsing.only_fatal(records).select(*QUARANTINE_COLUMNS).write.parquet(quarantine_path)
+    spark, is_fatal = records.sparkSession, F.col("fatal").isNotNull()
+    set_aside = F.to_json(F.struct("file_name", F.col("fatal").alias("reason"), "line"))
+    line = F.when(is_fatal, set_aside).otherwise(text.pair("machine", wording.interval_text()))
+    both = Folder(spark, f"{path}-both")
+    records.select(line, is_fatal.alias("fatal")).write.partitionBy("fatal").text(both.path)
+    sound, fatal = both / "fatal=false", both / "fatal=true"
+    for folder in (sound, fatal):
+        folder.create()
+    sound.move_to(Folder(spark, path))
+    Folder(spark, path).publish("_SUCCESS", "")
+    spark.read.schema(QUARANTINE_SCHEMA).json(fatal.path).write.parquet(quarantine_path)

@@ -250,7 +250,7 @@ def sharded_export(spark: SparkSession, data_dir: str) -> DataFrame:
     output = _new_output(spark)
     laid_out = text.sharded(uptime_sum_by_id(spark, data_dir), "machine", SHARDS)
     text.write_pairs(laid_out, "machine", "total_seconds", output)
-    pairs = text.split_pairs(text.text_scan(spark, output))
+    pairs = text.split_pairs(text.written_lines(spark, output))
     return pairs.groupBy(F.col("key").cast("bigint").alias("machine")).agg(
         F.sum(F.col("value").cast("bigint")).alias("total_seconds"),
         F.count_distinct("file_name").alias("files"),

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from upledger.functions.numbers import as_column
 from upledger.operators.ranking import with_running_total
+from upledger.sources.scratch import materialize
 
 SEPARATOR = "\t"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def text_scan(spark: SparkSession, path: str) -> DataFrame:
@@ -31,7 +33,7 @@ def archive_lines(spark: SparkSession, path: str) -> DataFrame:
     The name is the file's full path. Offsets are those of the uncompressed file with LF line ends.
     """
     size = F.octet_length("line") + 1
-    return _lines_in_order(spark, path, size).select(
+    return _in_file_order(_placed_lines(spark, path), size).select(
         F.col("path").alias("file_name"),
         (F.col("running_total") - size).alias("byte_offset"),
         "line",
@@ -53,10 +55,14 @@ def sorted_shards(rows: DataFrame, key: str, shards: int) -> DataFrame:
     return sharded(rows, key, shards).sortWithinPartitions(key)
 
 
+def pair(key: str, value: Column | str) -> Column:
+    """The line ``key<TAB>value``, without quoting."""
+    return F.concat_ws(SEPARATOR, F.col(key).cast("string"), as_column(value).cast("string"))
+
+
 def write_pairs(rows: DataFrame, key: str, value: Column | str, path: str) -> None:
-    """Write ``key<TAB>value`` lines without header or quoting. An existing path is refused."""
-    line = F.concat_ws(SEPARATOR, F.col(key).cast("string"), as_column(value).cast("string"))
-    rows.select(line).write.text(path)
+    """Write one ``pair`` per row and no header. An existing path is refused."""
+    rows.select(pair(key, value)).write.text(path)
 
 
 def split_pairs(lines: DataFrame) -> DataFrame:
@@ -67,28 +73,50 @@ def split_pairs(lines: DataFrame) -> DataFrame:
 
 def read_pairs(spark: SparkSession, path: str) -> DataFrame:
     """The ``key`` and ``value`` of every line that ``write_pairs`` wrote."""
-    return split_pairs(text_scan(spark, path)).select("key", "value")
+    return split_pairs(written_lines(spark, path)).select("key", "value")
 
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
     """Every written ``line`` with its ``shard`` and its ``line_no`` in that file, from 1."""
-    return _lines_in_order(spark, path, F.lit(1)).select(
+    return _in_file_order(written_lines(spark, path), F.lit(1)).select(
         "line",
         F.regexp_extract("file_name", r"^part-(\d+)", 1).cast("int").alias("shard"),
         F.col("running_total").alias("line_no"),
     )
 
 
-def _lines_in_order(spark: SparkSession, path: str, weight: Column) -> DataFrame:
-    """Lines with the ``running_total`` of a weight from the start of their file.
+def written_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``text_scan`` for files that this module wrote, whose first line may begin with U+FEFF.
 
-    A large file is read in several splits. Totals are taken within a split and shifted by those
-    of the splits before it, so no task needs a whole file.
+    The text reader drops that character as a byte-order mark. It is put back where a file is
+    longer than the lines that were read from it.
     """
-    lines = visible_lines(
+    lines = _placed_lines(spark, path)
+    unread = F.max("file_size") - F.sum(F.octet_length("line") + 1)
+    shortened = materialize(
+        lines.groupBy("path")
+        .agg(F.min(F.struct("split", "read_order")).alias("first"), unread.alias("unread"))
+        .where(F.col("unread") == len(BYTE_ORDER_MARK.encode()))
+        .select("first.read_order", F.lit(BYTE_ORDER_MARK).alias("mark"))
+    )
+    marked = lines.join(shortened, "read_order", "left")
+    return marked.withColumn("line", F.concat_ws("", "mark", "line")).drop("mark")
+
+
+def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    return visible_lines(
         spark.read.text(path),
         F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_size"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("read_order"),
     )
+
+
+def _in_file_order(lines: DataFrame, weight: Column) -> DataFrame:
+    """Lines with the ``running_total`` of a weight from the start of their file.
+
+    A large file is read in several splits. Totals are taken within a split and shifted by those
+    of the splits before it, so no task needs a whole file.
+    """
     return with_running_total(lines, ["path"], F.col("split"), ["read_order"], weight)

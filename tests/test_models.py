@@ -14,6 +14,7 @@ from upledger.models import (
     departure,
     distributions,
     early_qualification,
+    linear,
     next_day,
     schedules,
     session_length,
@@ -283,3 +284,24 @@ def test_forecast_knows_nothing_of_the_future(tables):
 
     past = known_at(tables.feed, LAST_FOUR_WEEKS * DAY)
     assert_same_predictions(forecast(tables.feed), forecast(past))
+
+
+def test_forecast_is_tuned_on_the_past_alone(spark):
+    def tuned(up_seconds: str):
+        history = spark.range(400).selectExpr("1 site_id", "id day_no", f"{up_seconds} up_seconds")
+        return capacity_forecast.tune(history, from_day=350, weeks=4)
+
+    noise = "pmod(hash(id), 9000)"
+    assert tuned(f"if(id < 350, id, {noise})") == tuned("id") != tuned(noise)
+    assert tuned(noise) == (0.9, 0.0) and tuned("id")[1] == 1.0
+
+
+@pytest.mark.parametrize(
+    "module, query",
+    [(linear, predictions.departure_risk), (schedules, predictions.schedule_clusters)],
+    ids=["regression", "clusters"],
+)
+def test_a_fit_that_runs_out_of_steps_is_not_returned(spark, small_dir, monkeypatch, module, query):
+    monkeypatch.setattr(module, "MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        query(spark, small_dir)

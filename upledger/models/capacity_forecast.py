@@ -1,5 +1,7 @@
 """Forecasting each site's daily machine time by seasonal exponential smoothing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,10 @@ from upledger.operators import timeline
 from upledger.operators.feed import placed_in
 from upledger.sources.scratch import materialize
 
+DECAYS = (0.1, 0.3, 0.5, 0.7, 0.9)
+PULLS = (0.0, 0.25, 0.5, 0.75, 1.0)
+BACKTEST_WEEKS = 26
+
 
 def site_days(feed: DataFrame, machines: DataFrame) -> DataFrame:
     """The ``up_seconds`` of each site's machines on every day with any."""
@@ -15,33 +21,58 @@ def site_days(feed: DataFrame, machines: DataFrame) -> DataFrame:
     return days.groupBy("site_id", "day_no").agg(F.sum("up_seconds").alias("up_seconds"))
 
 
-def forecast(
-    history: DataFrame, from_day: int, weeks: int = 4, decay: float = 0.6, pull: float = 0.5
-) -> DataFrame:
+def forecast(history: DataFrame, from_day: int, weeks: int = 4) -> DataFrame:
     """``forecast_seconds`` beside the true ``up_seconds`` for whole weeks from ``from_day``.
 
     A weekday's forecast is the mean of that weekday in the past, each week counting ``decay``
     times the one after it. The site's level is then moved by the share ``pull`` toward that of
-    the latest week, because machines that have just joined or left tend to stay so.
+    the latest week, because machines that have just joined or left tend to stay so. Both numbers
+    are chosen by ``tune``, which like the forecast sees no uptime from ``from_day`` on.
     """
     history = materialize(history)
-    weeks_ago = quotient(from_day - 1 - F.col("day_no"), 7)
-    weekday = F.pmod(F.col("day_no") - from_day, F.lit(7))
-    weighted = F.col("up_seconds") * F.pow(F.lit(decay), weeks_ago)
-    total_weight = (1 - F.pow(F.lit(decay), F.max(weeks_ago) + 1)) / (1 - decay)
-    shift = pull * (sum_if(weeks_ago == 0, "up_seconds") - F.sum(weighted) / total_weight) / 7
-    week = F.array(*(sum_if(weekday == day, weighted) / total_weight + shift for day in range(7)))
-    days_ahead = F.sequence(F.lit(from_day).cast("bigint"), F.lit(from_day + 7 * weeks - 1))
+    decay, pull = tune(history, from_day, weeks)
+    forecasts = _forecasts(history, [from_day], weeks, [decay], [pull])
+    return forecasts.select("site_id", "day_no", "up_seconds", "forecast_seconds")
+
+
+def tune(history: DataFrame, from_day: int, weeks: int) -> tuple[float, float]:
+    """The decay and pull with the least error in weekly backtests that end before ``from_day``."""
+    cutoffs = [from_day - 7 * (weeks + back) for back in range(BACKTEST_WEEKS)]
+    best = (
+        _forecasts(history, cutoffs, weeks, DECAYS, PULLS)
+        .groupBy("decay", "pull")
+        .agg(F.round(F.sum(F.abs(F.col("forecast_seconds") - F.col("up_seconds")))).alias("error"))
+        .orderBy("error", "decay", "pull")
+        .first()
+    )
+    return (best.decay, best.pull) if best else (DECAYS[len(DECAYS) // 2], PULLS[len(PULLS) // 2])
+
+
+def _forecasts(
+    history: DataFrame,
+    cutoffs: Sequence[int],
+    weeks: int,
+    decays: Sequence[float],
+    pulls: Sequence[float],
+) -> DataFrame:
+    """Each site's forecast from every cut-off day, under every decay and pull."""
+    cutoff, decay = F.col("cutoff").cast("bigint"), F.col("decay")
+    weeks_ago = quotient(cutoff - 1 - F.col("day_no"), 7)
+    weekday = F.pmod(F.col("day_no") - cutoff, F.lit(7))
+    weighted = F.col("up_seconds") * F.pow(decay, weeks_ago)
+    total_weight = (1 - F.pow(decay, F.max(weeks_ago) + 1)) / (1 - decay)
+    drift = (sum_if(weeks_ago == 0, "up_seconds") - F.sum(weighted) / total_weight) / 7
+    week = F.array(*(sum_if(weekday == day, weighted) / total_weight for day in range(7)))
+    expected = F.col("week")[weekday] + F.col("pull") * F.col("drift")
     return (
-        history.where(F.col("day_no") < from_day)
-        .groupBy("site_id")
-        .agg(week.alias("week"))
-        .withColumn("day_no", F.explode(days_ahead))
+        history.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
+        .where(F.col("day_no") < cutoff)
+        .withColumn("decay", F.explode(F.lit(list(decays))))
+        .groupBy("site_id", "cutoff", "decay")
+        .agg(week.alias("week"), drift.alias("drift"))
+        .withColumn("day_no", F.explode(F.sequence(cutoff, cutoff + 7 * weeks - 1)))
         .join(history, ["site_id", "day_no"], "left")
-        .select(
-            "site_id",
-            "day_no",
-            F.coalesce("up_seconds", F.lit(0)).alias("up_seconds"),
-            F.greatest(F.col("week")[weekday], F.lit(0.0)).alias("forecast_seconds"),
-        )
+        .fillna(0, ["up_seconds"])
+        .withColumn("pull", F.explode(F.lit(list(pulls))))
+        .withColumn("forecast_seconds", F.greatest(expected, F.lit(0.0)))
     )

@@ -26,7 +26,8 @@ MIXTURE_BINS_PER_UNIT = 1024
 MIXTURE_MIN_LENGTHS = 10
 MIXTURE_MIN_STDDEV = 0.01
 MIXTURE_TOLERANCE = 1e-7
-MIXTURE_MAX_STEPS = 5000
+# Along a ridge the parameters drift on while the likelihood per outage gains less than this.
+MIXTURE_MIN_GAIN = 1e-12
 
 
 def weibull_fit(feed: DataFrame, machines: DataFrame) -> DataFrame:
@@ -128,11 +129,14 @@ def _solve_mixture(bins: pd.DataFrame) -> pd.DataFrame:
 
 
 def _expectation_maximisation(bins: pd.DataFrame, start: np.ndarray) -> tuple[float, np.ndarray]:
-    """From the first component's share of each bin to the log-likelihood and the parameters."""
+    """From the first component's share of each bin to the log-likelihood and the parameters.
+
+    Every step but the last gains a least amount of a bounded likelihood, so no step limit is needed.
+    """
     n, log_sum, square_sum = (bins[name].to_numpy(float) for name in ("n", "log_sum", "square_sum"))
     shares = np.stack([start, 1 - start])
-    parameters = np.zeros((2, 3))
-    for _ in range(MIXTURE_MAX_STEPS):
+    parameters, likelihood = np.zeros((2, 3)), -math.inf
+    while True:
         sizes = (shares * n).sum(axis=1, keepdims=True)
         means = (shares * log_sum).sum(axis=1, keepdims=True) / sizes
         variances = (shares * square_sum).sum(axis=1, keepdims=True) / sizes - means**2
@@ -142,6 +146,7 @@ def _expectation_maximisation(bins: pd.DataFrame, start: np.ndarray) -> tuple[fl
         log_density = np.logaddexp(*log_joint)
         shares = np.exp(log_joint - log_density)
         previous, parameters = parameters, np.hstack([weights, means, stddevs])
-        if np.abs(parameters - previous).max() < MIXTURE_TOLERANCE:
-            break
-    return float((n * log_density).sum()), parameters
+        before, likelihood = likelihood, float(n @ log_density)
+        settled = np.abs(parameters - previous).max() < MIXTURE_TOLERANCE
+        if settled or not likelihood - before >= MIXTURE_MIN_GAIN * n.sum():
+            return likelihood, parameters

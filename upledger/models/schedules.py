@@ -10,6 +10,8 @@ from upledger.functions.clock import HOURS_PER_WEEK
 from upledger.operators import timeline
 from upledger.sources.scratch import materialize, write_table
 
+MAX_STEPS = 1000
+
 
 def weekly_patterns(feed: DataFrame, machines: DataFrame, sites: DataFrame) -> DataFrame:
     """Each machine's uptime in the week's 168 local hours, relative to its ``peak_hour``."""
@@ -54,5 +56,8 @@ def _assign(points: DataFrame, clusters: int, seed: int) -> DataFrame:
     shape = F.xxhash64("pattern")
     if not points.agg(F.min(shape) < F.max(shape)).first()[0]:
         return points.withColumn("cluster", F.lit(0))
-    k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster")
-    return k_means.fit(points).transform(points)
+    k_means = KMeans(k=clusters, seed=seed, maxIter=MAX_STEPS, tol=1e-3, predictionCol="cluster")
+    model = k_means.fit(points)
+    if model.summary.numIter >= MAX_STEPS:
+        raise RuntimeError(f"the clusters did not converge in {MAX_STEPS} steps")
+    return model.transform(points)

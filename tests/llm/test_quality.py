@@ -54,8 +54,17 @@ def test_accuracies_are_recovered_from_votes_alone():
     patterns = Counter(votes(GOOD if rng.random() < 0.7 else BAD) for _ in range(60_000))
     model = label_model.fit(patterns, len(truth))
     assert model.good_share == pytest.approx(0.7, abs=0.02)
-    for found, accuracy in zip(model.accuracies, truth):
-        assert (found.on_good, found.on_bad) == pytest.approx(accuracy, abs=0.03)
+    for found, (on_good, on_bad) in zip(model.accuracies, truth):
+        expected = (on_good, min(on_bad, label_model.MAX_ON_BAD))
+        assert (found.on_good, found.on_bad) == pytest.approx(expected, abs=0.03)
+
+
+@pytest.mark.parametrize("documents", [10**3, 10**10])
+def test_no_rule_gains_a_veto_in_a_large_corpus(documents):
+    patterns = {(GOOD,) * 4: 8 * documents, (BAD, BAD, BAD, GOOD): documents}
+    model = label_model.fit(patterns | {(GOOD, BAD, BAD, BAD): documents}, rules=4)
+    assert model.chance_good((GOOD, BAD, GOOD, GOOD)) > 0.5
+    assert model.chance_good((GOOD, BAD, BAD, ABSTAIN)) < 0.5
 
 
 def test_junk_goes_but_a_lone_objection_is_outvoted(spark):

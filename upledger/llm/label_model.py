@@ -16,6 +16,8 @@ GOOD, ABSTAIN, BAD = 1, 0, -1
 
 # The starting beliefs count as this many documents, which keeps a tiny corpus from overruling them.
 BELIEF_WEIGHT = 20
+# No rule is trusted further. Else, the larger the corpus, the nearer each vote would be to a veto.
+MAX_ON_GOOD, MAX_ON_BAD = 0.99, 0.9
 TOLERANCE = 1e-6
 
 Votes = tuple[int, ...]
@@ -77,7 +79,10 @@ def fit(patterns: Mapping[Votes, int], rules: int) -> LabelModel:
             return model
         bad = {votes: n - good[votes] for votes, n in patterns.items()}
         accuracies = (
-            Accuracy(_right(good, index, GOOD, rule.on_good), _right(bad, index, BAD, rule.on_bad))
+            Accuracy(
+                min(_right(good, index, GOOD, rule.on_good), MAX_ON_GOOD),
+                min(_right(bad, index, BAD, rule.on_bad), MAX_ON_BAD),
+            )
             for index, rule in enumerate(belief.accuracies)
         )
         share = _smoothed(sum(good.values()), sum(patterns.values()), belief.good_share)

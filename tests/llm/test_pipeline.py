@@ -49,7 +49,8 @@ def test_every_stage_takes_effect_and_clean_documents_arrive_whole(spark, tmp_pa
 def test_each_stage_accepts_raw_input(spark, tmp_path, rows):
     folder = corpora.data_folder(tmp_path, rows, [(101, 1), (102, 0), (0, 1), (None, None)])
     docs = queries.read_table(spark, folder, "documents")
-    *filters, pieces = (materialize(stage(spark, docs, folder)) for _, stage in corpus_pipeline.STAGES)
+    results = (stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES)
+    *filters, pieces = map(materialize, results)
     for kept in filters:
         assert kept.dtypes == docs.dtypes and kept.exceptAll(docs).isEmpty()
     assert pieces.where("piece = 0").count() == len(rows)

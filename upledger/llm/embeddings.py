@@ -81,7 +81,7 @@ def _with_digest(rows: DataFrame) -> DataFrame:
     """Add a 128-bit hash of each vector that can link, and null for the others."""
     finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     usable = finite & F.exists("vector", lambda value: value != 0)
-    digest = F.struct(F.xxhash64("vector").alias("high"), F.xxhash64(F.lit(1), "vector").alias("low"))
+    digest = F.struct(*(F.xxhash64(F.lit(seed), "vector") for seed in range(2)))
     return compute_once(rows, digest=F.when(usable, digest))
 
 

@@ -141,7 +141,8 @@ FORMATS = {
         iban,
     ),
     "card": Format(
-        _alone(r"[1-9]\d{12,18}", r"[1-9]\d{3}(?:[ -]\d{4}){3}", r"3\d{3}[ -]\d{6}[ -]\d{4,5}"), card
+        _alone(r"[1-9]\d{12,18}", r"[1-9]\d{3}(?:[ -]\d{4}){3}", r"3\d{3}[ -]\d{6}[ -]\d{4,5}"),
+        card,
     ),
     "ssn": Format(_alone(r"\d{3}-\d\d-\d{4}"), ssn),
     "ipv4": Format(_alone(r"\d{1,3}(?:\.\d{1,3}){3}"), ipv4),

@@ -79,7 +79,7 @@ def train(
         return ToxicityModel((), (), float(np.log(PRIOR_RANGE[0])))
     prior = np.clip(_toxic_share(sample, verdicts) if prior is None else prior, *PRIOR_RANGE)
     terms = _conspicuous_terms(sample, sizes[True] / sizes[False], bounds.terms)
-    examples, confirmed = _collect_examples(sample, terms, bounds.confirmed + bounds.unlabelled)
+    examples, confirmed = _collect_examples(sample, terms, bounds)
     *weights, intercept = pu_learning.fit(examples, confirmed, len(terms), prior).tolist()
     used = {term: weight for term, weight in zip(terms, weights) if weight > 0}
     return ToxicityModel(tuple(used), tuple(used.values()), intercept)
@@ -148,12 +148,15 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _collect_examples(
-    sample: DataFrame, terms: list[str], limit: int
+    sample: DataFrame, terms: list[str], bounds: SampleBounds
 ) -> tuple[SparseRows, np.ndarray]:
     kernel = partial(_feature_lists, pa.array(terms, pa.string()))
     features = map_slices(F.col("text"), lambda: kernel, "array<struct<term int, value float>>")
     rows = materialize(sample.select("confirmed", "min_hash", features.alias("features")))
-    table = rows.orderBy(F.desc("confirmed"), "min_hash").limit(limit).toArrow()
+    table = pa.concat_tables(
+        rows.where(F.col("confirmed") == confirmed).orderBy("min_hash").limit(limit).toArrow()
+        for confirmed, limit in ((True, bounds.confirmed), (False, bounds.unlabelled))
+    )
     lists = table["features"].combine_chunks()
     entries = (array.to_numpy() for array in lists.flatten().flatten())
     examples = SparseRows(len(lists), lists.value_parent_indices().to_numpy(), *entries)

@@ -32,12 +32,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms into all documents, and bring their ``n_chars`` up to date."""
-    replaced = pii.pseudonymise(docs, queries.pii_secret(spark))
+    """Put pseudonyms into all documents. ``n_chars`` changes by as much as a text's length does."""
+    secret = queries.pii_secret(spark)
     if "n_chars" not in docs.columns:
-        return replaced
-    length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return replaced.withColumn("n_chars", F.coalesce(length, "n_chars"))
+        return pii.pseudonymise(docs, secret)
+    n_chars, length = F.col("n_chars"), F.coalesce(F.length("text"), F.lit(0))
+    replaced = pii.pseudonymise(docs.withColumn("n_chars", n_chars - length), secret)
+    return replaced.withColumn("n_chars", n_chars + length)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

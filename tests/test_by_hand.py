@@ -83,7 +83,10 @@ def test_monthly_service_level(run):
     )
     assert_same_rows(
         rows,
-        [(1, date(2023, 1, 1), 1, 100, 100, 1.0, True), (1, date(2023, 2, 1), 1, 80, 30, 0.375, False)],
+        [
+            (1, date(2023, 1, 1), 1, 100, 100, 1.0, True),
+            (1, date(2023, 2, 1), 1, 80, 30, 0.375, False),
+        ],
     )
 
 
@@ -98,7 +101,8 @@ def test_hourly_capacity(run):
 
 
 def test_daily_concurrency(run):
-    intervals = [(1, 0, 12 * HOUR), (1, 0, HOUR), (2, 12 * HOUR, 36 * HOUR), (3, 30 * HOUR, 36 * HOUR)]
+    handover = [(1, 0, 12 * HOUR), (1, 0, HOUR), (2, 12 * HOUR, 36 * HOUR)]
+    intervals = [*handover, (3, 30 * HOUR, 36 * HOUR)]
     assert_same_rows(
         run("daily_concurrency", intervals),
         [(D0, 1, T0, 1, 1.0), (D0 + 1, 2, T0 + 30 * HOUR, 0, 0.75)],
@@ -109,7 +113,11 @@ def test_weekly_rhythm(run):
     intervals = [(1, 0, HOUR), (1, WEEK, WEEK + 1200), (2, 4 * DAY, 4 * DAY + 9)]
     assert_same_rows(
         run("weekly_rhythm", intervals, machines=in_room(1, 1), sites=[(1, "West", None, -30)]),
-        [("server", 3, 23, 3000, 1, 0.625), ("server", 4, 0, 1800, 1, 0.375), (None, 1, 0, 9, 1, 1.0)],
+        [
+            ("server", 3, 23, 3000, 1, 0.625),
+            ("server", 4, 0, 1800, 1, 0.375),
+            (None, 1, 0, 9, 1, 1.0),
+        ],
     )
 
 
@@ -140,7 +148,8 @@ def test_machine_reliability(run):
 
 
 def test_session_length_quantiles(run):
-    intervals = [(1, 100 * n, 100 * n + n) for n in range(1, 11)] + [(2, 0, 7), (3, 0, 7), (4, 0, 9)]
+    intervals = [(1, 100 * n, 100 * n + n) for n in range(1, 11)]
+    intervals += [(2, 0, 7), (3, 0, 7), (4, 0, 9)]
     assert_same_rows(
         run("session_length_quantiles", intervals, machines=in_room(1, 1)),
         [("server", 10, 1, 5, 9, 10, 10), (None, 3, 7, 7, 9, 9, 9)],
@@ -265,7 +274,8 @@ def test_clock_faults(run):
 
 
 def test_arrival_delays(run):
-    intervals = [(1, 0, 10, "1", 15), (1, 0, 10, "1", 999), (1, 20, 30, "1", 29), (2, 0, 1, "1", 61)]
+    resent = [(1, 0, 10, "1", 15), (1, 0, 10, "1", 999)]
+    intervals = [*resent, (1, 20, 30, "1", 29), (2, 0, 1, "1", 61)]
     assert_same_rows(
         run("arrival_delays", intervals, machines=in_room(1, 1)),
         [(1, 2, 0, 5, 5, 5), (None, 1, 60, 60, 60, 60)],
@@ -274,7 +284,8 @@ def test_arrival_delays(run):
 
 def test_shared_id_check(run):
     shared = [(7, 0, 5), (7, 0, 30), (7, 10, 20), (7, 15, 40), (7, 50, 60)]
-    assert_same_rows(run("shared_id_check", shared + [(8, 0, 9), (8, 9, 20)]), [(7, 4, 3, T0 + 15, 20)])
+    touching = [(8, 0, 9), (8, 9, 20)]
+    assert_same_rows(run("shared_id_check", shared + touching), [(7, 4, 3, T0 + 15, 20)])
 
 
 def test_inventory_mismatches(run):
@@ -399,8 +410,8 @@ def test_weekly_churn(run):
 
 
 def test_machine_survival(run):
-    still_here = 1_717_200_000 - T0
-    intervals = [(1, 0, DAY), (2, 0, DAY + 1), (3, still_here - 2 * DAY, still_here), (4, 0, 5 * DAY)]
+    recent = 1_717_200_000 - T0
+    intervals = [(1, 0, DAY), (2, 0, DAY + 1), (3, recent - 2 * DAY, recent), (4, 0, 5 * DAY)]
     assert_same_rows(
         run("machine_survival", intervals),
         [(None, 1, 4, 1, 0, 0.75), (None, 2, 3, 1, 1, 0.5), (None, 5, 1, 1, 0, 0.0)],
@@ -412,7 +423,12 @@ def test_threshold_sweep(run):
     assert len(rows) == 48 and {row.qualified + row.out_of_range for row in rows} == {2}
     assert_same_rows(
         [row for row in rows if row.qualified or row.qualified_seconds],
-        [(1, 0, 2, 0, 158371), (1, 1800, 2, 0, 158371), (30, 0, 1, 1, 54000), (30, 1800, 1, 1, 54000)],
+        [
+            (1, 0, 2, 0, 158371),
+            (1, 1800, 2, 0, 158371),
+            (30, 0, 1, 1, 54000),
+            (30, 1800, 1, 1, 54000),
+        ],
     )
 
 
@@ -481,5 +497,8 @@ def test_report_restatement(run):
     intervals = daily(1, range(300), HOUR) + daily(2, range(299), HOUR) + [(3, 0, 1)]
     assert_same_rows(
         run("report_restatement", intervals, interval_fixes=fixes),
-        [(1, 1_080_000, 1_076_400, 300, 299, "leaves"), (2, 1_076_400, 1_080_000, 299, 300, "enters")],
+        [
+            (1, 1_080_000, 1_076_400, 300, 299, "leaves"),
+            (2, 1_076_400, 1_080_000, 299, 300, "enters"),
+        ],
     )

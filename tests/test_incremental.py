@@ -84,7 +84,7 @@ def test_the_files_that_a_batch_opens_do_not_grow_with_the_batch_count(spark, st
     monkeypatch.setattr(Folder, "names", stop)
     opened = []
     for day in range(20):
-        rows = spark.range(max(day - 1, 0), day + 1, numPartitions=1).withColumn("label", F.lit("x"))
+        rows = spark.range(max(day - 1, 0), day + 1, numPartitions=1).selectExpr("id", "'x' label")
         opened.append(len(store.read_clusters(PAIRS, rows).inputFiles()))
         store.apply(lambda batch: batch.append_new(PAIRS, rows))
     assert max(opened) <= 4 and len(store.read(PAIRS).inputFiles()) <= 6
@@ -191,7 +191,9 @@ def test_backfill_writes_only_the_days_it_touches(spark, store):
     assert rows_of(rewritten) == [(day + 1,), (day + 2,)]
 
 
-@pytest.mark.parametrize("name", ["incremental_profiles", "late_day_backfill", "corrected_intervals"])
+@pytest.mark.parametrize(
+    "name", ["incremental_profiles", "late_day_backfill", "corrected_intervals"]
+)
 def test_a_rerun_on_a_feed_that_has_grown_equals_a_fresh_run(spark, tmp_path_factory, name):
     late = 500 * DAY
     early = [

@@ -83,7 +83,8 @@ def test_overlap_subtract_and_moments_in_a_crowded_day(spark):
         )
 
     frame, cover = every_fourth_second(0, 3), every_fourth_second(1, 1)
-    assert rows_of(spans.with_overlap(frame, cover, "key", "n").groupBy("n").count()) == [(1, 20_000)]
+    overlaps = spans.with_overlap(frame, cover, "key", "shared").groupBy("shared")
+    assert rows_of(overlaps.count()) == [(1, 20_000)]
     left = spans.subtract(frame, cover, "key").groupBy(F.col("start_s") % 4, spans.length())
     assert rows_of(left.count()) == [(0, 1, 20_000), (2, 1, 20_000)]
     moments = spark.range(80_000).select(F.lit(1).alias("key"), F.col("id").alias("at"))

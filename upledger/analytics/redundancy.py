@@ -30,7 +30,7 @@ def failure_domains(feed: DataFrame, machines: DataFrame, min_shared: int = 3) -
     """Groups of machines that fail together, directly or through others.
 
     A domain is named after its least machine id. ``links`` counts a machine's direct partners.
-    Machines that share the same stops are one node of the graph, so pairs of machines are never made.
+    Machines that share the same stops are one node of the graph, so their pairs are never made.
     """
     stops = materialize(_stop_minutes(feed, machines))
     members, links = set_joins.linked_classes(stops, min_shared)

@@ -152,7 +152,7 @@ def _open_contests(choices: DataFrame, outsiders: DataFrame) -> tuple[DataFrame,
 def _improve(
     needy: DataFrame, helpers: DataFrame, uptime: DataFrame, block_pieces: int
 ) -> DataFrame:
-    """For every tile of a room, the choices of its ``needy`` after they have met its ``helpers``."""
+    """For every tile, the choices of its ``needy`` after they have met its ``helpers``."""
     needy, helpers = (materialize(in_blocks(side, block_pieces)) for side in (needy, helpers))
     tiles = overlapping_blocks(needy, helpers)
 

@@ -70,7 +70,7 @@ def read_summary(store: Store) -> DataFrame:
     )
     return (
         store.read(SUMMARY)
-        .join(newest.select("day_no", F.col("intervals").alias("added_intervals")), "day_no", "left")
+        .join(newest.selectExpr("day_no", "intervals AS added_intervals"), "day_no", "left")
         .withColumns({"added_intervals": added, "status": status})
     )
 

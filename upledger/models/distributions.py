@@ -131,7 +131,7 @@ def _solve_mixture(bins: pd.DataFrame) -> pd.DataFrame:
 def _expectation_maximisation(bins: pd.DataFrame, start: np.ndarray) -> tuple[float, np.ndarray]:
     """From the first component's share of each bin to the log-likelihood and the parameters.
 
-    Every step but the last gains a least amount of a bounded likelihood, so no step limit is needed.
+    Every step but the last raises a bounded likelihood by a set amount, so the steps need no limit.
     """
     n, log_sum, square_sum = (bins[name].to_numpy(float) for name in ("n", "log_sum", "square_sum"))
     shares = np.stack([start, 1 - start])

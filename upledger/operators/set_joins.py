@@ -47,9 +47,9 @@ def linked_classes(sets: DataFrame, min_shared: int) -> tuple[DataFrame, DataFra
     common = materialize(_with_crowd(distinct_sets, "item"))
     most_common_first = Window.partitionBy("owner").orderBy(F.desc("crowd"), F.desc("item"))
     held_back = (
-        common.withColumn("weight_so_far", F.sum(weight).over(so_far(most_common_first)))
+        common.withColumn("is_held", F.sum(weight).over(so_far(most_common_first)) < min_shared)
         .groupBy("owner")
-        .agg(F.collect_list(F.when(F.col("weight_so_far") < min_shared, F.col("item"))).alias("held"))
+        .agg(F.collect_list(F.when(F.col("is_held"), F.col("item"))).alias("held"))
     )
     offered = common.join(held_back, "owner").where(~F.array_contains("held", F.col("item")))
     met = materialize(

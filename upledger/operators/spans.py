@@ -105,7 +105,7 @@ def merge(spans: DataFrame, key: str, totals: Sequence[str] = (), min_gap: int =
 
     ``next_start_s`` is the start of the key's following stretch, null for its last, and the
     columns in ``totals`` are summed per stretch. Only the first and last piece of a slab can
-    belong to a longer stretch, so only those two of each slab meet in one task and are sorted again.
+    belong to a longer stretch, so only those two meet in one task and are sorted again.
     """
     bridge = min_gap - 1
     pieces = coverage(spans.withColumn("end_s", F.col("end_s") + bridge), key, totals)
@@ -218,7 +218,7 @@ def join_moments(spans: DataFrame, moments: DataFrame, key: str) -> DataFrame:
 
 
 def _as_arrays(rows: DataFrame, cell: Sequence[str], **columns: str) -> DataFrame:
-    """One row per key and day with each column as an ascending array, one entry a second at most."""
+    """One row per key and day with each column as an ascending array of 86,400 at most."""
     arrays = (F.sort_array(F.collect_list(column)).alias(name) for name, column in columns.items())
     return rows.groupBy(*cell).agg(*arrays)
 

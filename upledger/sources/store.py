@@ -64,7 +64,7 @@ class Table:
 
 
 class _Part(NamedTuple):
-    """A folder of Parquet files. If it is ``ranged``, each file has its own ``cluster_by`` range."""
+    """A folder of Parquet files. If it is ``ranged``, each has its own ``cluster_by`` range."""
 
     path: str
     kind: str
@@ -74,7 +74,7 @@ class _Part(NamedTuple):
 
 @dataclass
 class _Commit:
-    """The state after so many ``batches``. ``notes`` is what the jobs remember about their input."""
+    """The state after so many ``batches``. ``notes`` is what jobs remember about their input."""
 
     batches: int = 0
     notes: dict = field(default_factory=dict)
@@ -118,11 +118,13 @@ class Store:
         except BaseException:
             folder.discard()
             raise
-        for leftover in [folder] if after == before else batch.staged:
-            leftover.discard()
-        if after != before:
-            after.batches += 1
-            self._commits.publish(_commit_name(after.batches), json.dumps(asdict(after)))
+        if after == before:
+            folder.discard()
+            return
+        for staged in batch.staged:
+            staged.discard()
+        after.batches += 1
+        self._commits.publish(_commit_name(after.batches), json.dumps(asdict(after)))
 
     def read(self, table: Table) -> DataFrame:
         """The table as the finished batches left it. Only its change sets are aggregated."""
@@ -169,7 +171,7 @@ class Store:
         schema = f"{table.schema}, _batch int, _deleted boolean"
         return _scan(self.spark, schema, self._paths(parts))
 
-    def _paths(self, parts: Sequence[_Part], wanted: Callable[..., bool] | None = None) -> list[str]:
+    def _paths(self, parts: list[_Part], wanted: Callable[..., bool] | None = None) -> list[str]:
         """The parts' folders, or in place of a ranged one its files whose range is ``wanted``."""
         paths = []
         for part in parts:
@@ -192,7 +194,8 @@ class Store:
         while not is_missing(known + ahead):
             ahead *= 2
         if newer := bisect_left(range(known + 1, known + ahead), True, key=is_missing):
-            self._known = _Commit(**json.loads(self._commits.read_text(_commit_name(known + newer))))
+            text = self._commits.read_text(_commit_name(known + newer))
+            self._known = _Commit(**json.loads(text))
         return self._known
 
 
@@ -276,7 +279,8 @@ class Batch:
         ranged = ranged and table.cluster_by is not None
         if ranged:
             # The hash lets a frequent value fill several files.
-            rows = rows.repartitionByRange(table.cluster_by, F.xxhash64(*table.key or table.columns))
+            spread = F.xxhash64(*(table.key or table.columns))
+            rows = rows.repartitionByRange(table.cluster_by, spread)
         if ranged or (table.cluster_by and not table.arrive_clustered):
             rows = rows.sortWithinPartitions(table.cluster_by)
         name = f"{table.name}.{kind}"

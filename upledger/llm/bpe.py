@@ -12,7 +12,7 @@ and joining the halves' encodings. Decoding is the same reduction with concatena
 
 import base64
 import heapq
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import lru_cache
 from pathlib import Path
 
@@ -48,6 +48,31 @@ def encode_documents(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN
 
     There are no special tokens. Bytes of a text that are no UTF-8 are read as U+FFFD.
     """
+    return encode_texts(docs, _encoder_factory(ranks, pattern))
+
+
+def decode(ids: Column, ranks: Ranks) -> Column:
+    """The bytes that ids stand for; null for null. An id without a token fails the job."""
+    return map_slices(ids, lambda: TreeDecoder(ranks).decode_all, "binary")
+
+
+def round_trip(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``encode_documents`` with the ids ``decoded`` again, both in one Python worker per task."""
+    start_encoder = _encoder_factory(ranks, pattern)
+
+    def start() -> Kernel:
+        encode, decoder = start_encoder(), TreeDecoder(ranks)
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
+            return pa.StructArray.from_arrays([ids, decoder.decode_all(ids)], ["ids", "decoded"])
+
+        return there_and_back
+
+    return encode_texts(docs, start, "struct<ids binary, decoded binary>").select("doc_id", "ids.*")
+
+
+def _encoder_factory(ranks: Ranks, pattern: str) -> Callable[[], Kernel]:
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("every single byte needs a rank")
 
@@ -55,12 +80,7 @@ def encode_documents(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN
         encode = TreeEncoder(ranks, pattern).encode_all
         return WordCache(encode) if pattern == SPLIT_PATTERN else encode
 
-    return encode_texts(docs, start)
-
-
-def decode(ids: Column, ranks: Ranks) -> Column:
-    """The bytes that ids stand for; null for null. An id without a token fails the job."""
-    return map_slices(ids, lambda: TreeDecoder(ranks).decode_all, "binary")
+    return start
 
 
 class TreeEncoder:

@@ -70,13 +70,17 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where every piece of every document lies in the training sequences, with its checksum."""
     pieces = sequence_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
     return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
-def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def stored_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write a token store and read it back: every document's offset, length and checksum."""
     encoder = TextEncoder.from_file(vocabulary_file("word_bpe_49k.json", tokenizer_dir), end_id=2)
     path = f"{scratch_folder(spark, 'tokens')}/store"
@@ -91,12 +95,11 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode and decode every document: its number of ids, and the digests of both results."""
     ranks = bpe.read_ranks(vocabulary_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    encoded = bpe.encode_documents(read_table(spark, data_dir, "documents"), ranks)
-    return encoded.select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), ranks).select(
         "doc_id",
         _token_count().alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -134,7 +137,7 @@ def sequence_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
-    """The model of a folder's labelled documents. A quarter of the labels is kept for judging it."""
+    """The model of a folder's labelled documents. A quarter of the labels is held out."""
     labels = read_table(spark, data_dir, "labels").where(~_held_out())
     return toxicity.train(read_table(spark, data_dir, "documents"), labels)
 

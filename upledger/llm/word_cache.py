@@ -58,10 +58,12 @@ class WordCache:
         return np.flatnonzero(is_cut)
 
 
-def encode_texts(docs: DataFrame, start: Callable[[], Kernel]) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, start: Callable[[], Kernel], ids_type: str = "binary"
+) -> DataFrame:
     """Per row: ``doc_id`` and the ``ids`` that its task's kernel gives its text."""
     texts = in_long_tasks(docs).select("doc_id", well_formed("text").alias("text"))
-    return compute_once(texts, ids=map_slices(F.col("text"), start, "binary")).drop("text")
+    return compute_once(texts, ids=map_slices(F.col("text"), start, ids_type)).drop("text")
 
 
 def in_long_tasks(docs: DataFrame) -> DataFrame:

@@ -10,13 +10,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from upledger.functions.numbers import floor_quotient
 from upledger.llm.task_files import open_file, read_ids
 from upledger.operators.frames import stack
-from upledger.operators.ranking import with_running_total
+from upledger.operators.ranking import so_far, with_running_total
 from upledger.sources.scratch import materialize
 
 TOKENS_PER_TASK = 2**27
@@ -77,9 +77,11 @@ def _blocks(spark: SparkSession, path: str, id_bytes: int, block_tokens: int) ->
     listing = spark.read.format("binaryFile").load(path).where("length > 0")
     files = listing.select("path", tokens.otherwise(cut_short).alias("tokens"))
     total = files.agg(F.sum("tokens")).first()[0] or 0
+    # One row per file, which is no more than the listing itself holds.
+    listed = Window.partitionBy(F.lit(0)).orderBy("path")
     firsts = F.sequence(F.lit(0), F.col("tokens") - 1, F.lit(block_tokens))
     blocks = (
-        with_running_total(files, [], F.lit(0), ["path"], "tokens")
+        files.withColumn("running_total", F.sum("tokens").over(so_far(listed)))
         .withColumn("first", F.explode(firsts))
         .select(
             "path",

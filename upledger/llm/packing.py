@@ -17,7 +17,7 @@ from upledger.llm.word_cache import ID_TYPE
 from upledger.operators.ranking import with_running_total
 from upledger.sources.scratch import materialize
 
-PIECES_PER_BLOCK = 2048
+PIECES_PER_BLOCK = 512
 
 _SLOT_FIELDS = (
     "slot_length bigint, first_rank bigint, last_rank bigint, per_sequence bigint, "

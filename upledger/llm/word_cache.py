@@ -9,6 +9,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,16 +34,25 @@ class WordCache:
         self._needs, self._kinds = _cut_tables()
 
     def __call__(self, texts: pa.Array) -> pa.BinaryArray:
+        # The allocator would else keep the last call's scratch memory for the worker's life.
+        pa.default_memory_pool().release_unused()
         offsets, data = unpack(texts)
         cuts = self._cuts(offsets, data)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, pack(cuts, data)]).dictionary_encode()
-        new_ids = self._encode_words(coded.dictionary[known:].cast(pa.string()))
-        ids = pa.concat_arrays([self._ids, new_ids])
-        self._remember(coded.dictionary, ids)
-        word_offsets, id_bytes = unpack(ids.take(coded.indices[known:]))
+        words = pack(cuts, data).dictionary_encode()
+        word_offsets, id_bytes = unpack(self._ids_of(words.dictionary).take(words.indices))
         return pack(word_offsets[np.searchsorted(cuts, offsets)], id_bytes)
 
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The cache is looked up in the distinct words, which need the smaller hash table."""
+        found = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._encode_words(new.cast(pa.string()))])
+        self._remember(pa.concat_arrays([self._words, new]), ids)
+        return ids.take(places)
+
     def _remember(self, words: pa.Array, ids: pa.Array) -> None:
         """Frequent words turn up early, so a full cache gives up its newest quarter."""
         ends = unpack(words)[0]

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-STEPS_PER_LOSS = 300
+STEPS = 300
 LEARNING_RATE = 0.1
 # Penalties on the weights, each divided by the number of positives.
 LASSO, RIDGE = 0.02, 0.01
@@ -57,22 +57,31 @@ def risk_slopes(margins: np.ndarray, positive: np.ndarray, prior: float, loss: L
 
 
 def fit(examples: SparseRows, positive: np.ndarray, features: int, prior: float) -> np.ndarray:
-    """Weights of at least zero, followed by the intercept.
+    """Weights of at least zero, followed by the intercept: the mean of two classifiers.
 
-    Adam runs a fixed schedule whose step size falls to zero, first on the logistic loss, which has
-    no plateaus, and then on the bounded sigmoid loss, which lets wrong labels go.
+    The one trained on the logistic loss gives up on no positive, and bends to wrong labels. The one
+    trained from there on the bounded sigmoid loss lets wrong labels go, and rare kinds with them.
     """
-    weights = np.append(np.zeros(features), np.log(prior / (1 - prior)))
-    for loss in (logistic_loss, sigmoid_loss):
-        mean, square = np.zeros_like(weights), np.zeros_like(weights)
-        for step in range(1, STEPS_PER_LOSS + 1):
-            slopes = risk_slopes(examples.margins(weights), positive, prior, loss)
-            risk = np.bincount(examples.columns, examples.values * slopes[examples.rows], features)
-            penalty = (LASSO + RIDGE * weights[:-1]) / positive.sum()
-            gradient = np.append(risk + penalty, slopes.sum())
-            mean += 0.1 * (gradient - mean)
-            square += 0.001 * (gradient**2 - square)
-            direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-            weights -= LEARNING_RATE * (1 - step / STEPS_PER_LOSS) * direction
-            weights[:-1] = np.maximum(weights[:-1], 0)
+    undecided = np.append(np.zeros(features), np.log(prior / (1 - prior)))
+    thorough = _descend(undecided, examples, positive, prior, logistic_loss)
+    robust = _descend(thorough, examples, positive, prior, sigmoid_loss)
+    return (thorough + robust) / 2
+
+
+def _descend(
+    weights: np.ndarray, examples: SparseRows, positive: np.ndarray, prior: float, loss: Loss
+) -> np.ndarray:
+    """Projected Adam, on a fixed schedule whose step size falls to zero."""
+    features = len(weights) - 1
+    mean, square = np.zeros_like(weights), np.zeros_like(weights)
+    for step in range(1, STEPS + 1):
+        slopes = risk_slopes(examples.margins(weights), positive, prior, loss)
+        risk = np.bincount(examples.columns, examples.values * slopes[examples.rows], features)
+        penalty = (LASSO + RIDGE * weights[:-1]) / positive.sum()
+        gradient = np.append(risk + penalty, slopes.sum())
+        mean += 0.1 * (gradient - mean)
+        square += 0.001 * (gradient**2 - square)
+        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+        weights = weights - LEARNING_RATE * (1 - step / STEPS) * direction
+        weights[:-1] = np.maximum(weights[:-1], 0)
     return weights

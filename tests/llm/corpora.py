@@ -21,10 +21,10 @@ AWKWARD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "one",
     "Two WORDS",
-    "İstanbul. ÉCOLE, Straße K ΟΔΟΣ. café. ́x ×. ÷,",
-    "no break   em\u0085 space  \x1c \x00 nul　 \n",
+    "İstanbul. ÉCOLE, Straße K ΟΔΟΣ. cafe\u0301. \u0301x ×. ÷,",
+    "no\u00a0break \u2003 em\u0085 space\u00a0 \x1c \x00 nul\u3000 \n",
     "it's we'll 'tis .'s  two  spaces   \n\n  indented\r\n1234 5,6.7 a0b 0",
-    "日本語のテキスト。 😀👩‍👩‍👧 <|endoftext|> <|startoftext|>",
+    "日本語のテキスト。 😀👩\u200d👩\u200d👧 <|endoftext|> <|startoftext|>",
     "line\nline\n\n \nline\r\nline",
     "a b c d e a b c d e a b c d e f g",
     "x" * 5001 + " " * 700 + "=" * 1003,

@@ -18,7 +18,7 @@ from upledger.llm.tokenizing import TextEncoder
 from upledger.llm.word_cache import WordCache
 
 # Characters at which a cut, a normalizer or a merge could go wrong.
-TRICKY = "ab st'.,0 1\n\t\r\x1c\x85\xa0 éÉ×İΣ́가日😀<|"
+TRICKY = "ab st'.,0 1\n\t\r\x1c\x85\xa0\u2003éÉ×İΣ\u0301\u1100\u1161日😀<|"
 TEXTS = st.lists(st.text(TRICKY, max_size=30) | st.text(max_size=30), max_size=6)
 
 
@@ -27,7 +27,7 @@ def ranks():
     return bpe.read_ranks(queries.vocabulary_file("byte_bpe_50k.tiktoken"))
 
 
-def reference_encoding(ranks, pattern=bpe.SPLIT_PATTERN):
+def tiktoken_ids(ranks, pattern=bpe.SPLIT_PATTERN):
     encoding = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     return encoding.encode_ordinary
 
@@ -64,7 +64,7 @@ def test_a_tokenizer_that_looks_beyond_words_gets_whole_texts(change):
 
 
 def test_round_trip_equals_tiktoken(spark, corpus_dir, ranks):
-    encode, expected = reference_encoding(ranks), []
+    encode, expected = tiktoken_ids(ranks), []
     for doc_id, text in corpora.read_rows(corpus_dir):
         ids = np.array(encode(text or ""), "<u4")
         digests = (hashlib.sha256(data).hexdigest() for data in (ids, (text or "").encode()))
@@ -73,7 +73,7 @@ def test_round_trip_equals_tiktoken(spark, corpus_dir, ranks):
 
 
 def test_tree_encoding_equals_tiktoken_on_any_text(ranks):
-    kernel, encode = WordCache(bpe.TreeEncoder(ranks).encode_all), reference_encoding(ranks)
+    kernel, encode = WordCache(bpe.TreeEncoder(ranks).encode_all), tiktoken_ids(ranks)
 
     @settings(max_examples=500, deadline=None)
     @given(TEXTS)
@@ -93,13 +93,13 @@ def test_joining_is_a_monoid_under_any_order_of_merges(rng, parts):
     a, b, c = (encoder.reduce(part.encode()) for part in parts)
     whole = encoder.reduce("".join(parts).encode())
     assert encoder.join(encoder.join(a, b), c) == encoder.join(a, encoder.join(b, c)) == whole
-    assert encoder.encode("".join(parts)) == reference_encoding(ranks, ".+")("".join(parts))
+    assert encoder.encode("".join(parts)) == tiktoken_ids(ranks, ".+")("".join(parts))
 
 
 @pytest.mark.parametrize("unit", ["a", "=", "abc", "é", "7"])
 def test_long_runs_whose_seams_never_settle_early(ranks, unit):
     text = " " + unit * 20_001
-    assert bpe.TreeEncoder(ranks).encode(text) == reference_encoding(ranks)(text)
+    assert bpe.TreeEncoder(ranks).encode(text) == tiktoken_ids(ranks)(text)
 
 
 def test_decoding_null_empty_and_broken_text(spark, ranks):

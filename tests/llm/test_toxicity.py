@@ -87,7 +87,7 @@ def test_a_negative_risk_estimate_is_raised_and_not_lowered_further():
 
 
 def test_terms_are_words_and_their_stems():
-    texts = pa.array(["Élans,élans!", "", " élan no "])
+    texts = pa.array(["Élans,élans!", "", " élan\u00a0no "])
     found = {
         term: count
         for terms, counts in Terms(texts).document_frequencies()

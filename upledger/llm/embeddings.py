@@ -9,7 +9,6 @@ crowds it, the links within the group are certain and are counted without a comp
 """
 
 from collections.abc import Iterator, Mapping
-from functools import partial
 
 import numpy as np
 import pyarrow as pa

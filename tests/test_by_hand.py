@@ -502,3 +502,24 @@ def test_report_restatement(run):
             (2, 1_076_400, 1_080_000, 299, 300, "enters"),
         ],
     )
+
+
+def test_failover_replay(run):
+    together = [(2, -10, 20), (1, -10, 10), (3, -10, 20)]
+    older_but_shorter = [(4, 5, 30), (1, 15, 2 * DAY), (1, 2 * DAY, 3 * DAY)]
+    never_needed = [(2, DAY, 3 * DAY), (3, 2 * DAY, 2 * DAY + 5)]
+    elsewhere = [(5, 0, 7), (6, -50, 9 * DAY), (99, -50, 9 * DAY)]
+    intervals = [*together, *older_but_shorter, *never_needed, *elsewhere, (3, WEEK, WEEK + 1)]
+    machines = [*in_room(1, 1, 2, 3, 4), *in_room(2, 5), *in_room(None, 6)]
+
+    assert_same_rows(
+        run("failover_replay", intervals * 2, machines=machines),
+        [
+            (1, 1, 1, T0 - 10, T0 + 10, None),
+            (1, 2, 2, T0 + 10, T0 + 20, 0),
+            (1, 3, 4, T0 + 20, T0 + 30, 0),
+            (1, 4, 1, T0 + 30, T0 + 3 * DAY, 0),
+            (1, 5, 3, T0 + WEEK, T0 + WEEK + 1, 4 * DAY),
+            (2, 1, 5, T0, T0 + 7, None),
+        ],
+    )

@@ -1,4 +1,4 @@
-"""A forward as-of join that never pairs every moment of a key with every event near it."""
+"""As-of joins that never pair every moment of a key with every event near it."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from upledger.functions.clock import DAY
 from upledger.functions.numbers import floor_quotient
 from upledger.operators.frames import stack
-from upledger.operators.ranking import so_far
+from upledger.operators.ranking import so_far, with_earlier_max
+from upledger.operators.spans import SLAB
 
 
 def with_next_event(moments: DataFrame, events: DataFrame, key: str, within: int) -> DataFrame:
@@ -38,3 +39,24 @@ def with_next_event(moments: DataFrame, events: DataFrame, key: str, within: int
         .select(key, "at", "event")
     )
     return moments.join(answers, [key, "at"], "left")
+
+
+def with_last_event(moments: DataFrame, events: DataFrame, key: str) -> DataFrame:
+    """Add to each moment its key's latest ``event`` up to ``at``, however long ago, or null.
+
+    The frames and ties are those of ``with_next_event``. A task sorts at most the seconds of one
+    slab, and each slab hands only its last event on to the later ones.
+    """
+    questions = moments.select(key, "at", F.lit(True).alias("asked"))
+    time_line = (
+        stack(questions, events.select(key, "at", "event"))
+        .groupBy(key, "at")
+        .agg(F.max("asked").alias("asked"), F.min("event").alias("event"))
+        .withColumn("dated", F.when(F.col("event").isNotNull(), F.struct("at", "event")))
+    )
+    answers = (
+        with_earlier_max(time_line, [key], floor_quotient("at", SLAB), ["at"], "dated")
+        .where("asked")
+        .select(key, "at", F.coalesce("dated", "earlier_max")["event"].alias("event"))
+    )
+    return moments.join(answers, [key, "at"], "left")

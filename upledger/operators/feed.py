@@ -50,16 +50,20 @@ def counted_intervals(feed: DataFrame) -> DataFrame:
     return with_machine(feed).where((F.col("event_type") == UP) & has_readable_times())
 
 
-def typed_spans(feed: DataFrame, *event_types: str) -> DataFrame:
-    """Rows of the given types with plausible times, cut to whole seconds, start before end."""
+def plausible_spans(intervals: DataFrame) -> DataFrame:
+    """The rows with plausible times, cut to whole seconds, whose start is before their end."""
     return (
-        with_machine(feed)
-        .where(F.col("event_type").isin(*event_types) & has_plausible_times())
+        intervals.where(has_plausible_times())
         .withColumns({time: F.col(time).cast("bigint") for time in ("start_s", "end_s")})
         .where(F.col("start_s") < F.col("end_s"))
     )
 
 
+def typed_spans(feed: DataFrame, *event_types: str) -> DataFrame:
+    """The ``plausible_spans`` of the given types that name a machine."""
+    return plausible_spans(with_machine(feed).where(F.col("event_type").isin(*event_types)))
+
+
 def up_spans(feed: DataFrame) -> DataFrame:
     """The plausible up intervals in whole seconds, with exclusive ends. Repeats stay."""
     return typed_spans(feed, UP)

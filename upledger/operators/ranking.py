@@ -1,4 +1,4 @@
-"""Running totals, ranks and exact quantiles of groups that are too large for one task."""
+"""Running totals and maxima, ranks and exact quantiles of groups too large for one task."""
 
 from collections.abc import Mapping, Sequence
 
@@ -58,6 +58,37 @@ def with_running_total(
     )
 
 
+def with_earlier_max(
+    rows: DataFrame,
+    keys: Sequence[str],
+    block: Column,
+    order: Sequence[Column | str],
+    value: Column | str,
+) -> DataFrame:
+    """Add the greatest ``value`` of a group's rows before this one, ``earlier_max``, or null.
+
+    Rows are ordered and spread over tasks as in ``with_running_total``. Null values are skipped.
+    """
+
+    def before(window: WindowSpec) -> WindowSpec:
+        return window.rowsBetween(Window.unboundedPreceding, -1)
+
+    placed = rows.withColumn("_cell", F.struct(*keys, block.alias("_block")))
+    group = Window.partitionBy(*([f"_cell.{key}" for key in keys] or [F.lit(0)]))
+    carried = (
+        placed.groupBy("_cell")
+        .agg(F.max(value).alias("_most"))
+        .select("_cell", F.max("_most").over(before(group.orderBy("_cell._block"))).alias("_most"))
+    )
+    in_block = F.max(value).over(before(Window.partitionBy("_cell").orderBy(*order)))
+    return (
+        placed.withColumn("earlier_max", in_block)
+        .join(carried, "_cell")
+        .withColumn("earlier_max", F.greatest("earlier_max", "_most"))
+        .drop("_cell", "_most")
+    )
+
+
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:

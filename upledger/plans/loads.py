@@ -1,12 +1,12 @@
-"""The incremental batch jobs, run over a data folder into a store and read back."""
+"""The batch jobs that load tables, run over a data folder and read back."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from upledger.analytics import qualification
-from upledger.jobs import corrections, daily_summary, ingest, monthly_profiles
-from upledger.plans.sql_terms import COUNTED, NAMED_LOG, counted
-from upledger.sources.scratch import work_folder
+from upledger.jobs import consolidation, corrections, daily_summary, ingest, monthly_profiles
+from upledger.plans.sql_terms import COUNTED, ID_LOG, NAMED_LOG, SPANS, counted, merged
+from upledger.sources.scratch import run_folder, work_folder
 from upledger.sources.store import Store
 from upledger.sources.tables import Tables
 
@@ -111,3 +111,46 @@ SELECT day_no, count(*) AS intervals, count(DISTINCT machine_id) AS machines,
        CASE added_intervals WHEN 0 THEN 'kept' WHEN intervals THEN 'new' ELSE 'rewritten'
        END AS status
 FROM counted GROUP BY day_no"""
+
+
+def consolidated_history(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Both logs and the feed as one table of uptime, with what each of them saw."""
+    tables = Tables(spark, data_dir)
+    traces = (tables.id_lines, tables.named_lines, tables.feed)
+    return consolidation.consolidate(*traces, tables.machines, run_folder(spark, work_dir))
+
+
+CONSOLIDATED_HISTORY_SQL = f"""WITH {ID_LOG}, {NAMED_LOG}, {SPANS},
+owned AS (
+    SELECT machine_id, start_s, end_s
+    FROM lenient_up JOIN machines ON machine = machine_name
+    WHERE good AND coalesce(epoch_us(registered_at) <= trunc(start_s)::HUGEINT * 1000000, true)
+    QUALIFY row_number() OVER (
+        PARTITION BY file_name, byte_offset ORDER BY registered_at DESC NULLS LAST, machine_id) = 1
+),
+seen AS (
+    SELECT *, 0 AS rec FROM (
+        SELECT 'id' AS source, id AS machine_id, trunc(start_s)::BIGINT AS s,
+               trunc(end_s)::BIGINT AS e
+        FROM strict_up WHERE good
+        UNION ALL SELECT 'name', machine_id, trunc(start_s)::BIGINT, trunc(end_s)::BIGINT FROM owned
+        UNION ALL SELECT 'feed', machine_id, s, e FROM up)
+    WHERE 1000000000 <= s AND s < e AND e < 4000000000
+),{merged("history", "seen", "machine_id")},{merged("by_source", "seen", "machine_id, source")},
+seen_twice AS (
+    SELECT machine_id, greatest(a.s, b.s) AS s, least(a.e, b.e) AS e, 0 AS rec
+    FROM by_source a JOIN by_source b USING (machine_id)
+    WHERE a.source < b.source AND a.s < b.e AND b.s < a.e
+),{merged("confirmed", "seen_twice", "machine_id")},
+parts AS (
+    SELECT machine_id, source, s, e - s AS seconds FROM by_source
+    UNION ALL SELECT machine_id, 'two', s, e - s FROM confirmed
+)
+SELECT machine_id, h.s AS start_s, h.e AS end_s,
+       sum(if(source = 'id', seconds, 0))::BIGINT AS id_log_seconds,
+       sum(if(source = 'name', seconds, 0))::BIGINT AS named_log_seconds,
+       sum(if(source = 'feed', seconds, 0))::BIGINT AS feed_seconds,
+       sum(if(source = 'two', seconds, 0))::BIGINT AS confirmed_seconds
+FROM history h JOIN parts p USING (machine_id) WHERE h.s <= p.s AND p.s < h.e GROUP BY ALL"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from upledger.analytics import boxes, identity, redundancy, standby
+from upledger.analytics import boxes, failover, identity, redundancy, standby
 from upledger.plans.sql_terms import COUNTED, SESSIONS, SPANS, merged
 from upledger.sources.tables import Tables
 
@@ -125,6 +125,27 @@ SELECT room_id, quorum, sum(if(level >= quorum, seconds, 0))::BIGINT AS up_secon
 FROM (SELECT *, unnest([1, 2, 3, 4, 5]) AS quorum FROM levels) GROUP BY room_id, quorum"""
 
 
+def failover_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every move and wait of a service that fails over to its room's longest-running machine."""
+    tables = Tables(spark, data_dir)
+    return failover.stays(tables.feed, tables.machines)
+
+
+FAILOVER_REPLAY_SQL = f"""WITH RECURSIVE {_ROOM_SESSIONS},
+choices AS MATERIALIZED (FROM roomed),
+stays AS (
+    SELECT DISTINCT room_id, 0::BIGINT AS stay_no, NULL::BIGINT AS machine_id,
+           NULL::BIGINT AS start_s, NULL::BIGINT AS end_s, NULL::BIGINT AS waited_seconds
+    FROM choices
+    UNION ALL
+    SELECT room_id, stay_no + 1, choices.machine_id, greatest(s, end_s), e,
+           greatest(s, end_s) - end_s
+    FROM stays JOIN choices USING (room_id) WHERE end_s IS NULL OR e > end_s
+    QUALIFY row_number() OVER (PARTITION BY room_id ORDER BY s, choices.machine_id) = 1
+)
+FROM stays WHERE stay_no > 0"""
+
+
 def twin_machines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of ids that report nearly the same start times and are probably one box."""
     return identity.twin_machines(Tables(spark, data_dir).feed)

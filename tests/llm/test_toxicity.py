@@ -95,3 +95,13 @@ def test_terms_are_words_and_their_stems():
         if count
     }
     assert found == {"élans": 1, "élan": 1, "no": 1, "élan*": 2, "élans*": 1}
+
+
+def test_harmless_text_around_a_toxic_passage_does_not_hide_it(spark):
+    model = toxicity.ToxicityModel(("zorg*",), (4.0,), -5.0)
+    passage, filler = " word word ".join(INSULTS[:3]), ["word"] * 30_000
+    toxic = [" ".join([*filler[:at], passage, *filler[at:]]) for at in (0, 197, 397, 9999, 30_000)]
+    scattered = " ".join(["zorgle", *filler[:999]] * 30 + ["zorgle"])
+    rows = list(enumerate([None, scattered, "", *toxic, " ".join(filler)]))
+    kept = toxicity.keep_harmless(corpora.documents(spark, rows).coalesce(1), model)
+    assert [row.doc_id for row in kept.collect()] == [0, 1, 2, 8]

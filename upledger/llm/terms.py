@@ -28,28 +28,38 @@ class Terms:
         word_of = in_runs.flatten().to_numpy()
         text_of = runs.value_parent_indices().take(in_runs.value_parent_indices()).to_numpy()
         is_word = pc.binary_length(words.dictionary).to_numpy()[word_of] > 0
-        self._count = len(texts)
         self._words = words.dictionary.cast(pa.string())
         self._word_of, self._text_of = word_of[is_word], text_of[is_word]
+        self._lengths = np.bincount(self._text_of, minlength=len(texts))
 
     def document_frequencies(self) -> Iterator[tuple[pa.Array, np.ndarray]]:
         """Batches of terms, each with the number of texts that hold it."""
         for terms in self._terms_of_words():
             coded = terms.dictionary_encode()
-            _, found, _ = self._occurrences(coded.indices, len(coded.dictionary))
+            places, numbers = self._places(coded.indices)
+            _, found, _ = _count_pairs(self._text_of[places], numbers)
             yield coded.dictionary, np.bincount(found, minlength=len(coded.dictionary))
 
     def features(self, vocabulary: pa.Array) -> SparseRows:
         """Per text and term of the vocabulary, the logarithm of how dense the term is there."""
-        parts = [
-            self._occurrences(pc.index_in(terms, vocabulary), len(vocabulary))
-            for terms in self._terms_of_words()
-        ]
-        texts, terms, counts = map(np.concatenate, zip(*parts))
-        lengths = np.bincount(self._text_of, minlength=self._count)
-        values = np.log1p(counts * STANDARD_WORDS / (lengths[texts] + PADDING_WORDS))
-        order = np.lexsort((terms, texts))
-        return SparseRows(self._count, texts[order], terms[order], values[order])
+        places, terms = self._hits(vocabulary)
+        return _densities(self._text_of[places], terms, self._lengths)
+
+    def passage_features(self, vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, SparseRows]]:
+        """Batches of passages, as the text that each is from and their ``features``.
+
+        Every whole text is a passage, and so are its windows of ``STANDARD_WORDS``, which overlap
+        by half. A window that the text's edge cuts short counts as if it had its full length.
+        """
+        places, terms = self._hits(vocabulary)
+        texts, text_of = np.arange(len(self._lengths)), self._text_of[places]
+        yield texts, _densities(text_of, terms, self._lengths)
+        in_text = places - _starts(self._lengths)[text_of]
+        widths = np.minimum(self._lengths, STANDARD_WORDS)
+        for shift in (0, STANDARD_WORDS // 2):
+            windows = (self._lengths + shift) // STANDARD_WORDS + 1
+            window_of = _starts(windows)[text_of] + (in_text + shift) // STANDARD_WORDS
+            yield texts.repeat(windows), _densities(window_of, terms, widths.repeat(windows))
 
     def _terms_of_words(self) -> Iterator[pa.Array]:
         """For each kind of term, that of every distinct word, or null if the word is too short."""
@@ -59,9 +69,30 @@ class Terms:
             stems = pc.utf8_replace_slice(self._words, length, 2**31, "*")
             yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
 
-    def _occurrences(self, term_of_word: pa.Array, terms: int) -> tuple[np.ndarray, ...]:
-        """The distinct pairs of text and term number, and how often each occurs."""
+    def _hits(self, vocabulary: pa.Array) -> tuple[np.ndarray, ...]:
+        """The ``_places`` of the vocabulary's terms of every kind."""
+        kinds = [self._places(pc.index_in(terms, vocabulary)) for terms in self._terms_of_words()]
+        return tuple(map(np.concatenate, zip(*kinds)))
+
+    def _places(self, term_of_word: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Where among all words those with a term number stand, and their numbers."""
         term_of = term_of_word.fill_null(-1).to_numpy()[self._word_of]
-        known = term_of >= 0
-        pairs, counts = np.unique(self._text_of[known] * terms + term_of[known], return_counts=True)
-        return *np.divmod(pairs, terms), counts
+        places = np.flatnonzero(term_of >= 0)
+        return places, term_of[places]
+
+
+def _densities(passages: np.ndarray, terms: np.ndarray, lengths: np.ndarray) -> SparseRows:
+    passages, terms, counts = _count_pairs(passages, terms)
+    values = np.log1p(counts * STANDARD_WORDS / (lengths[passages] + PADDING_WORDS))
+    return SparseRows(len(lengths), passages, terms, values)
+
+
+def _count_pairs(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of row and term number in ascending order, and how often each occurs."""
+    width = int(terms.max(initial=0)) + 1
+    pairs, counts = np.unique(rows * width + terms, return_counts=True)
+    return *np.divmod(pairs, width), counts
+
+
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    return np.cumsum(sizes) - sizes

@@ -49,12 +49,18 @@ class ToxicityModel:
     intercept: float
 
     def score(self, text: Column | str) -> Column:
-        """From 0 to 1. A text without a known term, or null, has the lowest score there is."""
+        """From 0 to 1: that of the whole text or of its worst passage, whichever is higher.
+
+        No amount of harmless text around a toxic passage hides it. A text without a known term, or
+        null, has the lowest score there is.
+        """
         return map_slices(well_formed(text), lambda: self._scores, "double")
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        features = Terms(texts).features(pa.array(self.terms, pa.string()))
-        margins = features.margins(np.array([*self.weights, self.intercept]))
+        vocabulary = pa.array(self.terms, pa.string())
+        weights, margins = np.array([*self.weights, self.intercept]), np.full(len(texts), -np.inf)
+        for text_of, passages in Terms(texts).passage_features(vocabulary):
+            np.maximum.at(margins, text_of, passages.margins(weights))
         return pa.array(pu_learning.sigmoid(margins))
 
 

@@ -9,15 +9,16 @@ from hypothesis import strategies as st
 
 from tests.compare import rows_of
 from tests.llm import corpora
-from upledger.llm import pii, queries
+from upledger.llm import pii, pii_dates, queries
 from upledger.llm.feistel import Permutation
 
 SECRET = b"made up"
 PERMUTATION = Permutation(SECRET)
 
+MALTESE_ACCOUNT = "MT84 MALT 0110 0001 2345 MTLC AST0 01S"
 VALUES = {
     "card": ["4111111111111111", "5500-0000-0000-0004", "3782 822463 10005"],
-    "iban": ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"],
+    "iban": ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", MALTESE_ACCOUNT],
     "ssn": ["078-05-1120"],
     "ipv4": ["192.0.2.17", "10.0.0.255"],
     "phone": ["+1 (202) 555-0143", "202.555.0143", "+12025550143", "+44 20 7946 0958"],
@@ -88,6 +89,42 @@ def test_a_day_has_one_pseudonym_however_it_is_written(day):
     assert pseudonym(f"{day:%B} {day.day}, {day.year}") == f"{other:%B} {other.day}, {other.year}"
 
 
+@given(st.dates(date(1900, 1, 1), date(2099, 12, 31)))
+def test_a_day_keeps_its_language_and_spelling(day):
+    def spellings(d: date) -> list[str]:
+        suffixes = {1: "st", 21: "st", 31: "st", 2: "nd", 22: "nd", 3: "rd", 23: "rd"}
+        nth = f"{d.day}{suffixes.get(d.day, 'th')}"
+        return [
+            f"{d:%B} {nth}, {d.year}",
+            f"{nth} of {d:%B} {d.year}",
+            f"{d.day}-{d:%B}-{d.year}".upper(),
+            f"{d.day}. {pii_dates.GERMAN[d.month - 1]} {d.year}",
+            f"{d.day} {pii_dates.FRENCH[d.month - 1]} {d.year}",
+            f"{d.day} de {pii_dates.SPANISH[d.month - 1]} de {d.year}",
+        ]
+
+    other = date.fromisoformat(pseudonym(str(day)))
+    assert [*map(pseudonym, spellings(day))] == spellings(other)
+    assert pseudonym(f"{day:%d-%m-%Y}") == pseudonym(f"{day:%d/%m/%Y}").replace("/", "-")
+
+
+def test_abbreviated_months_and_the_french_first():
+    other = date.fromisoformat(pseudonym("1980-08-01"))
+    assert pseudonym("01-Aug-1980") == f"{other:%d-%b-%Y}"
+    assert pseudonym("1er août 1980") == pseudonym("1 août 1980") != "1 août 1980"
+
+
+@pytest.mark.parametrize("after", ["FROM", "50 EUR", "2024 PAID IN", "4111 1111 1111 1111"])
+def test_an_account_is_found_whatever_follows_it(after):
+    account = "BE68 5390 0754 7034"
+    assert pseudonym(account) != account
+    assert pseudonym(f"{account} {after}") == f"{pseudonym(account)} {pseudonym(after)}"
+
+
+def test_values_in_file_names_are_found():
+    assert pseudonym("scan_078-05-1120_b.pdf") == f"scan_{pseudonym('078-05-1120')}_b.pdf"
+
+
 def test_neighbouring_values_are_told_apart():
     values = ["2020", "4111 1111 1111 1111", "+1 (202) 555-0143", "4111111111111111", "192.0.2.17"]
     assert pseudonym(" ".join(values)) == " ".join(map(pseudonym, values))

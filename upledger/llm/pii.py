@@ -47,8 +47,8 @@ def substitute_text(text: str, permutation: Permutation) -> tuple[str, list[dict
     parts, spans = [], []
     searched = copied = growth = 0
     while candidate := CANDIDATE.search(text, searched):
-        start, end = candidate.span()
-        image = FORMATS[candidate.lastgroup].permute(candidate[0], permutation)
+        start = candidate.start()
+        end, image = _longest_value(candidate, permutation)
         if image is None:
             # A valid value may begin within an invalid one.
             searched = start + 1
@@ -60,6 +60,19 @@ def substitute_text(text: str, permutation: Permutation) -> tuple[str, list[dict
     return "".join([*parts, text[copied:]]), spans
 
 
+def _longest_value(candidate: re.Match, permutation: Permutation) -> tuple[int, str | None]:
+    """The end and pseudonym of the valid value that a candidate begins with; else no pseudonym.
+
+    A pattern can run on into the words after a value, so these are given up one at a time.
+    """
+    text, start = candidate.string, candidate.start()
+    while candidate:
+        if image := FORMATS[candidate.lastgroup].permute(candidate[0], permutation):
+            return candidate.end(), image
+        candidate = CANDIDATE.match(text, start, max(start, text.rfind(" ", *candidate.span())))
+    return start, None
+
+
 def _substitute(docs: DataFrame, permutation: Permutation, spans: str | None) -> DataFrame:
     """Only texts that may hold a candidate go to Python, and only changed ones come back."""
     if not permutation.secret:

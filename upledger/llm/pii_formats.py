@@ -7,24 +7,18 @@ only, not on its separators, case or layout.
 
 import re
 from collections.abc import Callable, Iterable, Sequence
-from datetime import date, timedelta
 from string import ascii_lowercase, digits
 from typing import NamedTuple
 
+from upledger.llm import pii_dates
 from upledger.llm.feistel import Permutation
 
-MONTHS = (
-    "January February March April May June July August September October November December"
-).split()
-FIRST_DATE, LAST_DATE = date(1900, 1, 1), date(2099, 12, 31)
-
 # The numbers that can be issued as the three parts of a US social security number.
 SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 # The values of a part of an IPv4 address, by its number of digits.
 OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 
 _SYMBOL = re.compile("[A-Za-z0-9]")
-_FIELD = re.compile("[A-Za-z]+|[0-9]+")
 
 
 def card(text: str, permutation: Permutation) -> str | None:
@@ -88,47 +82,20 @@ def email(text: str, permutation: Permutation) -> str | None:
     return f"{mailbox}@{host}.{top_level}"
 
 
-def calendar_date(text: str, permutation: Permutation) -> str | None:
-    """A day from 1900 to 2099 becomes another.
-
-    Slashes put the month first unless that is impossible. Such a date then gets a day after the
-    12th again, so that it is still read the same way.
-    """
-    fields = _FIELD.findall(text)
-    slashed_day_first = "/" in text and len(fields[0]) == 2 and int(fields[0]) > 12
-    if len(fields[0]) == 4 and fields[0].isdigit():
-        order = ("year", "month", "day")
-    elif fields[0].isalpha() or ("/" in text and not slashed_day_first):
-        order = ("month", "day", "year")
-    else:
-        order = ("day", "month", "year")
-    try:
-        day = date(**{name: _date_number(field) for name, field in zip(order, fields)})
-    except ValueError:
-        return None
-    if not FIRST_DATE <= day <= LAST_DATE:
-        return None
-    day = _other_day(day, permutation)
-    while slashed_day_first and day.day <= 12:
-        day = _other_day(day, permutation)
-    informal = any(len(field) == 1 or field.isalpha() for field in fields)
-    width = 1 if informal and not any(field.startswith("0") for field in fields) else 2
-    numbers = (getattr(day, name) for name in order)
-    return _FIELD.sub(lambda field: _date_field(next(numbers), field[0], width), text)
-
-
 class Format(NamedTuple):
     pattern: str
     permute: Callable[[str, Permutation], str | None]
 
 
 def _alone(*layouts: str) -> str:
-    """A pattern for values that are no part of a longer word or dotted number."""
-    return rf"(?<!\w)(?<!\d\.)(?:{'|'.join(layouts)})(?:(?=T\d\d:)|(?!\w|\.\d))"
+    """A pattern for values that are no part of a longer word or dotted number.
+
+    An underscore ends a word, as it does in file names.
+    """
+    return rf"(?<![A-Za-z\d])(?<!\d\.)(?:{'|'.join(layouts)})(?:(?=T\d\d:)|(?![A-Za-z\d]|\.\d))"
 
 
 _MAILBOX = r"[\wÀ-ÿ.%+-]"
-_MONTH = "(?:{})".format("|".join(f"{name[:3]}(?:{name[3:]})?" for name in MONTHS))
 
 # Where candidates of several kinds start at the same character, the first kind here is tried.
 FORMATS = {
@@ -137,7 +104,7 @@ FORMATS = {
         email,
     ),
     "iban": Format(
-        _alone(r"[A-Z]{2}\d\d[A-Z\d]{11,30}", r"[A-Z]{2}\d\d(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?"),
+        _alone(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"),
         iban,
     ),
     "card": Format(
@@ -154,17 +121,7 @@ FORMATS = {
         ),
         phone,
     ),
-    "date": Format(
-        _alone(
-            r"\d{4}-\d\d-\d\d",
-            r"\d{4}/\d\d/\d\d",
-            r"\d\d?/\d\d?/\d{4}",
-            r"\d\d?\.\d\d?\.\d{4}",
-            rf"{_MONTH} \d\d?,? \d{{4}}",
-            rf"\d\d? {_MONTH} \d{{4}}",
-        ),
-        calendar_date,
-    ),
+    "date": Format(_alone(*pii_dates.PATTERNS), pii_dates.calendar_date),
 }
 
 
@@ -195,18 +152,3 @@ def _luhn_digit(body: str) -> str:
 def _iban_check(country: str, account: str) -> str:
     number = int("".join(str(int(symbol, 36)) for symbol in f"{account}{country}00"))
     return f"{98 - number % 97:02d}"
-
-
-def _other_day(day: date, permutation: Permutation) -> date:
-    days = (LAST_DATE - FIRST_DATE).days + 1
-    return FIRST_DATE + timedelta(permutation.of_number((day - FIRST_DATE).days, days, "date"))
-
-
-def _date_number(field: str) -> int:
-    return int(field) if field.isdigit() else [name[:3] for name in MONTHS].index(field[:3]) + 1
-
-
-def _date_field(number: int, like: str, width: int) -> str:
-    if like.isdigit():
-        return f"{number:0{width}d}"
-    return MONTHS[number - 1] if like in MONTHS else MONTHS[number - 1][:3]

@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows
 from tests.llm import corpora
 from upledger.llm import queries, token_store
 from upledger.llm.elias_fano import EliasFano
-from upledger.llm.task_files import publish_file
+from upledger.llm.task_files import arrow_uri, publish_file
 from upledger.llm.token_counts import count_tokens
 from upledger.llm.tokenizing import TextEncoder
 
@@ -108,3 +108,16 @@ def test_the_scan_of_no_files_is_empty_and_a_torn_file_is_refused(spark, tmp_pat
     (tmp_path / "torn.bin").write_bytes(b"\x01\x00\x01")
     with pytest.raises(Exception, match="ends within a token id"):
         count_tokens(spark, str(tmp_path), 1)
+
+
+def test_few_long_documents_are_dealt_into_many_shards(spark, tmp_path):
+    encoder = TextEncoder.from_file(queries.vocabulary_file("word_bpe_49k.json"), end_id=2)
+    docs = corpora.documents(spark, [(number, "word " * 1000) for number in range(12)])
+    token_store.write_store(docs, f"{tmp_path}/store", encoder, bytes_per_shard=10_000)
+    manifest = spark.read.parquet(f"{tmp_path}/store/manifest").collect()
+    assert [(shard.documents, shard.tokens) for shard in manifest] == [(2, 2002)] * 6
+
+
+def test_hadoop_paths_become_arrow_uris():
+    assert arrow_uri("s3a://made-up/a b/100%") == "s3://made-up/a%20b/100%25"
+    assert arrow_uri("hdfs://host:8020/s3a") == "hdfs://host:8020/s3a"

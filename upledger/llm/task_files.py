@@ -9,9 +9,12 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 
+# Hadoop's names for file systems that PyArrow knows under another.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def open_file(location: str) -> pa.NativeFile:
-    system, path = _resolve(location)
+    system, path = FileSystem.from_uri(arrow_uri(location))
     return system.open_input_file(path)
 
 
@@ -27,13 +30,14 @@ def publish_file(location: str) -> Iterator[pa.NativeFile]:
 
     Each attempt of a task has a hidden file of its own, so a lost or repeated one does no harm.
     """
-    system, path = _resolve(location)
+    system, path = FileSystem.from_uri(arrow_uri(location))
     pending = f"{path.rpartition('/')[0]}/_pending-{uuid.uuid4().hex}"
     with system.open_output_stream(pending, compression=None) as file:
         yield file
     system.move(pending, path)
 
 
-def _resolve(location: str) -> tuple[FileSystem, str]:
-    """A qualified Hadoop path is a URI, except that it escapes nothing."""
-    return FileSystem.from_uri(quote(location, safe=":/@"))
+def arrow_uri(location: str) -> str:
+    """PyArrow's URI for a qualified Hadoop path, which escapes nothing."""
+    scheme, colon, rest = location.partition(":")
+    return quote(ARROW_SCHEMES.get(scheme, scheme) + colon + rest, safe=":/@")

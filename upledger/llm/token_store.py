@@ -18,12 +18,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from upledger.functions.numbers import sum_or_zero
 from upledger.llm.batches import SLICE_BYTES, pack, slices, unpack
 from upledger.llm.columns import well_formed
 from upledger.llm.elias_fano import EliasFano
 from upledger.llm.task_files import open_file, publish_file, read_ids
 from upledger.llm.tokenizing import TextEncoder
-from upledger.llm.word_cache import ID_TYPE
+from upledger.llm.word_cache import ID_TYPE, TASK_BYTES
 from upledger.operators.ranking import so_far
 from upledger.sources.folders import Folder
 
@@ -34,19 +35,27 @@ _MANIFEST_SCHEMA = ", ".join(f"{name} bigint" for name in _MANIFEST_COLUMNS)
 
 
 def write_store(
-    docs: DataFrame, path: str, encoder: TextEncoder, docs_per_shard: int = 100_000
+    docs: DataFrame,
+    path: str,
+    encoder: TextEncoder,
+    docs_per_shard: int = 100_000,
+    bytes_per_shard: int = TASK_BYTES,
 ) -> None:
     """Tokenize all rows into a new store, in ascending order of ``doc_id``.
 
     Null ids come last, and rows with the same id are ordered by a hash of their text. A null or
     empty text is the end id alone. An empty table gives a store without shards, and an existing
     ``path`` is refused. Texts are sorted before they are encoded, so ids are never shuffled.
+    There are enough shards for the average one to stay within both its documents and its bytes of
+    text, so a corpus of books gets no larger tasks than one of short posts.
     """
     spark = docs.sparkSession
     folder = Folder(spark, path)
     folder.require_absent()
     folder.create()
-    shards = max(spark.sparkContext.defaultParallelism, -(-docs.count() // docs_per_shard))
+    by_documents = F.ceil(F.count("*") / docs_per_shard)
+    by_bytes = F.ceil(sum_or_zero(F.octet_length("text")) / bytes_per_shard)
+    shards = max(spark.sparkContext.defaultParallelism, *docs.agg(by_documents, by_bytes).first())
     rows = docs.select(
         F.col("doc_id").cast("bigint"),
         well_formed("text").alias("text"),

@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from upledger.jobs import corrections
 from upledger.operators import frames
 from upledger.plans.catalog import QUERIES, sql_of
 from upledger.sources import scratch
 from upledger.sources.store import Store
+from upledger.sources.tables import Tables
 from upledger.streaming import totals
 from upledger.streaming.runner import catch_up, log_stream
 
@@ -162,3 +164,22 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="all executors share"):
         scratch.scratch_folder(spark, "step")
+
+
+def times_held(plan: str) -> int:
+    """The most sorts and hash tables that a row passes through within one task."""
+    most, held_at = 0, {}
+    for line in plan.splitlines():
+        indent, node = re.match(r"([ :+-]*)(?:\*\(\d+\) )?(\w*)", line).groups()
+        depth, holds = len(indent) // 3, node == "Sort" or node.endswith("HashAggregate")
+        held_at[depth] = 0 if "Exchange" in node else held_at.get(depth - 1, 0) + holds
+        most = max(most, held_at[depth])
+    return most
+
+
+def test_a_task_that_loads_records_holds_them_once(spark, odd_dir, tmp_path, written_plans):
+    feed, store = Tables(spark, odd_dir).feed, Store(spark, str(tmp_path))
+    corrections.load_records(store, feed.union(feed))
+    assert [times_held(plan) for plan in written_plans] == [1]
+    stored = corrections.read_records(store).drop("fix_id", "origin")
+    assert_same_rows(stored.collect(), feed.drop("received_at").distinct().collect())

@@ -1,6 +1,6 @@
 """A stored table of interval records into which later corrections are merged."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from upledger.functions.clock import utc_day
@@ -29,14 +29,13 @@ def load_records(store: Store, feed: DataFrame) -> None:
 
     A record that a fix has already inserted or deleted keeps that fix.
     """
-    ranges = feed.select("rec", *CONTENT, _rec_range())
-    records = ranges.repartition("rec_range").distinct()
+    records = feed.select("rec", *CONTENT, _rec_range())
 
     def load(batch: Batch) -> None:
-        stored = store.read_clusters(RECORDS, ranges)
+        stored = store.read_clusters(RECORDS, records)
         fixed_early = stored.where(~F.col("from_feed")).join(records, "rec", "left_semi")
         arrived = stack(fixed_early, records.join(stored, "rec", "left_anti"))
-        batch.upsert(RECORDS, arrived.withColumn("from_feed", F.lit(True)))
+        batch.upsert(RECORDS, _without_copies(arrived).withColumn("from_feed", F.lit(True)))
 
     store.apply(load)
 
@@ -75,5 +74,15 @@ def read_records(store: Store) -> DataFrame:
     return present.select("rec", *CONTENT, "fix_id", origin.alias("origin"))
 
 
+def _without_copies(records: DataFrame) -> DataFrame:
+    """Each record once, in the order in which the table is written.
+
+    One sort serves both ends, where ``distinct`` would hold a task's rows in two hash tables too.
+    """
+    copies = Window.partitionBy("rec_range", "rec", *CONTENT).orderBy("rec")
+    numbered = records.repartition("rec_range").withColumn("copy", F.row_number().over(copies))
+    return numbered.where(F.col("copy") == 1).drop("copy")
+
+
 def _rec_range() -> Column:
     return F.shiftright("rec", REC_RANGE_BITS).alias("rec_range")

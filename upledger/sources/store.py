@@ -257,11 +257,15 @@ class Batch:
     def _change(self, table: Table, changes: DataFrame) -> None:
         settled, change_sets = self._commit.parts(table)
         outgrown = len(change_sets) >= MIN_CHANGE_SETS and _size(change_sets) >= _size(settled)
-        if settled and not outgrown and len(change_sets) < MAX_CHANGE_SETS:
+        present = changes.where(~F.col("_deleted"))
+        if not settled:
+            # Without a union in between, rows that come in cluster order are not sorted again.
+            self.replace(table, present)
+        elif not outgrown and len(change_sets) < MAX_CHANGE_SETS:
             self._write(table, _CHANGED, changes.withColumn("_batch", F.lit(self._commit.batches)))
         else:
             kept = self._store.read(table).join(changes, list(table.key), "left_anti")
-            self.replace(table, stack(kept, changes.where(~F.col("_deleted"))), bool(settled))
+            self.replace(table, stack(kept, present), ranged=True)
 
     def _merge_appended(self, table: Table) -> None:
         """Older parts join in while they are no larger, so a row is rewritten only a few times."""

@@ -183,3 +183,12 @@ def test_a_task_that_loads_records_holds_them_once(spark, odd_dir, tmp_path, wri
     assert [times_held(plan) for plan in written_plans] == [1]
     stored = corrections.read_records(store).drop("fix_id", "origin")
     assert_same_rows(stored.collect(), feed.drop("received_at").distinct().collect())
+
+
+def test_reconciliation_sums_and_shuffles_its_days_once(spark, odd_dir, settings):
+    query = QUERIES["log_feed_reconciliation"]
+    plan = executed_plan(query(spark, odd_dir))
+    assert times_held(plan) == 1
+    assert plan.count("- Exchange") == 1
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert_matches_sql(query(spark, odd_dir), odd_dir, sql_of(query))

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from upledger.functions.clock import day_of
+from upledger.functions.clock import day_of, duration_truncate_last
 from upledger.functions.daysets import count_days, day_bit, day_block
-from upledger.functions.numbers import parse_integer, quotient, sum_if
+from upledger.functions.numbers import parse_integer, quotient, sum_if, sum_or_zero
 from upledger.operators import parsing, profiles
 from upledger.operators.feed import counted_intervals
 from upledger.operators.frames import spread_join, stack
@@ -147,26 +147,26 @@ def name_variants(lines: DataFrame) -> DataFrame:
 def reconcile_with_feed(lines: DataFrame, feed: DataFrame, machines: DataFrame) -> DataFrame:
     """The names and days on which the named log and the typed feed disagree.
 
-    Both sides are summed per machine and day before they meet. Machines that share a name in
-    the inventory are pooled, and those without a name are left out.
+    Machines that share a name in the inventory are pooled, and those without a name are left out.
+    Most machines have only an interval or two a day, so summing each side beforehand would shrink
+    little and hold the days twice. The feed gets its names first, and one aggregate sums both.
     """
 
-    def per_day(intervals: DataFrame, key: Column | str, side: str) -> DataFrame:
-        sums = intervals.groupBy(key, day_of("start_s").alias("day_no")).agg(
-            F.count("*").alias("intervals"), profiles.total_seconds().alias("seconds")
+    def one_side(intervals: DataFrame, key: Column | str, side: str) -> DataFrame:
+        return intervals.select(
+            key,
+            day_of("start_s").alias("day_no"),
+            duration_truncate_last("start_s", "end_s").alias(f"{side}_seconds"),
         )
-        return sums.withColumn("side", F.lit(side))
 
     name = F.col("machine").alias("machine_name")
-    logged = per_day(parsing.good_named_intervals(lines), name, "log")
-    fed = (
-        per_day(counted_intervals(feed), "machine_id", "feed")
-        .join(machines.select("machine_id", "machine_name").dropna(), "machine_id")
-        .drop("machine_id")
-    )
+    logged = one_side(parsing.good_named_intervals(lines), name, "log")
+    by_id = one_side(counted_intervals(feed), "machine_id", "feed")
+    names = machines.select("machine_id", "machine_name").dropna()
+    fed = spread_join(by_id, names, ["machine_id"], "inner").drop("machine_id")
     figures = [
-        sum_if(F.col("side") == side, figure).alias(f"{side}_{figure}")
-        for figure in ("intervals", "seconds")
+        total(f"{side}_seconds").alias(f"{side}_{figure}")
+        for figure, total in (("intervals", F.count), ("seconds", sum_or_zero))
         for side in ("log", "feed")
     ]
     status = (

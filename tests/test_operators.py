@@ -52,6 +52,20 @@ def test_merge(spark, cell, min_gap):
     assert_same_rows(spans.merge(counted, "key", ["n"], min_gap).collect(), expected)
 
 
+@pytest.mark.parametrize("cell", [1, DAY // 8, DAY // 3, DAY, CELL])
+def test_daily_coverage(spark, cell):
+    rows, step = random_spans(5, cell=cell), min(cell, DAY)
+    days = defaultdict(set)
+    for key, at in depths(rows, step):
+        days[key, at // DAY].add(at)
+    expected = [
+        (*day, len(ats) * step, sum(at - step not in ats for at in ats), min(ats), max(ats) + step)
+        for day, ats in days.items()
+    ]
+    summed = spans.daily_coverage(spark.createDataFrame(rows, SPAN_SCHEMA), "key")
+    assert_same_rows(summed.collect(), expected)
+
+
 def test_sweep(spark):
     rows = random_spans(2)
     weighted = spark.createDataFrame(rows, SPAN_SCHEMA).withColumn("depth", F.lit(1))

@@ -192,3 +192,7 @@ def test_reconciliation_sums_and_shuffles_its_days_once(spark, odd_dir, settings
     assert plan.count("- Exchange") == 1
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert_matches_sql(query(spark, odd_dir), odd_dir, sql_of(query))
+
+
+def test_daily_uptime_holds_its_spans_and_days_once(spark, odd_dir):
+    assert times_held(executed_plan(QUERIES["daily_uptime"](spark, odd_dir))) == 1

@@ -67,17 +67,7 @@ def coverage(spans: DataFrame, key: str, totals: Sequence[str] = ()) -> DataFram
     piece in which their span starts. This is enough for any figure that adds up seconds;
     ``merge`` goes on to join pieces across slabs.
     """
-    starts_here = F.col("slab") == floor_quotient("start_s", SLAB)
-    slabbed = spans.withColumn("slab", periods(SLAB)).withColumn("starts_here", starts_here)
-    combined = (
-        _clip_to_period(slabbed, SLAB, "slab")
-        .groupBy(key, "slab", _anchor())
-        .agg(
-            F.min("start_s").alias("start_s"),
-            F.max("end_s").alias("end_s"),
-            *(sum_if(F.col("starts_here"), name).alias(name) for name in totals),
-        )
-    )
+    combined = _combined_per_slab(spans, key, totals)
     in_time = Window.partitionBy(key, "slab").orderBy("start_s")
     last_of_piece = combined.select(
         key,
@@ -100,6 +90,58 @@ def coverage(spans: DataFrame, key: str, totals: Sequence[str] = ()) -> DataFram
     )
 
 
+def daily_coverage(spans: DataFrame, key: str) -> DataFrame:
+    """The ``coverage`` of each key, summed up per ``day_no`` that it reaches.
+
+    ``seconds`` are the day's covered seconds, ``pieces`` counts its separate stretches, and
+    ``first_start`` and ``last_end`` bound them. There are often more days than spans, so they are
+    not collected in a hash table: they are read off the sorted spans, which is all a task holds.
+    """
+    start, day = F.col("start_s"), F.col("day_no")
+    day_start, day_end = day * DAY, (day + 1) * DAY
+    # Both windows are served by the same sort.
+    in_time = Window.partitionBy(key, "slab").orderBy("day_no", "start_s")
+    same_day = so_far(Window.partitionBy(key, "slab", "day_no").orderBy("start_s"))
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    linked = (
+        _combined_per_slab(spans, key)
+        .withColumn("day_no", floor_quotient("start_s", DAY))
+        .withColumns(
+            {"reached": F.max("end_s").over(earlier), "next_day": F.lead("day_no").over(in_time)}
+        )
+    )
+    leaves_gap = (F.col("reached") > day_start) & (F.col("reached") < start)
+    opened_at = F.when(F.col("reached") > day_start, day_start).otherwise(start)
+    next_day = F.col("next_day")
+    last_of_day = linked.select(
+        key,
+        "day_no",
+        "next_day",
+        F.greatest("end_s", "reached").alias("last_end"),
+        F.first(opened_at).over(same_day).alias("first_start"),
+        F.sum(leaves_gap.cast("int")).over(same_day).alias("gaps"),
+        F.sum(F.when(leaves_gap, start - F.col("reached"))).over(same_day).alias("idle"),
+    ).where(next_day.isNull() | (next_day > day))
+    # A day also speaks for those after it that its cover runs into and in which no span starts.
+    last_day = F.least(floor_quotient(F.col("last_end") - 1, DAY), next_day - 1)
+    days = last_of_day.withColumn("start_day", day).withColumn(
+        "day_no", F.explode(F.sequence(day, last_day))
+    )
+
+    def on_start_day(figure: str) -> Column:
+        return F.coalesce(F.when(day == F.col("start_day"), F.col(figure)), F.lit(0))
+
+    first_start, last_end = F.greatest("first_start", day_start), F.least("last_end", day_end)
+    return days.select(
+        key,
+        "day_no",
+        (last_end - first_start - on_start_day("idle")).alias("seconds"),
+        (on_start_day("gaps") + 1).alias("pieces"),
+        first_start.alias("first_start"),
+        last_end.alias("last_end"),
+    )
+
+
 def merge(spans: DataFrame, key: str, totals: Sequence[str] = (), min_gap: int = 1) -> DataFrame:
     """Each key's maximal stretches that lie at least ``min_gap`` seconds apart.
 
@@ -240,6 +282,21 @@ def _count_below(rows: DataFrame, **searches: tuple[str, str]) -> DataFrame:
     return rows
 
 
+def _combined_per_slab(spans: DataFrame, key: str, totals: Sequence[str] = ()) -> DataFrame:
+    """Spans cut into each ``slab`` that they reach, with those that share an anchor joined."""
+    starts_here = F.col("slab") == floor_quotient("start_s", SLAB)
+    slabbed = spans.withColumn("slab", periods(SLAB)).withColumn("starts_here", starts_here)
+    return (
+        _clip_to_period(slabbed, SLAB, "slab")
+        .groupBy(key, "slab", _anchor())
+        .agg(
+            F.min("start_s").alias("start_s"),
+            F.max("end_s").alias("end_s"),
+            *(sum_if(F.col("starts_here"), name).alias(name) for name in totals),
+        )
+    )
+
+
 def _anchor() -> Column:
     """The span's last multiple of the greatest power of two that fits into its length.
 

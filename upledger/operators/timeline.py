@@ -34,17 +34,8 @@ def machine_days(feed: DataFrame) -> DataFrame:
     ``first_start`` and ``last_end`` bound the day's uptime. Plausible times span under 35,000
     days, so a window over one machine's days is small whatever the machine reports.
     """
-    days = spans.cut(up_pieces(feed), DAY, "day_no")
-    return (
-        days.groupBy("machine_id", "slab", "day_no")
-        .agg(
-            F.sum(spans.length()).alias("up_seconds"),
-            F.count("*").alias("pieces"),
-            F.min("start_s").alias("first_start"),
-            F.max("end_s").alias("last_end"),
-        )
-        .drop("slab")
-    )
+    days = spans.daily_coverage(up_spans(feed), "machine_id")
+    return days.withColumnRenamed("seconds", "up_seconds")
 
 
 def week_hours(feed: DataFrame, machines: DataFrame, sites: DataFrame) -> DataFrame:

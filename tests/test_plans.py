@@ -196,3 +196,7 @@ def test_reconciliation_sums_and_shuffles_its_days_once(spark, odd_dir, settings
 
 def test_daily_uptime_holds_its_spans_and_days_once(spark, odd_dir):
     assert times_held(executed_plan(QUERIES["daily_uptime"](spark, odd_dir))) == 1
+
+
+def test_change_points_sort_their_days_once(spark, odd_dir):
+    assert times_held(executed_plan(QUERIES["habit_change_points"](spark, odd_dir))) == 1

@@ -50,6 +50,7 @@ def change_points(feed: DataFrame, min_days: int = 56, margin: int = 14) -> Data
     split is the k, at least ``margin`` days from either end, that maximises ``|n S(k) - k S(n)|``.
     Across idle days S is constant and the score is greatest at one end of the stretch, so idle
     days need no rows: each active day offers the splits just after it and just before the next.
+    It keeps the better of the two in its own row, so the days are sorted only once.
     """
     machine = Window.partitionBy("machine_id")
     by_day = machine.orderBy("day_no")
@@ -66,16 +67,20 @@ def change_points(feed: DataFrame, min_days: int = 56, margin: int = 14) -> Data
     days, split = F.col("series_days"), F.col("split")
     earliest = F.greatest(F.col("day_no") - F.col("first_day") + 1, F.lit(margin))
     latest = F.least(F.col("next_day") - F.col("first_day"), days - margin)
-    score = F.abs(days * F.col("before") - split * F.col("total"))
+
+    def score(at: Column) -> Column:
+        return F.abs(days * F.col("before") - at * F.col("total"))
+
     change = F.struct(
+        "series_days",
         (F.col("first_day") + split).alias("change_day"),
         (F.col("before") / split).alias("mean_before"),
         ((F.col("total") - F.col("before")) / (days - split)).alias("mean_after"),
     )
     return (
         series.where((days >= min_days) & (earliest <= latest))
-        .withColumn("split", F.explode(F.array(earliest, latest)))
-        .groupBy("machine_id", "series_days")
-        .agg(F.min_by(change, F.struct(-score, split)).alias("change"))
-        .select("machine_id", "series_days", "change.*")
+        .withColumn("split", F.when(score(latest) > score(earliest), latest).otherwise(earliest))
+        .groupBy("machine_id")
+        .agg(F.min_by(change, F.struct(-score(split), split)).alias("change"))
+        .select("machine_id", "change.*")
     )

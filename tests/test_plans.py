@@ -200,3 +200,7 @@ def test_daily_uptime_holds_its_spans_and_days_once(spark, odd_dir):
 
 def test_change_points_sort_their_days_once(spark, odd_dir):
     assert times_held(executed_plan(QUERIES["habit_change_points"](spark, odd_dir))) == 1
+
+
+def test_both_medians_of_unusual_days_share_one_sort(spark, odd_dir):
+    assert times_held(executed_plan(QUERIES["unusual_machine_days"](spark, odd_dir))) == 1

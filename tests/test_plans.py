@@ -204,3 +204,12 @@ def test_change_points_sort_their_days_once(spark, odd_dir):
 
 def test_both_medians_of_unusual_days_share_one_sort(spark, odd_dir):
     assert times_held(executed_plan(QUERIES["unusual_machine_days"](spark, odd_dir))) == 1
+
+
+def test_day_states_are_counted_without_a_table_of_days_or_machines(spark, odd_dir, settings):
+    query = QUERIES["day_state_transitions"]
+    tables = re.findall(r"HashAggregate\(keys=\[(.*?)\]", executed_plan(query(spark, odd_dir)))
+    assert any("kind" in keys for keys in tables)
+    assert not any(re.search("day_no|machine_id.*source", keys) for keys in tables)
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert_matches_sql(query(spark, odd_dir), odd_dir, sql_of(query))

@@ -20,11 +20,8 @@ def transitions(feed: DataFrame, machines: DataFrame, days_ahead: int = 30) -> D
     ``chance`` is for the next day and ``chance_30_days`` (named after ``days_ahead``) for that
     many days later. A state that was never left keeps itself.
     """
-    counts = (
-        with_inventory(_moves(timeline.machine_days(feed)), machines, "kind")
-        .groupBy("kind")
-        .agg(_matrix(_count_of).alias("counts"))
-    )
+    days = with_inventory(_linked(timeline.machine_days(feed)), machines, "kind")
+    counts = _moves(days).groupBy("kind").agg(_matrix(_count_of).alias("counts"))
     chain = counts.withColumn("step", F.transform("counts", _chances))
     more_steps = F.array_repeat(F.lit(0), days_ahead - 1)
     ahead = F.aggregate(more_steps, "step", lambda chances, _: _advance(chances))
@@ -44,17 +41,21 @@ def transitions(feed: DataFrame, machines: DataFrame, days_ahead: int = 30) -> D
     )
 
 
-def _moves(days: DataFrame) -> DataFrame:
-    """Each machine's moves between states. Off days have no rows and are counted from the gaps."""
+def _linked(days: DataFrame) -> DataFrame:
+    """Each day's ``state``, that of its machine's next day with uptime, and the days between."""
     by_day = Window.partitionBy("machine_id").orderBy("day_no")
     seconds = F.col("up_seconds")
     state = F.when(seconds < HOUR, BRIEF).when(seconds < DAY, PARTIAL).otherwise(FULL)
-    linked = days.select(
+    return days.select(
         "machine_id",
         state.alias("state"),
         F.lead(state).over(by_day).alias("next_state"),
         (F.lead("day_no").over(by_day) - F.col("day_no") - 1).alias("off_days"),
     )
+
+
+def _moves(linked: DataFrame) -> DataFrame:
+    """Each kind's moves between states. Off days have no rows and are counted from the gaps."""
     here, there, off, off_days = F.col("state"), F.col("next_state"), F.lit(OFF), F.col("off_days")
 
     def move(source: Column, target: Column, times: Column) -> Column:
@@ -68,8 +69,8 @@ def _moves(days: DataFrame) -> DataFrame:
         move(off, there, off_days > 0),
     )
     return (
-        linked.select("machine_id", F.inline(moves))
-        .groupBy("machine_id", "source", "target")
+        linked.select("kind", F.inline(moves))
+        .groupBy("kind", "source", "target")
         .agg(F.sum("times").alias("times"))
     )
 

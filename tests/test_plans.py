@@ -8,14 +8,17 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tests import fleets
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from upledger.jobs import corrections
+from tests.fleets import T0, record
+from upledger.jobs import consolidation, corrections
 from upledger.operators import frames
 from upledger.plans.catalog import QUERIES, sql_of
 from upledger.sources import scratch
 from upledger.sources.store import Store
 from upledger.sources.tables import Tables
-from upledger.streaming import totals
+from upledger.streaming import restarts, totals
+from upledger.streaming.replay import replay_feed
 from upledger.streaming.runner import catch_up, log_stream
 
 
@@ -92,6 +95,16 @@ def test_the_totals_stream_reads_each_micro_batch_once(spark, tmp_path):
     assert sum(progress.numInputRows for progress in query.recentProgress) == 2
 
 
+def test_restart_matching_gathers_its_down_records_once(spark, settings, written_plans):
+    settings("spark.sql.maxMetadataStringLength", "1000")
+    rows = [record(1, 1, 0, 10, "0"), record(2, 1, 10, 900)]
+    replay_feed(fleets.frame(spark, "machine_intervals", rows), restarts.start, deliveries=2)
+    plans = "".join(written_plans)
+    assert plans.count("/matches.whole") == 1
+    # A micro-batch is read for its ups, for its downs and, after the first, for its days.
+    assert plans.count("Scan ExistingRDD") == 2 + 3
+
+
 @pytest.mark.parametrize("name", ["machine_reliability", "task_completion_odds", "outages"])
 def test_the_slabs_of_sessions_are_sorted_once(spark, small_dir, name):
     plan = executed_plan(QUERIES[name](spark, small_dir))

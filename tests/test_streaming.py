@@ -179,6 +179,21 @@ def test_restart_matches_improve_whichever_side_comes_first(site):
     assert matches() == [(1, 8, 20), (3, 2, 9), (4, None, None)]
 
 
+def test_restart_matches_with_repeats_nulls_and_empty_batches(site):
+    down = record(1, 1, -50, -10, "0")
+    unusable = [record(2, None, -50, -10, "0"), record(3, 1, 5, 5), record(4, 1, 0, 9, None)]
+    site.deliver(restarts.start, *unusable)
+    site.deliver(restarts.start, down, down, record(None, 2, 0, 7, "0"), record(5, 3, 0, 7, "0"))
+    site.deliver(restarts.start)
+    site.deliver(restarts.start, *[record(6, 1, 20, 50)] * 2, record(5, 3, DAY, DAY + 7, "0"))
+    site.deliver(restarts.start, down, record(6, 1, 20, 50))
+    assert rows_of(restarts.read(site.store)) == [
+        (None, 2, T0 + 7, None, None),
+        (1, 1, T0 - 10, 6, 30),
+        (5, 3, T0 + DAY + 7, None, None),
+    ]
+
+
 @pytest.mark.parametrize(
     "job, sql",
     [

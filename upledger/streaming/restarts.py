stream_restart_matching: gather a batch's down records once

Symptom: Each batch looked up its stored matches and combined its down records twice, and read the micro-batch four times.
Evidence: On 3.2 million records the job read 33,106,408 rows in 37 scans and 62 stages; the as-of join uses the down records twice, and the touched days came from two more scans, even for an empty store.
Fix: The down records are staged once and choose the days of stored starts to read; the touched days come from one scan, and only when something is stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1947 -> 1216 s, shuffle 4.14 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 4.51 GB, longest task 87 -> 28 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5313 -> 4088 s, shuffle 25.28 -> 23.82 GB, spill 0.00 -> 0.00 GB, read 34.04 -> 27.90 GB, longest task 41 -> 29 s, peak JVM execution memory of a task 705 -> 604 MB; with hot keys, at 1 GB of input CPU 1263 -> 919 s, shuffle 4.09 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 5.47 -> 4.52 GB, longest task 30 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -1,6 +1,6 @@
 """Matching each live down record to the up record that confirms the recovery."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,7 +32,8 @@ def start(feed: DataFrame, store: Store, within: int = 10 * MINUTE) -> Streaming
 
     Either side may come first by any delay, and a late up record may be a better match than the
     stored one. An up record is filed under every day whose down records it could answer, and a
-    batch matches anew the machine days that it touches.
+    batch matches anew the machine days that it touches. Their down records are gathered once, and
+    stored up records are read only for the days that have one.
     """
 
     def update(batch: Batch, rows: DataFrame) -> None:
@@ -43,17 +44,20 @@ def start(feed: DataFrame, store: Store, within: int = 10 * MINUTE) -> Streaming
             F.col("end_s").alias("down_end"),
             day_of("end_s").alias("day_no"),
         )
-        touched = batch.stage(stack(new_starts, new_downs).select(*MACHINE_DAY).distinct())
+        touched = _touched_days(rows, within)
+        # An empty store has nothing to look up, so its first batch never computes these days.
+        if store.batch_count():
+            touched = batch.stage(touched)
 
-        def stored(table: Table) -> DataFrame:
-            return store.read_clusters(table, touched).join(touched, MACHINE_DAY, "left_semi")
+        def stored(table: Table, days: DataFrame) -> DataFrame:
+            return store.read_clusters(table, days).join(touched, MACHINE_DAY, "left_semi")
 
-        downs = (
-            stack(stored(MATCHES).withColumn("known", F.lit(True)), new_downs)
+        downs = batch.stage(
+            stack(stored(MATCHES, touched).withColumn("known", F.lit(True)), new_downs)
             .groupBy(*new_downs.columns)
             .agg(F.max("known").alias("known"), F.max("up_rec").alias("known_match"))
         )
-        matches = _match(downs, stack(stored(STARTS), new_starts), within)
+        matches = _match(downs, stack(stored(STARTS, downs), new_starts), within)
         changed = F.col("known").isNull() | ~F.col("up_rec").eqNullSafe(F.col("known_match"))
         batch.upsert(MATCHES, matches.where(changed))
 
@@ -65,13 +69,23 @@ def read(store: Store) -> DataFrame:
     return store.read(MATCHES).drop("day_no")
 
 
+def _answered_days(within: int) -> Column:
+    return F.sequence(day_of(F.col("start_s") - within), day_of("start_s"))
+
+
+def _touched_days(rows: DataFrame, within: int) -> DataFrame:
+    """The machine days on which down records end, or whose down records an up record may answer."""
+    is_up = F.col("event_type") == UP
+    days = F.when(is_up, _answered_days(within)).otherwise(F.array(day_of("end_s")))
+    return rows.select("machine_id", F.explode(days).alias("day_no")).distinct()
+
+
 def _starts(ups: DataFrame, within: int) -> DataFrame:
     """The smallest record per machine and start second, under each day that it could answer."""
-    answered_days = F.sequence(day_of(F.col("start_s") - within), day_of("start_s"))
     return (
         ups.groupBy("machine_id", "start_s")
         .agg(F.min("rec").alias("up_rec"), F.min_by(spans.length(), "rec").alias("next_up_seconds"))
-        .withColumn("day_no", F.explode(answered_days))
+        .withColumn("day_no", F.explode(_answered_days(within)))
     )
 
 

@@ -1,5 +1,6 @@
 """Stored tables and the batch jobs that keep them: repeats, stops and out-of-order batches."""
 
+import json
 from datetime import date
 from pathlib import Path
 
@@ -54,6 +55,31 @@ def test_changes_and_deletes_survive_compaction(spark, store, monkeypatch):
     assert Store(spark, store.path).batch_count() == 5
 
 
+def test_inserts_and_upserts_of_one_key_apply_in_order(spark, store):
+    def exchange(*rows):
+        store.apply(lambda batch: batch.exchange(PAIRS, store.read(PAIRS), pairs(spark, *rows)))
+
+    def assert_holds(*rows):
+        reader, wanted = Store(spark, store.path), spark.range(9)
+        assert rows_of(reader.read(PAIRS)) == list(rows)
+        assert rows_of(reader.read_keys(PAIRS, wanted)) == list(rows)
+        assert rows_of(reader.read_clusters(PAIRS, wanted)) == list(rows)
+
+    exchange((1, "a"))
+    store.apply(lambda batch: batch.upsert(PAIRS, pairs(spark, (2, "b"))))
+    # A store whose parts do not say whether they are split stays readable.
+    commit_file = max(Path(store.path).glob("commits/*.json"))
+    commit = json.loads(commit_file.read_text())
+    commit["tables"]["pairs"] = [part[:4] for part in commit["tables"]["pairs"]]
+    commit["batches"] = 3
+    Folder(spark, str(commit_file.parent)).publish("0000000003.json", json.dumps(commit))
+    exchange((3, "c"))
+    exchange((1, "back"), (2, None), (3, "c"))
+    assert_holds((1, "back"), (2, None), (3, "c"))
+    store.apply(lambda batch: batch.upsert(PAIRS, pairs(spark, (2, "new"), (3, None))))
+    assert_holds((1, "back"), (2, "new"), (3, None))
+
+
 def test_failed_batch_leaves_nothing_and_can_be_repeated(spark, store):
     def write_then_stop(batch):
         batch.upsert(PAIRS, pairs(spark, (1, "lost")))

@@ -17,7 +17,7 @@ from upledger.plans.catalog import QUERIES, sql_of
 from upledger.sources import scratch
 from upledger.sources.store import Store
 from upledger.sources.tables import Tables
-from upledger.streaming import restarts, totals
+from upledger.streaming import periods, restarts, totals
 from upledger.streaming.replay import replay_feed
 from upledger.streaming.runner import catch_up, log_stream
 
@@ -105,6 +105,18 @@ def test_restart_matching_gathers_its_down_records_once(spark, settings, written
     assert plans.count("Scan ExistingRDD") == 2 + 3
 
 
+def test_new_periods_are_scanned_once_and_not_aggregated(spark, settings, written_plans):
+    settings("spark.sql.maxMetadataStringLength", "1000")
+    rows = [record(1, 1, 0, 10), record(2, 1, 20, 900), record(3, 2, 20, 900)]
+    store = replay_feed(fleets.frame(spark, "machine_intervals", rows), periods.start, deliveries=2)
+    lookups = [plan for plan in written_plans if "Window" not in plan and "after#" in plan]
+    assert "".join(lookups).count("/records.added") == 1
+    scans = re.findall(r"FileScan .*", executed_plan(periods.read(store)))
+    (bulk,) = [scan for scan in scans if "_inserted=false" not in scan]
+    assert "/periods.whole" in bulk and "_inserted=true" in bulk
+    assert rows_of(periods.read(store)) == [(1, T0, T0 + 900, 2), (2, T0 + 20, T0 + 900, 1)]
+
+
 @pytest.mark.parametrize("name", ["machine_reliability", "task_completion_odds", "outages"])
 def test_the_slabs_of_sessions_are_sorted_once(spark, small_dir, name):
     plan = executed_plan(QUERIES[name](spark, small_dir))

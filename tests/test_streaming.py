@@ -148,6 +148,19 @@ def test_late_interval_joins_periods(site):
     assert rows_of(periods.read(site.store)) == [(1, T0, T0 + 710, 3), (1, T0 + 1010, T0 + 1020, 1)]
 
 
+def test_periods_with_repeats_nulls_and_empty_batches(site):
+    site.deliver(periods.start, record(1, None, 0, 10), record(2, 1, 5, 5), record(3, 1, 0, 9, "0"))
+    site.deliver(periods.start, *[record(4, 1, 100, 110)] * 2, record(None, 2, 0, 10))
+    site.deliver(periods.start)
+    site.deliver(periods.start, record(4, 1, 100, 999), record(5, 1, 0, 10), record(None, 2, 0, 10))
+    site.deliver(periods.start, record(6, 1, 409, 420), record(7, 1, 720, 730))
+    assert rows_of(periods.read(site.store)) == [
+        (1, T0, T0 + 420, 3),
+        (1, T0 + 720, T0 + 730, 1),
+        (2, T0, T0 + 10, 2),
+    ]
+
+
 def test_silence_is_raised_by_the_feeds_time_then_closed_then_withdrawn(site):
     site.deliver(silence.start, record(1, 1, 0, 0), record(2, None, 0, WEEK))
     assert rows_of(silence.read(site.store)) == []

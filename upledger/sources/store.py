@@ -36,6 +36,8 @@ MAX_PUSHED_VALUES = 1000
 # What a part holds: one batch's new rows, those of many, changes by key, or the whole table anew.
 _ADDED, _MERGED, _CHANGED, _WHOLE = "added", "merged", "changed", "whole"
 _BOUNDS_FILE = "_bounds.json"
+# The subfolders of a split change set: rows under keys that were free, and all other changes.
+_INSERTS, _REVISIONS = "_inserted=true", "_inserted=false"
 
 
 @dataclass(frozen=True)
@@ -62,14 +64,22 @@ class Table:
         """The columns outside the key."""
         return [column for column in self.columns if column not in self.key]
 
+    @property
+    def needs_sorting(self) -> bool:
+        return self.cluster_by is not None and not self.arrive_clustered
+
 
 class _Part(NamedTuple):
-    """A folder of Parquet files. If it is ``ranged``, each has its own ``cluster_by`` range."""
+    """A folder of Parquet files. If it is ``ranged``, each has its own ``cluster_by`` range.
+
+    A ``split`` change set keeps its inserts apart, so that they can be read like settled rows.
+    """
 
     path: str
     kind: str
     size: int
     ranged: bool
+    split: bool = False
 
 
 @dataclass
@@ -127,7 +137,7 @@ class Store:
         self._commits.publish(_commit_name(after.batches), json.dumps(asdict(after)))
 
     def read(self, table: Table) -> DataFrame:
-        """The table as the finished batches left it. Only its change sets are aggregated."""
+        """The table as the finished batches left it. Only changes by key are aggregated."""
         settled, change_sets = self._last_commit().parts(table)
         return self._current(table, self._paths(settled), change_sets)
 
@@ -135,7 +145,7 @@ class Store:
         """The rows that agree with a row of ``wanted`` in those key columns that it has."""
         settled, change_sets = self._last_commit().parts(table)
         shared = [column for column in table.key if column in wanted.columns]
-        versions = self._versions(table, settled + change_sets)
+        versions = self._versions(table, self._paths(settled + change_sets))
         return _latest(table, versions.join(wanted, shared, "left_semi"))
 
     def read_clusters(self, table: Table, wanted: DataFrame) -> DataFrame:
@@ -161,15 +171,21 @@ class Store:
         return self._current(table, files, change_sets).where(_is_among(table.cluster_by, values))
 
     def _current(self, table: Table, settled: list[str], change_sets: list[_Part]) -> DataFrame:
-        rows = _scan(self.spark, table.schema, settled)
         if not change_sets:
-            return rows
-        changes = self._versions(table, change_sets)
-        return stack(_latest(table, changes), rows.join(changes, list(table.key), "left_anti"))
-
-    def _versions(self, table: Table, parts: list[_Part]) -> DataFrame:
-        schema = f"{table.schema}, _batch int, _deleted boolean"
-        return _scan(self.spark, schema, self._paths(parts))
+            return _scan(self.spark, table.schema, settled)
+        paths = self._paths(change_sets)
+        inserts = [path for path in paths if path.endswith(_INSERTS)]
+        rows = self._versions(table, settled + inserts)
+        changes = self._versions(table, [path for path in paths if path not in inserts])
+        supersedes = [changes[column] == rows[column] for column in table.key]
+        if inserts:
+            # A key that was deleted can be inserted again.
+            supersedes.append(changes["_batch"] > F.coalesce(rows["_batch"], F.lit(-1)))
+        kept = rows.join(changes, supersedes, "left_anti").select(*table.columns)
+        return stack(_latest(table, changes), kept)
+
+    def _versions(self, table: Table, paths: list[str]) -> DataFrame:
+        return _scan(self.spark, f"{table.schema}, _batch int, _deleted boolean", paths)
 
     def _paths(self, parts: list[_Part], wanted: Callable[..., bool] | None = None) -> list[str]:
         """The parts' folders, or in place of a ranged one its files whose range is ``wanted``."""
@@ -177,7 +193,7 @@ class Store:
         for part in parts:
             path = f"{self.path}/{part.path}"
             if not (wanted and part.ranged):
-                paths.append(path)
+                paths += [f"{path}/{_INSERTS}", f"{path}/{_REVISIONS}"] if part.split else [path]
                 continue
             if path not in self._bounds:
                 self._bounds[path] = json.loads(Folder(self.spark, path).read_text(_BOUNDS_FILE))
@@ -242,15 +258,22 @@ class Batch:
         self._change(table, rows.select(*table.columns, F.lit(False).alias("_deleted")))
 
     def exchange(self, table: Table, old: DataFrame, new: DataFrame) -> None:
-        """Put ``new`` in the place of the stored rows ``old``, writing only what differs."""
+        """Put ``new`` in the place of the stored rows ``old``, writing only what differs.
+
+        ``old`` must hold every stored row whose key occurs in ``new``.
+        """
         before, after = (
             rows.select(*table.key, F.struct(*table.values).alias(name))
             for rows, name in ((old, "old"), (new, "new"))
         )
+        flags = [F.col("new").isNull().alias("_deleted")]
+        if table.needs_sorting:
+            # Setting inserts apart takes a sort, which such a table gets anyway.
+            flags.append(F.col("old").isNull().alias("_inserted"))
         changes = (
             before.join(after, list(table.key), "full")
             .where(~F.col("old").eqNullSafe(F.col("new")))
-            .select(*table.key, "new.*", F.col("new").isNull().alias("_deleted"))
+            .select(*table.key, "new.*", *flags)
         )
         self._change(table, changes)
 
@@ -262,7 +285,7 @@ class Batch:
             # Without a union in between, rows that come in cluster order are not sorted again.
             self.replace(table, present)
         elif not outgrown and len(change_sets) < MAX_CHANGE_SETS:
-            self._write(table, _CHANGED, changes.withColumn("_batch", F.lit(self._commit.batches)))
+            self._write(table, _CHANGED, changes)
         else:
             kept = self._store.read(table).join(changes, list(table.key), "left_anti")
             self.replace(table, stack(kept, present), ranged=True)
@@ -285,17 +308,24 @@ class Batch:
             # The hash lets a frequent value fill several files.
             spread = F.xxhash64(*(table.key or table.columns))
             rows = rows.repartitionByRange(table.cluster_by, spread)
-        if ranged or (table.cluster_by and not table.arrive_clustered):
-            rows = rows.sortWithinPartitions(table.cluster_by)
+        split_by = ["_inserted"] if "_inserted" in rows.columns else []
+        if ranged or table.needs_sorting:
+            rows = rows.sortWithinPartitions(*split_by, table.cluster_by)
+        if kind == _CHANGED:
+            rows = rows.withColumn("_batch", F.lit(self._commit.batches))
         name = f"{table.name}.{kind}"
         folder = self._folder / name
-        rows.write.parquet(folder.path)
+        rows.write.partitionBy(split_by).parquet(folder.path)
+        if split_by:
+            # Readers expect both, and Spark makes only those that get rows.
+            (folder / _INSERTS).create()
+            (folder / _REVISIONS).create()
         written = _scan(self._store.spark, table.schema, [folder.path])
         if ranged:
             files = written.groupBy("_metadata.file_name")
             bounds = files.agg(F.min(table.cluster_by), F.max(table.cluster_by)).collect()
             folder.publish(_BOUNDS_FILE, json.dumps(bounds))
-        part = _Part(f"{self._folder.name}/{name}", kind, folder.size(), ranged)
+        part = _Part(f"{self._folder.name}/{name}", kind, folder.size(), ranged, bool(split_by))
         self._commit.tables.setdefault(table.name, []).append(part)
         return written
 

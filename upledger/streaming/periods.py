@@ -28,20 +28,27 @@ def start(feed: DataFrame, store: Store, min_gap: int = 5 * MINUTE) -> Streaming
     several, and the periods that it replaces are deleted.
     """
 
+    def merged(*parts: DataFrame) -> DataFrame:
+        together = stack(*(part.select(*PERIODS.columns) for part in parts))
+        return spans.merge(together, "machine_id", ["records"], min_gap)
+
     def update(batch: Batch, rows: DataFrame) -> None:
-        arrived = first_deliveries(batch, rows).withColumn("records", F.lit(1))
-        reach = arrived.groupBy("machine_id").agg(
-            (F.min("start_s") - min_gap).alias("after"), (F.max("end_s") + min_gap).alias("before")
+        arrived = first_deliveries(batch, rows).withColumn("records", F.lit(1).cast("bigint"))
+        if not store.batch_count():
+            batch.replace(PERIODS, merged(arrived))
+            return
+        after, before = F.min("start_s") - min_gap, F.max("end_s") + min_gap
+        reach = batch.stage(
+            arrived.groupBy("machine_id").agg(after.alias("after"), before.alias("before"))
         )
         old = batch.stage(
             store.read(PERIODS)
-            .where(F.col("end_s") > arrived.agg(F.min("start_s") - min_gap).scalar())
+            .where(F.col("end_s") > reach.agg(F.min("after")).scalar())
             .join(reach, "machine_id")
             .where((F.col("end_s") > F.col("after")) & (F.col("start_s") < F.col("before")))
             .select(*PERIODS.columns)
         )
-        together = stack(old, arrived.select(*PERIODS.columns))
-        batch.exchange(PERIODS, old, spans.merge(together, "machine_id", ["records"], min_gap))
+        batch.exchange(PERIODS, old, merged(old, arrived))
 
     return maintain(up_spans(feed), store, update)
 
